@@ -1,0 +1,4 @@
+SELECT column_name, "value", count(*) AS approx_rows, (SELECT count(*) FROM inspection_logs) AS total_rows
+FROM inspection_logs UNPIVOT ("value" FOR column_name IN (vin, station_id, defect_id))
+GROUP BY column_name, "value"
+HAVING count(*) * 100 >= (SELECT count(*) FROM inspection_logs)
