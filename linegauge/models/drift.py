@@ -23,6 +23,8 @@ SLOWER_WORK = "slower_work"
 _SPELL = ["station_id", "signal", "spell"]
 # Keeps the score finite at a station whose times hardly vary.
 _LEAST_LOG_VARIANCE = 0.01
+# Log times have a longer upper tail than the normal curve, which would overstate the evidence of a few rows.
+_TAIL_ALLOWANCE = 1.5
 
 
 def _code_hours(log: DataFrame) -> DataFrame:
@@ -35,6 +37,7 @@ def _code_hours(log: DataFrame) -> DataFrame:
             F.count(log_seconds).alias("timed"),
             total(log_seconds).alias("log_sum"),
             total(log_seconds * log_seconds).alias("log_squares"),
+            F.max(log_seconds).alias("slowest"),
         )
     )
 
@@ -54,16 +57,21 @@ def _scored_hours(code_hours: DataFrame, odds_factor: float, time_factor: float)
 
     hours = (
         code_hours.groupBy("station_id", "hour")
-        .agg(*totals("rows", "timed", "log_sum", "log_squares"), total("rows", is_defective()).alias("defects"))
+        .agg(
+            *totals("rows", "timed", "log_sum", "log_squares"),
+            total("rows", where=is_defective()).alias("defects"),
+            F.max("slowest").alias("slowest"),
+        )
         .withColumns(
             {"rate": per("defects", "rows"), "mean": per("log_sum", "timed"), "square": per("log_squares", "timed")}
         )
     )
     rate, mean, shift = F.col("rate"), F.col("mean"), math.log(time_factor)
     defect_score = F.col("defects") * math.log(odds_factor) - F.col("rows") * F.log1p(rate * (odds_factor - 1))
-    # An hour counts as no slower or faster than this, so that one stuck timer neither makes nor ends a spell.
-    excess = F.least(F.greatest(F.try_divide("log_sum", "timed") - mean, F.lit(-2 * shift)), F.lit(3 * shift))
-    variance = F.greatest(F.col("square") - mean * mean, F.lit(_LEAST_LOG_VARIANCE))
+    # The slowest row, and then the whole hour, count only so far: a stuck timer must not make or end a spell.
+    log_sum = F.col("log_sum") - F.greatest(F.col("slowest") - mean - 3 * shift, F.lit(0.0))
+    excess = F.least(F.greatest(F.try_divide(log_sum, "timed") - mean, F.lit(-2 * shift)), F.lit(3 * shift))
+    variance = _TAIL_ALLOWANCE * F.greatest(F.col("square") - mean * mean, F.lit(_LEAST_LOG_VARIANCE))
     time_score = F.col("timed") * shift * (excess - shift / 2) / variance
     signals = F.array(
         _signal(MORE_DEFECTS, defect_score, "rows", "defects", rate),
@@ -120,7 +128,7 @@ def drift_episodes(
     """One row per station, signal and spell, with its period, its size and the code that led it.
 
     The search is tuned to defect odds that rise by ``odds_factor`` and times that rise by ``time_factor``.
-    ``evidence`` is the spell's log-likelihood ratio; chance alone reaches 10 less than once in 20,000 tries.
+    ``evidence`` is the spell's log-likelihood ratio: at 10, a shift explains it 22,000 times better than none.
     ``usual_level`` and ``episode_level`` are defect rates, or geometric mean seconds for slower work.
     ``ended_at`` is exclusive, and ``is_ongoing`` tells that the station has logged nothing since.
     """

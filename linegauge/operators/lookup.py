@@ -6,8 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linegauge.operators.skew import hot_keys
-from linegauge.session import shuffle_partitions
+from linegauge.operators.skew import salt_counts
 from linegauge.sources.scratch import materialize
 
 # A stream can't be sampled for hot keys, so all its keys are spread, over this many tasks each.
@@ -54,7 +53,7 @@ def lookup(
     """Join ``rows`` to ``master`` on equally named ``keys``, however skewed ``rows`` are.
 
     A master that passes the size check is broadcast. Otherwise both sides are shuffled: the rows of hot
-    keys are salted over all partitions and only their master rows are copied. The salt is the number of
+    keys are salted over many tasks and only their master rows are copied. The salt is the number of
     the input partition, which separates even identical rows and is the same when a task is run again.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
@@ -68,10 +67,7 @@ def lookup(
     if fits_broadcast(master):
         return _join(rows, F.broadcast(master), keys, how, nulls_match)
 
-    if rows.isStreaming:
-        is_hot, salts = F.lit(True), _STREAM_SALTS
-    else:
-        is_hot, salts = hot_keys(rows, keys), shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copied = master.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    salts = F.lit(_STREAM_SALTS) if rows.isStreaming else salt_counts(rows, keys)
+    salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+    copied = master.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return _join(salted, copied, [*keys, _SALT], how, nulls_match).drop(_SALT)

@@ -3,6 +3,7 @@
 These choices only decide where rows are processed. No result depends on them.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -11,30 +12,50 @@ from pyspark.sql import functions as F
 
 from linegauge.session import shuffle_partitions
 
-_SAMPLED_SHARE = 0.01
+SAMPLED_SHARE = 0.01
 # A key with fewer sampled rows has only a few thousand in all.
-_MIN_SAMPLED_ROWS = 25
+MIN_SAMPLED_ROWS = 25
 _PIECES_PER_PARTITION = 4
+_SALTS_PER_PARTITION = 8
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A predicate that holds for the most frequent values of ``keys``, null included.
-
-    It can be applied to any table with the same key columns. A key that it leaves out holds at most about
-    a quarter of an average shuffle partition. Only a bounded list of hashes leaves the executors.
-    """
-    fingerprint = F.xxhash64(*keys)
+def _heaviest(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The sampled row counts of the most frequent keys, by hash. The list's length is bounded."""
     heaviest = (
         rows.select(*keys)
-        .sample(_SAMPLED_SHARE, seed=0)
-        .groupBy(fingerprint.alias("fingerprint"))
+        .sample(SAMPLED_SHARE, seed=0)
+        .groupBy(F.xxhash64(*keys))
         .count()
-        .where(F.col("count") >= _MIN_SAMPLED_ROWS)
+        .where(F.col("count") >= MIN_SAMPLED_ROWS)
         .orderBy(F.desc("count"))
         .limit(_PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     )
-    found = [row.fingerprint for row in heaviest.collect()]
-    return fingerprint.isin(found) if found else F.lit(False)
+    return dict(heaviest.collect())
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A predicate that holds for the most frequent values of ``keys``, null included.
+
+    It can be applied to any table with the same key columns. A key that it leaves out holds at most about
+    a quarter of an average shuffle partition.
+    """
+    hashes = list(_heaviest(rows, keys))
+    return F.xxhash64(*keys).isin(hashes) if hashes else F.lit(False)
+
+
+def salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many parts to cut a key's rows: 1, or for a hot key a number that follows its weight.
+
+    All hot keys together get a small multiple of the shuffle's width, which bounds the copies of a join's
+    other side and still evens out the tasks.
+    """
+    heaviest = _heaviest(rows, keys)
+    rows_per_salt = sum(heaviest.values()) / (_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    tiers = defaultdict(list)
+    for key_hash, sampled in heaviest.items():
+        tiers[1 << int(sampled / rows_per_salt).bit_length()].append(key_hash)
+    counts = [F.when(F.xxhash64(*keys).isin(hashes), salts) for salts, hashes in tiers.items()]
+    return F.coalesce(*counts, F.lit(1))
 
 
 def cut_points(rows: DataFrame, column: str, pieces: int) -> list[float]:

@@ -2,6 +2,7 @@
 
 import posixpath
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ class Layer:
     spark: SparkSession
     folder: str
 
+    @classmethod
+    def of_lake(cls, spark: SparkSession, lake: str) -> Self:
+        """The layer in the subfolder of its name, such as ``<lake>/silver``."""
+        return cls(spark, posixpath.join(lake, cls.__name__.lower()))
+
     def table(self, name: str, partition_by: str | None = None) -> Table:
         """The table of this name."""
         return Table(self.spark, posixpath.join(self.folder, name), partition_by)

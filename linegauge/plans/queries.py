@@ -34,7 +34,7 @@ _DEFECT_COUNTS = ("is_defective_flag", "total_defects", "defect_count", "total_d
 
 def _new_layers(spark: SparkSession) -> tuple[Silver, Gold]:
     lake = new_folder(spark, "lake")
-    return Silver(spark, posixpath.join(lake, "silver")), Gold(spark, posixpath.join(lake, "gold"))
+    return Silver.of_lake(spark, lake), Gold.of_lake(spark, lake)
 
 
 def _build_layers(spark: SparkSession, data_dir: str) -> tuple[Silver, Gold]:

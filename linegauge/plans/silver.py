@@ -34,6 +34,10 @@ class Policy(StrEnum):
     """The load is refused and the stored tables stay as they are."""
 
 
+class LoadRefusedError(RuntimeError):
+    """The strict policy refused a load."""
+
+
 @dataclass(frozen=True)
 class LoadResult:
     """Whether a load was accepted, and the rules that some of its rows failed."""
@@ -41,6 +45,11 @@ class LoadResult:
     accepted: bool
     failed_rules: tuple[str, ...]
 
+    def require_accepted(self) -> None:
+        """Raise :class:`LoadRefusedError` unless the load was accepted."""
+        if not self.accepted:
+            raise LoadRefusedError(f"the load failed the rules {', '.join(self.failed_rules)}")
+
 
 def publish_rule_results(metrics: Table, results: DataFrame, context: str, run_id: str) -> DataFrame:
     """Add rule results to the metrics table and return them as stored. A repeated run replaces its own."""

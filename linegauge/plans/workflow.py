@@ -15,10 +15,6 @@ from linegauge.sources.raw import RawTables
 STAGES = ("silver", "gold", "catalog")
 
 
-class LoadRefusedError(RuntimeError):
-    """The strict policy refused a load, so the workflow can't go on."""
-
-
 def run_gated(raw: RawTables, silver: Silver, gold_folder: str, policy: Policy | str) -> LoadResult:
     """Load silver under ``policy``, and build gold only if the load was accepted."""
     result = load_silver(raw, silver, policy)
@@ -41,14 +37,8 @@ def run_workflow(
     ``run_id`` runs only the others. Returns the stages that this call ran.
     """
     bronze, silver, gold = (posixpath.join(lake, layer) for layer in ("bronze", "silver", "gold"))
-
-    def load() -> None:
-        result = bronze_to_silver(spark, bronze, silver, policy, run_id)
-        if not result.accepted:
-            raise LoadRefusedError(f"run {run_id} failed the rules {', '.join(result.failed_rules)}")
-
     actions = {
-        "silver": load,
+        "silver": lambda: bronze_to_silver(spark, bronze, silver, policy, run_id).require_accepted(),
         "gold": lambda: silver_to_gold(spark, silver, gold),
         "catalog": lambda: register_tables(spark, gold, database),
     }

@@ -66,7 +66,7 @@ def _from_values(values: DataFrame, tolerance: float) -> DataFrame:
     return _propose(
         values.withColumn("layout", read_by),
         _rule("is_complete", total("rows") - total("filled"), tolerance, "nearly every row has a value"),
-        _rule("is_unique", total("filled") - F.count(value), tolerance, "nearly every value occurs once"),
+        F.when(~is_time, _rule("is_unique", total("filled") - F.count(value), tolerance, "values hardly repeat")),
         _step("trim", total("rows", where=value != F.trim(value)), "values are padded with spaces"),
         F.when(is_numeric, _rule("is_nonnegative", negative, tolerance, "nearly no number is negative")),
         F.when(

@@ -22,7 +22,8 @@ CSV_DIALECT = {
 }
 
 # A file up to this size costs little when a single task has to read it.
-_WHOLE_FILE_BYTES = 1 << 30
+WHOLE_FILE_BYTES = 1 << 30
+_ROW_IN_TASK_BITS = (1 << 33) - 1
 
 
 def _needs_whole_files(spark: SparkSession, path: str) -> bool:
@@ -30,7 +31,7 @@ def _needs_whole_files(spark: SparkSession, path: str) -> bool:
 
     Large files are split among tasks, unless some line leaves a quote open.
     """
-    if Folder(spark, path).largest_file_bytes() <= _WHOLE_FILE_BYTES:
+    if Folder(spark, path).largest_file_bytes() <= WHOLE_FILE_BYTES:
         return True
     return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
 
@@ -57,8 +58,21 @@ def read_csv(
     return cells.select(*declared, *further)
 
 
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The unparsed lines of CSV files: ``line_id``, rising within a file, ``file_id`` (its path) and the text.
+
+    A line takes at least a byte, so its number within its split, added to the split's offset, keeps the order.
+    """
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_BITS)
+    return spark.read.text(path).select(
+        (F.col("_metadata.file_block_start") + row_in_task).alias("line_id"),
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("value").alias("line_text"),
+    )
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files that :func:`read_csv` reads back unchanged."""
+    """Write a new folder of CSV files that :func:`read_csv` reads back unchanged, NUL characters apart."""
     rows.write.options(**CSV_DIALECT, quoteAll=True).csv(path)
 
 

@@ -1,17 +1,24 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
+from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from linegauge.cross_checks import cross_check_sql
 from linegauge.schemas import RAW_SCHEMAS
+from linegauge.sources.tables import Table
 
 _SPARK_TYPE_OF = {
     "VARCHAR": "string",
@@ -50,6 +57,42 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | st
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def write_tables(folder: Path, tables: Mapping[str, list[tuple]], files: int = 3) -> str:
+    """Store raw tables for the named queries, each in several files so that several tasks read it."""
+    for name, rows in tables.items():
+        target = folder / f"{name}.parquet"
+        target.mkdir(parents=True)
+        for number in range(files):
+            pq.write_table(arrow_table(rows[number::files], RAW_SCHEMAS[name]), target / f"{number}.parquet")
+    return str(folder)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The text of a result's physical plan."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+class Stop(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopped_before_publishing(table_name: str) -> Iterator[None]:
+    """Expect the block to die when it has written new rows of a table but not yet made them visible."""
+    publish = Table.publish
+
+    def publish_or_stop(table: Table, version, notes=None) -> None:
+        has_new_rows = not table.exists or version.folders != table.current.folders
+        if table.folder.path.endswith(f"/{table_name}") and has_new_rows:
+            raise Stop("stopped for the test")
+        publish(table, version, notes)
+
+    with patch.object(Table, "publish", publish_or_stop), pytest.raises(Exception, match="stopped for the test"):
+        yield
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """A result as plain tuples."""
     return [tuple(row) for row in result.collect()]
@@ -80,7 +123,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the raw tables of ``data_dir`` as views."""
     connection = duckdb.connect()
     for name in RAW_SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        path = Path(data_dir, f"{name}.parquet")
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection
 
 
