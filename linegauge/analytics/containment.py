@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linegauge.analytics.flow import VISIT
 from linegauge.functions.calendar import HOUR, clock_seconds, time_slot
 from linegauge.functions.measures import is_critical, is_defective
 from linegauge.operators.components import connected_components
 from linegauge.operators.lookup import lookup, measured
 from linegauge.operators.ordered import with_chain_number, with_sliding_sums
 from linegauge.sources.scratch import materialize
+from linegauge.warehouse.cleansing import VISIT, visits_in
 from linegauge.warehouse.masters import with_severity
 
 
@@ -20,7 +20,7 @@ def containment_suspects(log: DataFrame, defects: DataFrame, horizon: int = HOUR
     from a timeline with one row per second, less the count of its own vehicle's findings.
     """
     ahead = (1, horizon)
-    events = with_severity(log, defects).where(is_critical() | ~is_defective()).dropna(subset=VISIT)
+    events = visits_in(with_severity(log, defects).where(is_critical() | ~is_defective()))
     per_second = events.groupBy("station_id", "timestamp").agg(
         F.count_distinct(F.when(is_critical(), F.col("vin"))).alias("found")
     )
@@ -46,10 +46,9 @@ def _spell_members(log: DataFrame, defects: DataFrame, max_gap: int) -> DataFram
     """
     source, second = ["station_id", "defect_id"], clock_seconds(F.col("timestamp"))
     findings = materialize(
-        with_severity(log, defects)
-        .where(is_critical())
-        .dropna(subset=VISIT)
-        .select("vin", *source, second.alias("second"), time_slot(F.col("timestamp"), max_gap).alias("slot"))
+        visits_in(with_severity(log, defects).where(is_critical())).select(
+            "vin", *source, second.alias("second"), time_slot(F.col("timestamp"), max_gap).alias("slot")
+        )
     )
     slots = findings.groupBy(*source, "slot").agg(
         F.min("second").alias("first"), F.max("second").alias("last"), F.min("vin").alias("least_vin")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from linegauge.functions.measures import is_defective, totals
 from linegauge.schemas import DURATION
+from linegauge.warehouse.cleansing import dated
 from linegauge.warehouse.masters import with_station
 
 # 2^14 registers: at most 16 kB per summary, for a standard error of 0.8 percent.
@@ -18,7 +19,7 @@ def daily_vehicle_summaries(log: DataFrame, stations: DataFrame) -> DataFrame:
     # The sketch skips empty text, so it is given hashes.
     sketch = F.hll_sketch_agg(F.xxhash64("vin"), _LOG_REGISTERS)
     return (
-        with_station(log.dropna(subset=["vin", "timestamp"]), stations, "zone_name")
+        with_station(dated(log, "vin"), stations, "zone_name")
         .groupBy(F.col("timestamp").cast("date").alias("day"), "zone_name")
         .agg(F.count("*").alias("inspections"), sketch.alias("vins"))
     )

@@ -6,44 +6,57 @@ from pyspark.sql import functions as F
 from linegauge.functions.calendar import DAY, clock_seconds, time_slot
 from linegauge.functions.measures import is_critical, is_defective, total, totals
 from linegauge.operators.lookup import lookup
-from linegauge.operators.ordered import with_neighbour, with_running
+from linegauge.operators.ordered import PiecewiseCalculation, hot_keys_in_pieces, with_neighbour, with_running
 from linegauge.operators.rows import stack
 from linegauge.operators.skew import hot_keys
 from linegauge.schemas import DURATION
+from linegauge.warehouse.cleansing import VISIT, visits_in
 from linegauge.warehouse.masters import with_severity
 
-VISIT = ["vin", "station_id", "timestamp"]
 
+def along_each_vehicle(rows: DataFrame, calculate: PiecewiseCalculation) -> DataFrame:
+    """Apply ``calculate(visits, piece)``, which takes windows by vin, to the distinct visits in ``rows``.
 
-def day_if_hot(log: DataFrame) -> Column:
-    """The piece for windows by vin: a body that circles the plant for good is handled day by day."""
-    return F.when(hot_keys(log, ["vin"]), time_slot(F.col("timestamp"), DAY))
+    Ordinary vehicles are shuffled once, by vin, and that serves all later steps. A body that circles the
+    plant for good loses its copies before any shuffle, and is then handled in pieces of one day.
+    """
 
+    def of_distinct(visits: DataFrame, piece: Column | None) -> DataFrame:
+        placed = visits.repartition("vin") if piece is None else visits
+        return calculate(placed.distinct(), piece)
 
-def visit_sequence(log: DataFrame) -> DataFrame:
-    """Each distinct visit with the vehicle's ``next`` station and time, null after its last visit."""
-    return with_neighbour(
-        log.select(VISIT).dropna().distinct(),
-        keys=["vin"],
-        piece=day_if_hot(log),
-        order=["timestamp", "station_id"],
-        value=F.struct("station_id", "timestamp"),
-        name="next",
-    )
+    day = time_slot(F.col("timestamp"), DAY)
+    return hot_keys_in_pieces(visits_in(rows), hot_keys(rows, ["vin"]), day, of_distinct)
+
+
+def vehicle_moves(log: DataFrame) -> DataFrame:
+    """Per vin and pair of consecutive stations: its ``moves`` and their total and longest gap in seconds.
+
+    A vehicle's last visit is a move to a null station.
+    """
+    stop = F.struct("station_id", clock_seconds(F.col("timestamp")).alias("second"))
+    gap = F.col("next.second") - stop["second"]
+    step = ["vin", F.col("station_id").alias("from_station"), F.col("next.station_id").alias("to_station")]
+    figures = [F.count("*").alias("moves"), F.sum(gap).alias("total_gap"), F.max(gap).alias("longest_gap")]
+
+    def count_moves(visits: DataFrame, piece: Column | None) -> DataFrame:
+        linked = with_neighbour(visits, ["vin"], piece, ["timestamp", "station_id"], stop, "next")
+        return linked.groupBy(*step).agg(*figures)
+
+    return along_each_vehicle(log.select(*VISIT), count_moves)
 
 
 def station_transitions(log: DataFrame) -> DataFrame:
     """Per pair of consecutive stations: moves, distinct cars and the time between the two visits."""
-    gap = clock_seconds(F.col("next.timestamp")) - clock_seconds(F.col("timestamp"))
     return (
-        visit_sequence(log)
-        .where(F.col("next").isNotNull())
-        .groupBy(F.col("station_id").alias("from_station"), F.col("next.station_id").alias("to_station"))
+        vehicle_moves(log)
+        .where(F.col("to_station").isNotNull())
+        .groupBy("from_station", "to_station")
         .agg(
-            F.count("*").alias("moves"),
-            F.count_distinct("vin").alias("cars"),
-            F.avg(gap).alias("avg_gap_seconds"),
-            F.max(gap).alias("max_gap_seconds"),
+            *totals("moves"),
+            F.count("*").alias("cars"),
+            (F.sum("total_gap") / F.sum("moves")).alias("avg_gap_seconds"),
+            F.max("longest_gap").alias("max_gap_seconds"),
         )
     )
 
@@ -53,7 +66,7 @@ def first_pass_yield(log: DataFrame) -> DataFrame:
     time = F.col("timestamp")
     defect_time = F.when(is_defective(), time)
     return (
-        log.dropna(subset=VISIT)
+        visits_in(log)
         .groupBy("station_id", "vin")
         .agg(
             F.min(time).eqNullSafe(F.min(defect_time)).alias("fails_first"),
@@ -77,14 +90,14 @@ def rework_times(log: DataFrame) -> DataFrame:
     with every later visit. Within one second defects come first, since only a later visit clears them.
     """
     time = F.col("timestamp")
-    timeline = with_running(
-        log.select(*VISIT, "defect_id").dropna().distinct(),
-        keys=["vin", "station_id"],
-        piece=-day_if_hot(log),
-        order=[time.desc(), is_defective().desc()],
-        measures={"cleared_at": (F.min, F.when(~is_defective(), time))},
-    )
-    return timeline.where(is_defective()).select(
+    backwards = [time.desc(), is_defective().desc()]
+    next_clean = {"cleared_at": (F.min, F.when(~is_defective(), time))}
+
+    def cleared_defects(visits: DataFrame, piece: Column | None) -> DataFrame:
+        falling = None if piece is None else -piece
+        return with_running(visits, ["vin", "station_id"], falling, backwards, next_clean).where(is_defective())
+
+    return along_each_vehicle(log.select(*VISIT, "defect_id"), cleared_defects).select(
         "vin",
         "station_id",
         time.alias("found_at"),
@@ -97,10 +110,12 @@ def rework_times(log: DataFrame) -> DataFrame:
 def vehicle_quality(log: DataFrame, vehicles: DataFrame, defects: DataFrame) -> DataFrame:
     """One quality record per vin that is in the log, the master or both.
 
-    The set of codes that is gathered per vehicle can't outgrow the defect master.
+    A vehicle's set of codes can't outgrow the defect master. The sets are gathered from the defective rows
+    alone, because a set among the other aggregates would make Spark sort the whole log.
     """
+    identified = log.where(F.col("vin").isNotNull())
     inspected = (
-        with_severity(log.where(F.col("vin").isNotNull()), defects)
+        with_severity(identified, defects)
         .groupBy("vin")
         .agg(
             F.count("*").alias("inspections"),
@@ -108,15 +123,16 @@ def vehicle_quality(log: DataFrame, vehicles: DataFrame, defects: DataFrame) ->
             F.count_if(is_defective()).alias("defective"),
             F.count_if(is_critical()).alias("critical"),
             total(DURATION).alias("total_seconds"),
-            F.collect_set(F.when(is_defective(), F.col("defect_id"))).alias("codes"),
             F.min("timestamp").alias("first_time"),
             F.max("timestamp").alias("last_time"),
         )
     )
+    found = identified.where(is_defective()).groupBy("vin").agg(F.collect_set("defect_id").alias("codes"))
     listed = vehicles.select("vin").dropna().distinct().withColumn("listed", F.lit(True))
     counts = ["inspections", "station_count", "defective", "critical", "total_seconds"]
     return (
-        inspected.join(listed, "vin", "full")
+        inspected.join(found, "vin", "left")
+        .join(listed, "vin", "full")
         .fillna(0, counts)
         .select(
             "vin",

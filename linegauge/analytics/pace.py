@@ -8,6 +8,7 @@ from linegauge.functions.measures import exact_ratio, total, totals
 from linegauge.operators.lookup import lookup, measured
 from linegauge.operators.quantiles import exact_quantiles
 from linegauge.schemas import DURATION
+from linegauge.warehouse.cleansing import dated
 from linegauge.warehouse.masters import with_station
 
 
@@ -50,8 +51,7 @@ def slowest_stations(log: DataFrame, stations: DataFrame, top: int = 3) -> DataF
     zone = Window.partitionBy(*shift, "zone_name")
     slowest_first = Window.partitionBy(*shift).orderBy(F.desc("exact_mean"), "station_id")
     return (
-        lookup(log, stations.select("station_id", "zone_name"), "station_id", "inner")
-        .dropna(subset=["timestamp", DURATION])
+        lookup(dated(log, DURATION), stations.select("station_id", "zone_name"), "station_id", "inner")
         .withColumns({"date_key": date_key(time), "shift_number": shift_number(time)})
         .groupBy(*shift, "station_id", "zone_name")
         .agg(F.count("*").alias("inspections"), F.sum(DURATION).alias("seconds"))
@@ -83,9 +83,8 @@ def busy_time(log: DataFrame) -> DataFrame:
         F.struct(F.least(end, F.lit(DAY)).alias("second"), F.lit(-1).alias("change")),
     )
     per_second = (
-        log.where(F.col(DURATION) > 0)
+        dated(log.where(F.col(DURATION) > 0), "station_id")
         .select("station_id", "vin", "timestamp", DURATION)
-        .dropna(subset=["station_id", "timestamp"])
         .distinct()
         .select("station_id", F.col("timestamp").cast("date").alias("day"), end.alias("end"), F.inline(edges))
         .groupBy("station_id", "day", "second")

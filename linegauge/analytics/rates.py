@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from linegauge.functions.calendar import date_key, production_date, shift_number
 from linegauge.functions.measures import exact, is_defective, outcome_counts, total
+from linegauge.warehouse.cleansing import dated
 
 
 def _rate(window: WindowSpec | None = None) -> Column:
@@ -30,7 +31,7 @@ def production_shift_kpis(log: DataFrame) -> DataFrame:
     """Distinct cars, and those with a defect, per shift. Hours after midnight stay with their night shift."""
     time, is_car = F.col("timestamp"), F.col("vin").isNotNull()
     return (
-        log.where(time.isNotNull())
+        dated(log)
         .groupBy(production_date(time).alias("production_date"), shift_number(time).alias("shift_number"), "vin")
         .agg(F.count("*").alias("inspections"), F.bool_or(is_defective()).alias("has_defect"))
         .groupBy("production_date", "shift_number")
@@ -45,7 +46,7 @@ def production_shift_kpis(log: DataFrame) -> DataFrame:
 
 def _station_days(log: DataFrame) -> DataFrame:
     day = F.col("timestamp").cast("date").alias("day")
-    return log.where(F.col("timestamp").isNotNull()).groupBy("station_id", day).agg(*outcome_counts())
+    return dated(log).groupBy("station_id", day).agg(*outcome_counts())
 
 
 def rolling_defect_rate(log: DataFrame, days: int = 7) -> DataFrame:

@@ -28,7 +28,7 @@ def _measure(layout: str) -> tuple[str, dict[str, int]]:
         text = part.strip("'")
         if part in _SEPARATOR_BEFORE:
             starts[part] = position
-            shape += f"[0-9]{{{len(part)}}}"
+            shape += r"\d" * len(part)
         elif part.isalpha():
             raise ValueError(f"layout {layout!r} may only use the fields {', '.join(_SEPARATOR_BEFORE)}")
         else:

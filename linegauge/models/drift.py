@@ -15,6 +15,7 @@ from linegauge.functions.calendar import HOUR, from_clock_seconds, shift_number,
 from linegauge.functions.measures import is_defective, total, totals
 from linegauge.schemas import DURATION
 from linegauge.sources.scratch import materialize
+from linegauge.warehouse.cleansing import dated
 from linegauge.warehouse.masters import with_station
 
 MORE_DEFECTS = "more_defects"
@@ -30,7 +31,7 @@ _TAIL_ALLOWANCE = 1.5
 def _code_hours(log: DataFrame) -> DataFrame:
     log_seconds = F.log(F.when(F.col(DURATION) > 0, F.col(DURATION)))
     return (
-        log.dropna(subset=["station_id", "timestamp"])
+        dated(log, "station_id")
         .groupBy("station_id", time_slot(F.col("timestamp"), HOUR).alias("hour"), "defect_id")
         .agg(
             F.count("*").alias("rows"),

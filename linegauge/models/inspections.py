@@ -4,16 +4,18 @@ For each there is a function that makes examples from the cleaned log, one that
 stores the model, and one that scores examples with a stored model.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linegauge.analytics.flow import VISIT, day_if_hot
+from linegauge.analytics.flow import along_each_vehicle
 from linegauge.functions.calendar import HOUR, shift_number, time_slot
-from linegauge.functions.measures import is_defective, is_known_defect, outcome_counts
+from linegauge.functions.measures import is_defective, is_known_defect, totals
 from linegauge.models.training import train_classifier, train_regressor, with_prediction
-from linegauge.operators.lookup import lookup, measured
+from linegauge.operators.lookup import lookup
 from linegauge.operators.ordered import with_running
 from linegauge.schemas import CRITICAL, DURATION, MINOR, UNKNOWN
+from linegauge.sources.scratch import materialize
+from linegauge.warehouse.cleansing import VISIT, visits_in
 from linegauge.warehouse.masters import with_severity, with_station, with_vehicle
 
 SETTING = ("station_id", "zone_name", "inspection_type", "model", "trim", "shift")
@@ -25,11 +27,11 @@ _MOST_EARLIER_DEFECTS = 4
 
 
 def _with_setting(log: DataFrame, vehicles: DataFrame, stations: DataFrame) -> DataFrame:
-    """The rows with vin, station and time, and what is known of each before the inspection starts."""
+    """Add what is known of each row before the inspection starts."""
     described = with_station(
         with_vehicle(log, vehicles, "model", "trim", "color"), stations, "zone_name", "inspection_type"
     )
-    return described.dropna(subset=VISIT).withColumns(
+    return described.withColumns(
         {
             "shift": shift_number(F.col("timestamp")).cast("string"),
             "paint_in_zone": F.concat("color", F.lit(" in "), "zone_name"),
@@ -37,38 +39,43 @@ def _with_setting(log: DataFrame, vehicles: DataFrame, stations: DataFrame) -> D
     )
 
 
-def _station_trends(log: DataFrame) -> DataFrame:
+def _station_trends(visits: DataFrame) -> DataFrame:
     """Per station and hour, how the defects of the hours just before compare with its whole past."""
     by_hour = Window.partitionBy("station_id").orderBy("hour")
     recent, past = by_hour.rangeBetween(-_TREND_HOURS, -1), by_hour.rangeBetween(Window.unboundedPreceding, -1)
-    expected = F.sum("inspections").over(recent) * F.sum("defective").over(past) / F.sum("inspections").over(past)
+    expected = F.sum("visits").over(recent) * F.sum("defective").over(past) / F.sum("visits").over(past)
     # Two made-up defects on both sides keep quiet hours near zero. Quarter steps let examples merge.
     trend = F.round(4 * F.log((F.sum("defective").over(recent) + 2) / (expected + 2))) / 4
-    hours = log.groupBy("station_id", "hour").agg(*outcome_counts()).dropna()
+    hours = visits.groupBy("station_id", "hour").agg(F.count("*").alias("visits"), *totals("defective"))
     return hours.select("station_id", "hour", trend.alias("station_trend"))
 
 
-def risk_examples(log: DataFrame, vehicles: DataFrame, stations: DataFrame) -> DataFrame:
-    """One row per visit with its outcome, ``defective``. No feature uses an outcome at or after its time."""
-    hourly = log.withColumn("hour", time_slot(F.col("timestamp"), HOUR))
-    visits = (
-        lookup(_with_setting(hourly, vehicles, stations), measured(_station_trends(hourly)), ["station_id", "hour"])
-        .groupBy("vin", "timestamp", *SETTING, "paint_in_zone", "station_trend")
-        .agg(F.bool_or(is_defective()).cast("int").alias("defective"))
-    )
+def _with_vehicle_history(outcomes: DataFrame, piece: Column | None) -> DataFrame:
+    """One row per visit, with coarse counts of the vehicle's visits so far and of its earlier defects."""
+    visits = outcomes.groupBy(*VISIT).agg(F.max("defective").alias("defective"))
     # A defect is counted by a row of its own, which sorts behind all the vehicle's visits of that second.
+    counts_defect = F.col("counts_defect")
     timeline = with_running(
         visits.withColumn("counts_defect", F.explode(F.sequence(F.lit(0), "defective"))),
         keys=["vin"],
-        piece=day_if_hot(log),
-        order=["timestamp", "counts_defect", "station_id"],
-        measures={"defects": (F.sum, F.col("counts_defect")), "visits": (F.sum, 1 - F.col("counts_defect"))},
+        piece=piece,
+        order=["timestamp", counts_defect, "station_id"],
+        measures={"defects": (F.sum, counts_defect), "visits": (F.sum, 1 - counts_defect)},
+    )
+    return timeline.where(counts_defect == 0).select(
+        *visits.columns,
+        F.least("defects", F.lit(_MOST_EARLIER_DEFECTS)).cast("string").alias("earlier_defects"),
+        F.floor(F.log2("visits")).cast("string").alias("visits_so_far"),
     )
-    history = {
-        "earlier_defects": F.least("defects", F.lit(_MOST_EARLIER_DEFECTS)).cast("string"),
-        "visits_so_far": F.floor(F.log2("visits")).cast("string"),
-    }
-    examples = timeline.where(F.col("counts_defect") == 0).withColumns(history)
+
+
+def risk_examples(log: DataFrame, vehicles: DataFrame, stations: DataFrame) -> DataFrame:
+    """One row per visit with its outcome, ``defective``. No feature uses an outcome at or after its time."""
+    outcomes = log.select(*VISIT, is_defective().cast("int").alias("defective"))
+    visits = materialize(along_each_vehicle(outcomes, _with_vehicle_history))
+    hourly = visits.withColumn("hour", time_slot(F.col("timestamp"), HOUR))
+    trends = materialize(_station_trends(hourly))
+    examples = lookup(_with_setting(hourly, vehicles, stations), trends, ["station_id", "hour"])
     return examples.select("vin", "timestamp", "defective", *RISK_FEATURES)
 
 
@@ -86,7 +93,7 @@ def score_risk(examples: DataFrame, path: str) -> DataFrame:
 def duration_examples(log: DataFrame, vehicles: DataFrame, stations: DataFrame) -> DataFrame:
     """One row per timed visit with ``actual_seconds``, the least duration reported for it."""
     return (
-        _with_setting(log.where(F.col(DURATION).isNotNull()), vehicles, stations)
+        visits_in(_with_setting(log.where(F.col(DURATION).isNotNull()), vehicles, stations))
         .groupBy("vin", "timestamp", *SETTING)
         .agg(F.min(DURATION).alias("actual_seconds"))
     )
@@ -114,7 +121,7 @@ def severity_examples(log: DataFrame, vehicles: DataFrame, stations: DataFrame,
         .where(F.col("is_critical").isNotNull() | (F.col("defect_id") == UNKNOWN))
     )
     return (
-        _with_setting(cases, vehicles, stations)
+        visits_in(_with_setting(cases, vehicles, stations))
         .select("vin", "timestamp", "defect_id", F.col(DURATION).alias("duration_seconds"), "is_critical", *SETTING)
         .distinct()
         .withColumn("log_seconds", F.round(F.log1p("duration_seconds"), 1))

@@ -24,7 +24,7 @@ def _is_held_out() -> Column:
 def defect_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted risk, before each inspection starts, that it finds a defect."""
     plant, model = Plant.from_parquet(spark, data_dir), new_folder(spark, "risk_model")
-    examples = materialize(inspections.risk_examples(plant.cleaned_log, plant.vehicles, plant.stations))
+    examples = inspections.risk_examples(plant.cleaned_log, plant.vehicles, plant.stations)
     inspections.train_risk(examples.where(~_is_held_out()), model)
     return inspections.score_risk(examples.where(_is_held_out()), model)
 

@@ -9,6 +9,7 @@ from linegauge.functions.measures import is_defective
 from linegauge.schemas import DURATION
 from linegauge.sources.scratch import checkpoint
 from linegauge.sources.tables import Table
+from linegauge.warehouse.cleansing import dated
 
 _MEASURES = ("avg_seconds", "defect_rate")
 
@@ -16,7 +17,7 @@ _MEASURES = ("avg_seconds", "defect_rate")
 def cluster_station_days(log: DataFrame, means: Table, clusters: int = 5, seed: int = 0) -> DataFrame:
     """Assign each station day a ``cluster`` by k-means on its standardised measures, and store the ``means``."""
     days = checkpoint(
-        log.dropna(subset=["station_id", "timestamp", DURATION])
+        dated(log, "station_id", DURATION)
         .groupBy("station_id", F.col("timestamp").cast("date").alias("day"))
         .agg(F.avg(DURATION).alias("avg_seconds"), F.avg(is_defective().cast("int")).alias("defect_rate"))
     )

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linegauge.analytics.flow import visit_sequence
+from linegauge.analytics.flow import vehicle_moves
 from linegauge.functions.measures import total
 from linegauge.sources.scratch import checkpoint, materialize
 
@@ -45,7 +45,8 @@ def remaining_visits(log: DataFrame, core_size: int = 500) -> DataFrame:
     step is repeated as a block Jacobi iteration until no value moves.
     """
     station, remaining = F.col("station_id"), F.col("remaining_visits")
-    moves = checkpoint(visit_sequence(log).groupBy(station, F.col("next.station_id").alias("to_station")).count())
+    steps = vehicle_moves(log).groupBy(F.col("from_station").alias("station_id"), "to_station")
+    moves = checkpoint(steps.agg(total("moves").alias("count")))
     estimate = moves.groupBy(station).agg(
         total("count").alias("visits"),
         total("count", where=F.col("to_station").isNull()).alias("exits"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from linegauge.operators.skew import salt_counts
 from linegauge.sources.scratch import materialize
+from linegauge.sources.sizes import estimated_bytes
 
 # A stream can't be sampled for hot keys, so all its keys are spread, over this many tasks each.
 _STREAM_SALTS = 16
@@ -22,8 +23,7 @@ def _broadcast_limit(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size that Spark derives from the input files is within the session's broadcast limit."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= _broadcast_limit(rows)
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
 
 
 def measured(master: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 A plain window sorts each key in a single task. Here a key's rows are cut into *pieces*: consecutive
 stretches of its order, such as days. Each piece gets its own window, and a second, small window over one
-or two rows per piece joins the results up. The piece expression must rise with the order. It may be null
-for all rows of a key, which keeps that key whole and spares it the second step.
+or two rows per piece joins the results up. The piece expression must rise with the order. Without one, every
+key stays whole, which is right for keys that are known not to be hot.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -17,11 +17,22 @@ from linegauge.functions.calendar import DAY, clock_seconds
 
 _PIECE = "_piece"
 
+PiecewiseCalculation = Callable[[DataFrame, Column | None], DataFrame]
+
+
+def hot_keys_in_pieces(
+    rows: DataFrame, is_hot: Column | None, piece: Column, calculate: PiecewiseCalculation
+) -> DataFrame:
+    """Apply ``calculate(rows, piece)`` to the rows of hot keys, and with no piece to all others."""
+    if is_hot is None:
+        return calculate(rows, None)
+    return calculate(rows.where(~is_hot), None).unionByName(calculate(rows.where(is_hot), piece))
+
 
 def with_neighbour(
     rows: DataFrame,
     keys: Sequence[str],
-    piece: Column,
+    piece: Column | None,
     order: Sequence[Column | str],
     value: Column,
     name: str,
@@ -30,6 +41,9 @@ def with_neighbour(
 
     ``order`` must have no ties within a key. A falling order gives the previous row.
     """
+    whole = Window.partitionBy(*keys).orderBy(*order)
+    if piece is None:
+        return rows.withColumn(name, F.lead(value).over(whole))
     within = Window.partitionBy(*keys, _PIECE).orderBy(*order)
     local = rows.withColumn(_PIECE, piece).withColumns(
         {
@@ -38,19 +52,14 @@ def with_neighbour(
             "_closes": F.lead(F.lit(1)).over(within).isNull(),
         }
     )
-    is_split = F.col(_PIECE).isNotNull()
-    crossing = (
-        local.where(is_split & (F.col("_opens") | F.col("_closes")))
-        .withColumn(name, F.lead(value).over(Window.partitionBy(*keys).orderBy(*order)))
-        .where("_closes")
-    )
-    return local.where(~(is_split & F.col("_closes"))).unionByName(crossing).select(*rows.columns, name)
+    crossing = local.where("_opens OR _closes").withColumn(name, F.lead(value).over(whole)).where("_closes")
+    return local.where("NOT _closes").unionByName(crossing).select(*rows.columns, name)
 
 
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
-    piece: Column,
+    piece: Column | None,
     order: Sequence[Column | str],
     measures: Mapping[str, tuple[Callable[[Column | str], Column], Column]],
 ) -> DataFrame:
@@ -59,22 +68,21 @@ def with_running(
     ``measures`` maps a new column's name to ``F.sum``, ``F.min`` or ``F.max`` and the value to aggregate.
     What the earlier pieces add up to enters each piece as a seed row, so no join is needed.
     """
+    up_to_here = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if piece is None:
+        whole = up_to_here.partitionBy(*keys).orderBy(*order)
+        return rows.withColumns({name: combine(value).over(whole) for name, (combine, value) in measures.items()})
     inputs = rows.withColumns({_PIECE: piece, **{name: value for name, (_, value) in measures.items()}})
     combined = {name: combine(name) for name, (combine, _) in measures.items()}
 
     earlier = Window.partitionBy(*keys).orderBy(_PIECE).rowsBetween(Window.unboundedPreceding, -1)
     seeds = (
-        inputs.where(F.col(_PIECE).isNotNull())
-        .groupBy(*keys, _PIECE)
+        inputs.groupBy(*keys, _PIECE)
         .agg(*[aggregate.alias(name) for name, aggregate in combined.items()])
         .withColumns({name: aggregate.over(earlier) for name, aggregate in combined.items()})
         .withColumn("_seed", F.lit(True))
     )
-    so_far = (
-        Window.partitionBy(*keys, _PIECE)
-        .orderBy(F.asc_nulls_last("_seed"), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    so_far = up_to_here.partitionBy(*keys, _PIECE).orderBy(F.asc_nulls_last("_seed"), *order)
     return (
         inputs.unionByName(seeds, allowMissingColumns=True)
         .withColumns({name: aggregate.over(so_far) for name, aggregate in combined.items()})

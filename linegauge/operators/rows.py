@@ -25,6 +25,16 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return latest.select(*keys, "_row.*").select(rows.columns)
 
 
-def stack(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of ``tables``, matched by column name. Columns that a table lacks are null."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+def stack(tables: Iterable[DataFrame | None]) -> DataFrame:
+    """All rows of the ``tables`` that are given, matched by column name. Columns that a table lacks are null."""
+    given = (table for table in tables if table is not None)
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), given)
+
+
+def computed_once(rows: DataFrame, column: str) -> DataFrame:
+    """The same rows, with a costly derived ``column`` kept out of the filters that follow.
+
+    Spark pushes a filter down by copying the column's expression into it, and then evaluates every copy. It
+    doesn't do so for the output of a generator.
+    """
+    return rows.withColumn(column, F.explode(F.array(column)))

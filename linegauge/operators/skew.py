@@ -33,14 +33,14 @@ def _heaviest(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return dict(heaviest.collect())
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A predicate that holds for the most frequent values of ``keys``, null included.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A predicate that holds for the most frequent values of ``keys``, null included; None if all are rare.
 
     It can be applied to any table with the same key columns. A key that it leaves out holds at most about
     a quarter of an average shuffle partition.
     """
     hashes = list(_heaviest(rows, keys))
-    return F.xxhash64(*keys).isin(hashes) if hashes else F.lit(False)
+    return F.xxhash64(*keys).isin(hashes) if hashes else None
 
 
 def salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column:

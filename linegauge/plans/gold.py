@@ -1,96 +1,134 @@
 """Building the gold layer, and keeping it current as the fact changes."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linegauge.functions.calendar import month_key
-from linegauge.plans.lake import FACT, Gold, Silver
+from linegauge.plans.lake import FACT, LOG, Gold, Silver
 from linegauge.plans.merge import merge_corrections
 from linegauge.plans.silver import quarantine_corrections
 from linegauge.schemas import MASTERS
 from linegauge.session import run_together
-from linegauge.sources.scratch import temporary_steps
-from linegauge.sources.tables import Notes
+from linegauge.sources.scratch import materialize, temporary_steps
+from linegauge.sources.tables import Notes, Table
 from linegauge.warehouse import marts, star
 from linegauge.warehouse.corrections import latest_corrections
 
-# The tables that sum up the fact day by day: how each is built, and from which dimensions besides the fact.
-SUMMARIES: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
-    "dim_date": (star.dim_date, ()),
-    "agg_daily_defects_by_model": (marts.daily_defects_by_model, ("dim_vehicle", "dim_defect")),
-    "agg_station_bottlenecks": (marts.station_bottlenecks, ("dim_vehicle", "dim_station")),
-    "agg_quality_by_color": (marts.quality_by_color, ("dim_vehicle", "dim_defect")),
-    "agg_shift_performance": (marts.shift_performance, ("dim_vehicle",)),
+
+@dataclass(frozen=True)
+class Summary:
+    """A table that sums up the fact day by day: ``build`` takes a ``tally`` and the named ``dimensions``."""
+
+    tally: Callable[[DataFrame, DataFrame], DataFrame]
+    build: Callable[..., DataFrame]
+    dimensions: tuple[str, ...] = ()
+
+
+DIMENSIONS = {"dim_vehicle": star.dim_vehicle, "dim_station": star.dim_station, "dim_defect": star.dim_defect}
+SUMMARIES = {
+    "dim_date": Summary(marts.work_tally, star.dim_date),
+    "agg_daily_defects_by_model": Summary(marts.defect_tally, marts.daily_defects_by_model, ("dim_defect",)),
+    "agg_station_bottlenecks": Summary(marts.work_tally, marts.station_bottlenecks, ("dim_station",)),
+    "agg_quality_by_color": Summary(marts.defect_tally, marts.quality_by_color, ("dim_defect",)),
+    "agg_shift_performance": Summary(marts.work_tally, marts.shift_performance),
 }
 _BUILT_FROM = "built_from"
 
 
 def store_dimensions(gold: Gold, vehicles: DataFrame, stations: DataFrame, defects: DataFrame) -> None:
     """Overwrite the three dimensions that come from the masters."""
-    dimensions = {
-        "dim_vehicle": star.dim_vehicle(vehicles),
-        "dim_station": star.dim_station(stations),
-        "dim_defect": star.dim_defect(defects),
-    }
-    run_together(gold.spark, *[partial(gold.table(name).overwrite, rows) for name, rows in dimensions.items()])
-
-
-def _write_summary(gold: Gold, name: str, incremental: bool) -> None:
-    """Bring one summary up to date, and note the versions of its inputs with it."""
-    build, dimension_names = SUMMARIES[name]
-    fact, dimensions = gold.fact(), [gold.table(dimension) for dimension in dimension_names]
-    inputs = {FACT: fact.number, "dimensions": [dimension.number for dimension in dimensions]}
-    summary = gold.table(name, "date_key" if incremental else None)
-    earlier = summary.notes.get(_BUILT_FROM) if incremental else None
-    if earlier == inputs:
-        return
-    same_dimensions = earlier is not None and earlier["dimensions"] == inputs["dimensions"]
-    earlier_fact = fact.version(earlier[FACT]) if same_dimensions else None
-    dates = fact.changed_partitions(earlier_fact) if earlier_fact else None
-    rows = build(fact.read(dates), *[dimension.read() for dimension in dimensions])
-    if dates is None:
-        summary.overwrite(rows, {_BUILT_FROM: inputs})
+    writes = [
+        partial(gold.table(name).overwrite, build(master))
+        for (name, build), master in zip(DIMENSIONS.items(), (vehicles, stations, defects), strict=True)
+    ]
+    run_together(gold.spark, *writes)
+
+
+def _outdated_dates(inputs: Mapping[str, Table], summaries: Iterable[Table]) -> set[str | None] | None:
+    """The dates on which ``summaries`` lag behind their ``inputs``, or None if that may be all of them."""
+    fact, dates = inputs[FACT], set()
+    for summary in summaries:
+        built_from = summary.notes.get(_BUILT_FROM)
+        if not built_from or any(built_from[name] != inputs[name].number for name in DIMENSIONS):
+            return None
+        earlier = fact.version(built_from[FACT])
+        changed = fact.changed_partitions(earlier) if earlier else None
+        if changed is None:
+            return None
+        dates |= changed
+    return dates
+
+
+def _refresh_from_tally(tally: Callable, inputs: Mapping[str, Table], summaries: Mapping[str, Table]) -> None:
+    """Update the ``summaries`` that share ``tally`` in one pass, and note the versions of their inputs."""
+    notes = {_BUILT_FROM: {name: table.number for name, table in inputs.items()}}
+    outdated = {name: table for name, table in summaries.items() if table.notes != notes}
+    if not outdated:
         return
-    if summary.current.partition_by is None:
-        summary.overwrite(summary.read(), summary.notes)
-    summary.replace_partitions(dates, rows, {_BUILT_FROM: inputs})
+    dates = _outdated_dates(inputs, outdated.values())
+    cells = tally(inputs[FACT].read(dates), inputs["dim_vehicle"].read())
+    if len(outdated) > 1:
+        cells = materialize(marts.add_up(cells))
 
+    def write(summary: Summary, table: Table) -> None:
+        rows = summary.build(cells, *[inputs[name].read() for name in summary.dimensions])
+        if dates is None:
+            table.overwrite(rows, notes)
+        else:
+            table.replace_partitions(dates, rows, notes)
 
-def refresh_summaries(gold: Gold, names: Sequence[str] = tuple(SUMMARIES), incremental: bool = True) -> None:
-    """Bring the date dimension and the marts in line with the stored fact.
+    run_together(cells.sparkSession, *[partial(write, SUMMARIES[name], table) for name, table in outdated.items()])
 
-    An incremental refresh keeps them in one folder per date. It recomputes just the dates in which the fact
-    differs from the version they were built from, whichever job changed it, so a refresh that was missed
-    or stopped is made up by the next. After a change to a dimension all dates are recomputed.
+
+def refresh_summaries(gold: Gold, names: Sequence[str] = tuple(SUMMARIES), by_date: bool = True) -> None:
+    """Bring the date dimension and the marts in line with the stored fact, in at most two passes over it.
+
+    Only the dates on which the fact differs from the version they were built from are recomputed, whichever
+    job changed it, so a refresh that was missed or stopped is made up by the next. After a change to a
+    dimension all dates are. ``by_date`` stores the summaries in one folder per date, ready for the next time.
     """
+    inputs = {name: gold.table(name) for name in (FACT, *DIMENSIONS)}
+    sharing: dict[Callable, dict[str, Table]] = {}
+    for name in names:
+        sharing.setdefault(SUMMARIES[name].tally, {})[name] = gold.table(name, "date_key" if by_date else None)
+    passes = [partial(_refresh_from_tally, tally, inputs, summaries) for tally, summaries in sharing.items()]
     with temporary_steps(gold.spark):
-        run_together(gold.spark, *[partial(_write_summary, gold, name, incremental) for name in names])
+        run_together(gold.spark, *passes)
+
+
+def _overwrite_fact(log: Table, gold: Gold) -> None:
+    """The fact takes over the log's date folders, if it has any, so that its rows needn't be shuffled."""
+    fact, cleaned = gold.table(FACT, log.partition_by), log.read()
+    rows = star.fact_inspections(cleaned, keep=[name for name in cleaned.columns if name == "correction_id"])
+    fact.publish(fact.stage(in_place=rows) if log.partition_by else fact.stage(rows))
 
 
 def silver_to_gold(spark: SparkSession, silver_folder: str, gold_folder: str) -> None:
     """The modelling job: overwrite four dimensions, the fact and four marts from the stored silver tables.
 
-    Silver is read once and not shuffled. The summaries read only their columns of the written fact.
+    Silver is read once. The summaries read only their columns of the written fact.
     """
     silver, gold = Silver(spark, silver_folder), Gold(spark, gold_folder)
-    log, fact = silver.read_log(), gold.fact()
-    rows = star.fact_inspections(log, keep=[name for name in log.columns if name == "correction_id"])
     run_together(
         spark,
-        partial(store_dimensions, gold, *[silver.table(name).read() for name in MASTERS]),
-        lambda: fact.publish(fact.stage(rows, clustered=True)),
+        partial(_overwrite_fact, silver.table(LOG), gold),
+        lambda: store_dimensions(gold, *[silver.table(name).read() for name in MASTERS]),
     )
-    refresh_summaries(gold, incremental=False)
+    refresh_summaries(gold, by_date=False)
 
 
 def correct_fact(gold: Gold, corrections: DataFrame, defects: DataFrame, notes: Notes | None = None) -> None:
     """Merge a delivery of raw corrections into the stored fact. Safe to stop and to repeat."""
-    quarantine_corrections(gold, corrections)
     latest = star.fact_inspections(latest_corrections(corrections, defects), keep=["correction_id"])
-    merge_corrections(gold.fact(), latest, notes)
+    with temporary_steps(gold.spark):
+        latest, _ = run_together(
+            gold.spark, partial(materialize, latest, gold.spark), partial(quarantine_corrections, gold, corrections)
+        )
+        merge_corrections(gold.fact(), latest, notes)
 
 
 def apply_deliveries(gold: Gold, corrections: DataFrame, summaries: Sequence[str] = tuple(SUMMARIES)) -> list[int]:

@@ -1,4 +1,8 @@
-"""Where the tables of the silver and gold layers are stored."""
+"""Where the tables of the silver and gold layers are stored.
+
+A full load writes the log and the fact straight from its scan, without a shuffle. Jobs that change only some
+rows keep them in one folder per date instead, and from then on full loads do so too.
+"""
 
 import posixpath
 from dataclasses import dataclass
@@ -39,11 +43,11 @@ class Silver(Layer):
     """The cleaned log, the three masters, and what the quality checks found."""
 
     def log(self) -> Table:
-        """The cleaned log, in one folder per date so that corrections rewrite only their dates."""
+        """The cleaned log, to be written in one folder per date."""
         return self.table(LOG, "date_key")
 
     def read_log(self) -> DataFrame:
-        """The cleaned log's rows, without the column that only names their folder."""
+        """The cleaned log's rows, without the date key that only serves their layout."""
         return self.log().read().drop("date_key")
 
     def metrics(self) -> Table:
@@ -55,7 +59,7 @@ class Gold(Layer):
     """The star schema and the marts."""
 
     def fact(self) -> Table:
-        """The inspection fact, in one folder per date."""
+        """The inspection fact, to be written in one folder per date."""
         return self.table(FACT, "date_key")
 
 

@@ -1,14 +1,13 @@
 """Changing some rows of a stored table while rewriting only the partitions that hold them."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
-from linegauge.operators.lookup import lookup
+from linegauge.operators.lookup import fits_broadcast, lookup
 from linegauge.operators.rows import stack
-from linegauge.sources.scratch import materialize, temporary_steps
+from linegauge.sources.scratch import materialize
 from linegauge.sources.tables import Notes, Table
 
 
@@ -23,51 +22,50 @@ def within_ids_of(rows: DataFrame) -> Column:
     return F.col("inspection_id").between(lowest, highest)
 
 
-def upsert(
-    table: Table,
-    rows: DataFrame,
-    keys: Sequence[str],
-    removed: DataFrame | None = None,
-    notes: Notes | None = None,
+def _replace_rows(
+    table: Table, partitions: Collection, stored: DataFrame, rows: DataFrame, keys: Sequence[str], notes: Notes | None
 ) -> None:
-    """Add ``rows`` in place of the stored rows with their ``keys``, or with those of ``removed`` if given.
+    """Rewrite ``partitions``, whose content is ``stored``, with ``rows`` in place of those with their ``keys``."""
+    replaced = rows.select(*keys)
+    kept = lookup(stored, replaced, keys, "left_anti", nulls_match=True)
+    if fits_broadcast(replaced):
+        table.replace_partitions(partitions, rows, notes, kept)
+    else:
+        # The join has shuffled the kept rows out of their partitions.
+        table.replace_partitions(partitions, stack([kept, rows]), notes)
+
+
+def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Add ``rows`` in place of the stored rows with their ``keys``. They are read more than once.
 
-    Both must carry the table's partition column, and are read more than once.
+    If the table has partitions, a key must always lie in the same one.
     """
     if not table.exists:
-        table.overwrite(rows, notes)
-        return
-    touched = rows if removed is None else stack([rows, removed])
-    partitions = distinct_values(touched, table.partition_by) if table.partition_by else None
-    outdated = (rows if removed is None else removed).select(*keys)
-    merged = lookup(table.read(partitions), outdated, keys, "left_anti", nulls_match=True).unionByName(rows)
-    if partitions is None:
-        table.overwrite(merged, {**table.notes, **(notes or {})})
+        table.overwrite(rows)
+    elif table.partition_by:
+        partitions = distinct_values(rows, table.partition_by)
+        _replace_rows(table, partitions, table.read(partitions), rows, keys, None)
     else:
-        table.replace_partitions(partitions, merged, notes)
+        kept = lookup(table.read(), rows.select(*keys), keys, "left_anti", nulls_match=True)
+        table.overwrite(kept.unionByName(rows), table.notes)
 
 
 def merge_corrections(table: Table, latest: DataFrame, notes: Notes | None = None) -> None:
     """Let each row of ``latest`` replace all stored rows of its inspection, unless they are as new.
 
-    ``table`` is partitioned by ``date_key``; ``latest`` has its columns and ``correction_id``, and one row
-    per inspection. Stored rows remember their correction, so deliveries may repeat or come in any order.
-    Only the dates that rows leave or enter are rewritten, and all of them in one step.
+    ``table`` is partitioned by ``date_key``. ``latest`` has its columns and ``correction_id``, one row per
+    inspection, and should be materialized. Stored rows remember their correction, so deliveries may repeat or
+    come in any order. Only the dates that rows leave or enter are rewritten, and all of them in one step.
     """
-    table.add_column("correction_id", LongType())
-    with temporary_steps(table.spark):
-        latest = materialize(latest)
-        stored = (
-            lookup(table.read().where(within_ids_of(latest)), latest.select("inspection_id"), "inspection_id", "left_semi")
-            .groupBy("inspection_id")
-            .agg(F.max("correction_id").alias("applied"), F.collect_set(F.struct("date_key")).alias("homes"))
-        )
-        newer = materialize(
-            latest.join(stored, "inspection_id", "left").where(
-                F.col("applied").isNull() | (F.col("applied") < F.col("correction_id"))
-            )
-        )
-        left = newer.select(F.explode("homes.date_key").alias("date_key"))
-        dates = distinct_values(stack([left, newer.select("date_key")]), "date_key")
-        kept = lookup(table.read(dates), newer.select("inspection_id"), "inspection_id", "left_anti")
-        table.replace_partitions(dates, stack([kept, newer.drop("applied", "homes")]), notes)
+    table.add_columns(latest.schema)
+    stored, key = table.read(), "inspection_id"
+    matches = (
+        lookup(stored.where(within_ids_of(latest)), latest.select(key), key, "left_semi")
+        .groupBy(key)
+        .agg(F.max("correction_id").alias("applied"), F.collect_set(F.struct("date_key")).alias("homes"))
+    )
+    is_newer = F.col("applied").isNull() | (F.col("applied") < F.col("correction_id"))
+    newer = materialize(latest.join(matches, key, "left").where(is_newer))
+    entered = F.array("date_key")
+    dates = distinct_values(newer, F.explode(F.coalesce(F.concat("homes.date_key", entered), entered)))
+    _replace_rows(table, dates, stored.where(table.lies_in(dates)), newer.drop("applied", "homes"), [key], notes)

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from linegauge.operators.rows import stack
 from linegauge.plans.lake import LOG, Layer, Silver, with_date_key
-from linegauge.plans.merge import merge_corrections, upsert
+from linegauge.plans.merge import merge_corrections
 from linegauge.quality.rules import LOG_RULES, Rule, evaluate_rules, split_by_rules
 from linegauge.schemas import MASTERS
 from linegauge.session import run_together
 from linegauge.sources.raw import RawTables
-from linegauge.sources.scratch import checkpoint, unique_name
+from linegauge.sources.scratch import materialize, temporary_steps, unique_name
 from linegauge.sources.tables import Table
 from linegauge.warehouse.cleansing import clean_log
 from linegauge.warehouse.corrections import latest_corrections, unusable_corrections
@@ -53,13 +53,15 @@ class LoadResult:
 
 def publish_rule_results(metrics: Table, results: DataFrame, context: str, run_id: str) -> DataFrame:
     """Add rule results to the metrics table and return them as stored. A repeated run replaces its own."""
-    labelled = checkpoint(results.withColumns({"context": F.lit(context), "run_id": F.lit(run_id)}))
-    upsert(metrics, labelled, ["context", "run_id"])
-    return metrics.read([run_id]).where(F.col("context") == context).select(results.columns)
+    in_context = F.col("context") == context
+    labelled = results.withColumns({"context": F.lit(context), "run_id": F.lit(run_id)})
+    others = metrics.read([run_id]).where(~in_context) if metrics.exists else None
+    metrics.replace_partitions([run_id], labelled, kept=others)
+    return metrics.read([run_id]).where(in_context).select(results.columns)
 
 
 def _planned_writes(
-    raw: RawTables, silver: Silver, policy: Policy, rules: Sequence[Rule]
+    raw: RawTables, silver: Silver, policy: Policy, rules: Sequence[Rule], by_date: bool
 ) -> dict[str, tuple[Table, DataFrame]]:
     """The tables of a load with their new rows, the log last. Fails if a schema would change."""
     writes = {name: (silver.table(name), raw.table(name)) for name in MASTERS}
@@ -68,7 +70,7 @@ def _planned_writes(
         writes[_REJECTED] = (silver.quarantine(LOG), rejected)
     else:
         loaded = clean_log(raw.log, raw.defects)
-    log, loaded = silver.log(), with_date_key(loaded)
+    log, loaded = silver.log() if by_date else silver.table(LOG), with_date_key(loaded)
     if log.exists and "correction_id" in log.current.schema.names:
         loaded = loaded.withColumn("correction_id", F.lit(None).cast("long"))
     writes[LOG] = (log, loaded)
@@ -83,15 +85,18 @@ def load_silver(
     policy: Policy | str = Policy.REPORT,
     rules: Sequence[Rule] = LOG_RULES,
     run_id: str | None = None,
+    by_date: bool = False,
 ) -> LoadResult:
     """Overwrite the four silver tables from the raw ones, as far as ``policy`` allows.
 
     All tables are staged out of readers' sight first. The rules then read a few columns of the staged
     files instead of parsing the input again, and their results are published under every policy. Only
     then, if the load is accepted, do the tables become visible.
+
+    ``by_date`` stores the log in one folder per date from the start, which costs a shuffle.
     """
     policy = Policy(policy)
-    writes = _planned_writes(raw, silver, policy, rules)
+    writes = _planned_writes(raw, silver, policy, rules, by_date)
     stagings = [partial(table.stage, rows) for table, rows in writes.values()]
     staged = dict(zip(writes, run_together(silver.spark, *stagings)))
 
@@ -116,20 +121,24 @@ def bronze_to_silver(
     silver_folder: str,
     policy: Policy | str = Policy.REPORT,
     run_id: str | None = None,
+    by_date: bool = False,
 ) -> LoadResult:
     """The cleansing job: :func:`load_silver` from the four CSV exports in ``bronze_folder``."""
-    return load_silver(RawTables.from_csv(spark, bronze_folder), Silver(spark, silver_folder), policy, run_id=run_id)
+    raw, silver = RawTables.from_csv(spark, bronze_folder), Silver(spark, silver_folder)
+    return load_silver(raw, silver, policy, run_id=run_id, by_date=by_date)
 
 
 def quarantine_corrections(layer: Layer, corrections: DataFrame) -> None:
     """Set aside the corrections that name no inspection, each once however often it is delivered."""
-    upsert(layer.quarantine("corrections"), unusable_corrections(corrections).distinct(), ["correction_id"])
+    table, unusable = layer.quarantine("corrections"), unusable_corrections(corrections).distinct()
+    table.append(unusable.join(table.read(), "correction_id", "left_anti") if table.exists else unusable)
 
 
 def correct_silver(silver: Silver, corrections: DataFrame, defects: DataFrame) -> None:
     """Merge a delivery of raw corrections into the stored silver log. Safe to stop and to repeat."""
-    run_together(
-        silver.spark,
-        partial(quarantine_corrections, silver, corrections),
-        partial(merge_corrections, silver.log(), with_date_key(latest_corrections(corrections, defects))),
-    )
+    latest = with_date_key(latest_corrections(corrections, defects))
+    with temporary_steps(silver.spark):
+        latest, _ = run_together(
+            silver.spark, partial(materialize, latest), partial(quarantine_corrections, silver, corrections)
+        )
+        merge_corrections(silver.log(), latest)

@@ -14,7 +14,7 @@ from linegauge.operators.rows import stack
 from linegauge.operators.skew import with_range_piece
 from linegauge.schemas import DURATION
 from linegauge.sources.raw import RawTables
-from linegauge.warehouse.cleansing import repaired_duration, standard_code, with_listed_code
+from linegauge.warehouse.cleansing import dated, repaired_duration, standard_code, with_listed_code
 
 
 def cleansing_impact(raw_log: DataFrame, defects: DataFrame) -> DataFrame:
@@ -117,8 +117,7 @@ def late_arrivals(log: DataFrame) -> DataFrame:
     """
     numbered = log.where(F.col("inspection_id").isNotNull())
     reports = (
-        with_range_piece(numbered, "inspection_id", "id_range")
-        .where(F.col("timestamp").isNotNull())
+        dated(with_range_piece(numbered, "inspection_id", "id_range"))
         .groupBy("station_id", "id_range", "inspection_id", clock_seconds(F.col("timestamp")).alias("second"))
         .count()
     )

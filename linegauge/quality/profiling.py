@@ -1,5 +1,6 @@
 """Profiles of the raw tables, which show what cleansing has to deal with."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +11,12 @@ from linegauge.functions.timestamps import digit_shape, parse_time
 from linegauge.operators.lookup import lookup
 from linegauge.operators.rows import stack
 from linegauge.schemas import DURATION, MASTERS, NO_DEFECT
+from linegauge.session import shuffle_partitions
 from linegauge.sources.raw import RawTables, quote_name
 
+# A frequent-items sketch that tracks m values is off by at most 2.7 / m of all rows.
+_TRACKED_PER_HEAVY_VALUE = 30
+
 
 def _most_frequent(value: Column, rows: Column) -> Column:
     """The aggregate ``(value, rows)`` of the commonest non-null value; the least such value on ties."""
@@ -181,28 +186,28 @@ def timestamp_formats(raw_log: DataFrame) -> DataFrame:
     )
 
 
-def heavy_keys(rows: DataFrame, columns: Sequence[str], percent: int = 1) -> DataFrame:
-    """The values of ``columns`` that at least ``percent`` of all rows hold, with their row counts.
+def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
+    """The values of ``columns`` that hold at least ``share`` of all rows, with their estimated row counts.
 
-    A frequent-items summary of fixed size names candidates and misses no heavy value. Only those are
-    counted, so the shuffle stays tiny however many distinct values there are.
+    One pass fills a frequent-items sketch of fixed size per column, so the shuffle stays tiny however many
+    distinct values there are. An estimate is off by less than a tenth of ``share``. No heavy value is missed,
+    and none with less than four fifths of ``share`` is reported.
     """
-    # One task merges the summaries; fewer input partitions keep their number at the cluster's width.
-    scanned = rows.select(*columns).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-    candidates = scanned.freqItems(list(columns), support=percent / 200).first()
-    cells = [
-        F.when(F.col(column).isin([value for value in values if value is not None]), F.col(column).cast("string"))
-        for column, values in zip(columns, candidates)
-    ]
-    counts = (
-        rows.select(F.posexplode(F.array(*cells)).alias("index", "value"))
-        .where(F.col("value").isNotNull())
-        .groupBy("index", "value")
-        .agg(F.count("*").alias("approx_rows"))
+    tracked, reported = math.ceil(_TRACKED_PER_HEAVY_VALUE / share), math.ceil(2 / share)
+    texts = [F.col(quote_name(column)).cast("string") for column in columns]
+    sketches = [F.call_function("approx_top_k_accumulate", text, F.lit(tracked)) for text in texts]
+    # The tasks' sketches are merged in groups first, so that the last task doesn't receive them all.
+    group = (F.spark_partition_id() % shuffle_partitions(rows.sparkSession)).alias("_group")
+    groups = rows.select("*", group).groupBy("_group").agg(F.count("*").alias("rows"), F.array(*sketches).alias("of"))
+
+    def top_values(index: int) -> Column:
+        merged = F.call_function("approx_top_k_combine", F.col("of")[index], F.lit(tracked))
+        return F.call_function("approx_top_k_estimate", merged, F.lit(reported))
+
+    return (
+        groups.agg(total("rows").alias("total_rows"), F.array(*map(top_values, range(len(columns)))).alias("tops"))
+        .select("total_rows", F.posexplode("tops").alias("index", "top"))
+        .select(F.lit(list(columns))[F.col("index")].alias("column_name"), F.inline("top"), "total_rows")
+        .withColumnsRenamed({"item": "value", "count": "approx_rows"})
+        .where(F.col("value").isNotNull() & (F.col("approx_rows") >= F.col("total_rows") * (0.9 * share)))
     )
-    return counts.select(
-        F.lit(list(columns))[F.col("index")].alias("column_name"),
-        "value",
-        "approx_rows",
-        F.lit(rows.count()).cast("long").alias("total_rows"),
-    ).where(F.col("approx_rows") * 100 >= F.col("total_rows") * percent)

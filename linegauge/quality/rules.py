@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linegauge.functions.measures import names_where
+from linegauge.operators.rows import computed_once
 from linegauge.schemas import DURATION, VIN_LENGTH
 from linegauge.warehouse.cleansing import clean_log
 
@@ -74,9 +75,8 @@ def split_by_rules(
     raw_log: DataFrame, defects: DataFrame, rules: Sequence[Rule] = LOG_RULES
 ) -> tuple[DataFrame, DataFrame]:
     """The cleaned rows that pass all rules, and the raw values of the others with their ``failed_rules``."""
-    judged = clean_log(raw_log.withColumn("_raw", F.struct("*")), defects).withColumn(
-        "failed_rules", names_where({rule.name: ~rule.passes() for rule in rules})
-    )
+    cleaned = computed_once(clean_log(raw_log.withColumn("_raw", F.struct("*")), defects), "timestamp")
+    judged = cleaned.withColumn("failed_rules", names_where({rule.name: ~rule.passes() for rule in rules}))
     accepted = judged.where(F.col("failed_rules") == "").drop("_raw", "failed_rules")
     rejected = judged.where(F.col("failed_rules") != "").select("_raw.*", "failed_rules")
     return accepted, rejected

@@ -65,6 +65,13 @@ class Folder:
             self._fs.delete(draft, False)
             raise FileExistsError(target.toString())
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a new name, or a place elsewhere inside this folder."""
+        target = self._child(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
+            raise FileExistsError(target.toString())
+
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Make a subfolder under a fresh name, and remove it with its content when the block ends."""

@@ -17,6 +17,7 @@ from linegauge.sources.files import Folder
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -72,7 +73,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files that :func:`read_csv` reads back unchanged, NUL characters apart."""
+    """Write a new folder of CSV files that :func:`read_csv` reads back unchanged, but for empty text."""
     rows.write.options(**CSV_DIALECT, quoteAll=True).csv(path)
 
 

@@ -18,16 +18,20 @@ from dataclasses import asdict, dataclass, replace
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
+from linegauge.operators.rows import stack
 from linegauge.sources.files import Folder
 from linegauge.sources.scratch import unique_name
+from linegauge.sources.sizes import input_bytes
 
 WRITE_COLUMN = "write_id"
 VERSIONS = "_versions"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Up to this much input, a write's time goes into opening files rather than into moving rows.
+SMALL_WRITE_BYTES = 16 << 20
 
 Notes = Mapping[str, Any]
 
@@ -76,7 +80,8 @@ class Version:
 class Table:
     """A stored table as it was when opened, plus the writes made through this object.
 
-    Writes use one folder per value of ``partition_by``, by default the stored table's partition column.
+    Writes use one folder per value of ``partition_by``, by default the stored table's partition column. A
+    table that was stored in one piece is rewritten into these folders when part of it is first changed.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
@@ -118,6 +123,8 @@ class Table:
     def read(self, partitions: Collection | None = None, version: Version | None = None) -> DataFrame:
         """The rows of the whole table or of some partitions; the other partitions aren't even listed."""
         version = version or self._existing()
+        if partitions is not None and version.partition_by != self.partition_by:
+            return self.read(version=version).where(self.lies_in(partitions))
         schema = version.schema
         folders = version.folders if partitions is None else version.folders_of(partitions)
         if not folders:
@@ -127,22 +134,35 @@ class Table:
         stored = self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
         return stored.to(schema)
 
-    def stage(self, rows: DataFrame, clustered: bool = False) -> Version:
-        """Write ``rows`` without showing them to readers. Pass the result to :meth:`publish`.
+    def lies_in(self, partitions: Collection) -> Column:
+        """A filter for the rows of some partitions."""
+        value = F.col(self.partition_by).cast("string")
+        is_listed = value.isin([str(partition) for partition in partitions if partition is not None])
+        return is_listed | value.isNull() if None in partitions else is_listed
 
-        Rows are rebalanced, which gives a small partition one file and spreads a large one over many tasks.
-        ``clustered`` skips that shuffle, for rows that come from a table with the same partitions.
+    def _arranged(self, rows: DataFrame | None, in_place: DataFrame | None) -> DataFrame:
+        """Bring each small partition together in one task, and spread a large one over many."""
+        everything = stack([in_place, rows])
+        if input_bytes(everything) <= SMALL_WRITE_BYTES:
+            return everything.repartition(self.spark.sparkContext.defaultParallelism, self.partition_by)
+        return in_place if rows is None else stack([in_place, rows.hint("rebalance", self.partition_by)])
+
+    def stage(self, rows: DataFrame | None = None, in_place: DataFrame | None = None) -> Version:
+        """Write ``rows`` and ``in_place`` without showing them to readers. Pass the result to :meth:`publish`.
+
+        ``in_place`` is for rows read from a table with the same partitions, which need no shuffle.
         """
         name = f"{WRITE_COLUMN}={unique_name('w')}"
         path = posixpath.join(self.folder.path, name)
         if self.partition_by:
-            arranged = rows if clustered else rows.hint("rebalance", self.partition_by)
-            arranged.write.partitionBy(self.partition_by).parquet(path)
+            written = self._arranged(rows, in_place)
+            written.write.partitionBy(self.partition_by).parquet(path)
             folders = [f"{name}/{partition}" for partition in self.folder.subfolders(name)]
         else:
-            rows.write.parquet(path)
+            written = stack([in_place, rows])
+            written.write.parquet(path)
             folders = [name]
-        return Version(rows.schema.toNullable().jsonValue(), self.partition_by, folders, {})
+        return Version(written.schema.toNullable().jsonValue(), self.partition_by, folders, {})
 
     def publish(self, version: Version, notes: Notes | None = None) -> None:
         """Make ``version`` the table's content, together with ``notes``, in one step."""
@@ -164,28 +184,34 @@ class Table:
         """Replace the table's rows, schema and notes."""
         self.publish(self.stage(rows), notes)
 
-    def replace_partitions(self, partitions: Collection, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Drop ``partitions`` and add ``rows`` in one step. No other partition's files are touched."""
+    def replace_partitions(
+        self, partitions: Collection, rows: DataFrame, notes: Notes | None = None, kept: DataFrame | None = None
+    ) -> None:
+        """In one step, drop ``partitions``, but for their rows in ``kept``, and add ``rows``.
+
+        No other partition's files are touched. Stored columns that ``rows`` lack are null.
+        """
         if self.current is None:
             self.overwrite(rows, notes)
             return
-        old = self.current
-        self.require_schema(rows.schema)
-        if old.partition_by != self.partition_by:
-            raise SchemaChangeError(f"{self.folder.path} is not partitioned by {self.partition_by}")
-        dropped = set(old.folders_of(partitions)) if partitions else set()
-        folders = [folder for folder in old.folders if folder not in dropped] + self.stage(rows).folders
-        self.publish(replace(old, folders=folders), notes)
+        if unknown := set(column_types(rows.schema)) - set(column_types(self.current.schema)):
+            raise SchemaChangeError(f"{self.folder.path} has no columns {sorted(unknown)}")
+        if self.current.partition_by != self.partition_by:
+            self.overwrite(self.read(), self.notes)
+            rows, kept = stack([kept, rows]), None
+        dropped = set(self.current.folders_of(partitions)) if partitions else set()
+        others = [folder for folder in self.current.folders if folder not in dropped]
+        self.publish(replace(self.current, folders=others + self.stage(rows, in_place=kept).folders), notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add ``rows``."""
         self.replace_partitions([], rows, notes)
 
-    def add_column(self, name: str, data_type: DataType) -> None:
-        """Add a column, null in all stored rows, without rewriting them. Does nothing if it is there."""
-        old = self._existing()
-        if name not in old.schema.names:
-            self.publish(replace(old, columns=old.schema.add(name, data_type).jsonValue()))
+    def add_columns(self, schema: StructType) -> None:
+        """Add the columns of ``schema`` that the table lacks. They are null in its rows, which aren't rewritten."""
+        stored = self._existing().schema
+        if missing := [field for field in schema.toNullable() if field.name not in stored.names]:
+            self.publish(replace(self.current, columns=StructType(stored.fields + missing).jsonValue()))
 
     def compact(self) -> None:
         """Rewrite each partition that appends have spread over several folders into one."""
@@ -200,8 +226,10 @@ class Table:
         """The values, as text, of the partitions that hold rows."""
         return {partition_of(folder) for folder in self.current.folders} if self.current else set()
 
-    def changed_partitions(self, earlier: Version) -> set[str | None]:
-        """The partitions whose content was written or dropped since an earlier version."""
+    def changed_partitions(self, earlier: Version) -> set[str | None] | None:
+        """The partitions written or dropped since an earlier version; None if either is stored in one piece."""
+        if not earlier.partition_by or earlier.partition_by != self.current.partition_by:
+            return None
         return {partition_of(folder) for folder in set(earlier.folders) ^ set(self.current.folders)}
 
     def unused_folders(self) -> list[str]:

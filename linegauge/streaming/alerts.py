@@ -1,26 +1,27 @@
 """Streams that call for action: vehicles that must not ship, and stations that keep finding one defect."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linegauge.analytics.flow import VISIT
 from linegauge.functions.calendar import HOUR, clock_seconds, date_key
 from linegauge.functions.measures import is_critical, is_defective, is_known_defect
 from linegauge.operators.lookup import lookup
 from linegauge.operators.ordered import with_sliding_sums
 from linegauge.operators.rows import stack
 from linegauge.plans.lake import Layer
-from linegauge.plans.merge import upsert
+from linegauge.session import run_together
 from linegauge.sources.scratch import materialize
-from linegauge.streaming.feed import Feed, dates_near
-from linegauge.warehouse.cleansing import clean_log
+from linegauge.streaming.feed import STATE_ON_DISK, Feed, dates_spanned
+from linegauge.warehouse.cleansing import clean_log, visits_in
 from linegauge.warehouse.masters import with_severity
 
 HOLDS = "critical_holds"
 OPEN_FINDINGS = "open_critical_findings"
 BURST_ALERTS = "defect_burst_alerts"
-FINDING_COUNTS = "defect_findings_per_second"
+FINDINGS = "known_defect_findings"
 
 _PLACE = ["vin", "station_id"]
 
@@ -34,9 +35,7 @@ def _passes_and_findings(log: DataFrame, defects: DataFrame) -> DataFrame:
     finding = F.struct("timestamp", "defect_id")
     touched = F.when(is_critical(), F.array(F.lit(None), finding)).otherwise(F.array(F.lit(None)))
     return (
-        with_severity(log, defects)
-        .where(is_critical() | ~is_defective())
-        .dropna(subset=VISIT)
+        visits_in(with_severity(log, defects).where(is_critical() | ~is_defective()))
         .withColumn("finding", F.explode(touched))
         .groupBy(*_PLACE, F.col("finding.timestamp").alias("found_at"), F.col("finding.defect_id").alias("code"))
         .agg(F.max(F.when(~is_defective(), F.col("timestamp"))).alias("last_pass"))
@@ -58,7 +57,7 @@ def stream_critical_holds(feed: Feed, output: Layer, defects: DataFrame) -> Stre
     A batch costs its own rows plus the findings that are still open, not the history of the log.
     """
 
-    def write(touched: DataFrame, _: int) -> None:
+    def write(touched: DataFrame) -> None:
         table, is_finding = output.table(OPEN_FINDINGS), F.col("found_at").isNotNull()
         findings = touched.where(is_finding).drop("last_pass")
         if table.exists:
@@ -68,39 +67,39 @@ def stream_critical_holds(feed: Feed, output: Layer, defects: DataFrame) -> Stre
         table.overwrite(judged.where(~cleared.eqNullSafe(True)).drop("last_pass").distinct())
         output.table(HOLDS).overwrite(_holds(table.read()))
 
-    return feed.start_updates(_passes_and_findings(clean_log(feed.read(), defects), defects), write)
+    return feed.start_updates(_passes_and_findings(clean_log(feed.read(), defects), defects), write, STATE_ON_DISK)
+
+
+def burst_alerts(findings: DataFrame, span: int, threshold: int) -> DataFrame:
+    """The times at which a station has made ``threshold`` distinct findings of one code in the last ``span``."""
+    source = ["station_id", "defect_id"]
+    per_second = findings.groupBy(*source, "alert_at", "date_key").agg(F.count_distinct("vin").alias("findings"))
+    summed = with_sliding_sums(per_second, source, "alert_at", (-span, 0), {"findings": F.col("findings")})
+    return summed.where(F.col("findings") >= threshold)
 
 
 def stream_burst_alerts(
     feed: Feed, output: Layer, defects: DataFrame, span: int = 2 * HOUR, threshold: int = 3
 ) -> StreamingQuery:
-    """Keep an alert for every time at which a station has found one code ``threshold`` times within ``span``.
+    """Keep the :func:`burst_alerts` of all reports so far.
 
-    Distinct findings are counted per second and stored. Only the alerts whose span holds a count that the
-    batch changed are written, so a late report raises or increases alerts in the past.
+    Findings are stored by date, and the alerts of the dates that a batch bears on are derived anew from them.
+    So a late report raises or increases alerts in the past, and a batch that comes twice changes none.
     """
-    source, time = ["station_id", "defect_id"], F.col("alert_at")
-    keys = [*source, "alert_at"]
-    per_second = (
-        clean_log(feed.read(), defects)
-        .where(is_known_defect())
-        .select(*source, F.col("timestamp").alias("alert_at"), "vin")
-        .dropna()
-        .dropDuplicates()
-        .groupBy(*keys)
-        .count()
-        .withColumn("date_key", date_key(time))
-    )
-
-    def write(changed: DataFrame, batch: int) -> None:
-        counts = output.table(FINDING_COUNTS, "date_key")
-        upsert(counts, changed.withColumn("batch", F.lit(batch).cast("long")), keys)
-        sums = {"findings": F.col("count"), "changes": (F.col("batch") == batch).cast("int")}
-        alerts = (
-            with_sliding_sums(counts.read(dates_near(changed, time, time, span)), source, "alert_at", (-span, 0), sums)
-            .where((F.col("changes") > 0) & (F.col("findings") >= threshold))
-            .select(*keys, "findings", "date_key")
+    time, reach = F.col("alert_at"), F.make_dt_interval(secs=F.lit(span))
+
+    def write(batch: DataFrame, _number: int) -> None:
+        findings, alerts = output.table(FINDINGS, "date_key"), output.table(BURST_ALERTS, "date_key")
+        new = materialize(batch.distinct(), feed.spark)
+        _, affected, needed = run_together(
+            feed.spark,
+            partial(findings.append, new),
+            partial(dates_spanned, new, time, time + reach),
+            partial(dates_spanned, new, time.cast("date").cast("timestamp_ntz") - reach, time + reach),
         )
-        upsert(output.table(BURST_ALERTS, "date_key"), materialize(alerts), keys)
+        current = burst_alerts(findings.read(needed), span, threshold)
+        alerts.replace_partitions(affected, current.where(alerts.lies_in(affected)))
 
-    return feed.start_updates(per_second, write)
+    known = visits_in(clean_log(feed.read(), defects).where(is_known_defect()))
+    found = known.select("station_id", "defect_id", F.col("timestamp").alias("alert_at"), "vin")
+    return feed.start(found.withColumn("date_key", date_key(time)), write)

@@ -4,11 +4,12 @@ Reports can arrive days late and must still count, so no stream here has a water
 the log is kept on disk: in RocksDB, or in the dated partitions of the output table itself.
 """
 
-import posixpath
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,28 +20,35 @@ from linegauge.functions.calendar import date_key
 from linegauge.operators.skew import cut_points
 from linegauge.plans.merge import distinct_values
 from linegauge.schemas import INSPECTION_LOGS
+from linegauge.session import run_together
+from linegauge.sources.files import Folder
 from linegauge.sources.scratch import materialize, new_folder, temporary_steps
 from linegauge.sources.tables import Notes, Table
 
-_STATE_ON_DISK = {
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_settings_lock = Lock()
+
+BatchWriter = Callable[[DataFrame, int], None]
+TableWriter = Callable[[Table, DataFrame, Notes], None]
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the ``settings`` that the session leaves unset, for the length of the block."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    with _settings_lock:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 @dataclass(frozen=True)
@@ -58,31 +66,38 @@ class Feed:
     files_per_batch: int = 1000
 
     def read(self, schema: StructType = INSPECTION_LOGS) -> DataFrame:
-        """The arriving rows."""
+        """The rows that arrive in the inbox or in its subfolders."""
         reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.inbox)
+        return reader.parquet(self.inbox, recursiveFileLookup=True)
+
+    def start(
+        self, rows: DataFrame, write: BatchWriter, mode: str = "update", settings: Mapping[str, str] | None = None
+    ) -> StreamingQuery:
+        """Call ``write`` with each batch and its number. After a failure, the last batch comes again.
 
-    def start(self, rows: DataFrame, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Call ``write`` with each batch and its number. After a failure, the last batch comes again."""
+        ``settings`` apply to this stream alone, unless the session has its own.
+        """
 
         def write_batch(batch: DataFrame, number: int) -> None:
             with temporary_steps(self.spark):
                 write(batch, number)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
-        with _defaults(self.spark, _STATE_ON_DISK):
+        writer = rows.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
+        with _defaults(self.spark, settings or {}):
             return writer.trigger(**trigger).foreachBatch(write_batch).start()
 
-    def start_updates(self, aggregate: DataFrame, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    def start_updates(
+        self, aggregate: DataFrame, write: Callable[[DataFrame], None], settings: Mapping[str, str] | None = None
+    ) -> StreamingQuery:
         """Call ``write`` with the groups of a running aggregate that each batch touched.
 
         They hold totals rather than increments, so writing them twice is harmless. They are materialized
         because every further read of a batch would run the stateful step again.
         """
-        return self.start(aggregate, lambda groups, number: write(materialize(groups, self.spark), number))
+        return self.start(aggregate, lambda groups, _: write(materialize(groups, self.spark)), settings=settings)
 
-    def start_once(self, rows: DataFrame, table: Table, add: Callable[[Table, DataFrame, Notes], None]) -> StreamingQuery:
+    def start_once(self, rows: DataFrame, table: Table, add: TableWriter) -> StreamingQuery:
         """Call ``add`` with the latest ``table``, a batch that it lacks, and notes to write along with it.
 
         The notes hold the batch's number, by which a repeated batch is recognised and skipped.
@@ -97,10 +112,9 @@ class Feed:
         return self.start(rows, write)
 
 
-def dates_near(rows: DataFrame, start: Column, end: Column, seconds: int) -> list[int]:
-    """The keys of all dates that lie within ``seconds`` of some row's period from ``start`` to ``end``."""
-    margin = F.make_dt_interval(secs=F.lit(seconds))
-    days = F.sequence((start - margin).cast("date"), (end + margin).cast("date"))
+def dates_spanned(rows: DataFrame, start: Column, end: Column) -> list[int]:
+    """The keys of all dates that some row's period from ``start`` to ``end`` touches."""
+    days = F.sequence(start.cast("date"), end.cast("date"))
     return distinct_values(rows.select(F.explode(days).alias("day")), date_key(F.col("day")))
 
 
@@ -111,10 +125,15 @@ def replay(rows: DataFrame, arrival: str, job: Callable[[Feed], StreamingQuery],
     each delivery the job is started anew from its saved progress.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "replay")
-    feed = Feed(spark, posixpath.join(folder, "inbox"), posixpath.join(folder, "progress"))
+    folder = Folder(spark, new_folder(spark, "replay"))
+    feed = Feed(spark, folder.qualified("inbox"), folder.qualified("progress"))
     position = F.col(arrival)
-    cuts = [position.isNull() | (position <= int(cut)) for cut in cut_points(rows, arrival, deliveries)]
-    for delivered, due in pairwise([F.lit(False), *cuts, F.lit(True)]):
-        rows.where(due & ~delivered).write.mode("append").parquet(feed.inbox)
+    cuts = [position.isNull() | (position <= cut) for cut in cut_points(rows, arrival, deliveries)]
+    lots = {
+        f"delivery_{number}": rows.where(due & ~delivered)
+        for number, (delivered, due) in enumerate(pairwise([F.lit(False), *cuts, F.lit(True)]))
+    }
+    run_together(spark, *[partial(lot.write.parquet, folder.qualified(name)) for name, lot in lots.items()])
+    for name in lots:
+        folder.rename(name, f"inbox/{name}")
         job(feed).awaitTermination()

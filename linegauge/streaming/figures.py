@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linegauge.functions.calendar import date_key
+from linegauge.functions.calendar import month_key
 from linegauge.functions.measures import outcome_counts
 from linegauge.operators.rows import stack
 from linegauge.plans.lake import Layer
@@ -14,7 +14,7 @@ from linegauge.schemas import DURATION
 from linegauge.sources.tables import Notes, Table
 from linegauge.streaming.feed import Feed
 from linegauge.warehouse import marts
-from linegauge.warehouse.cleansing import clean_log, clean_measurements
+from linegauge.warehouse.cleansing import clean_log, clean_measurements, dated
 from linegauge.warehouse.masters import with_station
 from linegauge.warehouse.star import fact_inspections
 
@@ -25,22 +25,19 @@ ZONE_WINDOWS = "zone_windows"
 
 def stream_shift_performance(feed: Feed, output: Layer, vehicles: DataFrame, defects: DataFrame) -> StreamingQuery:
     """Keep the shift performance mart current. It stores the sums behind its mean, and each batch adds to them."""
-    repeated = marts.repeated_vins(vehicles)
 
-    def add(table: Table, reports: DataFrame, notes: Notes) -> None:
-        parts = [marts.shift_totals(fact_inspections(clean_log(reports, defects)), repeated)]
-        if table.exists:
-            parts.append(table.read())
-        table.overwrite(marts.add_shift_totals(stack(parts)), {**table.notes, **notes})
+    def add(table: Table, work: DataFrame, notes: Notes) -> None:
+        so_far = table.read() if table.exists else None
+        table.overwrite(marts.shift_tally(stack([work, so_far])), {**table.notes, **notes})
 
-    return feed.start_once(feed.read(), output.table(SHIFT_PERFORMANCE), add)
+    fact = fact_inspections(clean_log(feed.read(), defects))
+    return feed.start_once(marts.work_tally(fact, vehicles).drop("station_id"), output.table(SHIFT_PERFORMANCE), add)
 
 
 def stream_quality_metrics(feed: Feed, output: Layer, rules: tuple[Rule, ...] = LOG_RULES) -> StreamingQuery:
-    """Keep each station's results under the quality rules current."""
-    table = output.table(QUALITY_METRICS)
+    """Keep each station's results under the quality rules current. The state is one row per station."""
     results = evaluate_rules(clean_measurements(feed.read()), rules, by=["station_id"]).drop("column_name")
-    return feed.start_updates(results, lambda rows, _: upsert(table.reopen(), rows, ["station_id", "rule"]))
+    return feed.start(results, lambda rows, _: output.table(QUALITY_METRICS).overwrite(rows), mode="complete")
 
 
 def stream_zone_windows(
@@ -51,12 +48,15 @@ def stream_zone_windows(
     length: str = "1 hour",
     slide: str = "15 minutes",
 ) -> StreamingQuery:
-    """Keep throughput, defects and inspection times per zone and sliding window current."""
-    table = output.table(ZONE_WINDOWS, "date_key")
+    """Keep throughput, defects and inspection times per zone and sliding window current.
+
+    State and table grow with the calendar, not with the number of reports. A batch rewrites its months only.
+    """
+    keys = ["zone_name", "window_start"]
     windows = (
-        with_station(clean_log(feed.read(), defects), stations, "zone_name")
+        with_station(dated(clean_log(feed.read(), defects)), stations, "zone_name")
         .groupBy("zone_name", F.window("timestamp", length, slide)["start"].alias("window_start"))
         .agg(*outcome_counts(), F.avg(DURATION).alias("avg_seconds"), F.max(DURATION).alias("max_seconds"))
-        .withColumn("date_key", date_key(F.col("window_start")))
+        .withColumn("month_key", month_key(F.col("window_start")))
     )
-    return feed.start_updates(windows, lambda rows, _: upsert(table.reopen(), rows, ["zone_name", "window_start"]))
+    return feed.start_updates(windows, lambda rows: upsert(output.table(ZONE_WINDOWS, "month_key"), rows, keys))

@@ -39,6 +39,7 @@ def stream_distinct_fact(feed: Feed, gold: Gold, defects: DataFrame) -> Streamin
         as_sent = reports.distinct().withColumns({kept: F.col(name) for kept, name in _AS_SENT.items()})
         rows = fact_inspections(clean_log(as_sent, defects), keep=list(_AS_SENT))
         if table.exists:
+            table.add_columns(rows.schema)
             rows = materialize(rows, feed.spark)
             seen = table.read(distinct_values(rows, "date_key"))
             seen = seen.where(within_ids_of(rows) | F.col("inspection_id").isNull())

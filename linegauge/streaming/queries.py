@@ -10,7 +10,7 @@ from linegauge.plans.lake import Gold, Silver
 from linegauge.sources.scratch import new_folder
 from linegauge.streaming import alerts, figures, loads, sessions
 from linegauge.streaming.feed import replay
-from linegauge.warehouse.marts import without_time_totals
+from linegauge.warehouse.marts import MEASURES
 from linegauge.warehouse.plant import Plant
 from linegauge.warehouse.star import FACT_COLUMNS
 
@@ -46,8 +46,9 @@ def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_shift_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plant manager's shift figures, kept current from the stream."""
     plant, gold = _open(spark, data_dir)
-    replay(plant.log, _ARRIVAL, lambda feed: figures.stream_shift_performance(feed, gold, plant.vehicles, plant.defects))
-    return without_time_totals(gold.table(figures.SHIFT_PERFORMANCE).read())
+    masters = plant.vehicles, plant.defects
+    replay(plant.log, _ARRIVAL, lambda feed: figures.stream_shift_performance(feed, gold, *masters))
+    return gold.table(figures.SHIFT_PERFORMANCE).read().drop(*MEASURES)
 
 
 def stream_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def stream_zone_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throughput, defects and inspection time per zone, in hours that slide by the quarter."""
     plant, gold = _open(spark, data_dir)
     replay(plant.log, _ARRIVAL, lambda feed: figures.stream_zone_windows(feed, gold, plant.stations, plant.defects))
-    return gold.table(figures.ZONE_WINDOWS).read().drop("date_key")
+    return gold.table(figures.ZONE_WINDOWS).read().drop("month_key")
 
 
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

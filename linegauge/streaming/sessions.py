@@ -18,8 +18,8 @@ from linegauge.operators.rows import stack
 from linegauge.plans.lake import Layer
 from linegauge.sources.scratch import materialize
 from linegauge.sources.tables import Notes, Table
-from linegauge.streaming.feed import Feed, dates_near
-from linegauge.warehouse.cleansing import clean_log
+from linegauge.streaming.feed import Feed, dates_spanned
+from linegauge.warehouse.cleansing import clean_log, dated
 
 SESSIONS = "vehicle_sessions"
 DATES = "dates"
@@ -29,7 +29,7 @@ def slot_sessions(log: DataFrame, max_gap: int) -> DataFrame:
     """One short session per vin and slot of ``max_gap`` seconds, so a few per day even for the busiest vin."""
     time = F.col("timestamp")
     return (
-        log.dropna(subset=["vin", "timestamp"])
+        dated(log, "vin")
         .groupBy("vin", time_slot(time, max_gap).alias("slot"))
         .agg(F.min(time).alias("session_start"), F.max(time).alias("session_end"), *outcome_counts())
         .drop("slot")
@@ -56,15 +56,15 @@ def _partitions_touching(table: Table, dates: list[int]) -> list[str]:
 
 def stream_vehicle_sessions(feed: Feed, output: Layer, defects: DataFrame, max_gap: int = 2 * HOUR) -> StreamingQuery:
     """Keep one row per session current. A late report may join two stored sessions into one."""
-    start, end = F.col("session_start"), F.col("session_end")
+    start, end, reach = F.col("session_start"), F.col("session_end"), F.make_dt_interval(secs=F.lit(max_gap))
+    dates = F.concat_ws("-", date_key(start), date_key(end))
 
-    def add(table: Table, reports: DataFrame, notes: Notes) -> None:
-        sessions, nearby = slot_sessions(clean_log(reports, defects), max_gap), []
+    def add(table: Table, log: DataFrame, notes: Notes) -> None:
+        sessions, nearby = materialize(slot_sessions(log, max_gap), feed.spark), []
         if table.exists:
-            sessions = materialize(sessions, feed.spark)
-            nearby = _partitions_touching(table, dates_near(sessions, start, end, max_gap))
+            nearby = _partitions_touching(table, dates_spanned(sessions, start - reach, end + reach))
             sessions = stack([sessions, table.read(nearby).drop(DATES)])
-        dates = F.concat_ws("-", date_key(start), date_key(end))
         table.replace_partitions(nearby, join_sessions(sessions, max_gap).withColumn(DATES, dates), notes)
 
-    return feed.start_once(feed.read(), output.table(SESSIONS, DATES), add)
+    reports = clean_log(feed.read(), defects).select("vin", "timestamp", "defect_id")
+    return feed.start_once(reports, output.table(SESSIONS, DATES), add)

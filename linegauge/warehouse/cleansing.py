@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from linegauge.functions.timestamps import STANDARD_LAYOUTS, parse_time
 from linegauge.operators.lookup import lookup
+from linegauge.operators.rows import computed_once
 from linegauge.schemas import DURATION, NO_DEFECT, UNKNOWN
 from linegauge.sources.raw import quote_name
 
 SILVER_COLUMNS = ("inspection_id", "vin", "station_id", "defect_id", DURATION, "timestamp")
+VISIT = ("vin", "station_id", "timestamp")
 
 
 def standard_code(raw_code: Column) -> Column:
@@ -50,3 +52,13 @@ def clean_log(log: DataFrame, defects: DataFrame, layouts: Sequence[str] = STAND
     """Apply all cleansing steps. Columns beyond the log's own pass through, after them."""
     further = [quote_name(name) for name in log.columns if name not in SILVER_COLUMNS]
     return clean_measurements(clean_codes(log, defects), layouts).select(*SILVER_COLUMNS, *further)
+
+
+def dated(log: DataFrame, *required: str) -> DataFrame:
+    """The cleaned rows that have a time, and a value in each of the ``required`` columns."""
+    return computed_once(log, "timestamp").dropna(subset=["timestamp", *required])
+
+
+def visits_in(log: DataFrame) -> DataFrame:
+    """The cleaned rows that tell which vehicle was at which station at what time."""
+    return dated(log, "vin", "station_id")

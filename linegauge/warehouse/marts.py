@@ -1,121 +1,128 @@
 """The four daily marts behind the plant dashboard.
 
 Each equals an aggregate over the star join, in which an inspection counts once per master row of its vin.
-The marts don't build that join. They count the master's rows per vin and carry the count as a weight, and
-they read only the dimensions that they show.
+The marts don't build that join. They are read off two *tallies* of the fact, one of the work done and one of
+the defects found, in which the number of master rows is a weight. A tally can be added up in any number of
+steps, so one pass over the fact can serve several marts and a stream can add its batches to a stored tally.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linegauge.functions.measures import severity_label, total, totals
+from linegauge.functions.measures import severity_label, total
 from linegauge.operators.lookup import lookup, measured
 from linegauge.schemas import CRITICAL, DURATION, MINOR
 from linegauge.warehouse.masters import with_severity
 
 SHIFT_KEYS = ("date_key", "shift_number")
 
+# A tally's measures and how each adds up. The first three count rows with an id, a defect and a duration.
+MEASURES = {
+    "numbered": F.sum,
+    "defective": F.sum,
+    "timed": F.sum,
+    "seconds": F.sum,
+    "shortest": F.min,
+    "longest": F.max,
+}
 
-def _vehicle_weights(vehicles: DataFrame, *attributes: str) -> DataFrame:
-    return vehicles.where(F.col("vin").isNotNull()).groupBy("vin", *attributes).agg(F.count("*").alias("weight"))
 
+def _vehicle_weights(vehicles: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
+    return vehicles.where(F.col("vin").isNotNull()).groupBy("vin", *attributes).agg(F.count("*").alias("weight"))
 
-def repeated_vins(vehicles: DataFrame) -> DataFrame:
-    """The vins with several master rows, and that ``weight``. Far smaller than the master as a rule."""
-    return measured(_vehicle_weights(vehicles).where(F.col("weight") > 1))
 
+def _with_measures(fact: DataFrame, weights: DataFrame) -> DataFrame:
+    weight, duration = F.coalesce("weight", F.lit(1)), F.col(DURATION)
+    return lookup(fact, weights, "vin").withColumns(
+        {
+            "numbered": F.nvl2("inspection_id", weight, F.lit(0)),
+            "defective": weight * F.col("is_defective_flag"),
+            "timed": F.nvl2(duration, weight, F.lit(0)),
+            "seconds": weight * duration,
+            "shortest": duration,
+            "longest": duration,
+        }
+    )
 
-def _weighted(fact: DataFrame, weights: DataFrame) -> DataFrame:
-    return lookup(fact, weights, "vin").withColumn("weight", F.coalesce("weight", F.lit(1)))
 
+def work_tally(fact: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """The tally of all inspections, by date, shift and station.
 
-def _weighted_defects(fact: DataFrame, vehicles: DataFrame, defects: DataFrame, attribute: str) -> DataFrame:
-    defective = fact.where(F.col("is_defective_flag") == 1)
-    return with_severity(_weighted(defective, _vehicle_weights(vehicles, attribute)), defects)
+    Only the vins that the master repeats are looked up, so the fact is hardly ever shuffled for it.
+    """
+    repeated = measured(_vehicle_weights(vehicles).where(F.col("weight") > 1))
+    return _with_measures(fact, repeated).select(*SHIFT_KEYS, "station_id", *MEASURES)
 
 
-def _numbered_rows() -> Column:
-    return total("weight", where=F.col("inspection_id").isNotNull())
+def defect_tally(fact: DataFrame, vehicles: DataFrame, attributes: Sequence[str] = ("model", "color")) -> DataFrame:
+    """The tally of defective inspections, by date, code and the vehicle's ``attributes``."""
+    found = _with_measures(fact.where(F.col("is_defective_flag") == 1), _vehicle_weights(vehicles, attributes))
+    return found.select("date_key", "defect_id", *attributes, "numbered", "defective")
 
 
-def _time_totals() -> list[Column]:
-    return [
-        total(F.col("weight") * F.col(DURATION)).alias("seconds"),
-        total("weight", where=F.col(DURATION).isNotNull()).alias("timed_rows"),
-    ]
+def add_up(tally: DataFrame, *keys: Column | str) -> DataFrame:
+    """The tally with one row per value of ``keys``, by default of all its key columns."""
+    keys = keys or [name for name in tally.columns if name not in MEASURES]
+    return tally.groupBy(*keys).agg(*[MEASURES[name](name).alias(name) for name in tally.columns if name in MEASURES])
 
 
 def _mean_time() -> Column:
-    return F.round(F.try_divide("seconds", "timed_rows"), 2)
+    return F.round(F.try_divide("seconds", "timed"), 2)
+
 
+def daily_defects_by_model(found: DataFrame, defects: DataFrame) -> DataFrame:
+    """From a :func:`defect_tally`: defects per day and model by severity.
 
-def daily_defects_by_model(fact: DataFrame, vehicles: DataFrame, defects: DataFrame) -> DataFrame:
-    """Defects per day and model by severity. The total covers every severity, but only rows with an id."""
+    The total covers every severity, but only rows with an inspection id.
+    """
     severity = F.col("severity_level")
     return (
-        _weighted_defects(fact, vehicles, defects, "model")
+        with_severity(found, defects)
         .groupBy("date_key", "model")
         .agg(
-            total("weight", where=severity == CRITICAL).alias("critical_defects"),
-            total("weight", where=severity == MINOR).alias("minor_defects"),
-            total("weight", where=severity.isNull()).alias("unknown_defects"),
-            _numbered_rows().alias("total_defects"),
+            total("defective", where=severity == CRITICAL).alias("critical_defects"),
+            total("defective", where=severity == MINOR).alias("minor_defects"),
+            total("defective", where=severity.isNull()).alias("unknown_defects"),
+            total("numbered").alias("total_defects"),
         )
     )
 
 
-def quality_by_color(fact: DataFrame, vehicles: DataFrame, defects: DataFrame) -> DataFrame:
-    """Defects with an inspection id per day, paint colour and severity."""
-    return (
-        _weighted_defects(fact, vehicles, defects, "color")
-        .groupBy("date_key", "color", severity_label())
-        .agg(_numbered_rows().alias("defect_count"))
-    )
+def quality_by_color(found: DataFrame, defects: DataFrame) -> DataFrame:
+    """From a :func:`defect_tally`: defects with an inspection id per day, paint colour and severity."""
+    by_color = with_severity(found, defects).groupBy("date_key", "color", severity_label())
+    return by_color.agg(total("numbered").alias("defect_count"))
 
 
-def station_bottlenecks(fact: DataFrame, vehicles: DataFrame, stations: DataFrame) -> DataFrame:
-    """Mean and extreme inspection times per day, station and shift. Unlisted stations share a null row."""
+def station_bottlenecks(work: DataFrame, stations: DataFrame) -> DataFrame:
+    """From a :func:`work_tally`: mean and extreme times per day, station and shift.
+
+    All unlisted stations share a row with a null station.
+    """
     listed = stations.select("station_id", F.col("station_id").alias("listed_station"), "zone_name")
-    return (
-        lookup(_weighted(fact, repeated_vins(vehicles)), listed, "station_id")
-        .groupBy("date_key", F.col("listed_station").alias("station_id"), "zone_name", "shift_number")
-        .agg(*_time_totals(), F.min(DURATION).alias("shortest"), F.max(DURATION).alias("longest"))
-        .select(
-            "date_key",
-            "station_id",
-            "zone_name",
-            "shift_number",
-            _mean_time().alias("avg_inspection_time"),
-            F.col("shortest").alias("min_inspection_time"),
-            F.col("longest").alias("max_inspection_time"),
-        )
+    located = lookup(work, listed, "station_id").withColumn("station_id", F.col("listed_station"))
+    keys = ("date_key", "station_id", "zone_name", "shift_number")
+    return add_up(located, *keys).select(
+        *keys,
+        _mean_time().alias("avg_inspection_time"),
+        F.col("shortest").alias("min_inspection_time"),
+        F.col("longest").alias("max_inspection_time"),
     )
 
 
-def shift_totals(fact: DataFrame, repeated: DataFrame) -> DataFrame:
-    """The additive figures behind :func:`shift_performance`, given :func:`repeated_vins`."""
-    return (
-        _weighted(fact, repeated)
-        .groupBy(*SHIFT_KEYS)
-        .agg(
-            _numbered_rows().alias("total_cars_inspected"),
-            total("weight", where=F.col("is_defective_flag") == 1).alias("total_defective_cars"),
-            *_time_totals(),
-        )
+def shift_tally(work: DataFrame) -> DataFrame:
+    """:func:`shift_performance` together with its measures, so that more work can be added to it."""
+    return add_up(work, *SHIFT_KEYS).withColumns(
+        {
+            "total_cars_inspected": F.col("numbered"),
+            "total_defective_cars": F.col("defective"),
+            "avg_processing_time_sec": _mean_time(),
+        }
     )
 
 
-def add_shift_totals(parts: DataFrame) -> DataFrame:
-    """Add up stacked :func:`shift_totals` of parts of the fact, and derive the mean time."""
-    sums = totals("total_cars_inspected", "total_defective_cars", "seconds", "timed_rows")
-    return parts.groupBy(*SHIFT_KEYS).agg(*sums).withColumn("avg_processing_time_sec", _mean_time())
-
-
-def without_time_totals(mart: DataFrame) -> DataFrame:
-    """Drop the sums that only serve to update the mean time."""
-    return mart.drop("seconds", "timed_rows")
-
-
-def shift_performance(fact: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Inspections (not distinct cars), defective inspections and mean time per day and shift."""
-    return without_time_totals(add_shift_totals(shift_totals(fact, repeated_vins(vehicles))))
+def shift_performance(work: DataFrame) -> DataFrame:
+    """From a :func:`work_tally`: inspections (not distinct cars), defective ones and mean time per day and shift."""
+    return shift_tally(work).drop(*MEASURES)

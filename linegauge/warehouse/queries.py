@@ -53,25 +53,26 @@ def star_joined(spark: SparkSession, data_dir: str) -> DataFrame:
 def agg_daily_defects_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Critical, minor, unknown and total defects per day and model."""
     plant = Plant.from_parquet(spark, data_dir)
-    return marts.daily_defects_by_model(plant.fact, plant.vehicles, plant.defects)
+    return marts.daily_defects_by_model(marts.defect_tally(plant.fact, plant.vehicles, ["model"]), plant.defects)
 
 
 def agg_station_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, shortest and longest inspection time per day, station and shift."""
     plant = Plant.from_parquet(spark, data_dir)
-    return marts.station_bottlenecks(star.fact_inspections(plant.timed_log), plant.vehicles, plant.stations)
+    work = marts.work_tally(star.fact_inspections(plant.timed_log), plant.vehicles)
+    return marts.station_bottlenecks(work, plant.stations)
 
 
 def agg_quality_by_color(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defect counts per day, paint colour and severity."""
     plant = Plant.from_parquet(spark, data_dir)
-    return marts.quality_by_color(plant.fact, plant.vehicles, plant.defects)
+    return marts.quality_by_color(marts.defect_tally(plant.fact, plant.vehicles, ["color"]), plant.defects)
 
 
 def agg_shift_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inspections, defective inspections and mean processing time per day and shift."""
     plant = Plant.from_parquet(spark, data_dir)
-    return marts.shift_performance(plant.fact, plant.vehicles)
+    return marts.shift_performance(marts.work_tally(plant.fact, plant.vehicles))
 
 
 def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

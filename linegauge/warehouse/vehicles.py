@@ -1,14 +1,16 @@
 """The vehicle dimension under revisions: its current state, its history and the state at a given time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linegauge.functions.calendar import DAY, time_slot
 from linegauge.functions.measures import is_defective, severity_label, total
-from linegauge.operators.ordered import with_neighbour, with_running
+from linegauge.operators.ordered import hot_keys_in_pieces, with_neighbour, with_running
 from linegauge.operators.rows import latest_per_key, stack
 from linegauge.operators.skew import hot_keys
 from linegauge.schemas import VEHICLE_ATTRIBUTES
+from linegauge.sources.scratch import materialize
+from linegauge.warehouse.cleansing import dated
 from linegauge.warehouse.masters import one_row_per_vehicle, with_severity, with_vehicle
 
 _CURRENT_COLUMNS = ("vin", *VEHICLE_ATTRIBUTES, "revision_id", "changed_at")
@@ -35,16 +37,8 @@ def _effective_revisions(revisions: DataFrame) -> DataFrame:
     return latest_per_key(revisions.where(F.col("vin").isNotNull()), ["vin", "changed_at"], ["revision_id"])
 
 
-def vehicle_history(vehicles: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Every distinct state of each vehicle, numbered and valid from ``valid_from`` until ``valid_to``.
-
-    The state first ordered has no ``valid_from``. Revisions that change nothing open no version.
-    """
-    revised = _effective_revisions(revisions).withColumnRenamed("changed_at", "valid_from").drop("revision_id")
-    states = stack([one_row_per_vehicle(vehicles), revised])
+def _as_versions(states: DataFrame, piece: Column | None) -> DataFrame:
     since, state = F.col("valid_from"), F.struct(*VEHICLE_ATTRIBUTES)
-    piece = F.when(hot_keys(revisions, ["vin"]), F.coalesce(time_slot(since, DAY), F.lit(_BEFORE_ANY_DAY)))
-
     compared = with_neighbour(states, ["vin"], piece, [since.desc_nulls_last()], state, "previous")
     changes = compared.where(~state.eqNullSafe(F.col("previous"))).drop("previous")
     periods = with_neighbour(changes, ["vin"], piece, [since], since, "valid_to")
@@ -59,6 +53,23 @@ def vehicle_history(vehicles: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
+def vehicle_history(vehicles: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Every distinct state of each vehicle, numbered and valid from ``valid_from`` until ``valid_to``.
+
+    The state first ordered has no ``valid_from``. Revisions that change nothing open no version.
+    """
+    revised = _effective_revisions(revisions).withColumnRenamed("changed_at", "valid_from").drop("revision_id")
+    states = stack([one_row_per_vehicle(vehicles), revised])
+    day = F.coalesce(time_slot(F.col("valid_from"), DAY), F.lit(_BEFORE_ANY_DAY))
+    return hot_keys_in_pieces(states, hot_keys(revisions, ["vin"]), day, _as_versions)
+
+
+def _with_latest_paint(timeline: DataFrame, piece: Column | None) -> DataFrame:
+    """Carry each revision's paint forward. Within one second, revisions come before defects."""
+    order = ["timestamp", F.asc_nulls_first("defects")]
+    return with_running(timeline, ["vin"], piece, order, {"latest_paint": (F.max, F.col("paint"))})
+
+
 def defects_by_color_as_of(
     log: DataFrame, vehicles: DataFrame, revisions: DataFrame, defects: DataFrame
 ) -> DataFrame:
@@ -67,24 +78,16 @@ def defects_by_color_as_of(
     Defects and revisions are merged into one timeline per vin, so no defect is paired with every revision.
     """
     time = F.col("timestamp")
-    defective = log.where(is_defective())
-    found = (
-        with_severity(with_vehicle(defective, vehicles, "color"), defects)
-        .where(time.isNotNull())
+    found = materialize(
+        dated(with_severity(with_vehicle(log.where(is_defective()), vehicles, "color"), defects))
         .groupBy("vin", time, F.col("color").alias("first_color"), severity_label())
         .agg(F.count("*").alias("defects"))
     )
     repaints = _effective_revisions(revisions).select(
         "vin", F.col("changed_at").alias("timestamp"), F.struct("changed_at", "color").alias("paint")
     )
-    is_hot = hot_keys(stack([defective.select("vin"), revisions.select("vin")]), ["vin"])
-    timeline = with_running(
-        stack([found, repaints]),
-        keys=["vin"],
-        piece=F.when(is_hot, time_slot(time, DAY)),
-        order=[time, F.asc_nulls_first("defects")],
-        measures={"latest_paint": (F.max, F.col("paint"))},
-    )
+    is_hot = hot_keys(stack([found.select("vin"), revisions.select("vin")]), ["vin"])
+    timeline = hot_keys_in_pieces(stack([found, repaints]), is_hot, time_slot(time, DAY), _with_latest_paint)
     color = F.when(F.col("latest_paint").isNull(), F.col("first_color")).otherwise(F.col("latest_paint.color"))
     return (
         timeline.where(F.col("defects").isNotNull())

@@ -1,5 +1,6 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -7,10 +8,14 @@ from pyspark.sql import SparkSession
 from linegauge.operators import skew
 from linegauge.schemas import RAW_SCHEMAS
 from linegauge.session import build_session
+from linegauge.sources import tables
 from linegauge.warehouse.plant import Plant
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
+_CASES_AT_ONCE = 6
+_outcomes: dict[Callable, dict[str, Future]] = {}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -55,9 +60,29 @@ def odd_plant(spark, odd_dir) -> Plant:
 
 @pytest.fixture
 def cluster_plans(spark, monkeypatch) -> Iterator[None]:
-    """Make small tables take the plans of huge ones: nothing is broadcast and frequent keys count as hot."""
+    """Make small tables take the plans of huge ones: no broadcasts, hot keys split and writes rebalanced."""
+    monkeypatch.setattr(tables, "SMALL_WRITE_BYTES", -1)
     monkeypatch.setattr(skew, "SAMPLED_SHARE", 1.0)
     monkeypatch.setattr(skew, "MIN_SAMPLED_ROWS", 3)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def side_by_side(request) -> Callable[[Callable[[str], None], str], None]:
+    """Run ``check(name)`` for a test that is parametrised by ``name``.
+
+    A query on small tables spends its time planning, on one core. So the first case runs all the selected
+    cases at once, and each case then reports its own outcome.
+    """
+
+    def run(check: Callable[[str], None], name: str) -> None:
+        test = request.function
+        if test not in _outcomes:
+            names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+            with ThreadPoolExecutor(_CASES_AT_ONCE) as pool:
+                _outcomes[test] = {each: pool.submit(check, each) for each in names}
+        _outcomes[test][name].result()
+
+    return run

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from linegauge.analytics import containment, estimates
 from linegauge.models import limits, mix, routes
 from linegauge.operators.iteration import SMALL_ROWS
+from linegauge.quality.profiling import heavy_keys
 from linegauge.registry import QUERIES
 from linegauge.warehouse.masters import one_row_per_vehicle
 from linegauge.warehouse.plant import Plant
@@ -217,3 +218,26 @@ def test_sketches_stay_small_and_close_for_many_vehicles(spark, odd_plant):
     assert summaries.agg(F.max(F.length("vins"))).first()[0] < 17_000
     week = estimates.distinct_vehicles(summaries).where("period = 'week'").first()
     assert week.approx_cars == pytest.approx(200_000, rel=0.05)
+
+
+def assert_heavy_keys(result, rows: list, columns: list[str]) -> None:
+    counts = Counter((column, row[column]) for row in rows for column in columns if row[column] is not None)
+    reported = rows_of(result)
+    assert len({row[:2] for row in reported}) == len(reported)
+    assert {row[:2] for row in reported} >= {key for key, count in counts.items() if count * 100 >= len(rows)}
+    for column, value, estimate, total_rows in reported:
+        assert total_rows == len(rows) and counts[column, value] >= 0.008 * len(rows)
+        assert abs(estimate - counts[column, value]) <= 0.001 * len(rows)
+
+
+def test_heavy_keys(spark, data_dir, plant):
+    result = QUERIES["approx_heavy_keys"](spark, data_dir)
+    assert result.columns == ["column_name", "value", "approx_rows", "total_rows"]
+    assert_heavy_keys(result, plant.log.collect(), ["vin", "station_id", "defect_id"])
+
+
+def test_heavy_keys_at_the_threshold_survive_among_far_more_values_than_the_sketch_holds(spark):
+    number = F.col("id")
+    key = F.when(number % 100 < 40, number % 100).when(number % 200 == 50, -1).otherwise(number + 100)
+    rows = spark.range(200_000, numPartitions=9).select(key.cast("string").alias("key"))
+    assert_heavy_keys(heavy_keys(rows, ["key"]), rows.collect(), ["key"])

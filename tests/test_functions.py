@@ -84,9 +84,8 @@ def test_exact_ratio_orders_what_doubles_take_as_equal(spark):
     big = 10**11
     ratios = [(big + 1, big), (big + 2, big + 1), (2 * big + 2, 2 * big)]
     assert (big + 1) / big == (big + 2) / (big + 1)
-    first, second, third = (
-        tuple(row[0]) for row in frame(spark, ratios, "a long, b long").select(exact_ratio(F.col("a"), F.col("b"))).collect()
-    )
+    keys = frame(spark, ratios, "a long, b long").select(exact_ratio(F.col("a"), F.col("b")))
+    first, second, third = (tuple(row[0]) for row in keys.collect())
     assert second < first == third
 
 

@@ -42,9 +42,10 @@ def correction(spark, number: int, inspection_id: int, time: str | None):
 
 
 def assert_summaries_current(gold: Gold) -> None:
-    for name, (build, dimension_names) in SUMMARIES.items():
-        inputs = [gold.table(table).read() for table in (FACT, *dimension_names)]
-        assert_same_rows(gold.table(name).read(), build(*inputs))
+    tables = read_tables(gold.spark, gold.folder)
+    for name, summary in SUMMARIES.items():
+        tally = summary.tally(tables[FACT], tables["dim_vehicle"])
+        assert_same_rows(tables[name], summary.build(tally, *[tables[each] for each in summary.dimensions]))
 
 
 def test_a_load_keeps_the_masters_and_every_run_s_rule_results(odd_plant, silver):

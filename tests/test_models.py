@@ -123,7 +123,8 @@ def test_forecast_repeats_a_steady_week_despite_a_reset_clock(spark, odd_plant):
     week = [4, 4, 4, 4, 2, 1, 0]
     reports = [(0, None, "S1", "D1", 1, at(day * 86_400)) for day in range(28) for _ in range(week[day % 7])]
     strays = [(0, None, "S77", "D1", 1, at(-3_000_000_000)), (0, None, "S5", "D1", 1, None)]
-    result = forecast.forecast_daily_defects(frame(spark, reports + strays, CLEANED_LOG), odd_plant.stations, date(2024, 1, 29))
+    log = frame(spark, reports + strays, CLEANED_LOG)
+    result = forecast.forecast_daily_defects(log, odd_plant.stations, date(2024, 1, 29))
     by_zone = as_pandas(result.fillna("none").orderBy("day")).groupby("zone_name").forecast_defects.agg(list)
     assert by_zone.to_dict() == {"Body": pytest.approx(week * 2), "none": pytest.approx([0] * 14)}
 
@@ -153,7 +154,8 @@ def test_clustering_copes_with_fewer_points_than_clusters(spark, tmp_path, durat
 
 def test_drift_finds_planted_spells_and_nothing_else(spark, odd_plant):
     rng = random.Random(8)
-    reports = [(0, None, None, "D1", None, at(0)), (0, None, "S1", "D1", 5, None), (0, None, "S5", "NONE", 10**6, at(9))]
+    reports = [(0, None, None, "D1", None, at(0)), (0, None, "S1", "D1", 5, None)]
+    reports.append((0, None, "S5", "NONE", 10**6, at(9)))
     for station in ("S1", "S2", "S5"):
         for second in range(0, 480 * 3600, 400):
             faulty, slow = station == "S1" and 100 <= second / 3600 < 130, station == "S2" and second / 3600 >= 450

@@ -4,7 +4,6 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from linegauge.quality.csv_exports import judge_lines
 from linegauge.schemas import INSPECTION_LOGS, STATIONS
@@ -67,9 +66,21 @@ def test_an_append_needs_the_stored_schema_until_a_column_is_added(spark, table)
     wider = frame(spark, [("d", 1, 1, 5)], f"{DAYS}, extra long")
     with pytest.raises(SchemaChangeError):
         table.append(wider)
-    table.add_column("extra", LongType())
+    table.add_columns(wider.schema)
     table.append(wider)
-    assert_same_rows(table.read([1]), [("a", 1, 10, None), ("d", 1, 1, 5)])
+    table.append(frame(spark, [("e", 1, 2)], DAYS))
+    assert_same_rows(table.read([1]), [("a", 1, 10, None), ("d", 1, 1, 5), ("e", 1, 2, None)])
+
+
+def test_a_table_in_one_piece_gets_partitions_when_part_of_it_changes(spark, tmp_path, cluster_plans):
+    Table(spark, str(tmp_path / "plain")).overwrite(frame(spark, ROWS, DAYS), {"load": 1})
+    table = Table(spark, str(tmp_path / "plain"), "day")
+    in_one_piece = table.current
+    assert_same_rows(table.read([2, None]), ROWS[1:])
+    table.replace_partitions([2, None], frame(spark, [("d", 3, 40)], DAYS), kept=table.read([None]))
+    assert_same_rows(table.reopen().read(), [ROWS[0], ROWS[2], ("d", 3, 40)])
+    assert table.partitions() == {"1", "3", None} and table.notes == {"load": 1}
+    assert table.changed_partitions(in_one_piece) is None
 
 
 def test_compaction_leaves_one_folder_per_partition(spark, table):
@@ -119,13 +130,8 @@ def test_sql_runs_against_the_tables_of_a_folder(spark, table, tmp_path):
     assert_same_rows(result, [(60,)])
 
 
-@pytest.mark.parametrize(
-    "control",
-    ["\x01", pytest.param("\0", marks=pytest.mark.xfail(strict=True, reason="Spark's CSV parser can drop NUL"))],
-    ids=["SOH", "NUL"],
-)
-def test_csv_round_trip_changes_nothing_but_empty_text(spark, tmp_path, control):
-    marks = ['"', ",", "\\", " ", "\n", "\r", "\t", "#", "é", "\ufeff", control]
+def test_csv_round_trip_changes_nothing_but_empty_text(spark, tmp_path):
+    marks = ['"', ",", "\\", " ", "\n", "\r", "\t", "#", "é", "\ufeff", "\x01", "\0"]
     texts = ["".join(chars) for size in (1, 2, 3) for chars in itertools.product(marks, repeat=size)]
     rows = [(text, "null", text) for text in texts] + [(None, None, None), ("x" * 50_000, "\\N", "NaN")]
     raw.write_csv(frame(spark, [*rows, ("", "", "end")], STATIONS), str(tmp_path / "stations"))

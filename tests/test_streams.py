@@ -14,6 +14,7 @@ from linegauge.registry import QUERIES
 from linegauge.schemas import RAW_SCHEMAS
 from linegauge.streaming import alerts, figures, loads, sessions
 from linegauge.streaming.feed import Feed
+from linegauge.warehouse.marts import MEASURES
 from tests.odd_tables import odd_tables
 from tests.support import (
     Stop,
@@ -42,11 +43,11 @@ STREAMS = {
     "stream_fact_dedup": Stream(loads.stream_distinct_fact, ("defects",), FACT, SENT),
     "stream_apply_corrections": Stream(loads.stream_corrections, ("defects",), FACT, source="inspection_corrections"),
     "stream_shift_performance": Stream(
-        figures.stream_shift_performance, ("vehicles", "defects"), figures.SHIFT_PERFORMANCE, ("seconds", "timed_rows")
+        figures.stream_shift_performance, ("vehicles", "defects"), figures.SHIFT_PERFORMANCE, tuple(MEASURES)
     ),
     "stream_quality_metrics": Stream(figures.stream_quality_metrics, (), figures.QUALITY_METRICS),
     "stream_zone_windows": Stream(
-        figures.stream_zone_windows, ("stations", "defects"), figures.ZONE_WINDOWS, ("date_key",)
+        figures.stream_zone_windows, ("stations", "defects"), figures.ZONE_WINDOWS, ("month_key",)
     ),
     "stream_vehicle_sessions": Stream(
         sessions.stream_vehicle_sessions, ("defects",), sessions.SESSIONS, (sessions.DATES,)
@@ -82,12 +83,12 @@ class Harness:
 
 
 def dying_after_writing(start: Callable) -> Callable:
-    def start_doomed(feed, rows, write):
+    def start_doomed(feed, rows, write, **options):
         def write_and_die(batch, number):
             write(batch, number)
             raise Stop("stopped for the test")
 
-        return start(feed, rows, write_and_die)
+        return start(feed, rows, write_and_die, **options)
 
     return start_doomed
 

@@ -61,8 +61,9 @@ def test_date_dimension_has_a_row_for_undated_inspections(plant):
 
 
 def test_defect_marts(plant):
+    found = marts.defect_tally(plant.fact, plant.vehicles)
     assert_same_rows(
-        marts.daily_defects_by_model(plant.fact, plant.vehicles, plant.defects),
+        marts.daily_defects_by_model(found, plant.defects),
         [
             (DAY, "M1", 0, 1, 0, 1),
             (DAY, "M2", 0, 0, 1, 1),
@@ -72,7 +73,7 @@ def test_defect_marts(plant):
         ],
     )
     assert_same_rows(
-        marts.quality_by_color(plant.fact, plant.vehicles, plant.defects),
+        marts.quality_by_color(found, plant.defects),
         [
             (DAY, "Blue", "UNKNOWN", 1),
             (DAY, "Red", "MINOR", 1),
@@ -85,24 +86,25 @@ def test_defect_marts(plant):
 
 
 def test_unlisted_stations_share_one_bottleneck_row(plant):
-    mart = marts.station_bottlenecks(plant.fact, plant.vehicles, plant.stations)
+    mart = marts.station_bottlenecks(marts.work_tally(plant.fact, plant.vehicles), plant.stations)
     assert mart.count() == 7
     assert_same_rows(mart.where(F.col("station_id").isNull()), [(DAY, None, None, 2, 24.5, 7, 42)])
 
 
 def test_shift_performance_counts_a_row_once_per_master_row(plant):
     assert_same_rows(
-        marts.shift_performance(plant.fact, plant.vehicles),
+        marts.shift_performance(marts.work_tally(plant.fact, plant.vehicles)),
         [(DAY, 1, 2, 1, 70.5), (DAY, 2, 2, 2, 24.5), (DAY, 3, 2, 0, 270.0), (None, 3, 4, 4, 20.33)],
     )
     first_twice = plant.vehicles.union(plant.vehicles.where(F.col("vin") == vin(1)))
-    assert_same_rows(marts.shift_performance(plant.fact, first_twice).where("shift_number = 1"), [(DAY, 1, 3, 2, 80.33)])
+    doubled = marts.shift_performance(marts.work_tally(plant.fact, first_twice))
+    assert_same_rows(doubled.where("shift_number = 1"), [(DAY, 1, 3, 2, 80.33)])
 
 
 def test_a_mean_of_exactly_half_a_hundredth_goes_up(spark, plant):
     reports = [(n, vin(1), "ST-1", None, "2025-01-02T06:00:00", 1 + (n == 0)) for n in range(200)]
     fact = star.fact_inspections(clean_log(frame(spark, reports, RAW_SCHEMAS["inspection_logs"]), plant.defects))
-    assert marts.shift_performance(fact, plant.vehicles).first().avg_processing_time_sec == 1.01
+    assert marts.shift_performance(marts.work_tally(fact, plant.vehicles)).first().avg_processing_time_sec == 1.01
 
 
 def test_a_repeated_master_code_does_not_multiply_the_log(plant):
