@@ -1,8 +1,9 @@
 """Strict parsing of plant-clock timestamps.
 
 The plant clock has no zone. Spark's forgiving pattern parser only yields zoned timestamps, which would
-move times that fall into a daylight-saving gap of the session's zone. So text is matched against a
-fixed-width layout, rearranged to ISO order and cast to ``timestamp_ntz``, which is also faster.
+move times that fall into a daylight-saving gap of the session's zone. So the bytes of the text are checked
+against a fixed-width layout, rearranged to ISO order and cast to ``timestamp_ntz``. Nearly every job pays
+for this once per row, and comparing bytes takes less than half the time of a regular expression.
 """
 
 import re
@@ -21,33 +22,43 @@ _SEPARATOR_BEFORE = {"yyyy": "", "MM": "-", "dd": "-", "HH": "T", "mm": ":", "ss
 _LAYOUT_PART = re.compile(r"'[^']*'|yyyy|MM|dd|HH|mm|ss|.")
 
 
-def _measure(layout: str) -> tuple[str, dict[str, int]]:
-    """The regular expression for a layout's text, and the position at which each field starts."""
-    shape, starts, position = "", {}, 1
+def _measure(layout: str) -> tuple[int, dict[str, int], dict[int, bytes]]:
+    """A layout's length in bytes, the position of each field, and the fixed text at each other position."""
+    starts, separators, position = {}, {}, 1
     for part in _LAYOUT_PART.findall(layout):
-        text = part.strip("'")
+        text = part.strip("'").encode()
         if part in _SEPARATOR_BEFORE:
             starts[part] = position
-            shape += r"\d" * len(part)
         elif part.isalpha():
             raise ValueError(f"layout {layout!r} may only use the fields {', '.join(_SEPARATOR_BEFORE)}")
         else:
-            shape += re.escape(text)
+            separators[position] = text
         position += len(text)
     if not {"yyyy", "MM", "dd"} <= starts.keys():
         raise ValueError(f"layout {layout!r} needs a year, a month and a day")
-    return rf"\A{shape}\z", starts
+    return position - 1, starts, separators
 
 
 def _as_iso_text(text: Column, layout: str) -> Column:
-    shape, starts = _measure(layout)
+    """``text`` in ISO order if it has the layout's length and separators, else null.
+
+    With the separators in place, the cast accepts only digits in every field but the last, which it lets
+    end in a point, a space or a zone. So that one digit is checked here.
+    """
+    length, starts, separators = _measure(layout)
+    data = text.cast("binary")
+    fits = F.octet_length(text) == length
+    for position, separator in separators.items():
+        fits &= data.substr(position, len(separator)) == separator
+    if "ss" in starts:
+        fits &= data.substr(starts["ss"] + 1, 1).between(b"0", b"9")
     if layout == ISO_LAYOUT:
-        return F.when(text.rlike(shape), text)
+        return F.when(fits, text)
     parts = []
     for field, separator in _SEPARATOR_BEFORE.items():
-        digits = F.substring(text, starts[field], len(field)) if field in starts else F.lit("00")
-        parts += [F.lit(separator), digits]
-    return F.when(text.rlike(shape), F.concat(*parts))
+        digits = data.substr(starts[field], len(field)) if field in starts else F.lit(b"00")
+        parts += [F.lit(separator.encode()), digits]
+    return F.when(fits, F.concat(*parts).cast("string"))
 
 
 def parse_time(text: Column, layouts: Sequence[str] = STANDARD_LAYOUTS) -> Column:

@@ -18,6 +18,10 @@ from linegauge.sources.raw import RawTables, quote_name
 _TRACKED_PER_HEAVY_VALUE = 30
 
 
+def _as_text(column: str) -> Column:
+    return F.col(quote_name(column)).cast("string")
+
+
 def _most_frequent(value: Column, rows: Column) -> Column:
     """The aggregate ``(value, rows)`` of the commonest non-null value; the least such value on ties."""
     best = F.min(F.when(value.isNotNull(), F.struct((-rows).alias("rank"), value.alias("value"))))
@@ -116,7 +120,7 @@ def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ``rows`` that hold each ``value``, as text, of every column; each table is scanned once."""
 
     def of_table(name: str, rows: DataFrame) -> DataFrame:
-        cells = F.array(*[F.col(quote_name(column)).cast("string") for column in rows.columns])
+        cells = F.array(*map(_as_text, rows.columns))
         counts = rows.select(F.posexplode(cells).alias("index", "value")).groupBy("index", "value").count()
         return counts.select(
             F.lit(name).alias("table_name"),
@@ -194,20 +198,27 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) ->
     and none with less than four fifths of ``share`` is reported.
     """
     tracked, reported = math.ceil(_TRACKED_PER_HEAVY_VALUE / share), math.ceil(2 / share)
-    texts = [F.col(quote_name(column)).cast("string") for column in columns]
-    sketches = [F.call_function("approx_top_k_accumulate", text, F.lit(tracked)) for text in texts]
+    sketches = [
+        F.struct(
+            F.lit(column).alias("column_name"),
+            F.count("*").alias("rows"),
+            F.call_function("approx_top_k_accumulate", _as_text(column), F.lit(tracked)).alias("sketch"),
+        )
+        for column in columns
+    ]
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
     # The tasks' sketches are merged in groups first, so that the last task doesn't receive them all.
-    group = (F.spark_partition_id() % shuffle_partitions(rows.sparkSession)).alias("_group")
-    groups = rows.select("*", group).groupBy("_group").agg(F.count("*").alias("rows"), F.array(*sketches).alias("of"))
-
-    def top_values(index: int) -> Column:
-        merged = F.call_function("approx_top_k_combine", F.col("of")[index], F.lit(tracked))
-        return F.call_function("approx_top_k_estimate", merged, F.lit(reported))
-
+    group = F.spark_partition_id() % shuffle_partitions(rows.sparkSession)
     return (
-        groups.agg(total("rows").alias("total_rows"), F.array(*map(top_values, range(len(columns)))).alias("tops"))
-        .select("total_rows", F.posexplode("tops").alias("index", "top"))
-        .select(F.lit(list(columns))[F.col("index")].alias("column_name"), F.inline("top"), "total_rows")
-        .withColumnsRenamed({"item": "value", "count": "approx_rows"})
+        rows.withColumn("_group", group)
+        .groupBy("_group")
+        .agg(F.array(*sketches).alias("sketches"))
+        .select(F.inline("sketches"))
+        .groupBy("column_name")
+        .agg(
+            F.call_function("approx_top_k_estimate", merged, F.lit(reported)).alias("top"),
+            total("rows").alias("total_rows"),
+        )
+        .select("column_name", F.inline("top").alias("value", "approx_rows"), "total_rows")
         .where(F.col("value").isNotNull() & (F.col("approx_rows") >= F.col("total_rows") * (0.9 * share)))
     )

@@ -1,5 +1,6 @@
 import csv
 import io
+import itertools
 import random
 from datetime import date, datetime
 
@@ -36,6 +37,27 @@ def test_only_exact_layouts_and_real_dates_parse(spark):
     assert applied(spark, timestamps.parse_time, cases) == list(cases.values())
 
 
+def strictly(text: str, pattern: str) -> datetime | None:
+    try:
+        time = datetime.strptime(text, pattern)
+    except ValueError:
+        return None
+    return time if time.strftime(pattern.replace("%Y", f"{time.year:04d}")) == text else None
+
+
+@pytest.mark.parametrize("pattern", ["%Y-%m-%dT%H:%M:%S", "%d/%m/%Y %H:%M:%S"])
+def test_no_change_of_two_characters_gets_past_the_parser(spark, pattern):
+    # Made-up corruptions of one valid time, with the characters that Spark's own cast is lenient about.
+    valid, marks = datetime(2024, 11, 12, 13, 14, 15).strftime(pattern), [*"1-+:./ TZ\t\0é", ""]
+    texts = {
+        valid[:first] + one + valid[first + 1 : second] + other + valid[second + 1 :]
+        for first, second in itertools.combinations(range(len(valid)), 2)
+        for one, other in itertools.product([*marks, valid[first]], [*marks, valid[second]])
+    }
+    parsed = applied(spark, timestamps.parse_time, texts)
+    assert [text for text, time in zip(texts, parsed, strict=True) if time != strictly(text, pattern)] == []
+
+
 def test_a_later_layout_reads_what_an_earlier_one_of_the_same_shape_cannot(spark):
     parsed = applied(spark, lambda text: timestamps.parse_time(text, ["dd/MM/yyyy", "MM/dd/yyyy"]), ["02/13/2024"])
     assert parsed == [datetime(2024, 2, 13)]
