@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linegauge.functions.calendar import DAY, clock_seconds, time_slot
+from linegauge.functions.calendar import DAY, seconds_between, time_slot
 from linegauge.functions.measures import is_critical, is_defective, total, totals
 from linegauge.operators.lookup import lookup
 from linegauge.operators.ordered import PiecewiseCalculation, hot_keys_in_pieces, with_neighbour, with_running
@@ -15,33 +15,32 @@ from linegauge.warehouse.masters import with_severity
 
 
 def along_each_vehicle(rows: DataFrame, calculate: PiecewiseCalculation) -> DataFrame:
-    """Apply ``calculate(visits, piece)``, which takes windows by vin, to the distinct visits in ``rows``.
+    """Apply ``calculate(visits, piece)``, which takes windows by vin and ignores copies, to the visits in ``rows``.
 
     Ordinary vehicles are shuffled once, by vin, and that serves all later steps. A body that circles the
     plant for good loses its copies before any shuffle, and is then handled in pieces of one day.
     """
 
-    def of_distinct(visits: DataFrame, piece: Column | None) -> DataFrame:
-        placed = visits.repartition("vin") if piece is None else visits
-        return calculate(placed.distinct(), piece)
+    def place_and_calculate(visits: DataFrame, piece: Column | None) -> DataFrame:
+        return calculate(visits.repartition("vin") if piece is None else visits.distinct(), piece)
 
     day = time_slot(F.col("timestamp"), DAY)
-    return hot_keys_in_pieces(visits_in(rows), hot_keys(rows, ["vin"]), day, of_distinct)
+    return hot_keys_in_pieces(visits_in(rows), hot_keys(rows, ["vin"]), day, place_and_calculate)
 
 
 def vehicle_moves(log: DataFrame) -> DataFrame:
     """Per vin and pair of consecutive stations: its ``moves`` and their total and longest gap in seconds.
 
-    A vehicle's last visit is a move to a null station.
+    A vehicle's last visit is a move to a null station. Copies of a visit sort together, and only the last moves on.
     """
-    stop = F.struct("station_id", clock_seconds(F.col("timestamp")).alias("second"))
-    gap = F.col("next.second") - stop["second"]
-    step = ["vin", F.col("station_id").alias("from_station"), F.col("next.station_id").alias("to_station")]
+    stop, next_stop = F.struct("station_id", "timestamp"), F.col("next")
+    gap = seconds_between(F.col("timestamp"), next_stop["timestamp"])
+    step = ["vin", F.col("station_id").alias("from_station"), next_stop["station_id"].alias("to_station")]
     figures = [F.count("*").alias("moves"), F.sum(gap).alias("total_gap"), F.max(gap).alias("longest_gap")]
 
     def count_moves(visits: DataFrame, piece: Column | None) -> DataFrame:
         linked = with_neighbour(visits, ["vin"], piece, ["timestamp", "station_id"], stop, "next")
-        return linked.groupBy(*step).agg(*figures)
+        return linked.where(~next_stop.eqNullSafe(stop)).groupBy(*step).agg(*figures)
 
     return along_each_vehicle(log.select(*VISIT), count_moves)
 
@@ -95,7 +94,8 @@ def rework_times(log: DataFrame) -> DataFrame:
 
     def cleared_defects(visits: DataFrame, piece: Column | None) -> DataFrame:
         falling = None if piece is None else -piece
-        return with_running(visits, ["vin", "station_id"], falling, backwards, next_clean).where(is_defective())
+        cleared = with_running(visits, ["vin", "station_id"], falling, backwards, next_clean)
+        return cleared.where(is_defective()).distinct()
 
     return along_each_vehicle(log.select(*VISIT, "defect_id"), cleared_defects).select(
         "vin",
@@ -103,7 +103,7 @@ def rework_times(log: DataFrame) -> DataFrame:
         time.alias("found_at"),
         "defect_id",
         "cleared_at",
-        (clock_seconds(F.col("cleared_at")) - clock_seconds(time)).alias("rework_seconds"),
+        seconds_between(time, F.col("cleared_at")).alias("rework_seconds"),
     )
 
 

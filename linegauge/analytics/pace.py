@@ -91,10 +91,11 @@ def busy_time(log: DataFrame) -> DataFrame:
         .agg(F.count_if(F.col("change") > 0).alias("starts"), *totals("change"), F.max("end").alias("end"))
     )
     sweep = Window.partitionBy("station_id", "day").orderBy("second")
-    load = F.sum("change").over(sweep)
-    idle = F.when(load == 0, F.lead("second").over(sweep) - F.col("second"))
+    load = F.sum("change").over(sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    idle = F.when(F.col("load") == 0, F.col("next_second") - F.col("second"))
     return (
-        per_second.withColumns({"load": load, "idle": F.coalesce(idle, F.lit(0))})
+        per_second.withColumns({"load": load, "next_second": F.lead("second").over(sweep)})
+        .withColumn("idle", F.coalesce(idle, F.lit(0)))
         .groupBy("station_id", "day")
         .agg(
             total("starts").alias("inspections"),

@@ -1,138 +1,156 @@
-"""Named reports on the plant. Each reads the raw Parquet tables in ``data_dir``."""
+"""Named reports on the plant. ``data_dir`` holds the raw tables or a silver layer."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linegauge.analytics import associations, containment, estimates, flow, pace, rates, segments
+from linegauge.analytics import associations, containment, estimates, flow, pace, rates, segments, throughput
 from linegauge.warehouse.plant import Plant
 
 
 def shift_defect_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of defective inspections per day and shift, beside the day's."""
-    return rates.shift_defect_rate(Plant.from_parquet(spark, data_dir).cleaned_log)
+    return rates.shift_defect_rate(Plant.open(spark, data_dir).cleaned_log)
 
 
 def production_day_shift_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct cars per shift, with each night shift kept whole."""
-    return rates.production_shift_kpis(Plant.from_parquet(spark, data_dir).cleaned_log)
+    return rates.production_shift_kpis(Plant.open(spark, data_dir).cleaned_log)
 
 
 def rolling_defect_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's seven-day defect rate against the seven days before."""
-    return rates.rolling_defect_rate(Plant.from_parquet(spark, data_dir).cleaned_log)
+    return rates.rolling_defect_rate(Plant.open(spark, data_dir).cleaned_log)
 
 
 def station_control_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a station's defect rate exceeds its three-sigma limit."""
-    return rates.control_chart(Plant.from_parquet(spark, data_dir).cleaned_log)
+    return rates.control_chart(Plant.open(spark, data_dir).cleaned_log)
 
 
 def severity_pivot_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inspection outcomes by severity for every model and trim."""
-    plant = Plant.from_parquet(spark, data_dir)
+    plant = Plant.open(spark, data_dir)
     return segments.severity_pivot(plant.cleaned_log, plant.vehicles, plant.defects)
 
 
 def plant_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's figures for every combination of month, shift, zone and model filters."""
-    plant = Plant.from_parquet(spark, data_dir)
+    plant = Plant.open(spark, data_dir)
     return segments.kpi_cube(plant.cleaned_log, plant.vehicles, plant.stations)
 
 
 def defect_pareto_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few codes that make up 80 percent of each model's defects."""
-    plant = Plant.from_parquet(spark, data_dir)
+    plant = Plant.open(spark, data_dir)
     return segments.defect_pareto(plant.cleaned_log, plant.vehicles)
 
 
 def color_defect_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defect rates by zone and paint colour, relative to the zone's other colours."""
-    plant = Plant.from_parquet(spark, data_dir)
+    plant = Plant.open(spark, data_dir)
     return segments.color_defect_rates(plant.cleaned_log, plant.vehicles, plant.stations)
 
 
 def defect_hotspot_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of station, model, colour and shift with at least twice the plant's defect rate."""
-    plant = Plant.from_parquet(spark, data_dir)
+    plant = Plant.open(spark, data_dir)
     return segments.hotspot_segments(plant.cleaned_log, plant.vehicles)
 
 
 def defect_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defect codes that tend to occur on the same vehicle."""
-    return associations.association_rules(Plant.from_parquet(spark, data_dir).cleaned_log)
+    return associations.association_rules(Plant.open(spark, data_dir).cleaned_log)
 
 
 def zone_shift_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processing times by plant zone and shift."""
-    plant = Plant.from_parquet(spark, data_dir)
+    plant = Plant.open(spark, data_dir)
     return pace.zone_shift_bottlenecks(plant.timed_log, plant.stations)
 
 
 def station_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and tail inspection times per station and shift."""
-    return pace.duration_percentiles(Plant.from_parquet(spark, data_dir).timed_log)
+    return pace.duration_percentiles(Plant.open(spark, data_dir).timed_log)
 
 
 def duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inspections that took far longer than is usual at their station."""
-    return pace.duration_outliers(Plant.from_parquet(spark, data_dir).timed_log)
+    return pace.duration_outliers(Plant.open(spark, data_dir).timed_log)
 
 
 def bottleneck_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three slowest stations of every day and shift."""
-    plant = Plant.from_parquet(spark, data_dir)
+    plant = Plant.open(spark, data_dir)
     return pace.slowest_stations(plant.timed_log, plant.stations)
 
 
 def station_busy_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's busy time, longest pause and peak load per day."""
-    return pace.busy_time(Plant.from_parquet(spark, data_dir).timed_log)
+    return pace.busy_time(Plant.open(spark, data_dir).timed_log)
 
 
 def station_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How vehicles move from station to station, and how long each step takes."""
-    return flow.station_transitions(Plant.from_parquet(spark, data_dir).timed_log)
+    return flow.station_transitions(Plant.open(spark, data_dir).timed_log)
 
 
 def first_pass_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, the share of vehicles that pass at once and in the end."""
-    return flow.first_pass_yield(Plant.from_parquet(spark, data_dir).cleaned_log)
+    return flow.first_pass_yield(Plant.open(spark, data_dir).cleaned_log)
 
 
 def defect_rework_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every defect with the clean re-inspection that cleared it."""
-    return flow.rework_times(Plant.from_parquet(spark, data_dir).cleaned_log)
+    return flow.rework_times(Plant.open(spark, data_dir).cleaned_log)
+
+
+def repair_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per defect code, how often the first repair holds and how often the defect comes back."""
+    plant = Plant.open(spark, data_dir)
+    return throughput.repair_effectiveness(plant.cleaned_log, plant.defects)
+
+
+def direct_run_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and model, the share of cars that got through the whole plant without a defect."""
+    plant = Plant.open(spark, data_dir)
+    return throughput.direct_run_rate(plant.cleaned_log, plant.vehicles)
+
+
+def vehicle_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each model's cars take from first to last inspection, with and without a defect."""
+    plant = Plant.open(spark, data_dir)
+    return throughput.lead_times(plant.cleaned_log, plant.vehicles)
 
 
 def vehicle_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One quality record per vehicle, inspected or not."""
-    plant = Plant.from_parquet(spark, data_dir)
+    plant = Plant.open(spark, data_dir)
     return flow.vehicle_quality(plant.cleaned_log, plant.vehicles, plant.defects)
 
 
 def zone_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and zone, the listed vehicles that were never inspected there."""
-    plant = Plant.from_parquet(spark, data_dir)
-    return flow.zone_coverage(plant.log, plant.vehicles, plant.stations)
+    plant = Plant.open(spark, data_dir)
+    return flow.zone_coverage(plant.timed_log, plant.vehicles, plant.stations)
 
 
 def containment_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles that passed a station shortly before it found a critical defect on another."""
-    plant = Plant.from_parquet(spark, data_dir)
+    plant = Plant.open(spark, data_dir)
     return containment.containment_suspects(plant.cleaned_log, plant.defects)
 
 
 def defect_outbreak_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles grouped by chains of the same critical defect at the same station."""
-    plant = Plant.from_parquet(spark, data_dir)
+    plant = Plant.open(spark, data_dir)
     return containment.outbreak_groups(plant.cleaned_log, plant.defects)
 
 
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail inspection times per station, zone and plant."""
-    plant = Plant.from_parquet(spark, data_dir)
+    plant = Plant.open(spark, data_dir)
     return estimates.duration_percentile_estimates(plant.timed_log, plant.stations)
 
 
 def stratified_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of clean and defective inspections from every station."""
-    return estimates.audit_sample(Plant.from_parquet(spark, data_dir).cleaned_log)
+    return estimates.audit_sample(Plant.open(spark, data_dir).cleaned_log)

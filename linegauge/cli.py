@@ -4,23 +4,30 @@ import argparse
 import posixpath
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from linegauge.functions.timestamps import RECOVERY_LAYOUTS
+from linegauge.models.inspections import MODELS, starts_from
+from linegauge.plans.backfill import backfill_timestamps
 from linegauge.plans.bronze import ingest_lines, store_profile
-from linegauge.plans.gold import apply_deliveries, refresh_summaries, silver_to_gold
+from linegauge.plans.dimensions import merge_vehicle_revisions, store_vehicle_history
+from linegauge.plans.gold import apply_deliveries, refresh_fact, refresh_summaries, silver_to_gold
 from linegauge.plans.lake import Gold, Layer, Silver
 from linegauge.plans.silver import LoadRefusedError, Policy, bronze_to_silver, correct_silver
 from linegauge.plans.workflow import STAGES, run_workflow
 from linegauge.registry import QUERIES
-from linegauge.schemas import INSPECTION_CORRECTIONS
+from linegauge.schemas import INSPECTION_CORRECTIONS, VEHICLE_REVISIONS
 from linegauge.session import build_session
 from linegauge.sources.catalog import read_tables, register_tables, run_sql
 from linegauge.sources.raw import RawTables, read_csv_lines
+from linegauge.sources.scratch import temporary_steps
 from linegauge.sources.tables import Table
 from linegauge.streaming import alerts, figures, loads, sessions
 from linegauge.streaming.feed import Feed
+from linegauge.warehouse.plant import Plant
 
 # Each stream's job, the layer that it writes to, and the silver masters that it takes.
 STREAMS: dict[str, tuple[Callable[..., StreamingQuery], type[Layer], tuple[str, ...]]] = {
@@ -80,9 +87,39 @@ def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
     apply_deliveries(Gold.of_lake(spark, args.lake), corrections)
 
 
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Retry the silver log's unread timestamps with more layouts. Run refresh afterwards to update gold."""
+    print(f"recovered {backfill_timestamps(Silver(spark, args.silver).log(), args.layouts)} rows")
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recompute the marts for the dates on which the fact has changed."""
-    refresh_summaries(Gold(spark, args.gold))
+    gold = Gold(spark, args.gold)
+    if args.from_silver:
+        refresh_fact(Silver(spark, args.from_silver), gold)
+    refresh_summaries(gold)
+
+
+def _revise(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the current state and the history of every vehicle, from a Parquet table of all revisions."""
+    revisions = spark.read.schema(VEHICLE_REVISIONS).parquet(args.revisions)
+    vehicles, gold = Silver.of_lake(spark, args.lake).table("vehicles").read(), Gold.of_lake(spark, args.lake)
+    merge_vehicle_revisions(gold, vehicles, revisions)
+    store_vehicle_history(gold, vehicles, revisions)
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train a model on raw or silver tables and store it in a new folder."""
+    model = MODELS[args.kind]
+    examples = model.examples(Plant.open(spark, args.data_dir))
+    model.train(examples.where(~starts_from(args.before)) if args.before else examples, args.model)
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply a stored model to the inspections in raw or silver tables."""
+    model = MODELS[args.kind]
+    examples = model.examples(Plant.open(spark, args.data_dir))
+    _deliver(model.score(examples.where(starts_from(args.since)) if args.since else examples, args.model), args)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,7 +148,7 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a named query on a folder of raw Parquet tables."""
+    """Run a named query on a folder of raw Parquet tables, CSV exports or silver tables."""
     _deliver(QUERIES[args.name](spark, args.data_dir), args)
 
 
@@ -123,6 +160,11 @@ _OPTIONS = {
     "--interval": {"help": "such as '1 minute'; without it the stream ends when the files are worked off"},
     "--output": {"help": "new folder for the whole result as Parquet; without it the first rows are printed"},
     "--rows": {"type": int, "default": 20, "help": "number of rows to print"},
+    "--layouts": {"nargs": "+", "default": RECOVERY_LAYOUTS, "help": "fixed-width, such as 'yyyy/MM/dd HH:mm'"},
+    "--from-silver": {"metavar": "FOLDER", "help": "first carry over what changed in this silver layer's log"},
+    "--before": {"type": date.fromisoformat, "help": "learn only from the days before this one"},
+    "--since": {"type": date.fromisoformat, "help": "score only the inspections from this day on"},
+    "kind": {"choices": list(MODELS)},
     "job": {"choices": list(STREAMS)},
     "name": {"choices": list(QUERIES), "metavar": "name", "help": "one of: " + ", ".join(QUERIES)},
 }
@@ -133,7 +175,11 @@ _COMMANDS = {
     "ingest": (_ingest, "exports target"),
     "profile": (_profile, "bronze target --output --rows"),
     "correct": (_correct, "lake corrections"),
-    "refresh": (_refresh, "gold"),
+    "backfill": (_backfill, "silver --layouts"),
+    "refresh": (_refresh, "gold --from-silver"),
+    "revise": (_revise, "lake revisions"),
+    "train": (_train, "kind data_dir model --before"),
+    "score": (_score, "kind data_dir model --since --output --rows"),
     "stream": (_stream, "job lake inbox --interval"),
     "register": (_register, "folder --database"),
     "sql": (_sql, "folder statement --output --rows"),
@@ -156,8 +202,10 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if the quality gate refused a load."""
     args = _parser().parse_args(arguments)
+    spark = build_session()
     try:
-        args.run(build_session(), args)
+        with temporary_steps(spark):
+            args.run(spark, args)
     except LoadRefusedError as refusal:
         print(refusal, file=sys.stderr)
         return 1

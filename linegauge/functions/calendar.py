@@ -6,7 +6,8 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HOUR = 3600
+MINUTE = 60
+HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 # The hours at which the early, late and night shifts begin.
@@ -45,9 +46,14 @@ def production_date(time: Column, starts: Sequence[int] = SHIFT_STARTS) -> Colum
     return (time - F.make_dt_interval(hours=F.lit(starts[0]))).cast("date")
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from ``start`` to ``end`` on the plant clock, which knows no daylight saving."""
+    return (end - start).cast("long")
+
+
 def clock_seconds(time: Column) -> Column:
     """Whole seconds since 1970 on the plant clock."""
-    return (time - F.expr(_EPOCH)).cast("long")
+    return seconds_between(F.expr(_EPOCH), time)
 
 
 def from_clock_seconds(seconds: Column) -> Column:

@@ -4,6 +4,10 @@ For each there is a function that makes examples from the cleaned log, one that
 stores the model, and one that scores examples with a stored model.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +21,7 @@ from linegauge.schemas import CRITICAL, DURATION, MINOR, UNKNOWN
 from linegauge.sources.scratch import materialize
 from linegauge.warehouse.cleansing import VISIT, visits_in
 from linegauge.warehouse.masters import with_severity, with_station, with_vehicle
+from linegauge.warehouse.plant import Plant
 
 SETTING = ("station_id", "zone_name", "inspection_type", "model", "trim", "shift")
 RISK_FEATURES = (*SETTING, "paint_in_zone", "earlier_defects", "visits_so_far", "station_trend")
@@ -26,6 +31,11 @@ _TREND_HOURS = 8
 _MOST_EARLIER_DEFECTS = 4
 
 
+def starts_from(day: date) -> Column:
+    """A filter for the examples from ``day`` on."""
+    return F.col("timestamp") >= F.lit(day).cast("timestamp_ntz")
+
+
 def _with_setting(log: DataFrame, vehicles: DataFrame, stations: DataFrame) -> DataFrame:
     """Add what is known of each row before the inspection starts."""
     described = with_station(
@@ -92,11 +102,9 @@ def score_risk(examples: DataFrame, path: str) -> DataFrame:
 
 def duration_examples(log: DataFrame, vehicles: DataFrame, stations: DataFrame) -> DataFrame:
     """One row per timed visit with ``actual_seconds``, the least duration reported for it."""
-    return (
-        visits_in(_with_setting(log.where(F.col(DURATION).isNotNull()), vehicles, stations))
-        .groupBy("vin", "timestamp", *SETTING)
-        .agg(F.min(DURATION).alias("actual_seconds"))
-    )
+    timed = visits_in(log.where(F.col(DURATION).isNotNull()))
+    visits = materialize(timed.groupBy(*VISIT).agg(F.min(DURATION).alias("actual_seconds")))
+    return _with_setting(visits, vehicles, stations).select("vin", "timestamp", *SETTING, "actual_seconds")
 
 
 def train_duration(examples: DataFrame, path: str) -> None:
@@ -120,7 +128,7 @@ def severity_examples(log: DataFrame, vehicles: DataFrame, stations: DataFrame,
         .withColumn("is_critical", label)
         .where(F.col("is_critical").isNotNull() | (F.col("defect_id") == UNKNOWN))
     )
-    return (
+    return materialize(
         visits_in(_with_setting(cases, vehicles, stations))
         .select("vin", "timestamp", "defect_id", F.col(DURATION).alias("duration_seconds"), "is_critical", *SETTING)
         .distinct()
@@ -145,3 +153,27 @@ def score_severity(examples: DataFrame, path: str) -> DataFrame:
         "is_critical",
         "p_critical",
     )
+
+
+@dataclass(frozen=True)
+class InspectionModel:
+    """The three steps of one model. ``train`` and ``score`` take examples and the stored model's folder."""
+
+    examples: Callable[[Plant], DataFrame]
+    train: Callable[[DataFrame, str], None]
+    score: Callable[[DataFrame, str], DataFrame]
+
+
+MODELS = {
+    "risk": InspectionModel(
+        lambda plant: risk_examples(plant.cleaned_log, plant.vehicles, plant.stations), train_risk, score_risk
+    ),
+    "duration": InspectionModel(
+        lambda plant: duration_examples(plant.timed_log, plant.vehicles, plant.stations), train_duration, score_duration
+    ),
+    "severity": InspectionModel(
+        lambda plant: severity_examples(plant.cleaned_log, plant.vehicles, plant.stations, plant.defects),
+        train_severity,
+        score_severity,
+    ),
+}

@@ -1,4 +1,4 @@
-"""Named runs of the models. Each reads the raw Parquet tables in ``data_dir``.
+"""Named runs of the models. ``data_dir`` holds the raw tables or a silver layer.
 
 Learned models are trained on the rows before :data:`HOLDOUT_START`, stored in the shared checkpoint folder,
 and applied to the rows from that day on, beside the real outcomes.
@@ -10,70 +10,64 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linegauge.models import drift, forecast, inspections, limits, mix, regimes, routes
-from linegauge.sources.scratch import materialize, new_folder
+from linegauge.sources.scratch import new_folder
 from linegauge.sources.tables import Table
 from linegauge.warehouse.plant import Plant
 
 HOLDOUT_START = date(2024, 3, 1)
 
 
-def _is_held_out() -> Column:
-    return F.col("timestamp") >= F.lit(HOLDOUT_START).cast("timestamp_ntz")
+def _train_and_score(spark: SparkSession, data_dir: str, kind: str, also_scored: Column | bool = False) -> DataFrame:
+    model, folder = inspections.MODELS[kind], new_folder(spark, f"{kind}_model")
+    examples, is_held_out = model.examples(Plant.open(spark, data_dir)), inspections.starts_from(HOLDOUT_START)
+    model.train(examples.where(~is_held_out), folder)
+    return model.score(examples.where(is_held_out | also_scored), folder)
 
 
 def defect_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted risk, before each inspection starts, that it finds a defect."""
-    plant, model = Plant.from_parquet(spark, data_dir), new_folder(spark, "risk_model")
-    examples = inspections.risk_examples(plant.cleaned_log, plant.vehicles, plant.stations)
-    inspections.train_risk(examples.where(~_is_held_out()), model)
-    return inspections.score_risk(examples.where(_is_held_out()), model)
+    return _train_and_score(spark, data_dir, "risk")
 
 
 def inspection_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted time of each inspection, given its station, vehicle and shift."""
-    plant, model = Plant.from_parquet(spark, data_dir), new_folder(spark, "duration_model")
-    examples = materialize(inspections.duration_examples(plant.timed_log, plant.vehicles, plant.stations))
-    inspections.train_duration(examples.where(~_is_held_out()), model)
-    return inspections.score_duration(examples.where(_is_held_out()), model)
+    return _train_and_score(spark, data_dir, "duration")
 
 
 def unknown_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each defect of unknown code is critical, beside held-out defects of known severity."""
-    plant, model = Plant.from_parquet(spark, data_dir), new_folder(spark, "severity_model")
-    cases = materialize(inspections.severity_examples(plant.cleaned_log, plant.vehicles, plant.stations, plant.defects))
-    inspections.train_severity(cases.where(~_is_held_out()), model)
-    return inspections.score_severity(cases.where(_is_held_out() | F.col("is_critical").isNull()), model)
+    return _train_and_score(spark, data_dir, "severity", also_scored=F.col("is_critical").isNull())
 
 
 def daily_defect_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's daily defects, forecast two weeks ahead."""
-    plant = Plant.from_parquet(spark, data_dir)
+    plant = Plant.open(spark, data_dir)
     return forecast.forecast_daily_defects(plant.cleaned_log, plant.stations, HOLDOUT_START)
 
 
 def station_day_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station days grouped into five operating regimes by pace and defect rate."""
     means = Table(spark, new_folder(spark, "regime_means"))
-    return regimes.cluster_station_days(Plant.from_parquet(spark, data_dir).cleaned_log, means)
+    return regimes.cluster_station_days(Plant.open(spark, data_dir).cleaned_log, means)
 
 
 def mix_adjusted_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The defects expected from station, model and shift effects alone, beside those found."""
-    plant = Plant.from_parquet(spark, data_dir)
+    plant = Plant.open(spark, data_dir)
     return mix.mix_adjusted_defects(plant.cleaned_log, plant.vehicles)
 
 
 def duration_limits_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's normal inspection time once all three-sigma outliers are gone."""
-    return limits.trimmed_duration_limits(Plant.from_parquet(spark, data_dir).timed_log)
+    return limits.trimmed_duration_limits(Plant.open(spark, data_dir).timed_log)
 
 
 def station_remaining_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many more inspections a vehicle at each station can expect."""
-    return routes.remaining_visits(Plant.from_parquet(spark, data_dir).timed_log)
+    return routes.remaining_visits(Plant.open(spark, data_dir).timed_log)
 
 
 def station_drift_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each station entered and left a spell of slower work or more defects, and which code led it."""
-    plant = Plant.from_parquet(spark, data_dir)
+    plant = Plant.open(spark, data_dir)
     return drift.drift_episodes(plant.cleaned_log, plant.stations)

@@ -8,33 +8,32 @@ from pyspark.sql import functions as F
 from linegauge.functions.calendar import date_key, shift_number
 from linegauge.functions.timestamps import RECOVERY_LAYOUTS, recover_time
 from linegauge.sources.tables import Table
-from linegauge.warehouse.cleansing import clean_log
+from linegauge.warehouse.cleansing import UNREAD_TIME, clean_log
 from linegauge.warehouse.star import fact_inspections
 
-UNREAD_TEXT = "unread_timestamp"
-
 
 def store_recoverable_fact(fact: Table, raw_log: DataFrame, defects: DataFrame) -> None:
-    """Store the fact, keeping the raw timestamp of undated rows so that they can be retried later."""
-    log = clean_log(raw_log.withColumn(UNREAD_TEXT, F.col("timestamp")), defects)
-    unread = F.when(F.col("timestamp").isNull(), F.col(UNREAD_TEXT))
-    fact.overwrite(fact_inspections(log.withColumn(UNREAD_TEXT, unread), keep=[UNREAD_TEXT]))
+    """Store the fact straight from the raw log. Like the silver log, it keeps the text of unread times."""
+    fact.overwrite(fact_inspections(clean_log(raw_log, defects, keep_unread=True), keep=[UNREAD_TIME]))
 
 
-def backfill_timestamps(fact: Table, extra_layouts: Sequence[str] = RECOVERY_LAYOUTS) -> int:
+def backfill_timestamps(table: Table, extra_layouts: Sequence[str] = RECOVERY_LAYOUTS) -> int:
     """Move the undated rows that ``extra_layouts`` can read to their dates, and return their number.
 
-    Only the undated partition is read and rewritten; other dates just gain files. Both happen in one step,
-    so a stop can neither lose nor double a row.
+    ``table`` is the silver log or a fact from :func:`store_recoverable_fact`. Only the undated partition is
+    read and rewritten; other dates just gain files. Both happen in one step, so a stop can neither lose nor
+    double a row.
     """
     time = F.col("recovered")
-    retried = fact.read([None]).withColumn("recovered", recover_time(F.col(UNREAD_TEXT), extra_layouts))
-    recovered_rows = retried.where(time.isNotNull()).count()
+    undated = table.read([None])
+    retried = undated.withColumn("recovered", recover_time(F.col(UNREAD_TIME), extra_layouts))
+    recovered_rows = retried.agg(F.count(time)).first()[0]
     if recovered_rows:
         placed = {
+            "timestamp": time,
             "date_key": date_key(time),
             "shift_number": shift_number(time),
-            UNREAD_TEXT: F.when(time.isNull(), F.col(UNREAD_TEXT)),
+            UNREAD_TIME: F.when(time.isNull(), F.col(UNREAD_TIME)),
         }
-        fact.replace_partitions([None], retried.withColumns(placed).drop("recovered"))
+        table.replace_partitions([None], retried.withColumns(placed).to(table.current.schema))
     return recovered_rows

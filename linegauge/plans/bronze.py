@@ -5,9 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linegauge.plans.lake import LOG, Layer
+from linegauge.plans.lake import Layer
 from linegauge.quality import profiling
 from linegauge.quality.csv_exports import OK, judge_lines
+from linegauge.schemas import LOG
 from linegauge.session import run_together
 from linegauge.sources.raw import RawTables
 from linegauge.sources.scratch import materialize, temporary_steps
@@ -19,7 +20,7 @@ def ingest_lines(lines: DataFrame, bronze: Layer) -> tuple[Table, Table]:
 
     Returns the two tables. Every line is parsed once, and no content can fail the job.
     """
-    accepted, rejected = bronze.table(LOG), bronze.quarantine("lines")
+    accepted, rejected = bronze.table(f"typed_{LOG}"), bronze.quarantine("lines")
     is_ok = F.col("status") == OK
     with temporary_steps(bronze.spark):
         judged = materialize(judge_lines(lines).withColumn("line_text", F.when(~is_ok, F.col("line_text"))))

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linegauge.functions.calendar import month_key
-from linegauge.plans.lake import FACT, LOG, Gold, Silver
+from linegauge.plans.lake import FACT, Gold, Silver
 from linegauge.plans.merge import merge_corrections
 from linegauge.plans.silver import quarantine_corrections
-from linegauge.schemas import MASTERS
+from linegauge.schemas import LOG, MASTERS
 from linegauge.session import run_together
 from linegauge.sources.scratch import materialize, temporary_steps
 from linegauge.sources.tables import Notes, Table
@@ -36,7 +36,9 @@ SUMMARIES = {
     "agg_quality_by_color": Summary(marts.defect_tally, marts.quality_by_color, ("dim_defect",)),
     "agg_shift_performance": Summary(marts.work_tally, marts.shift_performance),
 }
+# Notes by which the summaries and the fact remember the versions that they were derived from.
 _BUILT_FROM = "built_from"
+_LOG_VERSION = "silver_log_version"
 
 
 def store_dimensions(gold: Gold, vehicles: DataFrame, stations: DataFrame, defects: DataFrame) -> None:
@@ -55,8 +57,7 @@ def _outdated_dates(inputs: Mapping[str, Table], summaries: Iterable[Table]) ->
         built_from = summary.notes.get(_BUILT_FROM)
         if not built_from or any(built_from[name] != inputs[name].number for name in DIMENSIONS):
             return None
-        earlier = fact.version(built_from[FACT])
-        changed = fact.changed_partitions(earlier) if earlier else None
+        changed = fact.changed_partitions(fact.version(built_from[FACT]))
         if changed is None:
             return None
         dates |= changed
@@ -100,11 +101,33 @@ def refresh_summaries(gold: Gold, names: Sequence[str] = tuple(SUMMARIES), by_da
         run_together(gold.spark, *passes)
 
 
+def _fact_of(cleaned: DataFrame) -> DataFrame:
+    return star.fact_inspections(cleaned, keep=[name for name in cleaned.columns if name == "correction_id"])
+
+
 def _overwrite_fact(log: Table, gold: Gold) -> None:
     """The fact takes over the log's date folders, if it has any, so that its rows needn't be shuffled."""
-    fact, cleaned = gold.table(FACT, log.partition_by), log.read()
-    rows = star.fact_inspections(cleaned, keep=[name for name in cleaned.columns if name == "correction_id"])
-    fact.publish(fact.stage(in_place=rows) if log.partition_by else fact.stage(rows))
+    fact, rows = gold.table(FACT, log.partition_by), _fact_of(log.read())
+    staged = fact.stage(in_place=rows) if log.partition_by else fact.stage(rows)
+    fact.publish(staged, {_LOG_VERSION: log.number})
+
+
+def refresh_fact(silver: Silver, gold: Gold) -> None:
+    """Derive the fact anew for the dates on which the silver log has changed since the fact was derived.
+
+    This carries streamed reports, corrections and backfills from silver to gold without a full rebuild.
+    """
+    log, fact = silver.table(LOG), gold.fact()
+    derived_from = fact.notes.get(_LOG_VERSION, 0)
+    if derived_from == log.number:
+        return
+    dates = log.changed_partitions(log.version(derived_from))
+    if dates is None:
+        _overwrite_fact(log, gold)
+    else:
+        rows = _fact_of(log.read(dates))
+        fact.add_columns(rows.schema)
+        fact.replace_partitions(dates, rows, {_LOG_VERSION: log.number})
 
 
 def silver_to_gold(spark: SparkSession, silver_folder: str, gold_folder: str) -> None:

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linegauge.functions.calendar import date_key
+from linegauge.schemas import LOG
 from linegauge.sources.tables import Table
+from linegauge.warehouse.cleansing import UNREAD_TIME
 
-LOG = "inspection_logs"
 FACT = "fact_inspections"
 
 
@@ -47,8 +48,8 @@ class Silver(Layer):
         return self.table(LOG, "date_key")
 
     def read_log(self) -> DataFrame:
-        """The cleaned log's rows, without the date key that only serves their layout."""
-        return self.log().read().drop("date_key")
+        """The cleaned log's rows, without the columns that only serve their layout and a backfill."""
+        return self.log().read().drop("date_key", UNREAD_TIME)
 
     def metrics(self) -> Table:
         """The rule results of all runs."""

@@ -16,7 +16,7 @@ def distinct_values(rows: DataFrame, value: Column | str) -> list:
     return [row[0] for row in rows.select(value).distinct().collect()]
 
 
-def within_ids_of(rows: DataFrame) -> Column:
+def _within_ids_of(rows: DataFrame) -> Column:
     """A filter for the range of inspection ids in ``rows``. Ids rise with time, so it skips most files."""
     lowest, highest = rows.agg(F.min("inspection_id"), F.max("inspection_id")).first()
     return F.col("inspection_id").between(lowest, highest)
@@ -60,7 +60,7 @@ def merge_corrections(table: Table, latest: DataFrame, notes: Notes | None = Non
     table.add_columns(latest.schema)
     stored, key = table.read(), "inspection_id"
     matches = (
-        lookup(stored.where(within_ids_of(latest)), latest.select(key), key, "left_semi")
+        lookup(stored.where(_within_ids_of(latest)), latest.select(key), key, "left_semi")
         .groupBy(key)
         .agg(F.max("correction_id").alias("applied"), F.collect_set(F.struct("date_key")).alias("homes"))
     )

@@ -1,6 +1,6 @@
 """Named runs of the batch jobs.
 
-Each takes the raw Parquet tables in ``data_dir`` through a job, into a new lake in the shared checkpoint
+Each takes the raw tables in ``data_dir`` through a job, into a new lake in the shared checkpoint
 folder, and returns what the job stored there.
 """
 
@@ -16,12 +16,12 @@ from linegauge.operators.rows import stack
 from linegauge.plans import backfill, bronze, dimensions, workflow
 from linegauge.plans import gold as gold_jobs
 from linegauge.plans import silver as silver_jobs
-from linegauge.plans.lake import LOG, Gold, Layer, Silver, with_date_key
+from linegauge.plans.lake import Gold, Layer, Silver, with_date_key
 from linegauge.quality.audits import reconcile_layers
 from linegauge.quality.csv_exports import OK
 from linegauge.quality.profiling import column_inventory
 from linegauge.quality.rules import evaluate_rules
-from linegauge.schemas import INSPECTION_LOGS
+from linegauge.schemas import INSPECTION_LOGS, LOG
 from linegauge.session import run_together
 from linegauge.sources.catalog import read_tables, register_tables
 from linegauge.sources.scratch import new_folder, unique_name
@@ -39,13 +39,13 @@ def _new_layers(spark: SparkSession) -> tuple[Silver, Gold]:
 
 def _build_layers(spark: SparkSession, data_dir: str) -> tuple[Silver, Gold]:
     silver, gold = _new_layers(spark)
-    workflow.run_gated(Plant.from_parquet(spark, data_dir), silver, gold.folder, silver_jobs.Policy.REPORT)
+    workflow.run_gated(Plant.open(spark, data_dir), silver, gold.folder, silver_jobs.Policy.REPORT)
     return silver, gold
 
 
 def bronze_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the CSV exports, typed by header name or set aside as damaged."""
-    lines = Plant.from_parquet(spark, data_dir).csv_lines
+    lines = Plant.open(spark, data_dir).csv_lines
     accepted, rejected = bronze.ingest_lines(lines, Layer(spark, new_folder(spark, "bronze")))
     stored = stack([accepted.read().withColumn("status", F.lit(OK)), rejected.read()])
     return stored.select("line_id", "file_id", "status", *INSPECTION_LOGS.names)
@@ -53,20 +53,20 @@ def bronze_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts, distinct and orphan codes, duration extremes and off-format timestamps of the raw tables."""
-    return bronze.store_profile(Plant.from_parquet(spark, data_dir), Layer(spark, new_folder(spark, "profile")))
+    return bronze.store_profile(Plant.open(spark, data_dir), Layer(spark, new_folder(spark, "profile")))
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver log that the cleansing job writes from CSV exports of the raw tables."""
     exports, silver = new_folder(spark, "bronze"), Silver(spark, new_folder(spark, "silver"))
-    Plant.from_parquet(spark, data_dir).export_csv(exports)
+    Plant.open(spark, data_dir).export_csv(exports)
     silver_jobs.bronze_to_silver(spark, exports, silver.folder)
     return silver.read_log()
 
 
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published outcome of each quality rule on the cleaned log."""
-    results = evaluate_rules(Plant.from_parquet(spark, data_dir).timed_log)
+    results = evaluate_rules(Plant.open(spark, data_dir).timed_log)
     metrics = Silver(spark, new_folder(spark, "silver")).metrics()
     return silver_jobs.publish_rule_results(metrics, results, LOG, unique_name("run"))
 
@@ -74,13 +74,13 @@ def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that a quarantining load keeps out of silver, with the rules they fail."""
     silver = Silver(spark, new_folder(spark, "silver"))
-    silver_jobs.load_silver(Plant.from_parquet(spark, data_dir), silver, silver_jobs.Policy.QUARANTINE)
+    silver_jobs.load_silver(Plant.open(spark, data_dir), silver, silver_jobs.Policy.QUARANTINE)
     return silver.quarantine(LOG).read()
 
 
 def silver_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored silver log after the corrections have been merged into it."""
-    plant, silver = Plant.from_parquet(spark, data_dir), Silver(spark, new_folder(spark, "silver"))
+    plant, silver = Plant.open(spark, data_dir), Silver(spark, new_folder(spark, "silver"))
     silver.log().overwrite(with_date_key(plant.cleaned_log))
     silver_jobs.correct_silver(silver, plant.corrections, plant.defects)
     return silver.read_log()
@@ -119,7 +119,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_to_gold_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly shift figures from the registered mart, after a run that stops behind silver and resumes."""
     lake, database, run_id = new_folder(spark, "lake"), unique_name("gold"), unique_name("run")
-    Plant.from_parquet(spark, data_dir).export_csv(posixpath.join(lake, "bronze"))
+    Plant.open(spark, data_dir).export_csv(posixpath.join(lake, "bronze"))
     workflow.run_workflow(spark, lake, run_id, database, last_stage="silver")
     workflow.run_workflow(spark, lake, run_id, database)
     return (
@@ -131,7 +131,7 @@ def bronze_to_gold_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_gated_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each quality policy lets into silver, the quarantine and gold."""
-    plant = Plant.from_parquet(spark, data_dir)
+    plant = Plant.open(spark, data_dir)
 
     def run(policy: silver_jobs.Policy) -> DataFrame:
         silver, gold = _new_layers(spark)
@@ -150,7 +150,7 @@ def quality_gated_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station bottleneck mart after monthly deliveries of corrections, each refreshing only its dates."""
-    plant, gold = Plant.from_parquet(spark, data_dir), Gold(spark, new_folder(spark, "gold"))
+    plant, gold = Plant.open(spark, data_dir), Gold(spark, new_folder(spark, "gold"))
     mart = "agg_station_bottlenecks"
     run_together(
         spark,
@@ -164,7 +164,7 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_timestamp_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact's rows per day and shift, before and after more timestamp layouts are accepted."""
-    plant, fact = Plant.from_parquet(spark, data_dir), Gold(spark, new_folder(spark, "gold")).fact()
+    plant, fact = Plant.open(spark, data_dir), Gold(spark, new_folder(spark, "gold")).fact()
     backfill.store_recoverable_fact(fact, plant.log, plant.defects)
     before = fact.read().select(*SHIFT_KEYS, F.lit(1).alias("rows_before"))
     backfill.backfill_timestamps(fact)
@@ -174,17 +174,17 @@ def fact_timestamp_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_vehicle_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored vehicle dimension with one current row per vin, after all revisions."""
-    plant, gold = Plant.from_parquet(spark, data_dir), Gold(spark, new_folder(spark, "gold"))
+    plant, gold = Plant.open(spark, data_dir), Gold(spark, new_folder(spark, "gold"))
     return dimensions.merge_vehicle_revisions(gold, plant.vehicles, plant.revisions).read()
 
 
 def dim_vehicle_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every state of each vehicle with its period of validity."""
-    plant, gold = Plant.from_parquet(spark, data_dir), Gold(spark, new_folder(spark, "gold"))
+    plant, gold = Plant.open(spark, data_dir), Gold(spark, new_folder(spark, "gold"))
     return dimensions.store_vehicle_history(gold, plant.vehicles, plant.revisions).read()
 
 
 def approx_distinct_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct vehicles per zone by day, week and month, from stored daily sketches."""
-    plant, gold = Plant.from_parquet(spark, data_dir), Gold(spark, new_folder(spark, "gold"))
+    plant, gold = Plant.open(spark, data_dir), Gold(spark, new_folder(spark, "gold"))
     return distinct_vehicles(dimensions.store_vehicle_summaries(gold, plant.timed_log, plant.stations).read())

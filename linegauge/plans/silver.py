@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linegauge.operators.rows import stack
-from linegauge.plans.lake import LOG, Layer, Silver, with_date_key
+from linegauge.plans.lake import Layer, Silver, with_date_key
 from linegauge.plans.merge import merge_corrections
 from linegauge.quality.rules import LOG_RULES, Rule, evaluate_rules, split_by_rules
-from linegauge.schemas import MASTERS
+from linegauge.schemas import LOG, MASTERS
 from linegauge.session import run_together
 from linegauge.sources.raw import RawTables
 from linegauge.sources.scratch import materialize, temporary_steps, unique_name
@@ -66,11 +66,12 @@ def _planned_writes(
     """The tables of a load with their new rows, the log last. Fails if a schema would change."""
     writes = {name: (silver.table(name), raw.table(name)) for name in MASTERS}
     if policy is Policy.QUARANTINE:
-        loaded, rejected = split_by_rules(raw.log, raw.defects, rules)
+        loaded, rejected = split_by_rules(raw.log, raw.defects, rules, keep_unread=True)
         writes[_REJECTED] = (silver.quarantine(LOG), rejected)
     else:
-        loaded = clean_log(raw.log, raw.defects)
-    log, loaded = silver.log() if by_date else silver.table(LOG), with_date_key(loaded)
+        loaded = clean_log(raw.log, raw.defects, keep_unread=True)
+    loaded = with_date_key(loaded)
+    log = silver.log() if by_date else silver.table(LOG)
     if log.exists and "correction_id" in log.current.schema.names:
         loaded = loaded.withColumn("correction_id", F.lit(None).cast("long"))
     writes[LOG] = (log, loaded)
@@ -136,7 +137,7 @@ def quarantine_corrections(layer: Layer, corrections: DataFrame) -> None:
 
 def correct_silver(silver: Silver, corrections: DataFrame, defects: DataFrame) -> None:
     """Merge a delivery of raw corrections into the stored silver log. Safe to stop and to repeat."""
-    latest = with_date_key(latest_corrections(corrections, defects))
+    latest = with_date_key(latest_corrections(corrections, defects, keep_unread=True))
     with temporary_steps(silver.spark):
         latest, _ = run_together(
             silver.spark, partial(materialize, latest), partial(quarantine_corrections, silver, corrections)

@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linegauge.functions.calendar import DAY, HOUR, clock_seconds, date_key
-from linegauge.functions.measures import names_where, total, totals
+from linegauge.functions.calendar import DAY, HOUR, clock_seconds, date_key, from_clock_seconds, time_slot
+from linegauge.functions.measures import is_defective, names_where, total, totals
 from linegauge.functions.timestamps import STANDARD_LAYOUTS, parse_time
 from linegauge.operators.lookup import lookup, measured
 from linegauge.operators.ordered import with_running
@@ -14,7 +14,7 @@ from linegauge.operators.rows import stack
 from linegauge.operators.skew import with_range_piece
 from linegauge.schemas import DURATION
 from linegauge.sources.raw import RawTables
-from linegauge.warehouse.cleansing import dated, repaired_duration, standard_code, with_listed_code
+from linegauge.warehouse.cleansing import dated, repaired_duration, standard_code, visits_in, with_listed_code
 
 
 def cleansing_impact(raw_log: DataFrame, defects: DataFrame) -> DataFrame:
@@ -109,6 +109,59 @@ def repeated_keys(rows: DataFrame, table_name: str, key: str) -> DataFrame:
     )
 
 
+def double_scans(log: DataFrame) -> DataFrame:
+    """The visits that the cleaned log holds under several inspection ids.
+
+    Removing resent rows by id can't find these, so they count twice in every mart. ``verdicts_differ`` tells
+    that one of the rows found a defect and another did not.
+    """
+    return (
+        visits_in(log.where(F.col("inspection_id").isNotNull()))
+        .groupBy("vin", "station_id", F.col("timestamp").alias("inspected_at"))
+        .agg(
+            F.min("inspection_id").alias("first_id"),
+            F.max("inspection_id").alias("last_id"),
+            F.count("*").alias("row_count"),
+            (F.bool_or(is_defective()) != F.bool_and(is_defective())).alias("verdicts_differ"),
+        )
+        .where(F.col("first_id") < F.col("last_id"))
+    )
+
+
+def station_silences(log: DataFrame, stations: DataFrame, min_expected: int = 5) -> DataFrame:
+    """The whole hours in which a listed station sent nothing although its zone kept working.
+
+    Rules on rows can't see rows that never came. ``expected_reports`` is what the station would have sent at
+    its usual ratio to the rest of its zone, so nights and holidays raise no alarm; by chance alone, fewer than
+    one in a hundred pauses reach 5. ``silent_until`` is exclusive, and null if the station hasn't come back.
+    """
+    zone, station = Window.partitionBy("zone_name"), Window.partitionBy("zone_name", "station_id")
+    reports, in_order = F.col("count"), station.orderBy("hour")
+    zone_total, own_total = F.sum(reports).over(zone), F.sum(reports).over(station)
+
+    def zone_reports_until(hours_from_here: int) -> Column:
+        return F.sum(reports).over(zone.orderBy("hour").rangeBetween(Window.unboundedPreceding, hours_from_here))
+
+    missed = F.coalesce(F.lead("zone_before").over(in_order), "zone_total") - F.col("zone_through")
+    return (
+        lookup(dated(log), stations.select("station_id", "zone_name").dropna(), "station_id", "inner")
+        .groupBy("zone_name", "station_id", time_slot(F.col("timestamp"), HOUR).alias("hour"))
+        .count()
+        .withColumns(
+            {"zone_before": zone_reports_until(-1), "zone_through": zone_reports_until(0), "zone_total": zone_total}
+        )
+        .select(
+            "station_id",
+            "zone_name",
+            from_clock_seconds((F.col("hour") + 1) * HOUR).alias("silent_from"),
+            from_clock_seconds(F.lead("hour").over(in_order) * HOUR).alias("silent_until"),
+            missed.alias("zone_reports"),
+            F.try_divide(missed.cast("double") * own_total, F.col("zone_total") - own_total).alias("expected_reports"),
+        )
+        .where(F.col("expected_reports") >= min_expected)
+    )
+
+
 def late_arrivals(log: DataFrame) -> DataFrame:
     """Per station, how far reports lag behind the latest time that it had reported before.
 

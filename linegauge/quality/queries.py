@@ -1,61 +1,83 @@
-"""Named profiles and audits. Each reads the raw Parquet tables in ``data_dir``."""
+"""Named profiles and audits. Each reads the raw tables in ``data_dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linegauge.operators.rows import stack
-from linegauge.quality import audits, csv_exports, profiling, recommendations
+from linegauge.quality import audits, csv_exports, profiling, recommendations, repairs
 from linegauge.warehouse.plant import Plant
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, lengths and the commonest value of every raw column."""
-    return profiling.profile_columns(spark, Plant.from_parquet(spark, data_dir).exports())
+    return profiling.profile_columns(spark, Plant.open(spark, data_dir).exports())
 
 
 def profile_code_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings of each logged defect code, and the codes that the master lacks."""
-    plant = Plant.from_parquet(spark, data_dir)
+    plant = Plant.open(spark, data_dir)
     return profiling.code_spellings(plant.log, plant.defects)
 
 
 def profile_timestamp_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timestamp layouts that stations send, and the rows of each that don't parse."""
-    return profiling.timestamp_formats(Plant.from_parquet(spark, data_dir).log)
+    return profiling.timestamp_formats(Plant.open(spark, data_dir).log)
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vins, stations and raw codes that hold at least one percent of the log."""
-    return profiling.heavy_keys(Plant.from_parquet(spark, data_dir).log, ["vin", "station_id", "defect_id"])
+    return profiling.heavy_keys(Plant.open(spark, data_dir).log, ["vin", "station_id", "defect_id"])
 
 
 def bronze_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of every CSV export, and where they drift from the log's schema."""
-    return csv_exports.infer_schemas(Plant.from_parquet(spark, data_dir).csv_lines)
+    return csv_exports.infer_schemas(Plant.open(spark, data_dir).csv_lines)
 
 
 def cleansing_impact_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each cleansing step changes, per station."""
-    plant = Plant.from_parquet(spark, data_dir)
+    plant = Plant.open(spark, data_dir)
     return audits.cleansing_impact(plant.log, plant.defects)
 
 
 def referential_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphan rows, unused keys and join fan-out, per master."""
-    return audits.referential_integrity(Plant.from_parquet(spark, data_dir))
+    return audits.referential_integrity(Plant.open(spark, data_dir))
 
 
 def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated inspection ids and master vins, telling copies from conflicts."""
-    plant = Plant.from_parquet(spark, data_dir)
+    plant = Plant.open(spark, data_dir)
     keys = {"inspection_logs": "inspection_id", "vehicles": "vin"}
     return stack(audits.repeated_keys(plant.table(name), name, key) for name, key in keys.items())
 
 
 def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each station's reports arrive out of time order."""
-    return audits.late_arrivals(Plant.from_parquet(spark, data_dir).timed_log)
+    return audits.late_arrivals(Plant.open(spark, data_dir).timed_log)
+
+
+def double_scan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single scans that were logged under several inspection ids."""
+    return audits.double_scans(Plant.open(spark, data_dir).cleaned_log)
+
+
+def station_silence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells in which a station sent no reports although its zone kept working."""
+    plant = Plant.open(spark, data_dir)
+    return audits.station_silences(plant.timed_log, plant.stations)
+
+
+def vin_repair_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged vins that the master lacks, with the vehicle that each damaged scan can only have been."""
+    plant = Plant.open(spark, data_dir)
+    return repairs.vin_repairs(plant.timed_log, plant.vehicles)
+
+
+def undated_time_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely time of each inspection without a readable one, from its place in the order of arrival."""
+    return repairs.estimated_times(Plant.open(spark, data_dir).timed_log)
 
 
 def quality_rule_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleansing steps and quality rules that the content of the raw tables suggests."""
-    return recommendations.recommend(Plant.from_parquet(spark, data_dir).exports())
+    return recommendations.recommend(Plant.open(spark, data_dir).exports())

@@ -5,7 +5,7 @@ A *cleansing* step is proposed where it would repair rows. Everything is derived
 column's values; no column is known by name.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,18 +56,41 @@ def _propose(counts: DataFrame, *proposals: Column) -> DataFrame:
     return per_column.select(*_COLUMN, F.inline(F.array_compact("proposals")))
 
 
-def _from_values(values: DataFrame, tolerance: float) -> DataFrame:
+def _kinds_of_value(tables: Mapping[str, DataFrame], keys: Collection[str]) -> DataFrame:
+    """Per column and kind of value: its ``rows``, the ``filled`` ones and the number of distinct ``values``.
+
+    Numbers and times, of which there is one for nearly every row, are told apart only by their traits. Words,
+    and all values of the columns named in ``keys``, keep their ``spelling``.
+    """
+    value = F.col("value")
+    traits = {
+        "length": F.length(value),
+        "is_number": is_decimal_text(value),
+        "is_negative": value.startswith("-"),
+        "is_padded": value != F.trim(value),
+        "layout": F.coalesce(*[F.when(parse_time(value, [name]).isNotNull(), name) for name in _LAYOUTS]),
+    }
+    is_word = ~F.col("is_number") & F.col("layout").isNull()
+    spelling = F.when(is_word | F.col("column_name").isin(list(keys)), value)
+    return (
+        value_counts(tables)
+        .withColumns(traits)
+        .groupBy(*_COLUMN, *traits, spelling.alias("spelling"))
+        .agg(*totals("rows"), total("rows", where=value.isNotNull()).alias("filled"), F.count(value).alias("values"))
+    )
+
+
+def _from_values(kinds: DataFrame, tolerance: float) -> DataFrame:
     """Completeness, uniqueness, padding, signs and time layouts."""
-    value, layout = F.col("value"), F.col("layout")
-    read_by = F.coalesce(*[F.when(parse_time(value, [name]).isNotNull(), name) for name in _LAYOUTS])
-    is_numeric = total("filled", where=~is_decimal_text(value)) == 0
+    layout = F.col("layout")
+    is_numeric = total("filled", where=~F.col("is_number")) == 0
     is_time = _is_rare(total("filled", where=layout.isNull()), tolerance)
-    negative = total("rows", where=value.startswith("-"))
+    negative = total("rows", where=F.col("is_negative"))
     return _propose(
-        values.withColumn("layout", read_by),
+        kinds,
         _rule("is_complete", total("rows") - total("filled"), tolerance, "nearly every row has a value"),
-        F.when(~is_time, _rule("is_unique", total("filled") - F.count(value), tolerance, "values hardly repeat")),
-        _step("trim", total("rows", where=value != F.trim(value)), "values are padded with spaces"),
+        F.when(~is_time, _rule("is_unique", total("filled") - total("values"), tolerance, "values hardly repeat")),
+        _step("trim", total("rows", where=F.col("is_padded")), "values are padded with spaces"),
         F.when(is_numeric, _rule("is_nonnegative", negative, tolerance, "nearly no number is negative")),
         F.when(
             is_numeric & _is_rare(negative, tolerance),
@@ -80,11 +103,10 @@ def _from_values(values: DataFrame, tolerance: float) -> DataFrame:
     )
 
 
-def _from_lengths(values: DataFrame, tolerance: float) -> DataFrame:
+def _from_lengths(kinds: DataFrame, tolerance: float) -> DataFrame:
     """A length that nearly all values of a text column share."""
-    lengths = values.groupBy(*_COLUMN, F.length("value").alias("length")).agg(
-        *totals("rows", "filled"), F.bool_or(~is_decimal_text(F.col("value"))).alias("is_text")
-    )
+    is_text = F.bool_or(~F.col("is_number")).alias("is_text")
+    lengths = kinds.groupBy(*_COLUMN, "length").agg(*totals("rows", "filled"), is_text)
     usual = F.max(F.struct("filled", "length"))
     failing = total("filled") - usual["filled"]
     rule = _rule("has_length", failing, tolerance, "nearly every value has this length", usual["length"])
@@ -95,9 +117,10 @@ def _from_spellings(words: DataFrame) -> DataFrame:
     """Values that differ only in case, and blanks beside a word for "no value"."""
     placeholder = F.max(F.when(F.col("word").isin(*_PLACEHOLDERS), F.struct("rows", "word")))["word"]
     blanks = F.when(placeholder.isNotNull(), total("rows") - total("filled"))
+    respelled = total(F.col("rows") - F.col("usual_spelling"), where=F.col("word").isNotNull())
     return _propose(
         words,
-        _step("unify_case", total("rows") - total("usual_spelling"), "some values differ only in case"),
+        _step("unify_case", respelled, "some values differ only in case"),
         _step("fill_missing", blanks, "blanks occur beside a word that means the same", placeholder),
     )
 
@@ -120,17 +143,18 @@ def recommend(tables: Mapping[str, DataFrame], tolerance: float = 0.05) -> DataF
     A rule is proposed if its failures are at most ``tolerance`` of the column's non-null rows. A column
     that has the name of another table's first column is taken to refer to that table.
     """
-    values = materialize(value_counts(tables)).withColumn("filled", F.when(F.col("value").isNotNull(), F.col("rows")))
-    words = values.groupBy(*_COLUMN, F.upper("value").alias("word")).agg(
-        *totals("rows", "filled"), F.max("rows").alias("usual_spelling")
-    )
     links = [
-        _from_master(words, table, master, master_rows.columns[0], tolerance)
+        (table, master, master_rows.columns[0])
         for master, master_rows in tables.items()
         for table, rows in tables.items()
         if table != master and master_rows.columns[0] in rows.columns
     ]
-    return stack([_from_values(values, tolerance), _from_lengths(values, tolerance), _from_spellings(words), *links])
+    kinds = materialize(_kinds_of_value(tables, {key for _, _, key in links}))
+    words = kinds.groupBy(*_COLUMN, F.upper("spelling").alias("word")).agg(
+        *totals("rows", "filled"), F.max("rows").alias("usual_spelling")
+    )
+    within_columns = [_from_values(kinds, tolerance), _from_lengths(kinds, tolerance), _from_spellings(words)]
+    return stack([*within_columns, *[_from_master(words, *link, tolerance) for link in links]])
 
 
 def to_rules(proposals: DataFrame, table: str) -> list[Rule]:

@@ -72,11 +72,12 @@ def evaluate_rules(rows: DataFrame, rules: Sequence[Rule] = LOG_RULES, by: Seque
 
 
 def split_by_rules(
-    raw_log: DataFrame, defects: DataFrame, rules: Sequence[Rule] = LOG_RULES
+    raw_log: DataFrame, defects: DataFrame, rules: Sequence[Rule] = LOG_RULES, keep_unread: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """The cleaned rows that pass all rules, and the raw values of the others with their ``failed_rules``."""
-    cleaned = computed_once(clean_log(raw_log.withColumn("_raw", F.struct("*")), defects), "timestamp")
-    judged = cleaned.withColumn("failed_rules", names_where({rule.name: ~rule.passes() for rule in rules}))
+    cleaned = clean_log(raw_log.withColumn("_raw", F.struct("*")), defects, keep_unread=keep_unread)
+    failed_rules = names_where({rule.name: ~rule.passes() for rule in rules})
+    judged = computed_once(cleaned, "timestamp").withColumn("failed_rules", failed_rules)
     accepted = judged.where(F.col("failed_rules") == "").drop("_raw", "failed_rules")
     rejected = judged.where(F.col("failed_rules") != "").select("_raw.*", "failed_rules")
     return accepted, rejected

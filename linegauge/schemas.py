@@ -43,13 +43,12 @@ DEFECTS = StructType(_text_fields("defect_id", "defect_description", "severity_l
 INSPECTION_CORRECTIONS = StructType(
     _fields(correction_id=LongType(), received_at=TimestampNTZType()) + INSPECTION_LOGS.fields
 )
-VEHICLE_REVISIONS = StructType(
-    _fields(revision_id=LongType(), changed_at=TimestampNTZType()) + VEHICLES.fields
-)
+VEHICLE_REVISIONS = StructType(_fields(revision_id=LongType(), changed_at=TimestampNTZType()) + VEHICLES.fields)
 LOG_CSV_LINES = StructType(_fields(line_id=LongType(), file_id=LongType(), line_text=StringType()))
 
+LOG = "inspection_logs"
 RAW_SCHEMAS = {
-    "inspection_logs": INSPECTION_LOGS,
+    LOG: INSPECTION_LOGS,
     "vehicles": VEHICLES,
     "stations": STATIONS,
     "defects": DEFECTS,
@@ -58,4 +57,4 @@ RAW_SCHEMAS = {
     "log_csv_lines": LOG_CSV_LINES,
 }
 MASTERS = ("vehicles", "stations", "defects")
-EXPORTS = ("inspection_logs", *MASTERS)
+EXPORTS = (LOG, *MASTERS)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linegauge.schemas import EXPORTS, RAW_SCHEMAS
+from linegauge.schemas import EXPORTS, LOG, RAW_SCHEMAS
 from linegauge.session import run_together
 from linegauge.sources.files import Folder
 
@@ -89,11 +89,16 @@ class RawTables:
         self.table = cache(open_table)
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str) -> Self:
-        """Tables stored as ``<folder>/<name>.parquet``."""
-        return cls(
-            lambda name: spark.read.schema(RAW_SCHEMAS[name]).parquet(posixpath.join(folder, f"{name}.parquet"))
-        )
+    def open(cls, spark: SparkSession, folder: str) -> Self:
+        """Tables stored as ``<folder>/<name>.parquet`` or, where there is none, as ``<folder>/<name>.csv``."""
+        entries, exports = Folder(spark, folder), cls.from_csv(spark, folder)
+
+        def open_table(name: str) -> DataFrame:
+            if entries.has(f"{name}.csv") and not entries.has(f"{name}.parquet"):
+                return exports.table(name)
+            return spark.read.schema(RAW_SCHEMAS[name]).parquet(posixpath.join(folder, f"{name}.parquet"))
+
+        return cls(open_table)
 
     @classmethod
     def from_csv(cls, spark: SparkSession, folder: str) -> Self:
@@ -103,7 +108,7 @@ class RawTables:
     @property
     def log(self) -> DataFrame:
         """One row per report of a station."""
-        return self.table("inspection_logs")
+        return self.table(LOG)
 
     @property
     def vehicles(self) -> DataFrame:

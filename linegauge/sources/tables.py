@@ -226,9 +226,12 @@ class Table:
         """The values, as text, of the partitions that hold rows."""
         return {partition_of(folder) for folder in self.current.folders} if self.current else set()
 
-    def changed_partitions(self, earlier: Version) -> set[str | None] | None:
-        """The partitions written or dropped since an earlier version; None if either is stored in one piece."""
-        if not earlier.partition_by or earlier.partition_by != self.current.partition_by:
+    def changed_partitions(self, earlier: Version | None) -> set[str | None] | None:
+        """The partitions written or dropped since an earlier version.
+
+        None means that any row may differ, because that version is missing or either is stored in one piece.
+        """
+        if earlier is None or not earlier.partition_by or earlier.partition_by != self.current.partition_by:
             return None
         return {partition_of(folder) for folder in set(earlier.folders) ^ set(self.current.folders)}
 

@@ -6,12 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linegauge.plans.gold import correct_fact
 from linegauge.plans.lake import Gold, Silver, with_date_key
-from linegauge.plans.merge import distinct_values, within_ids_of
 from linegauge.schemas import DURATION, INSPECTION_CORRECTIONS
-from linegauge.sources.scratch import materialize
 from linegauge.sources.tables import Notes, Table
 from linegauge.streaming.feed import Feed
-from linegauge.warehouse.cleansing import clean_log
+from linegauge.warehouse.cleansing import clean_log, clean_measurements
 from linegauge.warehouse.star import fact_inspections
 
 # The values that cleansing changes, kept as sent so that a resent report can be told from a similar one.
@@ -23,11 +21,21 @@ def stream_silver_log(feed: Feed, silver: Silver, defects: DataFrame) -> Streami
     """Clean arriving reports and append each to the silver log exactly once."""
 
     def add(table: Table, reports: DataFrame, notes: Notes) -> None:
-        table.append(with_date_key(clean_log(reports, defects)), notes)
+        table.append(with_date_key(clean_log(reports, defects, keep_unread=True)), notes)
 
     return feed.start_once(feed.read(), silver.log(), add)
 
 
+def _possible_originals(fact: Table, reports: DataFrame) -> DataFrame:
+    """The stored rows that raw ``reports`` could be copies of: those of their dates and their range of ids."""
+    days = with_date_key(clean_measurements(reports)).groupBy("date_key")
+    inspection_id = F.col("inspection_id")
+    extents = days.agg(F.min(inspection_id).alias("lowest"), F.max(inspection_id).alias("highest")).collect()
+    ids = [value for day in extents for value in (day.lowest, day.highest) if value is not None]
+    in_range = inspection_id.between(min(ids, default=None), max(ids, default=None))
+    return fact.read([day.date_key for day in extents]).where(in_range | inspection_id.isNull())
+
+
 def stream_distinct_fact(feed: Feed, gold: Gold, defects: DataFrame) -> StreamingQuery:
     """Append arriving reports to the fact, dropping exact copies however far apart they arrive.
 
@@ -40,9 +48,7 @@ def stream_distinct_fact(feed: Feed, gold: Gold, defects: DataFrame) -> Streamin
         rows = fact_inspections(clean_log(as_sent, defects), keep=list(_AS_SENT))
         if table.exists:
             table.add_columns(rows.schema)
-            rows = materialize(rows, feed.spark)
-            seen = table.read(distinct_values(rows, "date_key"))
-            seen = seen.where(within_ids_of(rows) | F.col("inspection_id").isNull())
+            seen = _possible_originals(table, reports)
             rows = rows.join(seen, [rows[name].eqNullSafe(seen[name]) for name in _REPORT_IDENTITY], "left_anti")
         table.append(rows, notes)
 

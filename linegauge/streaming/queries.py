@@ -1,6 +1,6 @@
 """Named runs of the streaming jobs.
 
-Each replays a raw Parquet table in ``data_dir`` as several deliveries of files, stopping and resuming the
+Each replays a raw table in ``data_dir`` as several deliveries of files, stopping and resuming the
 stream between them, and returns the table that the stream has stored.
 """
 
@@ -18,12 +18,12 @@ _ARRIVAL = "inspection_id"
 
 
 def _open(spark: SparkSession, data_dir: str) -> tuple[Plant, Gold]:
-    return Plant.from_parquet(spark, data_dir), Gold(spark, new_folder(spark, "gold"))
+    return Plant.open(spark, data_dir), Gold(spark, new_folder(spark, "gold"))
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver log, appended to as reports land."""
-    plant, silver = Plant.from_parquet(spark, data_dir), Silver(spark, new_folder(spark, "silver"))
+    plant, silver = Plant.open(spark, data_dir), Silver(spark, new_folder(spark, "silver"))
     replay(plant.log, _ARRIVAL, lambda feed: loads.stream_silver_log(feed, silver, plant.defects))
     return silver.read_log()
 

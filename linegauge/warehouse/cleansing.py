@@ -17,6 +17,7 @@ from linegauge.sources.raw import quote_name
 
 SILVER_COLUMNS = ("inspection_id", "vin", "station_id", "defect_id", DURATION, "timestamp")
 VISIT = ("vin", "station_id", "timestamp")
+UNREAD_TIME = "unread_timestamp"
 
 
 def standard_code(raw_code: Column) -> Column:
@@ -41,17 +42,28 @@ def clean_codes(log: DataFrame, defects: DataFrame) -> DataFrame:
     return with_listed_code(log, defects).withColumn("defect_id", code).drop("listed_code")
 
 
-def clean_measurements(log: DataFrame, layouts: Sequence[str] = STANDARD_LAYOUTS) -> DataFrame:
-    """Repair the sign of the duration and parse ``timestamp``."""
-    return log.withColumns(
-        {DURATION: repaired_duration(F.col(DURATION)), "timestamp": parse_time(F.col("timestamp"), layouts)}
-    )
-
-
-def clean_log(log: DataFrame, defects: DataFrame, layouts: Sequence[str] = STANDARD_LAYOUTS) -> DataFrame:
-    """Apply all cleansing steps. Columns beyond the log's own pass through, after them."""
-    further = [quote_name(name) for name in log.columns if name not in SILVER_COLUMNS]
-    return clean_measurements(clean_codes(log, defects), layouts).select(*SILVER_COLUMNS, *further)
+def clean_measurements(
+    log: DataFrame, layouts: Sequence[str] = STANDARD_LAYOUTS, keep_unread: bool = False
+) -> DataFrame:
+    """Repair the sign of the duration and parse ``timestamp``.
+
+    ``keep_unread`` adds :data:`UNREAD_TIME`, the text that no layout could read, for a later backfill.
+    """
+    time = F.col("timestamp")
+    cleaned = {DURATION: repaired_duration(F.col(DURATION)), "timestamp": parse_time(time, layouts)}
+    if not keep_unread:
+        return log.withColumns(cleaned)
+    unread = F.when(time.isNull(), F.col(UNREAD_TIME))
+    return log.withColumn(UNREAD_TIME, time).withColumns(cleaned).withColumn(UNREAD_TIME, unread)
+
+
+def clean_log(
+    log: DataFrame, defects: DataFrame, layouts: Sequence[str] = STANDARD_LAYOUTS, keep_unread: bool = False
+) -> DataFrame:
+    """Apply :func:`clean_codes` and :func:`clean_measurements`. Columns beyond the log's own come last."""
+    cleaned = clean_measurements(clean_codes(log, defects), layouts, keep_unread)
+    further = [quote_name(name) for name in cleaned.columns if name not in SILVER_COLUMNS]
+    return cleaned.select(*SILVER_COLUMNS, *further)
 
 
 def dated(log: DataFrame, *required: str) -> DataFrame:

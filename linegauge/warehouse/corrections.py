@@ -10,13 +10,13 @@ from linegauge.schemas import INSPECTION_LOGS
 from linegauge.warehouse.cleansing import SILVER_COLUMNS, clean_log
 
 
-def latest_corrections(corrections: DataFrame, defects: DataFrame) -> DataFrame:
+def latest_corrections(corrections: DataFrame, defects: DataFrame, keep_unread: bool = False) -> DataFrame:
     """Each inspection's correction of highest ``correction_id``, cleaned like the log.
 
     The sender's number decides, since a newer correction may be received first.
     """
     usable = corrections.where(F.col("inspection_id").isNotNull()).select(*INSPECTION_LOGS.names, "correction_id")
-    return clean_log(latest_per_key(usable, ["inspection_id"], ["correction_id"]), defects)
+    return clean_log(latest_per_key(usable, ["inspection_id"], ["correction_id"]), defects, keep_unread=keep_unread)
 
 
 def unusable_corrections(corrections: DataFrame) -> DataFrame:

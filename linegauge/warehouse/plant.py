@@ -1,16 +1,26 @@
-"""The cleaned log and the fact, derived on the fly from a folder of raw tables."""
+"""The tables that reports start from, whether a folder holds them raw or already cleaned."""
 
+import posixpath
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from linegauge.schemas import LOG
 from linegauge.sources.raw import RawTables
-from linegauge.warehouse.cleansing import clean_log, clean_measurements
+from linegauge.sources.tables import Table
+from linegauge.warehouse.cleansing import SILVER_COLUMNS, clean_log, clean_measurements
 from linegauge.warehouse.star import fact_inspections
 
 
 class Plant(RawTables):
-    """Raw tables together with the views of the log that reports start from. Nothing is stored."""
+    """Raw tables together with cleaned views of the log, which are derived on the fly."""
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "Plant":
+        """The plant's tables in a folder of raw Parquet tables, of CSV exports, or of a silver layer."""
+        if Table(spark, posixpath.join(folder, LOG)).exists:
+            return SilverPlant(lambda name: Table(spark, posixpath.join(folder, name)).read())
+        return super().open(spark, folder)
 
     @cached_property
     def cleaned_log(self) -> DataFrame:
@@ -19,10 +29,29 @@ class Plant(RawTables):
 
     @cached_property
     def timed_log(self) -> DataFrame:
-        """The log with clean times and durations but raw codes, for reports that ignore defects."""
+        """The log with clean times and durations, for reports that ignore its codes."""
         return clean_measurements(self.log)
 
     @cached_property
     def fact(self) -> DataFrame:
         """The inspection fact."""
         return fact_inspections(self.cleaned_log)
+
+
+class SilverPlant(Plant):
+    """The stored silver tables, with their corrections and backfills. Nothing is parsed again."""
+
+    @property
+    def log(self) -> DataFrame:
+        """The raw log is not to be had here."""
+        raise ValueError("this job needs the raw log, and a silver layer holds only the cleaned one")
+
+    @cached_property
+    def cleaned_log(self) -> DataFrame:
+        """The stored log."""
+        return self.table(LOG).select(*SILVER_COLUMNS)
+
+    @cached_property
+    def timed_log(self) -> DataFrame:
+        """The stored log."""
+        return self.cleaned_log

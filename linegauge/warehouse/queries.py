@@ -1,4 +1,4 @@
-"""Named queries for the tables of the data model. Each reads the raw Parquet tables in ``data_dir``."""
+"""Named queries for the tables of the data model. Each reads the raw tables in ``data_dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,76 +21,76 @@ GROUP BY 1, 2, 3
 
 def silver_inspection_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned log: standard codes, positive durations and parsed times."""
-    return Plant.from_parquet(spark, data_dir).cleaned_log
+    return Plant.open(spark, data_dir).cleaned_log
 
 
 def fact_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inspection fact: cleaned values, date key, shift and defect flag."""
-    return Plant.from_parquet(spark, data_dir).fact
+    return Plant.open(spark, data_dir).fact
 
 
 def fact_inspections_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact with one row per inspection id."""
-    return star.one_row_per_inspection(Plant.from_parquet(spark, data_dir).fact)
+    return star.one_row_per_inspection(Plant.open(spark, data_dir).fact)
 
 
 def dim_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicle dimension as first ordered."""
-    return star.dim_vehicle(Plant.from_parquet(spark, data_dir).vehicles)
+    return star.dim_vehicle(Plant.open(spark, data_dir).vehicles)
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension: one row per date and shift with inspections."""
-    return star.dim_date(star.fact_inspections(Plant.from_parquet(spark, data_dir).timed_log))
+    return star.dim_date(star.fact_inspections(Plant.open(spark, data_dir).timed_log))
 
 
 def star_joined(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact joined to all four dimensions, as one wide table."""
-    plant = Plant.from_parquet(spark, data_dir)
+    plant = Plant.open(spark, data_dir)
     return star.star_join(plant.fact, plant.vehicles, plant.stations, plant.defects)
 
 
 def agg_daily_defects_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Critical, minor, unknown and total defects per day and model."""
-    plant = Plant.from_parquet(spark, data_dir)
+    plant = Plant.open(spark, data_dir)
     return marts.daily_defects_by_model(marts.defect_tally(plant.fact, plant.vehicles, ["model"]), plant.defects)
 
 
 def agg_station_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, shortest and longest inspection time per day, station and shift."""
-    plant = Plant.from_parquet(spark, data_dir)
+    plant = Plant.open(spark, data_dir)
     work = marts.work_tally(star.fact_inspections(plant.timed_log), plant.vehicles)
     return marts.station_bottlenecks(work, plant.stations)
 
 
 def agg_quality_by_color(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defect counts per day, paint colour and severity."""
-    plant = Plant.from_parquet(spark, data_dir)
+    plant = Plant.open(spark, data_dir)
     return marts.quality_by_color(marts.defect_tally(plant.fact, plant.vehicles, ["color"]), plant.defects)
 
 
 def agg_shift_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inspections, defective inspections and mean processing time per day and shift."""
-    plant = Plant.from_parquet(spark, data_dir)
+    plant = Plant.open(spark, data_dir)
     return marts.shift_performance(marts.work_tally(plant.fact, plant.vehicles))
 
 
 def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inspections that the corrections insert or change, with the changed columns."""
-    plant = Plant.from_parquet(spark, data_dir)
+    plant = Plant.open(spark, data_dir)
     latest = corrections.latest_corrections(plant.corrections, plant.defects)
     return corrections.change_feed(plant.cleaned_log, latest)
 
 
 def defects_by_color_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defects charged to the colour that the vehicle had when inspected."""
-    plant = Plant.from_parquet(spark, data_dir)
+    plant = Plant.open(spark, data_dir)
     return vehicles.defects_by_color_as_of(plant.cleaned_log, plant.vehicles, plant.revisions, plant.defects)
 
 
 def adhoc_sql_defects_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defects by zone, inspection type and severity, asked in SQL over the star's table names."""
-    plant = Plant.from_parquet(spark, data_dir)
+    plant = Plant.open(spark, data_dir)
     tables = {
         "fact_inspections": plant.fact,
         "dim_station": star.dim_station(plant.stations),

@@ -55,7 +55,7 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def odd_plant(spark, odd_dir) -> Plant:
-    return Plant.from_parquet(spark, odd_dir)
+    return Plant.open(spark, odd_dir)
 
 
 @pytest.fixture

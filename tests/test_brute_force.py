@@ -28,7 +28,7 @@ def data_dir(request) -> str:
 
 @pytest.fixture(scope="module")
 def plant(spark, data_dir) -> Plant:
-    return Plant.from_parquet(spark, data_dir)
+    return Plant.open(spark, data_dir)
 
 
 @pytest.fixture(scope="module")

@@ -21,6 +21,16 @@ def test_a_lake_from_exports_to_answers(spark, odd_plant, odd_dir, tmp_path, cap
     corrected = odd_plant.corrections.select("inspection_id").dropna().distinct().count()
     assert spark.read.parquet(f"{lake}/answer").first().n == corrected
 
+    undated = gold.fact().read([None]).count()
+    main(["backfill", f"{lake}/silver", "--layouts", "dd.MM.yyyy HH:mm:ss"])
+    main(["refresh", gold.folder, "--from-silver", f"{lake}/silver"])
+    recovered = undated - gold.fact().read([None]).count()
+    assert recovered > 0 and f"recovered {recovered} rows" in capsys.readouterr().out
+
+    main(["revise", lake, f"{odd_dir}/vehicle_revisions.parquet"])
+    history = gold.table("dim_vehicle_history").read()
+    assert history.where("is_current").count() == gold.table("dim_vehicle_current").read().count()
+
     main(["stream", "critical-holds", lake, f"{odd_dir}/inspection_logs.parquet"])
     assert gold.table(HOLDS).read().count() > 0
     main(["register", gold.folder, "--database", database])
@@ -36,6 +46,14 @@ def test_ingest_counts_sound_and_damaged_lines(spark, tmp_path, capsys):
     assert "accepted 1 lines, rejected 1" in capsys.readouterr().out
 
 
+def test_a_stored_model_scores_later_inspections(spark, odd_dir, tmp_path):
+    model, scores = str(tmp_path / "model"), str(tmp_path / "scores")
+    main(["train", "duration", odd_dir, model, "--before", "2024-02-29"])
+    main(["score", "duration", odd_dir, model, "--since", "2024-03-01", "--output", scores])
+    scored = spark.read.parquet(scores).collect()
+    assert scored and all(row.inspected_at.month == 3 and row.predicted_seconds > 0 for row in scored)
+
+
 def test_named_queries(spark, odd_dir, capsys):
     main(["query", "dim_date", odd_dir])
     assert "20240229" in capsys.readouterr().out

@@ -8,17 +8,25 @@ from pyspark.sql import functions as F
 from linegauge.cross_checks import cross_check_sql
 from linegauge.plans import backfill, dimensions
 from linegauge.plans.bronze import ingest_lines, store_profile
-from linegauge.plans.gold import SUMMARIES, apply_deliveries, correct_fact, refresh_summaries, silver_to_gold
-from linegauge.plans.lake import FACT, LOG, Gold, Layer, Silver
+from linegauge.plans.gold import (
+    SUMMARIES,
+    apply_deliveries,
+    correct_fact,
+    refresh_fact,
+    refresh_summaries,
+    silver_to_gold,
+)
+from linegauge.plans.lake import FACT, Gold, Layer, Silver
 from linegauge.plans.silver import LoadRefusedError, Policy, correct_silver, load_silver
 from linegauge.plans.workflow import run_gated, run_workflow
 from linegauge.quality.rules import is_complete
 from linegauge.registry import QUERIES
-from linegauge.schemas import EXPORTS, INSPECTION_CORRECTIONS, MASTERS
+from linegauge.schemas import EXPORTS, INSPECTION_CORRECTIONS, LOG, MASTERS
 from linegauge.sources.catalog import read_tables
 from linegauge.sources.raw import RawTables
 from linegauge.sources.scratch import unique_name
 from linegauge.sources.tables import SchemaChangeError
+from linegauge.warehouse.star import fact_inspections
 from tests.support import assert_matches_sql, assert_same_rows, duck, frame, stopped_before_publishing, vin
 
 
@@ -189,6 +197,36 @@ def test_backfill_adds_to_dated_partitions_and_is_safe_to_stop_and_repeat(odd_pl
     assert_same_rows(fact.read().select(unmoved), odd_plant.fact.select(unmoved))
 
 
+def test_corrections_and_backfills_of_silver_reach_gold_date_by_date(spark, odd_plant, silver, gold):
+    load_silver(odd_plant, silver, by_date=True)
+    silver_to_gold(spark, silver.folder, gold.folder)
+    built = gold.fact().current
+
+    correct_silver(silver, correction(spark, 1, 30_000, "2024/06/07 15:00"), odd_plant.defects)
+    backfill.backfill_timestamps(silver.log(), ["yyyy/MM/dd HH:mm"])
+    with stopped_before_publishing(FACT):
+        refresh_fact(silver, gold)
+    refresh_fact(silver, gold)
+    assert gold.fact().changed_partitions(built) == {None, "20240228", "20240229", "20240607"}
+    assert_same_rows(gold.fact().read([20240607]), [(30_000, vin(1), "S1", "D1", 20240607, 2, 77, 1, 1)])
+    assert_same_rows(gold.fact().read(), fact_inspections(silver.read_log(), keep=["correction_id"]))
+
+    refreshed = gold.fact().number
+    refresh_fact(silver, gold)
+    assert gold.fact().number == refreshed
+
+
+def test_reports_read_csv_exports_and_silver_like_raw_tables(spark, small_dir, tmp_path, silver):
+    raw, exports = RawTables.open(spark, small_dir), str(tmp_path / "bronze")
+    raw.export_csv(exports)
+    load_silver(raw, silver)
+    for name in ("agg_daily_defects_by_model", "zone_shift_bottlenecks"):
+        for folder in (exports, silver.folder):
+            assert_matches_sql(QUERIES[name], QUERIES[name](spark, folder), small_dir)
+    with pytest.raises(ValueError, match="raw log"):
+        QUERIES["cleansing_impact_audit"](spark, silver.folder)
+
+
 def test_vehicle_revisions_merge_alike_in_any_lots(odd_plant, odd_dir, gold):
     for remainder in (2, 0, 1, 0):
         lot = odd_plant.revisions.where(F.col("revision_id") % 3 == remainder)

@@ -49,7 +49,7 @@ def test_risk_covers_every_visit_and_ignores_outcomes_at_or_after_its_time(spark
         last = [(1, HOT_VIN, station, code, f"2024-03-20T10:00:0{second}", 9) for station in "AB" for second in (0, 1)]
         data_dir = with_log(tmp_path / code, odd_tables()["inspection_logs"] + last)
         results[code] = QUERIES["defect_risk_model"](spark, data_dir)
-    visits = Plant.from_parquet(spark, data_dir).cleaned_log.dropna(subset=VISIT).where(HELD_OUT).groupBy(VISIT)
+    visits = Plant.open(spark, data_dir).cleaned_log.dropna(subset=VISIT).where(HELD_OUT).groupBy(VISIT)
     assert_same_rows(results["D1"].drop("risk"), visits.agg(F.max((F.col("defect_id") != "NONE").cast("int"))))
     clean, faulty = ({row[:3]: row[4] for row in rows_of(result)} for result in results.values())
     moved = {time.isoformat() for (*place, time), risk in clean.items() if abs(risk - faulty[*place, time]) > 1e-9}
@@ -58,7 +58,7 @@ def test_risk_covers_every_visit_and_ignores_outcomes_at_or_after_its_time(spark
 
 def test_duration_model_beats_the_median(spark, medium_dir):
     result = as_pandas(QUERIES["inspection_duration_model"](spark, medium_dir))
-    training = Plant.from_parquet(spark, medium_dir).timed_log.dropna(subset=VISIT).where(f"NOT {HELD_OUT}")
+    training = Plant.open(spark, medium_dir).timed_log.dropna(subset=VISIT).where(f"NOT {HELD_OUT}")
     median = training.agg(F.median("inspection_duration_seconds")).first()[0]
     error = (result.predicted_seconds - result.actual_seconds).abs().mean()
     assert len(result) > 5000 and error <= 0.5 * (result.actual_seconds - median).abs().mean()
@@ -82,7 +82,7 @@ def test_severity_model_returns_held_out_and_unknown_cases_and_ignores_their_cod
     twins = [(1, vin(1), "S1", code, "2024-03-20T10:00:00", 50) for code in ("D1", "D3", "what?")]
     data_dir = with_log(tmp_path, odd_tables()["inspection_logs"] + twins)
     result = QUERIES["unknown_severity_model"](spark, data_dir)
-    cases = Plant.from_parquet(spark, data_dir).cleaned_log.select(*VISIT, "defect_id", "inspection_duration_seconds")
+    cases = Plant.open(spark, data_dir).cleaned_log.select(*VISIT, "defect_id", "inspection_duration_seconds")
     wanted = f"defect_id = 'UNKNOWN' OR ({HELD_OUT} AND defect_id IN ('D1', 'D2', 'D3', 'TÜRE'))"
     assert_same_rows(result.drop("is_critical", "p_critical"), cases.dropna().where(wanted).distinct())
     scored = result.where("day(inspected_at) = 20").collect()
@@ -102,7 +102,7 @@ def test_models_answer_with_no_or_one_training_row(spark, tmp_path, name, defaul
 
 
 def test_forecast_beats_repeating_the_last_week_and_ignores_the_future(spark, medium_dir):
-    plant = Plant.from_parquet(spark, medium_dir)
+    plant = Plant.open(spark, medium_dir)
     defects = with_station(plant.cleaned_log.where("defect_id <> 'NONE'"), plant.stations, "zone_name")
     daily = defects.groupBy("zone_name", F.col("timestamp").cast("date")).count()
     counts = {(zone, day): count for zone, day, count in daily.collect()}
@@ -131,7 +131,7 @@ def test_forecast_repeats_a_steady_week_despite_a_reset_clock(spark, odd_plant):
 
 def test_clusters_are_tight_and_their_means_are_stored(spark, medium_dir, tmp_path):
     means = Table(spark, str(tmp_path / "means"))
-    result = as_pandas(regimes.cluster_station_days(Plant.from_parquet(spark, medium_dir).cleaned_log, means))
+    result = as_pandas(regimes.cluster_station_days(Plant.open(spark, medium_dir).cleaned_log, means))
     measures = result[["avg_seconds", "defect_rate"]]
     points = (measures - measures.mean()) / measures.std(ddof=0)
     centres = points.groupby(result.cluster).mean()

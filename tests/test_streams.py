@@ -9,11 +9,12 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 
-from linegauge.plans.lake import FACT, LOG, Gold, Layer, Silver
+from linegauge.plans.lake import FACT, Gold, Layer, Silver
 from linegauge.registry import QUERIES
-from linegauge.schemas import RAW_SCHEMAS
+from linegauge.schemas import LOG, RAW_SCHEMAS
 from linegauge.streaming import alerts, figures, loads, sessions
 from linegauge.streaming.feed import Feed
+from linegauge.warehouse.cleansing import UNREAD_TIME
 from linegauge.warehouse.marts import MEASURES
 from tests.odd_tables import odd_tables
 from tests.support import (
@@ -39,7 +40,7 @@ class Stream:
 
 SENT = ("sent_defect_id", "sent_timestamp", "sent_inspection_duration_seconds")
 STREAMS = {
-    "stream_bronze_to_silver": Stream(loads.stream_silver_log, ("defects",), LOG, ("date_key",), Silver),
+    "stream_bronze_to_silver": Stream(loads.stream_silver_log, ("defects",), LOG, ("date_key", UNREAD_TIME), Silver),
     "stream_fact_dedup": Stream(loads.stream_distinct_fact, ("defects",), FACT, SENT),
     "stream_apply_corrections": Stream(loads.stream_corrections, ("defects",), FACT, source="inspection_corrections"),
     "stream_shift_performance": Stream(
