@@ -52,7 +52,7 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean the four CSV exports, check their quality and overwrite the silver tables."""
-    result = bronze_to_silver(spark, args.bronze, args.silver, args.policy, args.run_id)
+    result = bronze_to_silver(spark, args.bronze, args.silver, args.policy, args.run_id, args.by_date, args.text_ids)
     result.require_accepted()
     print(f"loaded; failed rules: {', '.join(result.failed_rules) or 'none'}")
 
@@ -64,7 +64,8 @@ def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _workflow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run or resume the whole chain in a lake with the folders bronze, silver and gold."""
-    stages = run_workflow(spark, args.lake, args.run_id, args.database, args.policy, args.last_stage)
+    options = {"by_date": args.by_date, "text_ids": args.text_ids}
+    stages = run_workflow(spark, args.lake, args.run_id, args.database, args.policy, args.last_stage, **options)
     print(f"stages run: {', '.join(stages) or 'none'}")
 
 
@@ -155,6 +156,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 _OPTIONS = {
     "--policy": {"choices": [policy.value for policy in Policy], "default": Policy.REPORT},
     "--run-id": {"help": "name under which the rule results are published"},
+    "--by-date": {"action": "store_true", "help": "store one folder per date from the start, ready for corrections"},
+    "--text-ids": {"action": "store_true", "help": "keep inspection ids as text instead of reading them as numbers"},
     "--database": {"default": "gold"},
     "--last-stage": {"choices": STAGES, "default": STAGES[-1]},
     "--interval": {"help": "such as '1 minute'; without it the stream ends when the files are worked off"},
@@ -169,9 +172,9 @@ _OPTIONS = {
     "name": {"choices": list(QUERIES), "metavar": "name", "help": "one of: " + ", ".join(QUERIES)},
 }
 _COMMANDS = {
-    "silver": (_silver, "bronze silver --policy --run-id"),
+    "silver": (_silver, "bronze silver --policy --run-id --by-date --text-ids"),
     "gold": (_gold, "silver gold"),
-    "workflow": (_workflow, "lake run_id --database --policy --last-stage"),
+    "workflow": (_workflow, "lake run_id --database --policy --last-stage --by-date --text-ids"),
     "ingest": (_ingest, "exports target"),
     "profile": (_profile, "bronze target --output --rows"),
     "correct": (_correct, "lake corrections"),

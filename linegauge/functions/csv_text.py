@@ -10,25 +10,30 @@ from pyspark.sql import functions as F
 
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 
 
-def _unquote(field: Column) -> Column:
+def split_record(line: Column) -> Column:
+    """A line's fields as written, for :func:`field_value`; null if the line is null, empty or wrongly quoted."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(line == "", None).when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted)
+
+
+def field_value(field: Column) -> Column:
+    """A field without its quoting; null if it is empty."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def split_record(line: Column) -> Column:
-    """A line's fields, with null for empty ones; null if the line is null, empty or wrongly quoted."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    fields = F.when((line != "") & ~line.contains('"'), F.split(line, ",")).when(
-        (line != "") & line.rlike(_RECORD), F.transform(quoted, _unquote)
-    )
-    return F.transform(fields, lambda field: F.when(field != "", field))
+def strict_integer(text: Column) -> Column:
+    """``text`` as a bigint if it is ASCII digits, with optional minus, that fit one; else null."""
+    return F.when(text.rlike(r"\A-?[0-9]++\z"), text.try_cast("bigint"))
 
 
-def strict_integer(text: Column, data_type: str) -> Column:
-    """``text`` as a number if it is ASCII digits, with optional minus, that fit ``data_type``; else null."""
-    return F.when(text.rlike(r"\A-?[0-9]++\z"), text.try_cast(data_type))
+def fits_integer(number: Column, data_type: str) -> Column:
+    """Whether a bigint fits ``data_type``. Asking ``try_cast`` would cost an exception for each that doesn't."""
+    beyond = 1 << (_BITS[data_type] - 1)
+    return number.between(-beyond, beyond - 1)
 
 
 def is_decimal_text(text: Column) -> Column:

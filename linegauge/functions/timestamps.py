@@ -75,3 +75,9 @@ def recover_time(text: Column, extra_layouts: Sequence[str] = RECOVERY_LAYOUTS)
 def digit_shape(text: Column) -> Column:
     """``text`` with every digit replaced by 9, which reveals its layout."""
     return F.translate(text, "012345678", "999999999")
+
+
+def layout_shape(layout: str) -> str:
+    """The :func:`digit_shape` of every text that fits ``layout``."""
+    parts = _LAYOUT_PART.findall(layout)
+    return "".join("9" * len(part) if part in _SEPARATOR_BEFORE else part.strip("'") for part in parts)

@@ -34,6 +34,11 @@ def measured(master: DataFrame) -> DataFrame:
     return master if fits_broadcast(master) else materialize(master)
 
 
+def distinct_keys(keys: DataFrame) -> DataFrame:
+    """The distinct rows of ``keys``, to look others up in. If they may be broadcast, no shuffle is spent on that."""
+    return (keys.coalesce(1) if fits_broadcast(keys) else keys).distinct()
+
+
 def _join(rows: DataFrame, master: DataFrame, keys: list[str], how: str, nulls_match: bool) -> DataFrame:
     renamed = {key: f"_master_{key}" for key in keys}
     condition = [

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from linegauge.operators.rows import stack
 from linegauge.plans.lake import Layer, Silver, with_date_key
 from linegauge.plans.merge import merge_corrections
 from linegauge.quality.rules import LOG_RULES, Rule, evaluate_rules, split_by_rules
-from linegauge.schemas import LOG, MASTERS
+from linegauge.schemas import LOG, MASTERS, RAW_SCHEMAS, SCHEMAS_WITH_TEXT_IDS
 from linegauge.session import run_together
 from linegauge.sources.raw import RawTables
 from linegauge.sources.scratch import materialize, temporary_steps, unique_name
@@ -60,23 +61,34 @@ def publish_rule_results(metrics: Table, results: DataFrame, context: str, run_i
     return metrics.read([run_id]).where(in_context).select(results.columns)
 
 
+def _check(silver: Silver, rules: Sequence[Rule], run_id: str, log: DataFrame) -> tuple[str, ...]:
+    """Evaluate and publish ``rules`` on the cleaned ``log``, and return the names of those that fail."""
+    results = publish_rule_results(silver.metrics(), evaluate_rules(log, rules), LOG, run_id)
+    return tuple(row.rule for row in results.where(~F.col("passed")).collect())
+
+
+class _Write(NamedTuple):
+    table: Table
+    rows: DataFrame
+
+
 def _planned_writes(
     raw: RawTables, silver: Silver, policy: Policy, rules: Sequence[Rule], by_date: bool
-) -> dict[str, tuple[Table, DataFrame]]:
+) -> dict[str, _Write]:
     """The tables of a load with their new rows, the log last. Fails if a schema would change."""
-    writes = {name: (silver.table(name), raw.table(name)) for name in MASTERS}
+    writes = {name: _Write(silver.table(name), raw.table(name)) for name in MASTERS}
     if policy is Policy.QUARANTINE:
         loaded, rejected = split_by_rules(raw.log, raw.defects, rules, keep_unread=True)
-        writes[_REJECTED] = (silver.quarantine(LOG), rejected)
+        writes[_REJECTED] = _Write(silver.quarantine(LOG), rejected)
     else:
         loaded = clean_log(raw.log, raw.defects, keep_unread=True)
     loaded = with_date_key(loaded)
     log = silver.log() if by_date else silver.table(LOG)
     if log.exists and "correction_id" in log.current.schema.names:
         loaded = loaded.withColumn("correction_id", F.lit(None).cast("long"))
-    writes[LOG] = (log, loaded)
-    for table, rows in writes.values():
-        table.require_schema(rows.schema)
+    writes[LOG] = _Write(log, loaded)
+    for write in writes.values():
+        write.table.require_schema(write.rows.schema)
     return writes
 
 
@@ -90,29 +102,30 @@ def load_silver(
 ) -> LoadResult:
     """Overwrite the four silver tables from the raw ones, as far as ``policy`` allows.
 
-    All tables are staged out of readers' sight first. The rules then read a few columns of the staged
-    files instead of parsing the input again, and their results are published under every policy. Only
-    then, if the load is accepted, do the tables become visible.
+    The rule results are published under every policy, before any table becomes visible. A strict load checks
+    the input before it writes, so a refusal costs no storage. The others stage their tables out of readers'
+    sight first, and the rules read a few columns of those files instead of parsing the input again.
 
     ``by_date`` stores the log in one folder per date from the start, which costs a shuffle.
     """
     policy = Policy(policy)
     writes = _planned_writes(raw, silver, policy, rules, by_date)
-    stagings = [partial(table.stage, rows) for table, rows in writes.values()]
-    staged = dict(zip(writes, run_together(silver.spark, *stagings)))
+    check = partial(_check, silver, rules, run_id or unique_name("run"))
+    if policy is Policy.STRICT and (failed := check(clean_log(raw.log, raw.defects))):
+        return LoadResult(False, failed)
+
+    stagings = [partial(write.table.stage, write.rows) for write in writes.values()]
+    staged = dict(zip(writes, run_together(silver.spark, *stagings), strict=True))
 
     def read_staged(name: str) -> DataFrame:
-        return writes[name][0].read(version=staged[name])
-
-    checked = read_staged(LOG)
-    if _REJECTED in staged:
-        checked = stack([checked, clean_log(read_staged(_REJECTED), raw.defects)])
-    results = publish_rule_results(silver.metrics(), evaluate_rules(checked, rules), LOG, run_id or unique_name("run"))
-    failed = tuple(row.rule for row in results.where(~F.col("passed")).collect())
-    if failed and policy is Policy.STRICT:
-        return LoadResult(False, failed)
-    for name, (table, _) in writes.items():
-        table.publish(staged[name])
+        return writes[name].table.read(version=staged[name])
+
+    if policy is Policy.REPORT:
+        failed = check(read_staged(LOG))
+    elif policy is Policy.QUARANTINE:
+        failed = check(stack([read_staged(LOG), clean_log(read_staged(_REJECTED), raw.defects)]))
+    for name, write in writes.items():
+        write.table.publish(staged[name])
     return LoadResult(True, failed)
 
 
@@ -123,10 +136,14 @@ def bronze_to_silver(
     policy: Policy | str = Policy.REPORT,
     run_id: str | None = None,
     by_date: bool = False,
+    text_ids: bool = False,
 ) -> LoadResult:
-    """The cleansing job: :func:`load_silver` from the four CSV exports in ``bronze_folder``."""
-    raw, silver = RawTables.from_csv(spark, bronze_folder), Silver(spark, silver_folder)
-    return load_silver(raw, silver, policy, run_id=run_id, by_date=by_date)
+    """The cleansing job: :func:`load_silver` from the four CSV exports in ``bronze_folder``.
+
+    ``text_ids`` keeps inspection ids as text. Without it, an id that isn't a number is read as null.
+    """
+    raw = RawTables.from_csv(spark, bronze_folder, SCHEMAS_WITH_TEXT_IDS if text_ids else RAW_SCHEMAS)
+    return load_silver(raw, Silver(spark, silver_folder), policy, run_id=run_id, by_date=by_date)
 
 
 def quarantine_corrections(layer: Layer, corrections: DataFrame) -> None:

@@ -30,15 +30,17 @@ def run_workflow(
     database: str = "gold",
     policy: Policy | str = Policy.REPORT,
     last_stage: str = STAGES[-1],
+    **load_options: bool,
 ) -> list[str]:
     """Take ``<lake>/bronze`` through ``<lake>/silver`` to ``<lake>/gold`` and register the gold tables.
 
     Each finished stage is recorded under ``<lake>/runs/<run_id>``, and calling again with the same
-    ``run_id`` runs only the others. Returns the stages that this call ran.
+    ``run_id`` runs only the others. Returns the stages that this call ran. ``load_options`` are those of
+    :func:`bronze_to_silver`.
     """
     bronze, silver, gold = (posixpath.join(lake, layer) for layer in ("bronze", "silver", "gold"))
     actions = {
-        "silver": lambda: bronze_to_silver(spark, bronze, silver, policy, run_id).require_accepted(),
+        "silver": lambda: bronze_to_silver(spark, bronze, silver, policy, run_id, **load_options).require_accepted(),
         "gold": lambda: silver_to_gold(spark, silver, gold),
         "catalog": lambda: register_tables(spark, gold, database),
     }

@@ -128,37 +128,40 @@ def double_scans(log: DataFrame) -> DataFrame:
     )
 
 
-def station_silences(log: DataFrame, stations: DataFrame, min_expected: int = 5) -> DataFrame:
+def station_silences(log: DataFrame, stations: DataFrame, max_by_chance: float = 0.5) -> DataFrame:
     """The whole hours in which a listed station sent nothing although its zone kept working.
 
-    Rules on rows can't see rows that never came. ``expected_reports`` is what the station would have sent at
-    its usual ratio to the rest of its zone, so nights and holidays raise no alarm; by chance alone, fewer than
-    one in a hundred pauses reach 5. ``silent_until`` is exclusive, and null if the station hasn't come back.
+    Rules on rows can't see rows that never came. A pause is measured in the zone's reports rather than in hours,
+    so nights and holidays raise no alarm. ``by_chance`` is how many pauses that long the station would have if it
+    got its share of them at random: the further below 1, the likelier an outage. ``silent_until`` is exclusive,
+    and null if the station hasn't come back.
     """
     zone, station = Window.partitionBy("zone_name"), Window.partitionBy("zone_name", "station_id")
-    reports, in_order = F.col("count"), station.orderBy("hour")
-    zone_total, own_total = F.sum(reports).over(zone), F.sum(reports).over(station)
-
-    def zone_reports_until(hours_from_here: int) -> Column:
-        return F.sum(reports).over(zone.orderBy("hour").rangeBetween(Window.unboundedPreceding, hours_from_here))
-
+    reports, in_order = F.sum("count"), station.orderBy("hour")
+    counts = {
+        "own": reports.over(station),
+        "zone_total": reports.over(zone),
+        "zone_before": reports.over(zone.orderBy("hour").rangeBetween(Window.unboundedPreceding, -1)),
+        "zone_through": reports.over(zone.orderBy("hour")),
+    }
+    own, others = F.col("own"), F.col("zone_total") - F.col("own")
     missed = F.coalesce(F.lead("zone_before").over(in_order), "zone_total") - F.col("zone_through")
     return (
         lookup(dated(log), stations.select("station_id", "zone_name").dropna(), "station_id", "inner")
         .groupBy("zone_name", "station_id", time_slot(F.col("timestamp"), HOUR).alias("hour"))
         .count()
-        .withColumns(
-            {"zone_before": zone_reports_until(-1), "zone_through": zone_reports_until(0), "zone_total": zone_total}
-        )
+        .withColumns(counts)
+        .withColumns({"zone_reports": missed, "next_hour": F.lead("hour").over(in_order)})
         .select(
             "station_id",
             "zone_name",
             from_clock_seconds((F.col("hour") + 1) * HOUR).alias("silent_from"),
-            from_clock_seconds(F.lead("hour").over(in_order) * HOUR).alias("silent_until"),
-            missed.alias("zone_reports"),
-            F.try_divide(missed.cast("double") * own_total, F.col("zone_total") - own_total).alias("expected_reports"),
+            from_clock_seconds(F.col("next_hour") * HOUR).alias("silent_until"),
+            "zone_reports",
+            (F.try_divide(own, others) * F.col("zone_reports")).alias("expected_reports"),
+            (own * F.pow(others / F.col("zone_total"), "zone_reports")).alias("by_chance"),
         )
-        .where(F.col("expected_reports") >= min_expected)
+        .where(F.col("by_chance") < max_by_chance)
     )
 
 

@@ -3,11 +3,11 @@
 The input has one row per line: ``line_id`` (rising within a file), ``file_id`` and ``line_text``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from linegauge.functions.csv_text import is_decimal_text, split_record, strict_integer
+from linegauge.functions.csv_text import field_value, fits_integer, is_decimal_text, split_record, strict_integer
 from linegauge.functions.timestamps import ISO_LAYOUT, parse_time
 from linegauge.operators.lookup import lookup, measured
 from linegauge.schemas import INSPECTION_LOGS
@@ -16,41 +16,52 @@ OK = "ok"
 MALFORMED = "malformed"
 BAD_NUMBER = "bad_number"
 
+# The types that can be inferred. Each kind of number also holds those before it.
+_TYPES = ["int", "bigint", "double", "timestamp", "string"]
+
 
 def _headers(lines: DataFrame) -> DataFrame:
     """Per file: the ``header_id`` of its first line and that line's ``names``, null if it is damaged."""
     first = lines.groupBy("file_id").agg(F.min(F.struct("line_id", "line_text")).alias("first"))
-    return first.select(
-        "file_id", F.col("first.line_id").alias("header_id"), split_record(F.col("first.line_text")).alias("names")
-    )
+    names = F.transform(split_record(F.col("first.line_text")), field_value)
+    return first.select("file_id", F.col("first.line_id").alias("header_id"), names.alias("names"))
 
 
-def judge_lines(lines: DataFrame, schema: StructType = INSPECTION_LOGS) -> DataFrame:
-    """Every line below a header with its ``status`` and, if that is ``ok``, the typed columns of ``schema``.
+def _named_texts(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """The lines below the headers, with the text under each of ``columns`` and whether the line ``is_sound``.
 
-    Columns are found by header name. Each line gets its file's positions by lookup, so the lines of a huge
-    file stay spread over many tasks.
+    Each line gets its file's positions by lookup, so the lines of a huge file stay spread over many tasks.
     """
-    positions = F.array(*[F.array_position("names", name).cast("int") - 1 for name in schema.names])
+    positions = F.array(*[F.array_position("names", name).cast("int") - 1 for name in columns])
     layouts = _headers(lines).select(
         "file_id", "header_id", F.array_size("names").alias("width"), positions.alias("positions")
     )
-    records = (
+    texts = {name: field_value(F.get("fields", F.col("positions")[index])) for index, name in enumerate(columns)}
+    return (
         lookup(lines, measured(layouts), "file_id", "inner")
         .where(F.col("line_id") != F.col("header_id"))
         .withColumn("fields", split_record(F.col("line_text")))
-        .withColumns({name: F.get("fields", F.col("positions")[i]) for i, name in enumerate(schema.names)})
+        .withColumns({**texts, "is_sound": F.array_size("fields") == F.col("width")})
     )
+
+
+def judge_lines(lines: DataFrame, schema: StructType = INSPECTION_LOGS) -> DataFrame:
+    """Every line below a header with its ``status`` and, if that is ``ok``, the typed columns of ``schema``.
+
+    Columns are found by header name. Those that a file lacks are null.
+    """
+    records = _named_texts(lines, schema.names)
     typed, has_bad_number = {}, F.lit(False)
     for field in schema:
         text = F.col(field.name)
         if isinstance(field.dataType, IntegralType):
-            typed[field.name] = strict_integer(text, field.dataType.simpleString())
-            has_bad_number |= text.isNotNull() & typed[field.name].isNull()
+            records = records.withColumn(f"_number_{field.name}", strict_integer(text))
+            number = F.col(f"_number_{field.name}")
+            typed[field.name] = number.try_cast(field.dataType)
+            has_bad_number |= text.isNotNull() & ~fits_integer(number, field.dataType.simpleString()).eqNullSafe(True)
         else:
             typed[field.name] = text.try_cast(field.dataType)
-    fits_header = F.array_size("fields") == F.col("width")
-    status = F.when(fits_header, F.when(has_bad_number, BAD_NUMBER).otherwise(OK)).otherwise(MALFORMED)
+    status = F.when(F.col("is_sound"), F.when(has_bad_number, BAD_NUMBER).otherwise(OK)).otherwise(MALFORMED)
     return records.withColumn("status", status).select(
         "line_id",
         "file_id",
@@ -60,38 +71,43 @@ def judge_lines(lines: DataFrame, schema: StructType = INSPECTION_LOGS) -> DataF
     )
 
 
-def _type_tests(value: Column) -> dict[str, Column]:
-    """Whether a value fits each type, narrowest type first."""
-    return {
-        "int": strict_integer(value, "int").isNotNull(),
-        "bigint": strict_integer(value, "bigint").isNotNull(),
-        "double": is_decimal_text(value),
-        "timestamp": parse_time(value, [ISO_LAYOUT]).isNotNull(),
-    }
+def _with_type_rank(cells: DataFrame) -> DataFrame:
+    """Add ``rank``: the place in :data:`_TYPES` of the first type that fits the cell's ``value``, if it has one."""
+    value, number, rank_of = F.col("value"), F.col("number"), _TYPES.index
+    rank = (
+        F.when(fits_integer(number, "int"), rank_of("int"))
+        .when(number.isNotNull(), rank_of("bigint"))
+        .when(is_decimal_text(value), rank_of("double"))
+        .when(parse_time(value, [ISO_LAYOUT]).isNotNull(), rank_of("timestamp"))
+        .when(value.isNotNull(), rank_of("string"))
+    )
+    return cells.withColumn("number", strict_integer(value)).withColumn("rank", rank)
 
 
 def infer_schemas(lines: DataFrame, expected: StructType = INSPECTION_LOGS) -> DataFrame:
     """Per file and column: the narrowest type that fits all sound lines, and whether that is ``expected``."""
     widths = _headers(lines).select("file_id", "header_id", F.array_size("names").alias("width"))
-    is_header = F.col("line_id") == F.col("header_id")
+    is_header, content = F.col("line_id") == F.col("header_id"), field_value(F.col("field"))
     cells = (
         lookup(lines, measured(widths), "file_id", "inner")
         .withColumn("fields", split_record(F.col("line_text")))
         .withColumn("fields", F.when(F.array_size("fields") == F.col("width"), F.col("fields")))
-        .select("file_id", is_header.alias("is_header"), F.posexplode_outer("fields").alias("index", "cell"))
+        .select("file_id", "line_id", "header_id", F.posexplode_outer("fields").alias("index", "field"))
         .where(F.col("index").isNotNull())
-        .withColumn("value", F.when(~F.col("is_header"), F.col("cell")))
+        .withColumns({"name": F.when(is_header, content), "value": F.when(~is_header, content)})
     )
-    value = F.col("value")
-    tests = _type_tests(value)
-    counted = cells.groupBy("file_id", "index", F.when(F.col("is_header"), F.col("cell")).alias("name")).agg(
-        F.count(value).alias("values"), *[F.count_if(fits).alias(name) for name, fits in tests.items()]
+    # The name joins the figures only after the cells are reduced, as text among them would force a sort.
+    counted = (
+        _with_type_rank(cells)
+        .groupBy("file_id", (F.col("index") + 1).alias("position"), "name")
+        .agg(F.count("rank").alias("values"), F.min("rank").alias("narrowest"), F.max("rank").alias("widest"))
     )
-    fitting = [F.when((F.sum(name) > 0) & (F.sum(name) == F.sum("values")), name) for name in tests]
-    columns = counted.groupBy("file_id", (F.col("index") + 1).alias("position")).agg(
+    narrowest, widest = F.min("narrowest"), F.max("widest")
+    fits_all = (widest <= _TYPES.index("double")) | (widest == narrowest)
+    columns = counted.groupBy("file_id", "position").agg(
         F.max("name").alias("column_name"),
         F.sum("values").alias("value_count"),
-        F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
+        F.when(fits_all, F.lit(_TYPES)[widest]).otherwise("string").alias("inferred_type"),
     )
     expected_name = F.try_element_at(F.lit(expected.names), "position")
     expected_type = F.try_element_at(F.lit([field.dataType.simpleString() for field in expected]), "position")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linegauge.functions.measures import total
-from linegauge.functions.timestamps import digit_shape, parse_time
+from linegauge.functions.timestamps import STANDARD_LAYOUTS, digit_shape, layout_shape, parse_time
 from linegauge.operators.lookup import lookup
 from linegauge.operators.rows import stack
 from linegauge.schemas import DURATION, MASTERS, NO_DEFECT
@@ -175,15 +175,16 @@ def code_spellings(raw_log: DataFrame, defects: DataFrame) -> DataFrame:
 
 def timestamp_formats(raw_log: DataFrame) -> DataFrame:
     """Per layout of the raw timestamp: its rows, how many of them parse, its stations and a lost example."""
-    text = F.col("timestamp")
-    lost = F.when(parse_time(text).isNull(), text).alias("lost")
+    text, parsed_as = F.col("timestamp"), F.col("parsed_as")
+    shapes = [F.when(parse_time(text, [layout]).isNotNull(), layout_shape(layout)) for layout in STANDARD_LAYOUTS]
     return (
-        raw_log.groupBy(digit_shape(text).alias("shape"), "station_id", lost)
+        raw_log.withColumn("parsed_as", F.coalesce(*shapes))
+        .groupBy(parsed_as, "station_id", F.when(parsed_as.isNull(), text).alias("lost"))
         .count()
-        .groupBy("shape")
+        .groupBy(F.coalesce(parsed_as, digit_shape(F.col("lost"))).alias("shape"))
         .agg(
             total("count").alias("row_count"),
-            total("count", where=F.col("shape").isNotNull() & F.col("lost").isNull()).alias("parsed_rows"),
+            total("count", where=parsed_as.isNotNull()).alias("parsed_rows"),
             F.count_distinct("station_id").alias("station_count"),
             F.min("lost").alias("unparsed_example"),
         )

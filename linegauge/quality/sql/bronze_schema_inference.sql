@@ -8,7 +8,8 @@ SELECT file_id, "position", column_name, count(cell) AS value_count,
        CASE
            WHEN count(cell) = 0 THEN 'string'
            WHEN bool_and(regexp_full_match(cell, '-?[0-9]+')) AND count(try_cast(cell AS INT)) = count(cell) THEN 'int'
-           WHEN bool_and(regexp_full_match(cell, '-?[0-9]+')) AND count(try_cast(cell AS BIGINT)) = count(cell) THEN 'bigint'
+           WHEN bool_and(regexp_full_match(cell, '-?[0-9]+')) AND count(try_cast(cell AS BIGINT)) = count(cell)
+               THEN 'bigint'
            WHEN bool_and(regexp_full_match(cell, '-?[0-9]+(\.[0-9]+)?')) THEN 'double'
            WHEN bool_and(regexp_full_match(cell, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d'))
                AND count(try_strptime(cell, '%Y-%m-%dT%H:%M:%S')) = count(cell) THEN 'timestamp'

@@ -56,5 +56,7 @@ RAW_SCHEMAS = {
     "vehicle_revisions": VEHICLE_REVISIONS,
     "log_csv_lines": LOG_CSV_LINES,
 }
+# For plants whose inspection ids aren't numbers. Corrections, streams and arrival audits need numeric ones.
+SCHEMAS_WITH_TEXT_IDS = {**RAW_SCHEMAS, LOG: StructType(_text_fields("inspection_id") + INSPECTION_LOGS.fields[1:])}
 MASTERS = ("vehicles", "stations", "defects")
 EXPORTS = (LOG, *MASTERS)

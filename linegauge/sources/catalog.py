@@ -20,20 +20,23 @@ def _literal(text: str | None) -> str:
     return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _foreign_format(folder: Folder) -> str | None:
+    """The format of a table that another tool wrote. Delta Lake needs its package on Spark's class path."""
+    if folder.has("_delta_log"):
+        return "delta"
+    return "parquet" if folder.has("_SUCCESS") or folder.has_match("*.parquet") else None
+
+
 def discover_tables(spark: SparkSession, parent: str) -> dict[str, Table]:
-    """The tables in the subfolders of ``parent``: published ones, and plain folders of Parquet files."""
-    found = {}
-    for name in Folder(spark, parent).subfolders():
-        table = Table(spark, posixpath.join(parent, name))
-        if table.exists or any(file == "_SUCCESS" or file.endswith(".parquet") for file in table.folder.names()):
-            found[name] = table
-    return found
+    """The tables in the subfolders of ``parent``: published ones, and those in plain Parquet or Delta Lake."""
+    candidates = {name: Table(spark, posixpath.join(parent, name)) for name in Folder(spark, parent).subfolders()}
+    return {name: table for name, table in candidates.items() if table.exists or _foreign_format(table.folder)}
 
 
 def read_tables(spark: SparkSession, parent: str) -> dict[str, DataFrame]:
     """The rows of every table under ``parent``, by folder name."""
     return {
-        name: table.read() if table.exists else spark.read.parquet(table.folder.path)
+        name: table.read() if table.exists else spark.read.load(table.folder.path, _foreign_format(table.folder))
         for name, table in discover_tables(spark, parent).items()
     }
 
@@ -56,11 +59,12 @@ def _declare_published(table: Table, identifier: str) -> list[str]:
     return version.schema.names
 
 
-def _declare_plain(table: Table, identifier: str) -> list[str]:
+def _declare_foreign(table: Table, identifier: str) -> list[str]:
     """Declare an external table with the schema and partitions found in the files."""
     spark = table.spark
     spark.sql(f"DROP TABLE IF EXISTS {identifier}")
-    spark.sql(f"CREATE TABLE {identifier} USING parquet LOCATION {_literal(table.folder.qualified())}")
+    location = _literal(table.folder.qualified())
+    spark.sql(f"CREATE TABLE {identifier} USING {_foreign_format(table.folder)} LOCATION {location}")
     columns = spark.catalog.listColumns(identifier)
     if any(column.isPartition for column in columns):
         spark.catalog.recoverPartitions(identifier)
@@ -71,7 +75,7 @@ def _register(table: Table, name: str, database: str, files_database: str, decla
     state = repr((table.folder.qualified(), table.current))
     external = f"{name.lower()}_{hashlib.sha256(state.encode()).hexdigest()[:_FINGERPRINT_LENGTH]}"
     identifier = f"{files_database}.{quote_name(external)}"
-    columns = (_declare_published if table.exists else _declare_plain)(table, identifier)
+    columns = (_declare_published if table.exists else _declare_foreign)(table, identifier)
     selection = ", ".join(map(quote_name, columns))
     table.spark.sql(f"CREATE OR REPLACE VIEW {database}.{quote_name(name)} AS SELECT {selection} FROM {identifier}")
     for earlier in declared:

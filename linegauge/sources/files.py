@@ -24,21 +24,19 @@ class Folder:
         """Whether a file or folder of this name is inside."""
         return self._fs.exists(self._child(name))
 
-    def _entries(self, name: str) -> list:
-        return list(self._fs.listStatus(self._child(name))) if self.has(name) else []
-
-    def names(self, inside: str = "") -> list[str]:
-        """Sorted names of everything in this folder, or in the subfolder ``inside``."""
-        return sorted(entry.getPath().getName() for entry in self._entries(inside))
+    def has_match(self, pattern: str) -> bool:
+        """Whether anything inside matches a glob pattern."""
+        return bool(self._fs.globStatus(self._child(pattern)))
 
     def subfolders(self, inside: str = "") -> list[str]:
-        """Like :meth:`names`, but only folders, and none that Spark treats as hidden."""
-        names = [entry.getPath().getName() for entry in self._entries(inside) if entry.isDirectory()]
+        """Sorted names of the folders in this one, or in its subfolder ``inside``, but for hidden ones."""
+        entries = self._fs.listStatus(self._child(inside)) if self.has(inside) else []
+        names = [entry.getPath().getName() for entry in entries if entry.isDirectory()]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def largest_file_bytes(self) -> int:
-        """The size of the largest file directly inside, or of the path itself if it is a file."""
-        return max((entry.getLen() for entry in self._entries("")), default=0)
+    def total_bytes(self) -> int:
+        """The size of all files inside, or of the path itself if it is a file."""
+        return self._fs.getContentSummary(self._child("")).getLength() if self.has("") else 0
 
     def qualified(self, name: str = "") -> str:
         """The absolute address, with scheme, of this folder or something inside."""

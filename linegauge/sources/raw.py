@@ -1,7 +1,7 @@
 """The raw (bronze) tables, from Parquet files or from the plant's CSV exports."""
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cache, partial
 from typing import Self
 
@@ -32,7 +32,9 @@ def _needs_whole_files(spark: SparkSession, path: str) -> bool:
 
     Large files are split among tasks, unless some line leaves a quote open.
     """
-    if Folder(spark, path).largest_file_bytes() <= WHOLE_FILE_BYTES:
+    if Folder(spark, path).total_bytes() <= WHOLE_FILE_BYTES:
+        return True
+    if spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] <= WHOLE_FILE_BYTES:
         return True
     return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
 
@@ -101,9 +103,9 @@ class RawTables:
         return cls(open_table)
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, folder: str) -> Self:
+    def from_csv(cls, spark: SparkSession, folder: str, schemas: Mapping[str, StructType] = RAW_SCHEMAS) -> Self:
         """Tables stored as ``<folder>/<name>.csv``."""
-        return cls(lambda name: read_csv(spark, posixpath.join(folder, f"{name}.csv"), RAW_SCHEMAS[name]))
+        return cls(lambda name: read_csv(spark, posixpath.join(folder, f"{name}.csv"), schemas[name]))
 
     @property
     def log(self) -> DataFrame:

@@ -7,11 +7,12 @@ every write goes to a fresh folder and becomes visible when a small version file
     fact_inspections/_versions/0000000007.json
 
 Nothing is ever deleted, so running readers are safe. :meth:`Table.unused_folders` tells a retention job
-what may go.
+what may go. The version files must all stay.
 """
 
 import json
 import posixpath
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, replace
@@ -28,7 +29,6 @@ from linegauge.sources.scratch import unique_name
 from linegauge.sources.sizes import input_bytes
 
 WRITE_COLUMN = "write_id"
-VERSIONS = "_versions"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Up to this much input, a write's time goes into opening files rather than into moving rows.
 SMALL_WRITE_BYTES = 16 << 20
@@ -87,8 +87,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
-        files = [name for name in self.folder.names(VERSIONS) if name.endswith(".json")]
-        self.number = int(files[-1].removesuffix(".json")) if files else 0
+        self.number = self._latest_number()
         self.current = self.version(self.number)
         self.partition_by = partition_by or (self.current.partition_by if self.current else None)
 
@@ -113,7 +112,18 @@ class Table:
 
     @staticmethod
     def _version_file(number: int) -> str:
-        return f"{VERSIONS}/{number:010d}.json"
+        return f"_versions/{number:010d}.json"
+
+    def _latest_number(self) -> int:
+        """Versions count from 1 without gaps, so a few probes find the last of however many a stream wrote."""
+
+        def is_missing(number: int) -> bool:
+            return not self.folder.has(self._version_file(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
 
     def version(self, number: int) -> Version | None:
         """An earlier or the current state, if its version file is there."""

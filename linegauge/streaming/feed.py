@@ -34,6 +34,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _settings_lock = Lock()
+# Small row groups let several tasks share a replayed file when a batch has fewer files than there are cores.
+_ROW_GROUP_BYTES = 2 << 20
 
 BatchWriter = Callable[[DataFrame, int], None]
 TableWriter = Callable[[Table, DataFrame, Notes], None]
@@ -120,22 +122,23 @@ def dates_spanned(rows: DataFrame, start: Column, end: Column) -> list[int]:
     return distinct_values(rows.select(F.explode(days).alias("day")), date_key(F.col("day")))
 
 
-def replay(rows: DataFrame, arrival: str, job: Callable[[Feed], StreamingQuery], deliveries: int = 3) -> None:
+def replay(rows: DataFrame, arrival: Column, job: Callable[[Feed], StreamingQuery], deliveries: int = 3) -> None:
     """Feed stored ``rows`` through a streaming ``job``, for example to fill its tables from history.
 
-    The rows land in a new inbox in several deliveries, in the order of the numeric column ``arrival``. For
-    each delivery the job is started anew from its saved progress.
+    The rows land in a new inbox in several deliveries, in the order of the number ``arrival``. For each
+    delivery the job is started anew from its saved progress.
     """
     spark = rows.sparkSession
     folder = Folder(spark, new_folder(spark, "replay"))
     feed = Feed(spark, folder.qualified("inbox"), folder.qualified("progress"))
-    position = F.col(arrival)
-    cuts = [position.isNull() | (position <= cut) for cut in cut_points(rows, arrival, deliveries)]
+    bounds = cut_points(rows.select(arrival.alias("arrival")), "arrival", deliveries)
+    cuts = [arrival.isNull() | (arrival <= bound) for bound in bounds]
     lots = {
         f"delivery_{number}": rows.where(due & ~delivered)
         for number, (delivered, due) in enumerate(pairwise([F.lit(False), *cuts, F.lit(True)]))
     }
-    run_together(spark, *[partial(lot.write.parquet, folder.qualified(name)) for name, lot in lots.items()])
+    writers = {name: lot.write.option("parquet.block.size", _ROW_GROUP_BYTES) for name, lot in lots.items()}
+    run_together(spark, *[partial(writer.parquet, folder.qualified(name)) for name, writer in writers.items()])
     for name in lots:
         folder.rename(name, f"inbox/{name}")
         job(feed).awaitTermination()

@@ -4,17 +4,24 @@ Each replays a raw table in ``data_dir`` as several deliveries of files, stoppin
 stream between them, and returns the table that the stream has stored.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from linegauge.functions.calendar import clock_seconds
 from linegauge.plans.lake import Gold, Silver
 from linegauge.sources.scratch import new_folder
 from linegauge.streaming import alerts, figures, loads, sessions
-from linegauge.streaming.feed import replay
+from linegauge.streaming.feed import Feed, replay
 from linegauge.warehouse.marts import MEASURES
 from linegauge.warehouse.plant import Plant
 from linegauge.warehouse.star import FACT_COLUMNS
 
-_ARRIVAL = "inspection_id"
+
+def _replay_log(plant: Plant, job: Callable[[Feed], StreamingQuery]) -> None:
+    replay(plant.log, F.col("inspection_id"), job)
 
 
 def _open(spark: SparkSession, data_dir: str) -> tuple[Plant, Gold]:
@@ -24,14 +31,14 @@ def _open(spark: SparkSession, data_dir: str) -> tuple[Plant, Gold]:
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver log, appended to as reports land."""
     plant, silver = Plant.open(spark, data_dir), Silver(spark, new_folder(spark, "silver"))
-    replay(plant.log, _ARRIVAL, lambda feed: loads.stream_silver_log(feed, silver, plant.defects))
+    _replay_log(plant, lambda feed: loads.stream_silver_log(feed, silver, plant.defects))
     return silver.read_log()
 
 
 def stream_fact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact, fed from the stream without the reports that stations send more than once."""
     plant, gold = _open(spark, data_dir)
-    replay(plant.log, _ARRIVAL, lambda feed: loads.stream_distinct_fact(feed, gold, plant.defects))
+    _replay_log(plant, lambda feed: loads.stream_distinct_fact(feed, gold, plant.defects))
     return gold.fact().read().select(*FACT_COLUMNS)
 
 
@@ -39,7 +46,8 @@ def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after a stream of corrections."""
     plant, gold = _open(spark, data_dir)
     gold.fact().overwrite(plant.fact)
-    replay(plant.corrections, "correction_id", lambda feed: loads.stream_corrections(feed, gold, plant.defects))
+    received = clock_seconds(F.col("received_at"))
+    replay(plant.corrections, received, lambda feed: loads.stream_corrections(feed, gold, plant.defects))
     return gold.fact().read()
 
 
@@ -47,40 +55,40 @@ def stream_shift_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plant manager's shift figures, kept current from the stream."""
     plant, gold = _open(spark, data_dir)
     masters = plant.vehicles, plant.defects
-    replay(plant.log, _ARRIVAL, lambda feed: figures.stream_shift_performance(feed, gold, *masters))
+    _replay_log(plant, lambda feed: figures.stream_shift_performance(feed, gold, *masters))
     return gold.table(figures.SHIFT_PERFORMANCE).read().drop(*MEASURES)
 
 
 def stream_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running quality-rule results per station."""
     plant, gold = _open(spark, data_dir)
-    replay(plant.log, _ARRIVAL, lambda feed: figures.stream_quality_metrics(feed, gold))
+    _replay_log(plant, lambda feed: figures.stream_quality_metrics(feed, gold))
     return gold.table(figures.QUALITY_METRICS).read()
 
 
 def stream_zone_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throughput, defects and inspection time per zone, in hours that slide by the quarter."""
     plant, gold = _open(spark, data_dir)
-    replay(plant.log, _ARRIVAL, lambda feed: figures.stream_zone_windows(feed, gold, plant.stations, plant.defects))
+    _replay_log(plant, lambda feed: figures.stream_zone_windows(feed, gold, plant.stations, plant.defects))
     return gold.table(figures.ZONE_WINDOWS).read().drop("month_key")
 
 
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's unbroken runs down the line."""
     plant, gold = _open(spark, data_dir)
-    replay(plant.log, _ARRIVAL, lambda feed: sessions.stream_vehicle_sessions(feed, gold, plant.defects))
+    _replay_log(plant, lambda feed: sessions.stream_vehicle_sessions(feed, gold, plant.defects))
     return gold.table(sessions.SESSIONS).read().drop(sessions.DATES)
 
 
 def stream_open_critical_holds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles that must not ship because a critical defect is still open."""
     plant, gold = _open(spark, data_dir)
-    replay(plant.log, _ARRIVAL, lambda feed: alerts.stream_critical_holds(feed, gold, plant.defects))
+    _replay_log(plant, lambda feed: alerts.stream_critical_holds(feed, gold, plant.defects))
     return gold.table(alerts.HOLDS).read()
 
 
 def stream_defect_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times at which a station has found the same defect three times within two hours."""
     plant, gold = _open(spark, data_dir)
-    replay(plant.log, _ARRIVAL, lambda feed: alerts.stream_burst_alerts(feed, gold, plant.defects))
+    _replay_log(plant, lambda feed: alerts.stream_burst_alerts(feed, gold, plant.defects))
     return gold.table(alerts.BURST_ALERTS).read().drop("date_key")

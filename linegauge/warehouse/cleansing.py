@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linegauge.functions.timestamps import STANDARD_LAYOUTS, parse_time
-from linegauge.operators.lookup import lookup
+from linegauge.operators.lookup import distinct_keys, lookup
 from linegauge.operators.rows import computed_once
 from linegauge.schemas import DURATION, NO_DEFECT, UNKNOWN
 from linegauge.sources.raw import quote_name
@@ -32,7 +32,7 @@ def repaired_duration(raw_duration: Column) -> Column:
 
 def with_listed_code(log: DataFrame, defects: DataFrame) -> DataFrame:
     """Add ``listed_code``: the row's standard code if the defect master has it, else null."""
-    codes = defects.select(F.col("defect_id").alias("_code")).distinct().withColumn("listed_code", F.col("_code"))
+    codes = distinct_keys(defects.select(F.col("defect_id").alias("_code"))).withColumn("listed_code", F.col("_code"))
     return lookup(log.withColumn("_code", standard_code(F.col("defect_id"))), codes, "_code").drop("_code")
 
 

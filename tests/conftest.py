@@ -11,7 +11,7 @@ from linegauge.session import build_session
 from linegauge.sources import tables
 from linegauge.warehouse.plant import Plant
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import stopping_at_doomed_tables, write_tables
 
 _CASES_AT_ONCE = 6
 _outcomes: dict[Callable, dict[str, Future]] = {}
@@ -58,6 +58,11 @@ def odd_plant(spark, odd_dir) -> Plant:
     return Plant.open(spark, odd_dir)
 
 
+@pytest.fixture(autouse=True)
+def stoppable_tables(monkeypatch) -> None:
+    monkeypatch.setattr(tables.Table, "publish", stopping_at_doomed_tables(tables.Table.publish))
+
+
 @pytest.fixture
 def cluster_plans(spark, monkeypatch) -> Iterator[None]:
     """Make small tables take the plans of huge ones: no broadcasts, hot keys split and writes rebalanced."""

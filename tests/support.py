@@ -1,12 +1,11 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from io import StringIO
 from pathlib import Path
-from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -78,19 +77,30 @@ class Stop(Exception):
     """Stands for a job that is killed."""
 
 
-@contextmanager
-def stopped_before_publishing(table_name: str) -> Iterator[None]:
-    """Expect the block to die when it has written new rows of a table but not yet made them visible."""
-    publish = Table.publish
+_doomed_tables: set[str] = set()
+
+
+def stopping_at_doomed_tables(publish: Callable) -> Callable:
+    """``Table.publish``, wrapped for :func:`stopped_before_publishing`."""
 
     def publish_or_stop(table: Table, version, notes=None) -> None:
         has_new_rows = not table.exists or version.folders != table.current.folders
-        if table.folder.path.endswith(f"/{table_name}") and has_new_rows:
+        if table.folder.path.endswith(tuple(_doomed_tables)) and has_new_rows:
             raise Stop("stopped for the test")
         publish(table, version, notes)
 
-    with patch.object(Table, "publish", publish_or_stop), pytest.raises(Exception, match="stopped for the test"):
-        yield
+    return publish_or_stop
+
+
+@contextmanager
+def stopped_before_publishing(path_ending: str) -> Iterator[None]:
+    """Expect the block to die when it has written new rows of a table but not yet made them visible."""
+    _doomed_tables.add(f"/{path_ending}")
+    try:
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
+    finally:
+        _doomed_tables.remove(f"/{path_ending}")
 
 
 def rows_of(result: DataFrame) -> list[tuple]:

@@ -4,6 +4,7 @@ from linegauge.cli import main
 from linegauge.plans.lake import Gold
 from linegauge.sources.scratch import unique_name
 from linegauge.streaming.alerts import HOLDS
+from tests.support import assert_same_rows
 
 
 def test_a_lake_from_exports_to_answers(spark, odd_plant, odd_dir, tmp_path, capsys):
@@ -39,6 +40,24 @@ def test_a_lake_from_exports_to_answers(spark, odd_plant, odd_dir, tmp_path, cap
     assert HOLDS in printed and "write_id=" in printed
 
 
+def test_exports_with_text_ids_keep_them_through_to_the_marts(spark, tmp_path):
+    # Made-up exports with one vehicle.
+    exports = {
+        "inspection_logs": "inspection_id,vin,station_id,defect_id,timestamp,inspection_duration_seconds\n"
+        "I-1,V,S,,2024-01-01T07:00:00,-10\nI-2,V,S,d1,01/01/2024 08:00:00,21\n",
+        "vehicles": "vin,model,trim,color\nV,Aster,Base,Red\n",
+        "stations": "station_id,zone_name,inspection_type\nS,Body,manual\n",
+        "defects": "defect_id,defect_description,severity_level\nNONE,,NONE\nD1,Scratch,MINOR\n",
+    }
+    (tmp_path / "bronze").mkdir()
+    for name, text in exports.items():
+        (tmp_path / "bronze" / f"{name}.csv").write_text(text)
+    main(["workflow", str(tmp_path), "monday", "--text-ids", "--by-date", "--last-stage", "gold"])
+    gold = Gold.of_lake(spark, str(tmp_path))
+    assert gold.fact().partitions() == {"20240101"}
+    assert_same_rows(gold.table("agg_shift_performance").read(), [(20240101, 1, 2, 1, 15.5)])
+
+
 def test_ingest_counts_sound_and_damaged_lines(spark, tmp_path, capsys):
     # A made-up export whose second record is cut off.
     (tmp_path / "export.csv").write_text('vin,inspection_id\nA,1\n"B,\n')

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linegauge.functions import calendar, timestamps
-from linegauge.functions.csv_text import split_record
+from linegauge.functions.csv_text import field_value, split_record
 from linegauge.functions.measures import exact_ratio
 from tests.support import frame
 
@@ -111,6 +111,10 @@ def test_exact_ratio_orders_what_doubles_take_as_equal(spark):
     assert second < first == third
 
 
+def values_in(line):
+    return F.transform(split_record(line), field_value)
+
+
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_split_record_undoes_a_csv_writer(spark, quoting):
     rng = random.Random(0)
@@ -120,4 +124,4 @@ def test_split_record_undoes_a_csv_writer(spark, quoting):
         text = io.StringIO()
         csv.writer(text, quoting=quoting).writerow(record)
         lines.append(text.getvalue().removesuffix("\r\n"))
-    assert applied(spark, split_record, lines) == [[field or None for field in record] for record in records]
+    assert applied(spark, values_in, lines) == [[field or None for field in record] for record in records]

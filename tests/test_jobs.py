@@ -86,6 +86,7 @@ def test_a_refused_load_publishes_its_results_and_leaves_earlier_tables(odd_plan
     refused = run_gated(odd_plant, silver, gold.folder, "strict")
     assert not refused.accepted and len(refused.failed_rules) == 4
     assert [silver.table(name).number for name in EXPORTS] == [1] * 4
+    assert silver.log().unused_folders() == []
     assert gold.fact().number == 1 and gold.fact().read().count() == 100
     assert_same_rows(silver.metrics().read().groupBy("passed").count(), [(True, 4), (False, 4)])
 

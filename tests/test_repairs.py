@@ -41,11 +41,14 @@ def test_held_out_times_are_estimated_closely(spark, medium_dir):
 
 def test_silence_counts_only_while_the_zone_works(spark, odd_plant):
     working = [*range(20), *range(100, 120)]
-    silent = {*range(5, 10), *range(12, 16), *range(110, 120)}
+    silent = {*range(3, 10), *range(12, 16), *range(110, 120)}
     reports = [("S1", at(hour * HOUR)) for hour in working]
     reports += [("S2", at(hour * HOUR)) for hour in working if hour not in silent] * 2
     log = frame(spark, reports, "station_id string, timestamp timestamp_ntz")
     assert_same_rows(
         station_silences(log, odd_plant.stations),
-        [("S2", "Body", at(5 * HOUR), at(10 * HOUR), 5, 5.25), ("S2", "Body", at(110 * HOUR), None, 10, 10.5)],
+        [
+            ("S2", "Body", at(3 * HOUR), at(10 * HOUR), 7, 6.65, 38 * (40 / 78) ** 7),
+            ("S2", "Body", at(110 * HOUR), None, 10, 9.5, 38 * (40 / 78) ** 10),
+        ],
     )

@@ -98,6 +98,21 @@ def test_text_partitions_may_hold_any_characters(spark, tmp_path):
         assert_same_rows(table.read([row[0]]), [row])
 
 
+def test_the_latest_of_many_versions_is_opened(table):
+    for number in range(2, 35):
+        table.publish(table.current, {"load": number})
+        assert table.reopen().notes == {"load": number}
+
+
+def test_a_delta_table_is_not_mistaken_for_its_parquet_files(spark, tmp_path):
+    frame(spark, ROWS, DAYS).write.parquet(str(tmp_path / "sales"))
+    (tmp_path / "sales" / "_SUCCESS").unlink()
+    assert_same_rows(read_tables(spark, str(tmp_path))["sales"], ROWS)
+    (tmp_path / "sales" / "_delta_log").mkdir()
+    with pytest.raises(Exception, match="(?i)delta"):
+        read_tables(spark, str(tmp_path))
+
+
 def test_a_missing_table_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path / "nothing")).read()

@@ -3,8 +3,8 @@
 import random
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
-from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -65,7 +65,7 @@ class Harness:
         spark = plant.log.sparkSession
         self.stream, self.plant = STREAMS[name], plant
         self.inbox = folder / "inbox"
-        self.inbox.mkdir()
+        self.inbox.mkdir(parents=True)
         self.feed = Feed(spark, str(self.inbox), str(folder / "progress"), files_per_batch=1)
         self.layer = self.stream.layer.of_lake(spark, str(folder))
 
@@ -73,40 +73,44 @@ class Harness:
         name = f"{len(list(self.inbox.iterdir()))}.parquet"
         pq.write_table(arrow_table(rows, RAW_SCHEMAS[self.stream.source]), self.inbox / name)
 
-    def run(self, *deliveries: list[tuple]):
+    def run(self, *deliveries: list[tuple], feed: Feed | None = None):
         for rows in deliveries:
             self.land(rows)
-        self.stream.job(self.feed, self.layer, *map(self.plant.table, self.stream.masters)).awaitTermination()
+        self.stream.job(feed or self.feed, self.layer, *map(self.plant.table, self.stream.masters)).awaitTermination()
         return self.table().read().drop(*self.stream.extra_columns)
 
     def table(self):
         return self.layer.table(self.stream.table)
 
 
-def dying_after_writing(start: Callable) -> Callable:
-    def start_doomed(feed, rows, write, **options):
+class DoomedFeed(Feed):
+    """Dies after it has written a batch, before its progress is saved."""
+
+    def start(self, rows, write, **options):
         def write_and_die(batch, number):
             write(batch, number)
             raise Stop("stopped for the test")
 
-        return start(feed, rows, write_and_die, **options)
-
-    return start_doomed
+        return super().start(rows, write_and_die, **options)
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_deliveries_with_stops_before_and_after_a_write(odd_plant, odd_dir, tmp_path, name):
-    harness = Harness(name, odd_plant, tmp_path)
+def test_shuffled_deliveries_with_stops_before_and_after_a_write(odd_plant, odd_dir, tmp_path, side_by_side, name):
+    side_by_side(partial(check_stops, odd_plant, odd_dir, tmp_path), name)
+
+
+def check_stops(odd_plant, odd_dir: str, tmp_path: Path, name: str) -> None:
+    harness = Harness(name, odd_plant, tmp_path / name)
     rows = odd_tables()[harness.stream.source]
     random.Random(7).shuffle(rows)
     if name == "stream_apply_corrections":
         harness.layer.fact().overwrite(odd_plant.fact)
 
-    with stopped_before_publishing(harness.stream.table):
+    with stopped_before_publishing(str(Path(harness.table().folder.path).relative_to(tmp_path))):
         harness.run(rows[0::3])
     harness.run()
-    with patch.object(Feed, "start", dying_after_writing(Feed.start)), pytest.raises(Exception, match="for the test"):
-        harness.run(rows[1::3])
+    with pytest.raises(Exception, match="for the test"):
+        harness.run(rows[1::3], feed=DoomedFeed(**vars(harness.feed)))
     assert_matches_sql(QUERIES[name], harness.run(rows[2::3]), odd_dir)
 
     if name == "stream_apply_corrections":
