@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linegauge.operators.skew import salt_counts
+from linegauge.operators.skew import hot_keys, salt_counts
 from linegauge.sources.scratch import materialize
 from linegauge.sources.sizes import estimated_bytes
 
+# Lists of codes or stations this small are broadcast even where the session turns automatic broadcasts off.
+ALWAYS_BROADCAST_BYTES = 32 << 10
 # A stream can't be sampled for hot keys, so all its keys are spread, over this many tasks each.
 _STREAM_SALTS = 16
 _SALT = "_salt"
@@ -18,7 +20,7 @@ _SALT = "_salt"
 def _broadcast_limit(rows: DataFrame) -> int:
     setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    return max(int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit), ALWAYS_BROADCAST_BYTES)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -76,3 +78,16 @@ def lookup(
     salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
     copied = master.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return _join(salted, copied, [*keys, _SALT], how, nulls_match).drop(_SALT)
+
+
+def fan_out(rows: DataFrame, master: DataFrame, key: str) -> DataFrame:
+    """A left :func:`lookup` for a master that may repeat one key very many times.
+
+    For such keys the sides change roles, so that the master's rows, and the output, are spread over many tasks.
+    """
+    is_hot = None if fits_broadcast(master) else hot_keys(master.dropna(subset=[key]), [key])
+    if is_hot is None:
+        return lookup(rows, master, key)
+    repeated = master.where(is_hot)
+    ordinary = lookup(rows, measured(repeated.select(key).distinct()), key, "left_anti")
+    return lookup(ordinary, master.where(~is_hot), key).unionByName(lookup(repeated, rows.where(is_hot), key, "inner"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linegauge.plans.lake import Layer
 from linegauge.quality import profiling
-from linegauge.quality.csv_exports import OK, judge_lines
+from linegauge.quality.csv_exports import OK, classify_lines
 from linegauge.schemas import LOG
 from linegauge.session import run_together
 from linegauge.sources.raw import RawTables
@@ -23,11 +23,11 @@ def ingest_lines(lines: DataFrame, bronze: Layer) -> tuple[Table, Table]:
     accepted, rejected = bronze.table(f"typed_{LOG}"), bronze.quarantine("lines")
     is_ok = F.col("status") == OK
     with temporary_steps(bronze.spark):
-        judged = materialize(judge_lines(lines).withColumn("line_text", F.when(~is_ok, F.col("line_text"))))
+        checked = materialize(classify_lines(lines).withColumn("line_text", F.when(~is_ok, F.col("line_text"))))
         run_together(
             bronze.spark,
-            partial(accepted.overwrite, judged.where(is_ok).drop("status", "line_text")),
-            partial(rejected.overwrite, judged.where(~is_ok).select("line_id", "file_id", "status", "line_text")),
+            partial(accepted.overwrite, checked.where(is_ok).drop("status", "line_text")),
+            partial(rejected.overwrite, checked.where(~is_ok).select("line_id", "file_id", "status", "line_text")),
         )
     return accepted, rejected
 

@@ -9,7 +9,7 @@ WITH named AS (
     FROM ${quality/csv_records}
     WHERE NOT is_header
 ),
-judged AS (
+checked AS (
     SELECT *, CASE
         WHEN fits IS NOT TRUE THEN 'malformed'
         WHEN NOT regexp_full_match(id, '-?[0-9]+') OR (id <> '' AND try_cast(id AS BIGINT) IS NULL)
@@ -22,6 +22,6 @@ judged AS (
 )
 SELECT line_id, file_id, status, id::BIGINT AS inspection_id, vin, station_id, defect_id, sent AS "timestamp",
        seconds::INT AS inspection_duration_seconds
-FROM judged WHERE status = 'ok'
+FROM checked WHERE status = 'ok'
 UNION ALL BY NAME
-SELECT line_id, file_id, status FROM judged WHERE status <> 'ok'
+SELECT line_id, file_id, status FROM checked WHERE status <> 'ok'

@@ -45,7 +45,7 @@ def _named_texts(lines: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def judge_lines(lines: DataFrame, schema: StructType = INSPECTION_LOGS) -> DataFrame:
+def classify_lines(lines: DataFrame, schema: StructType = INSPECTION_LOGS) -> DataFrame:
     """Every line below a header with its ``status`` and, if that is ``ok``, the typed columns of ``schema``.
 
     Columns are found by header name. Those that a file lacks are null.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linegauge.operators.rows import stack
-from linegauge.quality import audits, csv_exports, profiling, recommendations, repairs
+from linegauge.quality import audits, csv_exports, devices, profiling, recommendations, repairs
 from linegauge.warehouse.plant import Plant
 
 
@@ -53,18 +53,23 @@ def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each station's reports arrive out of time order."""
-    return audits.late_arrivals(Plant.open(spark, data_dir).timed_log)
+    return devices.late_arrivals(Plant.open(spark, data_dir).timed_log)
 
 
 def double_scan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single scans that were logged under several inspection ids."""
-    return audits.double_scans(Plant.open(spark, data_dir).cleaned_log)
+    return devices.double_scans(Plant.open(spark, data_dir).cleaned_log)
 
 
 def station_silence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells in which a station sent no reports although its zone kept working."""
     plant = Plant.open(spark, data_dir)
-    return audits.station_silences(plant.timed_log, plant.stations)
+    return devices.station_silences(plant.timed_log, plant.stations)
+
+
+def gauge_check_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's false alarms and spread of times on the gauge bodies that are run through to check it."""
+    return devices.gauge_checks(Plant.open(spark, data_dir).cleaned_log)
 
 
 def vin_repair_proposals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,7 @@ def split_by_rules(
     """The cleaned rows that pass all rules, and the raw values of the others with their ``failed_rules``."""
     cleaned = clean_log(raw_log.withColumn("_raw", F.struct("*")), defects, keep_unread=keep_unread)
     failed_rules = names_where({rule.name: ~rule.passes() for rule in rules})
-    judged = computed_once(cleaned, "timestamp").withColumn("failed_rules", failed_rules)
-    accepted = judged.where(F.col("failed_rules") == "").drop("_raw", "failed_rules")
-    rejected = judged.where(F.col("failed_rules") != "").select("_raw.*", "failed_rules")
+    checked = computed_once(cleaned, "timestamp").withColumn("failed_rules", failed_rules)
+    accepted = checked.where(F.col("failed_rules") == "").drop("_raw", "failed_rules")
+    rejected = checked.where(F.col("failed_rules") != "").select("_raw.*", "failed_rules")
     return accepted, rejected

@@ -63,8 +63,8 @@ def stream_critical_holds(feed: Feed, output: Layer, defects: DataFrame) -> Stre
         if table.exists:
             findings = stack([findings, table.read()])
         cleared = F.col("last_pass") > F.col("found_at")
-        judged = lookup(findings, touched.where(~is_finding).select(*_PLACE, "last_pass"), _PLACE)
-        table.overwrite(judged.where(~cleared.eqNullSafe(True)).drop("last_pass").distinct())
+        checked = lookup(findings, touched.where(~is_finding).select(*_PLACE, "last_pass"), _PLACE)
+        table.overwrite(checked.where(~cleared.eqNullSafe(True)).drop("last_pass").distinct())
         output.table(HOLDS).overwrite(_holds(table.read()))
 
     return feed.start_updates(_passes_and_findings(clean_log(feed.read(), defects), defects), write, STATE_ON_DISK)

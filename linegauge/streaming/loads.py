@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linegauge.operators.rows import stack
 from linegauge.plans.gold import correct_fact
 from linegauge.plans.lake import Gold, Silver, with_date_key
 from linegauge.schemas import DURATION, INSPECTION_CORRECTIONS
@@ -14,7 +15,6 @@ from linegauge.warehouse.star import fact_inspections
 
 # The values that cleansing changes, kept as sent so that a resent report can be told from a similar one.
 _AS_SENT = {f"sent_{name}": name for name in ("defect_id", "timestamp", DURATION)}
-_REPORT_IDENTITY = ("inspection_id", "vin", "station_id", *_AS_SENT)
 
 
 def stream_silver_log(feed: Feed, silver: Silver, defects: DataFrame) -> StreamingQuery:
@@ -27,30 +27,37 @@ def stream_silver_log(feed: Feed, silver: Silver, defects: DataFrame) -> Streami
 
 
 def _possible_originals(fact: Table, reports: DataFrame) -> DataFrame:
-    """The stored rows that raw ``reports`` could be copies of: those of their dates and their range of ids."""
+    """The stored reports, as sent, that ``reports`` could be copies of: those of their dates and range of ids."""
     days = with_date_key(clean_measurements(reports)).groupBy("date_key")
     inspection_id = F.col("inspection_id")
     extents = days.agg(F.min(inspection_id).alias("lowest"), F.max(inspection_id).alias("highest")).collect()
     ids = [value for day in extents for value in (day.lowest, day.highest) if value is not None]
     in_range = inspection_id.between(min(ids, default=None), max(ids, default=None))
-    return fact.read([day.date_key for day in extents]).where(in_range | inspection_id.isNull())
+    stored = fact.read([day.date_key for day in extents]).where(in_range | inspection_id.isNull())
+    return stored.drop(*_AS_SENT.values()).withColumnsRenamed(_AS_SENT).select(reports.columns)
+
+
+def _unseen(reports: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct ``reports`` that aren't in ``seen``. As one aggregate, this drops copies before its only shuffle."""
+    both = stack([reports.withColumn("is_new", F.lit(True)), seen.withColumn("is_new", F.lit(False))])
+    return both.groupBy(reports.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
 
 
 def stream_distinct_fact(feed: Feed, gold: Gold, defects: DataFrame) -> StreamingQuery:
     """Append arriving reports to the fact, dropping exact copies however far apart they arrive.
 
-    The fact itself is the memory of what was seen. A copy has the date and id of its original, so each
+    The rows that the stream has written are its memory. A copy has the date and id of its original, so each
     batch is compared only with the stored rows of its own dates and id range.
     """
 
     def add(table: Table, reports: DataFrame, notes: Notes) -> None:
-        as_sent = reports.distinct().withColumns({kept: F.col(name) for kept, name in _AS_SENT.items()})
-        rows = fact_inspections(clean_log(as_sent, defects), keep=list(_AS_SENT))
+        sent = {kept: F.col(name) for kept, name in _AS_SENT.items()}
         if table.exists:
-            table.add_columns(rows.schema)
-            seen = _possible_originals(table, reports)
-            rows = rows.join(seen, [rows[name].eqNullSafe(seen[name]) for name in _REPORT_IDENTITY], "left_anti")
-        table.append(rows, notes)
+            table.add_columns(reports.withColumns(sent).select(*sent).schema)
+            new = _unseen(reports, _possible_originals(table, reports))
+        else:
+            new = reports.distinct()
+        table.append(fact_inspections(clean_log(new.withColumns(sent), defects), keep=list(sent)), notes)
 
     return feed.start_once(feed.read(), gold.fact(), add)
 

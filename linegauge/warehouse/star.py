@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linegauge.functions.calendar import date_key, date_parts, shift_number
 from linegauge.functions.measures import is_defective
-from linegauge.operators.lookup import lookup
+from linegauge.operators.lookup import fan_out, lookup
 from linegauge.operators.rows import least_per_key
 from linegauge.schemas import DURATION, VEHICLE_ATTRIBUTES
 
@@ -70,7 +70,7 @@ def star_join(fact: DataFrame, vehicles: DataFrame, stations: DataFrame, defects
 
     The date attributes follow from the key, so the date dimension needn't be built and joined.
     """
-    wide = lookup(fact, dim_vehicle(vehicles), "vin")
+    wide = fan_out(fact, dim_vehicle(vehicles), "vin")
     wide = lookup(wide, dim_station(stations), "station_id")
     wide = lookup(wide, dim_defect(defects), "defect_id")
     return wide.withColumns(date_parts(F.col("date_key")))

@@ -5,7 +5,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 from pyspark.sql import SparkSession
 
-from linegauge.operators import skew
+from linegauge.operators import lookup, skew
 from linegauge.schemas import RAW_SCHEMAS
 from linegauge.session import build_session
 from linegauge.sources import tables
@@ -67,6 +67,7 @@ def stoppable_tables(monkeypatch) -> None:
 def cluster_plans(spark, monkeypatch) -> Iterator[None]:
     """Make small tables take the plans of huge ones: no broadcasts, hot keys split and writes rebalanced."""
     monkeypatch.setattr(tables, "SMALL_WRITE_BYTES", -1)
+    monkeypatch.setattr(lookup, "ALWAYS_BROADCAST_BYTES", -1)
     monkeypatch.setattr(skew, "SAMPLED_SHARE", 1.0)
     monkeypatch.setattr(skew, "MIN_SAMPLED_ROWS", 3)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -6,6 +6,7 @@ from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from io import StringIO
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import pyarrow as pa
@@ -34,6 +35,9 @@ CLEANED_LOG = (
     "inspection_duration_seconds long, timestamp timestamp_ntz"
 )
 
+_printing = Lock()
+_doomed_tables: set[str] = set()
+
 
 def vin(number: int) -> str:
     """A made-up vin of the right length."""
@@ -68,7 +72,7 @@ def write_tables(folder: Path, tables: Mapping[str, list[tuple]], files: int = 3
 
 def plan_of(result: DataFrame) -> str:
     """The text of a result's physical plan."""
-    with redirect_stdout(StringIO()) as text:
+    with _printing, redirect_stdout(StringIO()) as text:
         result.explain("formatted")
     return text.getvalue()
 
@@ -77,9 +81,6 @@ class Stop(Exception):
     """Stands for a job that is killed."""
 
 
-_doomed_tables: set[str] = set()
-
-
 def stopping_at_doomed_tables(publish: Callable) -> Callable:
     """``Table.publish``, wrapped for :func:`stopped_before_publishing`."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from linegauge.operators.components import connected_components
-from linegauge.operators.lookup import fits_broadcast, lookup, measured
+from linegauge.operators.lookup import fan_out, fits_broadcast, lookup, measured
 from linegauge.operators.ordered import with_neighbour, with_running, with_sliding_sums
 from linegauge.operators.quantiles import exact_quantiles
 from linegauge.operators.skew import hot_keys, with_range_piece
@@ -68,17 +68,29 @@ def test_salted_lookup_equals_a_plain_join(spark, series, cluster_plans, how, nu
     assert_same_rows(result, series.join(master, on, how).drop(master.key))
 
 
-def test_salting_spreads_identical_rows_over_tasks(spark, cluster_plans):
-    copies = spark.range(4000, numPartitions=16).select((F.col("id") * 0).alias("key"))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def task_sizes(joined) -> list[int]:
+    settings = joined.sparkSession.conf
+    settings.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        joined = lookup(copies, spark.range(10).select(F.col("id").alias("key"), "id"), "key")
-        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).agg(F.count("id")).collect()]
+        return [size for _, size in joined.groupBy(F.spark_partition_id()).agg(F.count("id")).collect()]
     finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        settings.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_salting_spreads_identical_rows_over_tasks(spark, cluster_plans):
+    copies = spark.range(4000, numPartitions=16).select((F.col("id") * 0).alias("key"))
+    sizes = task_sizes(lookup(copies, spark.range(10).select(F.col("id").alias("key"), "id"), "key"))
     assert sum(sizes) == 4000 and max(sizes) <= 2000
 
 
+def test_a_key_that_dominates_the_master_fans_out_over_tasks(spark, cluster_plans):
+    master = spark.range(4002, numPartitions=16).select(F.floor(F.col("id") / 4000).alias("key"), "id")
+    rows = frame(spark, [(0,), (1,), (2,), (None,)], "key long")
+    joined = fan_out(rows, master, "key")
+    assert_same_rows(joined, rows.join(master, "key", "left"))
+    assert max(task_sizes(joined)) <= 2000
+
+
 def test_only_a_master_of_checked_size_is_broadcast(spark):
     rows, small, huge = spark.range(100), spark.range(100), spark.range(10**7)
     assert "BroadcastHashJoin" in plan_of(lookup(rows, small, "id"))

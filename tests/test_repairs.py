@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from linegauge.functions.calendar import HOUR, MINUTE, seconds_between
-from linegauge.quality.audits import station_silences
+from linegauge.quality.devices import station_silences
 from linegauge.quality.repairs import estimated_times, vin_repairs
 from linegauge.warehouse.plant import Plant
 from tests.support import assert_same_rows, at, frame

@@ -5,7 +5,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from linegauge.quality.csv_exports import judge_lines
+from linegauge.quality.csv_exports import classify_lines
 from linegauge.schemas import INSPECTION_LOGS, STATIONS
 from linegauge.sources import raw, scratch
 from linegauge.sources.catalog import read_tables, register_tables, run_sql
@@ -182,8 +182,8 @@ def test_lines_of_a_split_file_keep_their_order_and_header(spark, tmp_path):
     (tmp_path / "small.csv").write_text("inspection_id\n10000\n")
     lines = raw.read_csv_lines(spark, str(tmp_path))
     assert lines.select(F.spark_partition_id()).distinct().count() > 1
-    judged = judge_lines(lines).orderBy("file_id", "line_id").select("inspection_id")
-    assert [row.inspection_id for row in judged.collect()] == list(range(10_001))
+    checked = classify_lines(lines).orderBy("file_id", "line_id").select("inspection_id")
+    assert [row.inspection_id for row in checked.collect()] == list(range(10_001))
 
 
 def test_steps_go_to_the_session_folder_and_only_temporary_ones_are_removed(spark, tmp_path):
