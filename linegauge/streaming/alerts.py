@@ -14,7 +14,7 @@ from linegauge.operators.rows import stack
 from linegauge.plans.lake import Layer
 from linegauge.session import run_together
 from linegauge.sources.scratch import materialize
-from linegauge.streaming.feed import STATE_ON_DISK, Feed, dates_spanned
+from linegauge.streaming.feed import Feed, dates_spanned, large_state
 from linegauge.warehouse.cleansing import clean_log, visits_in
 from linegauge.warehouse.masters import with_severity
 
@@ -67,7 +67,8 @@ def stream_critical_holds(feed: Feed, output: Layer, defects: DataFrame) -> Stre
         table.overwrite(checked.where(~cleared.eqNullSafe(True)).drop("last_pass").distinct())
         output.table(HOLDS).overwrite(_holds(table.read()))
 
-    return feed.start_updates(_passes_and_findings(clean_log(feed.read(), defects), defects), write, STATE_ON_DISK)
+    running = _passes_and_findings(clean_log(feed.read(), defects), defects)
+    return feed.start_updates(running, write, large_state(feed.spark))
 
 
 def burst_alerts(findings: DataFrame, span: int, threshold: int) -> DataFrame:

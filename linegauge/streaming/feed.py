@@ -25,32 +25,44 @@ from linegauge.sources.files import Folder
 from linegauge.sources.scratch import materialize, new_folder, temporary_steps
 from linegauge.sources.tables import Notes, Table
 
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the keys for the progress report would cost a read before every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+# Each shuffle partition keeps and commits a state store of its own, and Spark never merges them. So state that
+# doesn't grow with the log gets few, however wide the session's shuffles are.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+_STORE = "spark.sql.streaming.stateStore"
 _settings_lock = Lock()
 
 BatchWriter = Callable[[DataFrame, int], None]
 TableWriter = Callable[[Table, DataFrame, Notes], None]
 
 
+def large_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for state that grows with the log: one RocksDB store per core, unless the session says otherwise."""
+    suggested = {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the keys for the progress report would cost a read before every write.
+        f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    }
+    with _settings_lock:
+        return {name: spark.conf.get(name, value) for name, value in suggested.items()}
+
+
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the ``settings`` that the session leaves unset, for the length of the block."""
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of the block. A stream that starts inside it keeps them."""
     with _settings_lock:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, settings[name])
+        before = {name: spark.conf.get(name, None) for name in settings}
         try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
             yield
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 @dataclass(frozen=True)
@@ -77,7 +89,7 @@ class Feed:
     ) -> StreamingQuery:
         """Call ``write`` with each batch and its number. After a failure, the last batch comes again.
 
-        ``settings`` apply to this stream alone, unless the session has its own.
+        ``settings`` apply to this stream alone.
         """
 
         def write_batch(batch: DataFrame, number: int) -> None:
@@ -86,7 +98,7 @@ class Feed:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
-        with _defaults(self.spark, settings or {}):
+        with _applied(self.spark, settings or {}):
             return writer.trigger(**trigger).foreachBatch(write_batch).start()
 
     def start_updates(

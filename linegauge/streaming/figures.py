@@ -12,7 +12,7 @@ from linegauge.plans.merge import upsert
 from linegauge.quality.rules import LOG_RULES, Rule, evaluate_rules
 from linegauge.schemas import DURATION
 from linegauge.sources.tables import Notes, Table
-from linegauge.streaming.feed import Feed
+from linegauge.streaming.feed import SMALL_STATE, Feed
 from linegauge.warehouse import marts
 from linegauge.warehouse.cleansing import clean_log, clean_measurements, dated
 from linegauge.warehouse.masters import with_station
@@ -36,8 +36,12 @@ def stream_shift_performance(feed: Feed, output: Layer, vehicles: DataFrame, def
 
 def stream_quality_metrics(feed: Feed, output: Layer, rules: tuple[Rule, ...] = LOG_RULES) -> StreamingQuery:
     """Keep each station's results under the quality rules current. The state is one row per station."""
+
+    def write(all_stations: DataFrame, _number: int) -> None:
+        output.table(QUALITY_METRICS).overwrite(all_stations)
+
     results = evaluate_rules(clean_measurements(feed.read()), rules, by=["station_id"]).drop("column_name")
-    return feed.start(results, lambda rows, _: output.table(QUALITY_METRICS).overwrite(rows), mode="complete")
+    return feed.start(results, write, mode="complete", settings=SMALL_STATE)
 
 
 def stream_zone_windows(
@@ -52,11 +56,14 @@ def stream_zone_windows(
 
     State and table grow with the calendar, not with the number of reports. A batch rewrites its months only.
     """
-    keys = ["zone_name", "window_start"]
+
+    def write(changed: DataFrame) -> None:
+        upsert(output.table(ZONE_WINDOWS, "month_key"), changed, ["zone_name", "window_start"])
+
     windows = (
         with_station(dated(clean_log(feed.read(), defects)), stations, "zone_name")
         .groupBy("zone_name", F.window("timestamp", length, slide)["start"].alias("window_start"))
         .agg(*outcome_counts(), F.avg(DURATION).alias("avg_seconds"), F.max(DURATION).alias("max_seconds"))
         .withColumn("month_key", month_key(F.col("window_start")))
     )
-    return feed.start_updates(windows, lambda rows: upsert(output.table(ZONE_WINDOWS, "month_key"), rows, keys))
+    return feed.start_updates(windows, write, SMALL_STATE)

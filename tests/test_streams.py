@@ -162,3 +162,15 @@ def test_a_stream_with_an_interval_keeps_running_and_leaves_the_session_as_it_wa
     finally:
         query.stop()
     assert dict(spark.conf.getAll) == settings
+
+
+def test_small_state_gets_few_stores_in_a_session_with_wide_shuffles(spark, odd_plant, tmp_path):
+    harness, width = Harness("stream_zone_windows", odd_plant, tmp_path), "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(width)
+    spark.conf.set(width, "500")
+    try:
+        assert harness.run([report(1)]).count() == 4
+        assert spark.conf.get(width) == "500"
+    finally:
+        spark.conf.set(width, usual)
+    assert spark.read.format("state-metadata").load(harness.feed.checkpoint).first().numPartitions == 4
