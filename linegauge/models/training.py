@@ -19,8 +19,6 @@ from linegauge.operators.rows import stack
 from linegauge.sources.scratch import checkpoint
 
 _HASH_SLOTS = 1 << 15
-# Each of the solver's passes is a job, whose tasks should have enough rows to be worth starting.
-_LEAST_ROWS_PER_TASK = 100_000
 _SOLVER = {"weightCol": "weight", "standardization": False, "maxIter": 40, "tol": 1e-5}
 
 
@@ -38,9 +36,8 @@ def _fit(
     )
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASH_SLOTS)
     vectors = checkpoint(hasher.transform(stack([cells, priors])).select("features", "label", "weight"))
-    rows, weight = vectors.agg(F.count("*"), F.sum("weight")).first()
-    model = estimator.setRegParam(shrinkage / weight).fit(vectors.coalesce(1 + rows // _LEAST_ROWS_PER_TASK))
-    PipelineModel([hasher, model]).save(path)
+    estimator.setRegParam(shrinkage / vectors.agg(F.sum("weight")).first()[0])
+    PipelineModel([hasher, estimator.fit(vectors)]).save(path)
 
 
 def train_classifier(examples: DataFrame, features: Sequence[str], label: Column, path: str, shrinkage: float) -> None:
