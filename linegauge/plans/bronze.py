@@ -18,7 +18,8 @@ from linegauge.sources.tables import Table
 def ingest_lines(lines: DataFrame, bronze: Layer) -> tuple[Table, Table]:
     """Store the sound lines of log exports as typed rows, and the others with their text and status.
 
-    Returns the two tables. Every line is parsed once, and no content can fail the job.
+    Returns the two tables, ``typed_inspection_logs`` and ``quality/rejected_lines``. Every line is parsed once,
+    and no content can fail the job.
     """
     accepted, rejected = bronze.table(f"typed_{LOG}"), bronze.quarantine("lines")
     is_ok = F.col("status") == OK
