@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from linegauge.llm.arrays import byte_strings, bytes_and_offsets, offsets_of
 from linegauge.llm.frames import with_computed
 from linegauge.llm.licence_templates import FRAMES, LOOKALIKES, OTHER_NAMES, SPDX_FRAME, notices
-from linegauge.llm.linear import fit_temperature, frequent_ngrams, minimise, ngram_counts, softmax
+from linegauge.llm.linear import fit_temperature, frequent_ngrams, minimise, ngram_features, softmax
 from linegauge.llm.sampling import sample_texts
 
 NONE, UNKNOWN = "none", "unknown"
@@ -110,7 +110,7 @@ class LicenceModel:
             draws.append((pa.array(texts), np.array([classes.index(name) for name in names])))
         wording = [*LOOKALIKES, *(text for texts in templates.values() for text in texts)]
         vocabulary = frequent_ngrams(pa.array([*wording, *(text.replace("icense", "icence") for text in wording)]), 1)
-        (features, labels), (held_out, truths) = [(ngram_counts(x, vocabulary, np.sign), y) for x, y in draws]
+        (features, labels), (held_out, truths) = [(ngram_features(x, vocabulary), y) for x, y in draws]
 
         def gradients(weights: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             errors = softmax(features.times(weights) + bias) - np.eye(len(classes))[labels]
@@ -135,7 +135,7 @@ class LicenceModel:
     def scan(self, texts: pa.Array) -> list:
         """Per text the number of its paragraphs and the list of its notices."""
         paragraphs, owners = _paragraphs(texts)
-        probabilities = softmax(ngram_counts(paragraphs, self.vocabulary, np.sign).times(self.weights) + self.bias)
+        probabilities = softmax(ngram_features(paragraphs, self.vocabulary).times(self.weights) + self.bias)
         places = offsets_of(pc.utf8_length(paragraphs).to_numpy())
         found, rows = np.flatnonzero(probabilities[:, 0] < 0.5), []
         for number, origin in zip(found, places[np.searchsorted(owners, owners[found])]):

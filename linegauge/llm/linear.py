@@ -1,6 +1,6 @@
 """Logistic regression over sparse word n-grams, and the calibration of class probabilities."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +12,8 @@ from linegauge.llm.frames import BATCH_BYTES
 from linegauge.llm.words import ngram_hashes, plain_words
 
 NGRAM_WIDTHS = (1, 2)
+# A word's first letters count as a further n-gram, which lets its inflected forms share a weight in any language.
+STEM_LENGTH = 5
 
 
 @dataclass(frozen=True)
@@ -34,31 +36,37 @@ class SparseRows:
         return np.column_stack(sums)
 
 
-def _ngrams(texts: pa.Array):
-    """For each batch of the texts, the row and the hash of every n-gram."""
+def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each batch of the texts, the row and the hash of every n-gram, and the number of words in each text."""
     for part in chunks(pc.binary_length(texts).to_numpy(), BATCH_BYTES):
-        rows, grams = ngram_hashes(plain_words(texts[part]), NGRAM_WIDTHS)
-        yield rows + part.start, grams
+        words = plain_words(texts[part])
+        rows, grams = ngram_hashes(words, NGRAM_WIDTHS, STEM_LENGTH)
+        yield rows + part.start, grams, words.counts
 
 
 def frequent_ngrams(texts: pa.Array, min_texts: int) -> np.ndarray:
     """The sorted hashes of the word n-grams that occur in ``min_texts`` texts or more."""
     found = [np.zeros(0, np.uint64)]
-    for rows, grams in _ngrams(texts):
+    for rows, grams, _ in _ngrams(texts):
         order = np.argsort(grams, kind="stable")
         found.append(grams[order[run_starts(grams[order]) | run_starts(rows[order])]])
     grams, counts = np.unique(np.concatenate(found), return_counts=True)
     return grams[counts >= min_texts]
 
 
-def ngram_counts(texts: pa.Array, vocabulary: np.ndarray, scale: Callable[[np.ndarray], np.ndarray]) -> SparseRows:
-    """How often each text holds each n-gram of ``vocabulary``, passed through ``scale``."""
-    known, cells = pa.array(vocabulary), [np.zeros(0, np.int64)]
-    for rows, grams in _ngrams(texts):
+def ngram_features(
+    texts: pa.Array, vocabulary: np.ndarray, value_of: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
+) -> SparseRows:
+    """A 1 where a text holds an n-gram of ``vocabulary``, or ``value_of`` its count and the text's number of words."""
+    known, cells, lengths = pa.array(vocabulary), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for rows, grams, word_counts in _ngrams(texts):
         columns = pc.index_in(grams, value_set=known).fill_null(-1).to_numpy()
         cells.append((rows[columns >= 0] << 32) + columns[columns >= 0])
+        lengths.append(word_counts)
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    return SparseRows((len(texts), len(vocabulary)), *np.divmod(cells, 1 << 32), scale(counts.astype(np.float64)))
+    rows, columns = np.divmod(cells, 1 << 32)
+    values = value_of(counts, np.concatenate(lengths)[rows]) if value_of else np.ones(len(rows))
+    return SparseRows((len(texts), len(vocabulary)), rows, columns, values)
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linegauge.llm.frames import with_computed
-from linegauge.llm.linear import SparseRows, frequent_ngrams, minimise, ngram_counts, sigmoid
+from linegauge.llm.linear import SparseRows, frequent_ngrams, minimise, ngram_features, sigmoid
 from linegauge.llm.sampling import sample_texts
 
 # Neutral words for groups of people. The words of one line can stand in for each other in a sentence.
@@ -31,9 +31,10 @@ IDENTITY_TERMS = (
     "woman man jew immigrant refugee".split(),
 )
 SWAPS_PER_SENTENCE = 3
-_MIN_TEXTS = 3
-_MIN_EVIDENCE = 0.5
-_SPARSITY = 2.0
+# An n-gram is considered if it occurs in so many texts and, on its own, raises the log-odds of toxicity by so much.
+_MIN_TEXTS, _MIN_EVIDENCE = 2, 0.9
+_IMAGINED_TEXTS = 6
+_L1, _L2 = 0.3, 0.1
 
 
 def counterfactual_pairs(
@@ -51,16 +52,21 @@ def counterfactual_pairs(
 
 
 def _evidence(features: SparseRows, toxic: np.ndarray) -> np.ndarray:
-    """Per n-gram, how far its share of toxic texts differs from that of the others, as a smoothed log ratio."""
+    """Per n-gram, by how much its presence raises the log-odds of toxicity, shrunk by a few imagined texts."""
     texts = np.bincount(features.columns, minlength=features.shape[1])
     toxic_texts = np.bincount(features.columns, toxic[features.rows], features.shape[1])
     share = (toxic.sum() + 1) / (len(toxic) + 2)
-    return np.abs(np.log((toxic_texts / share + 4) / ((texts - toxic_texts) / (1 - share) + 4)))
+    return np.log((toxic_texts / share + _IMAGINED_TEXTS) / ((texts - toxic_texts) / (1 - share) + _IMAGINED_TEXTS))
+
+
+def _prominence(counts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Grows slowly with an n-gram's count and falls slowly with the text's length, so padding hides little."""
+    return np.log1p(counts) * (250 / (words + 20)) ** 0.25
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Logistic regression on the damped counts of word unigrams and bigrams; only those with a weight are kept."""
+    """Logistic regression on the prominence of words, stems and word pairs; only those with a weight are kept."""
 
     vocabulary: np.ndarray
     weights: np.ndarray
@@ -68,7 +74,7 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        return sigmoid(ngram_counts(texts, self.vocabulary, np.log1p).times(self.weights) + self.bias)[:, 0]
+        return sigmoid(ngram_features(texts, self.vocabulary, _prominence).times(self.weights) + self.bias)[:, 0]
 
     @classmethod
     def fit(
@@ -82,19 +88,19 @@ class ToxicityModel:
         """Minimise the weighted log loss plus ``fairness`` times the mean squared logit gap within ``pairs``."""
         sides = [pa.array([pair[side] for pair in pairs], pa.string()) for side in (0, 1)]
         vocabulary = frequent_ngrams(texts, _MIN_TEXTS)
-        evidence = _evidence(ngram_counts(texts, vocabulary, np.sign), toxic)
-        vocabulary, evidence = vocabulary[evidence > _MIN_EVIDENCE], evidence[evidence > _MIN_EVIDENCE]
-        features, originals, swaps = (ngram_counts(part, vocabulary, np.log1p) for part in (texts, *sides))
+        evidence = _evidence(ngram_features(texts, vocabulary), toxic)
+        # The weaker an n-gram's evidence on its own, the more its weight costs (the adaptive lasso; Zou 2006).
+        vocabulary, costs = vocabulary[evidence > _MIN_EVIDENCE], evidence[evidence > _MIN_EVIDENCE, None] ** -4
+        features, originals, swaps = (ngram_features(part, vocabulary, _prominence) for part in (texts, *sides))
 
         def gradients(weights: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             errors = (sigmoid(features.times(weights) + bias) - toxic[:, None]) * importance[:, None]
             gaps = (originals.times(weights) - swaps.times(weights)) * 2 * fairness * len(texts) / max(len(pairs), 1)
-            pull = originals.transposed_times(gaps) - swaps.transposed_times(gaps)
+            pull = originals.transposed_times(gaps) - swaps.transposed_times(gaps) + _L2 * costs * weights
             # One imagined harmless text without words keeps the bias finite and an untrained model lenient.
             return features.transposed_times(errors) + pull, errors.sum(axis=0) + sigmoid(bias) - 0.1
 
-        # The weaker an n-gram's evidence on its own, the more its weight costs (the adaptive lasso; Zou 2006).
-        weights, bias = minimise(gradients, (len(vocabulary), 1), _SPARSITY / evidence[:, None] ** 2, steps=200)
+        weights, bias = minimise(gradients, (len(vocabulary), 1), _L1 * costs, steps=200)
         used = weights[:, 0] != 0
         return cls(vocabulary[used], weights[used], bias)
 

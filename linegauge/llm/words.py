@@ -84,9 +84,13 @@ def rolling_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
-def ngram_hashes(words: Words, widths: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every word n-gram of these widths."""
-    hashes, texts, grams = words.hashes(), [], []
+def ngram_hashes(words: Words, widths: tuple[int, ...], stem_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the hash of every word n-gram of these widths, and of the stem of every word that has one."""
+    numbers, vocabulary = words.numbered()
+    hashes, spelled = fingerprints(vocabulary)[numbers], vocabulary.view(pa.large_string())
+    stems = fingerprints(pc.utf8_slice_codeunits(spelled, 0, stem_length).view(pa.large_binary()))
+    stemmed = (pc.utf8_length(spelled).to_numpy() > stem_length)[numbers]
+    texts, grams = [owners_of(words.counts)[stemmed]], [stems[numbers[stemmed]]]
     for width in widths:
         owners, firsts = words.windows(width)
         texts.append(owners)
