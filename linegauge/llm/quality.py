@@ -52,14 +52,16 @@ class Rule:
 # The mere absence of a fault earns no vote: only signs of running prose speak for a text.
 RULES = (
     Rule("symbols", bad="n_symbols > 0.1 * n_words"),
+    Rule("letterless", bad="n_letterless_words > 0.3 * n_words"),
     Rule("capitals", bad="n_capital_words > 0.4 * n_words"),
     Rule("punctuation_runs", bad="n_punctuation_runs > 0.1 * n_words"),
     Rule("repeated_lines", bad="n_dup_lines > 0.3 * n_lines"),
     Rule("repeated_passages", bad="n_repeat_words > 0.2 * n_words"),
+    Rule("echoes", bad="n_echoes > 0.2 * n_words"),
     Rule("word_length", bad="word_chars NOT BETWEEN 3 * n_words AND 12 * n_words"),
-    Rule("plain_words", bad="n_plain_words < 0.65 * n_words", good="n_plain_words >= 0.8 * n_words"),
+    Rule("prose", bad="n_plain_words - n_echoes < 0.6 * n_words", good="n_plain_words - n_echoes >= 0.75 * n_words"),
     Rule("function_words", bad="n_function_words < 0.03 * n_words", good="n_function_words >= 0.1 * n_words"),
-    Rule("variety", bad="n_distinct_words < 2 * sqrt(n_words)", good="n_distinct_words >= 4 * sqrt(n_words)"),
+    Rule("variety", bad="n_distinct_words < 2 * sqrt(n_words)"),
 )
 
 
@@ -101,6 +103,10 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def _figures(text: Column, words: Column, lines: Column) -> dict[str, Column]:
     word_start, word_end = f"(?<![^{_SPACE}])", f"(?![^{_SPACE}])"
     plain_word = rf"""{word_start}["'(«„“¿¡]?\p{{L}}[\p{{L}}\p{{M}}'’-]*+["')»“”]?[.,;:!?]?["')»“”]?{word_end}"""
+
+    def is_echo(word: Column, place: Column) -> Column:
+        return word.eqNullSafe(F.get(words, place - 1))
+
     return {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
@@ -109,9 +115,11 @@ def _figures(text: Column, words: Column, lines: Column) -> dict[str, Column]:
         "n_repeat_words": _repeated_words(words),
         "n_lines": F.size(lines),
         "n_distinct_words": F.size(F.array_distinct(words)),
+        "n_echoes": F.size(F.filter(words, is_echo)),
+        "n_letterless_words": _count(text, rf"{word_start}[^\p{{L}}{_SPACE}]++{word_end}"),
         "n_plain_words": _count(text, plain_word),
         "n_capital_words": _count(text, r"\p{Lu}{2,}+"),
-        "n_function_words": F.size(F.filter(words, lambda word: word.isin(FUNCTION_WORDS))),
+        "n_function_words": F.size(F.filter(words, lambda word, n: word.isin(FUNCTION_WORDS) & ~is_echo(word, n))),
         "n_punctuation_runs": _count(text, "[!?#*$%&]{2,}+"),
     }
 
@@ -122,8 +130,10 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     - ``n_words``, ``n_distinct_words``, and ``word_chars``, the code points in words;
     - ``n_lines`` with a word, and ``n_dup_lines``, those of them that equal an earlier line;
     - ``n_repeat_words``, the words in runs of eight that occur twice or more, the first occurrence included;
+    - ``n_echoes``, the words that equal the word before them;
     - ``n_symbols``, the characters ``#*$%&|<>``, and ``n_punctuation_runs`` such as ``!!``;
-    - ``n_plain_words`` (letters with ordinary punctuation), ``n_capital_words`` and ``n_function_words``.
+    - ``n_plain_words`` (letters with ordinary punctuation), ``n_letterless_words``, ``n_capital_words``, and
+      ``n_function_words`` without their echoes.
     """
 
     def figures(parts: Column) -> Column:
