@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from linegauge.llm.arrays import in_longer_run, lists_of, merge_spans, owners_of, ranges, run_starts
 from linegauge.llm.excerpts import SPANS, Spans, maximal_spans, span_lists
-from linegauge.llm.frames import identified_texts, small_batches, whole_text, with_computed
+from linegauge.llm.frames import columns_except, identified_texts, small_batches, whole_text, with_computed
 from linegauge.llm.words import ASCII_NON_ALPHANUMERIC, Words, split_words
 from linegauge.sources.scratch import materialize, unique_name
 
@@ -226,7 +226,7 @@ def _with_hits_of_further_blocks(scanned: DataFrame, further: list[DataFrame]) -
         return [span_lists(maximal_spans(spans, counts.to_numpy()), len(spans))]
 
     inputs = [F.lit(""), F.col("hit_spans"), F.col("n_words")]
-    return with_computed(combined.drop(more), united, f"hit_spans {SPANS}", inputs)
+    return with_computed(combined, united, f"hit_spans {SPANS}", inputs).select(*columns_except(scanned))
 
 
 def _hit_struct() -> Column:
