@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from linegauge.functions.measures import names_where
 from linegauge.operators.rows import computed_once
 from linegauge.schemas import DURATION, VIN_LENGTH
+from linegauge.sources.raw import UNREAD_CELLS
 from linegauge.warehouse.cleansing import clean_log
 
 
@@ -42,6 +43,11 @@ def is_nonnegative(column: str, name: str | None = None, null_passes: bool = Fal
     return Rule(name or f"{column}_nonnegative", column, lambda value: value >= 0, null_passes)
 
 
+def was_readable(part: str) -> Rule:
+    """The CSV reader could make sense of this column's text, or of the record as a whole."""
+    return Rule(f"{part}_readable", UNREAD_CELLS, lambda unread: ~F.map_contains_key(unread, part), null_passes=True)
+
+
 LOG_RULES = (
     is_complete("vin"),
     has_length("vin", VIN_LENGTH),

@@ -21,6 +21,7 @@ CRITICAL = "CRITICAL"
 MINOR = "MINOR"
 
 VIN_LENGTH = 17
+SOUND_VIN = f"[A-Z0-9]{{{VIN_LENGTH}}}"
 VEHICLE_ATTRIBUTES = ("model", "trim", "color")
 
 

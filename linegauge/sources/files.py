@@ -13,7 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._jvm = spark.sparkContext._jvm
+        self._gateway, self._jvm = spark.sparkContext._gateway, spark.sparkContext._jvm
         self._path_class = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path_class(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -34,10 +34,6 @@ class Folder:
         names = [entry.getPath().getName() for entry in entries if entry.isDirectory()]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def total_bytes(self) -> int:
-        """The size of all files inside, or of the path itself if it is a file."""
-        return self._fs.getContentSummary(self._child("")).getLength() if self.has("") else 0
-
     def qualified(self, name: str = "") -> str:
         """The absolute address, with scheme, of this folder or something inside."""
         return self._fs.makeQualified(self._child(name)).toString()
@@ -50,18 +46,33 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Make a small file appear whole or not at all. Raises ``FileExistsError`` if it is there."""
-        target = self._child(name)
-        draft = self._child(posixpath.join(posixpath.dirname(name), f".{uuid.uuid4().hex}.draft"))
-        stream = self._fs.create(draft, False)
+    def first_line(self, name: str) -> str | None:
+        """The first line of a UTF-8 file, which may be compressed; None if the file is empty."""
+        path, io = self._child(name), self._jvm.java.io
+        codec = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._fs.getConf()).getCodec(path)
+        stream = codec.createInputStream(self._fs.open(path)) if codec else self._fs.open(path)
+        try:
+            return io.BufferedReader(io.InputStreamReader(stream, "UTF-8")).readLine()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create or replace a small file in one step, by renaming a finished draft."""
+        target = self._fs.makeQualified(self._child(name))
+        draft = self._path_class(target.getParent(), f".{uuid.uuid4().hex}.draft")
+        # The local file system's checksum would be a second file to rename.
+        is_local = target.toUri().getScheme() == "file"
+        fs = self._fs.getRawFileSystem() if is_local else self._fs
+        stream = fs.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            self._fs.delete(draft, False)
-            raise FileExistsError(target.toString())
+        if not (is_local and fs.rename(draft, target)):
+            hadoop = self._jvm.org.apache.hadoop.fs
+            overwrite = self._gateway.new_array(hadoop.Options.Rename, 1)
+            overwrite[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileContext.getFileContext(target.toUri(), fs.getConf()).rename(draft, target, overwrite)
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or subfolder a new name, or a place elsewhere inside this folder."""

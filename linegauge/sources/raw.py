@@ -1,14 +1,19 @@
 """The raw (bronze) tables, from Parquet files or from the plant's CSV exports."""
 
 import posixpath
+import re
+from collections import defaultdict
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache, partial
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from linegauge.operators.rows import stack
 from linegauge.schemas import EXPORTS, LOG, RAW_SCHEMAS
 from linegauge.session import run_together
 from linegauge.sources.files import Folder
@@ -22,43 +27,69 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file up to this size costs little when a single task has to read it.
-WHOLE_FILE_BYTES = 1 << 30
+# A column with the text that couldn't be read: a cell's under its column name, a damaged record's under WHOLE_RECORD.
+UNREAD_CELLS = "unread_cells"
+WHOLE_RECORD = "record"
+
+# Marks a folder from write_csv, whose files are sound, share one header and may have line breaks inside quotes.
+_OWN_EXPORT = "_QUOTED_LINE_BREAKS"
+_HEADERS_AT_ONCE = 32
 _ROW_IN_TASK_BITS = (1 << 33) - 1
 
 
-def _needs_whole_files(spark: SparkSession, path: str) -> bool:
-    """Whether to read each file in one task, the only way to read line breaks inside quotes.
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under ``path`` in groups with equal first lines. Only that line of each file is read."""
+    files = sorted(map(unquote, spark.read.text(path).inputFiles()))
+    groups = defaultdict(list)
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        for file, header in zip(files, pool.map(lambda file: Folder(spark, file).first_line(""), files)):
+            if header is not None:
+                groups[header].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", file))
+    return list(groups.values()) if len(groups) > 1 else [[path]]
 
-    Large files are split among tasks, unless some line leaves a quote open.
-    """
-    if Folder(spark, path).total_bytes() <= WHOLE_FILE_BYTES:
-        return True
-    if spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] <= WHOLE_FILE_BYTES:
-        return True
-    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+def _read_alike(spark: SparkSession, paths: list[str], schema: StructType, multiline: bool) -> DataFrame:
+    """Read files that share one header."""
+    options = {**CSV_DIALECT, "multiLine": multiline, "columnNameOfCorruptRecord": UNREAD_CELLS}
+    header = spark.read.options(**options).csv(paths).schema
+    if missing := [name for name in schema.names if name not in header.names]:
+        raise ValueError(f"{paths[0]} lacks the columns {', '.join(missing)}")
+    cells = spark.read.options(**options).schema(StructType([*header]).add(UNREAD_CELLS, "string")).csv(paths)
+    declared = {field.name: F.col(field.name).try_cast(field.dataType) for field in schema}
+    further = [F.col(quote_name(name)) for name in header.names if name not in declared]
+    texts = {WHOLE_RECORD: F.col(UNREAD_CELLS)} | {
+        name: F.when(declared[name].isNull(), F.col(name)) for name in typed_columns(schema)
+    }
+    unread = F.map_filter(F.map_from_arrays(F.lit(list(texts)), F.array(*texts.values())), lambda _, v: v.isNotNull())
+    has_unread = F.coalesce(*texts.values()).isNotNull()
+    return cells.select(*declared.values(), *further, F.when(has_unread, unread).alias(UNREAD_CELLS))
+
+
+def typed_columns(schema: StructType) -> list[str]:
+    """The columns whose text has to be converted, which can fail."""
+    return [field.name for field in schema if field.dataType != StringType()]
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool | None = None
+    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = False, keep_unread: bool = False
 ) -> DataFrame:
     """Read a CSV file or folder of files. Empty cells are null.
 
-    Columns are matched to ``schema`` by header name: a value that doesn't fit its type is null, a missing
-    column is an error and further columns are kept as text. Without a schema the types are inferred,
-    which costs another pass. ``multiline`` tells whether values hold line breaks, if that is known.
+    Every line is a record, so files of any size are split among tasks, and damage such as an unclosed quote costs
+    only its own line, which is read as far as it goes. ``multiline`` allows line breaks inside quotes instead; each
+    file is then read by one task and must be sound. It is implied for a folder from :func:`write_csv`.
+
+    Columns are matched to ``schema`` by each file's own header: a value that doesn't fit its type is null, a missing
+    column is an error and further columns are kept as text. ``keep_unread`` adds :data:`UNREAD_CELLS`, which is null
+    for a sound record. Without a schema the types are inferred, which costs another pass and needs equal headers.
     """
-    if multiline is None:
-        multiline = _needs_whole_files(spark, path)
-    reader = spark.read.options(**CSV_DIALECT, multiLine=multiline, enforceSchema=False)
+    is_own = Folder(spark, path).has(_OWN_EXPORT)
     if schema is None:
-        return reader.csv(path, inferSchema=True)
-    cells = reader.csv(path)
-    if missing := [name for name in schema.names if name not in cells.columns]:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    declared = [F.col(field.name).try_cast(field.dataType) for field in schema]
-    further = [F.col(quote_name(name)) for name in cells.columns if name not in schema.names]
-    return cells.select(*declared, *further)
+        reader = spark.read.options(**CSV_DIALECT, multiLine=multiline or is_own)
+        return reader.csv(path, inferSchema=True, enforceSchema=False)
+    groups = [[path]] if is_own else _files_by_header(spark, path)
+    rows = stack(_read_alike(spark, paths, schema, multiline or is_own) for paths in groups)
+    return rows if keep_unread else rows.drop(UNREAD_CELLS)
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -77,6 +108,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files that :func:`read_csv` reads back unchanged, but for empty text."""
     rows.write.options(**CSV_DIALECT, quoteAll=True).csv(path)
+    Folder(rows.sparkSession, path).write_text(_OWN_EXPORT, "")
 
 
 def quote_name(name: str) -> str:
@@ -103,9 +135,21 @@ class RawTables:
         return cls(open_table)
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, folder: str, schemas: Mapping[str, StructType] = RAW_SCHEMAS) -> Self:
-        """Tables stored as ``<folder>/<name>.csv``."""
-        return cls(lambda name: read_csv(spark, posixpath.join(folder, f"{name}.csv"), schemas[name]))
+    def from_csv(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        schemas: Mapping[str, StructType] = RAW_SCHEMAS,
+        multiline: bool = False,
+        keep_unread: bool = False,
+    ) -> Self:
+        """Tables stored as ``<folder>/<name>.csv``; see :func:`read_csv`. ``keep_unread`` applies to the log."""
+
+        def open_table(name: str) -> DataFrame:
+            path = posixpath.join(folder, f"{name}.csv")
+            return read_csv(spark, path, schemas[name], multiline, keep_unread and name == LOG)
+
+        return cls(open_table)
 
     @property
     def log(self) -> DataFrame:
