@@ -12,11 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 from linegauge.functions.timestamps import RECOVERY_LAYOUTS
 from linegauge.models.inspections import MODELS, starts_from
 from linegauge.plans.backfill import backfill_timestamps
-from linegauge.plans.bronze import ingest_lines, store_profile
+from linegauge.plans.bronze import ingest_lines, load_exports, store_profile
 from linegauge.plans.dimensions import merge_vehicle_revisions, store_vehicle_history
-from linegauge.plans.gold import apply_deliveries, refresh_fact, refresh_summaries, silver_to_gold
+from linegauge.plans.gold import correct_lake, refresh_gold, refresh_summaries, restate_vehicles, silver_to_gold
+from linegauge.plans.housekeeping import compact, unused_folders
 from linegauge.plans.lake import Gold, Layer, Silver
-from linegauge.plans.silver import LoadRefusedError, Policy, bronze_to_silver, correct_silver
+from linegauge.plans.publish import publish_lake
+from linegauge.plans.silver import LoadRefusedError, Policy, bronze_to_silver
 from linegauge.plans.workflow import STAGES, run_workflow
 from linegauge.registry import QUERIES
 from linegauge.schemas import INSPECTION_CORRECTIONS, VEHICLE_REVISIONS
@@ -52,19 +54,19 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean the four CSV exports, check their quality and overwrite the silver tables."""
-    result = bronze_to_silver(spark, args.bronze, args.silver, args.policy, args.run_id, args.by_date, args.text_ids)
+    result = bronze_to_silver(spark, args.bronze, args.silver, args.policy, args.run_id, args.text_ids, args.multiline)
     result.require_accepted()
     print(f"loaded; failed rules: {', '.join(result.failed_rules) or 'none'}")
 
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Overwrite the star schema and the marts from the silver tables."""
-    silver_to_gold(spark, args.silver, args.gold)
+    silver_to_gold(spark, args.silver, args.gold, args.deduplicate)
 
 
 def _workflow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run or resume the whole chain in a lake with the folders bronze, silver and gold."""
-    options = {"by_date": args.by_date, "text_ids": args.text_ids}
+    options = {name: getattr(args, name) for name in ("deduplicate", "file_format", "text_ids", "multiline")}
     stages = run_workflow(spark, args.lake, args.run_id, args.database, args.policy, args.last_stage, **options)
     print(f"stages run: {', '.join(stages) or 'none'}")
 
@@ -75,17 +77,28 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"accepted {accepted.read().count()} lines, rejected {rejected.read().count()}")
 
 
+def _append(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the sound lines of further log exports to the silver log, and account for the damaged ones."""
+    silver = Silver(spark, args.silver)
+    load_exports(read_csv_lines(spark, args.exports), silver, args.run_id)
+    _deliver(silver.line_counts().read(), args)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish silver and gold as plain folders under <lake>/published, for other tools to read."""
+    print("\n".join(publish_lake(spark, args.lake, args.file_format).values()))
+
+
 def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Profile the four CSV exports and store the findings."""
-    _deliver(store_profile(RawTables.from_csv(spark, args.bronze), Layer(spark, args.target)), args)
+    raw = RawTables.from_csv(spark, args.bronze, multiline=args.multiline)
+    _deliver(store_profile(raw, Layer(spark, args.target)), args)
 
 
 def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge a Parquet table of corrections into silver and the fact, and refresh the dates it touches."""
+    """Merge a Parquet table of corrections into silver, and refresh the dates it touches in gold."""
     corrections = spark.read.schema(INSPECTION_CORRECTIONS).parquet(args.corrections)
-    silver = Silver.of_lake(spark, args.lake)
-    correct_silver(silver, corrections, silver.table("defects").read())
-    apply_deliveries(Gold.of_lake(spark, args.lake), corrections)
+    correct_lake(Silver.of_lake(spark, args.lake), Gold.of_lake(spark, args.lake), corrections)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -95,10 +108,15 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recompute the marts for the dates on which the fact has changed."""
-    gold = Gold(spark, args.gold)
     if args.from_silver:
-        refresh_fact(Silver(spark, args.from_silver), gold)
-    refresh_summaries(gold)
+        refresh_gold(spark, args.from_silver, args.gold)
+    else:
+        refresh_summaries(Gold(spark, args.gold))
+
+
+def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a Parquet table of vehicle revisions into dim_vehicle, and restate the marts' dates that it touches."""
+    restate_vehicles(Gold(spark, args.gold), spark.read.schema(VEHICLE_REVISIONS).parquet(args.revisions))
 
 
 def _revise(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -144,8 +162,8 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a table's appended folders, and list the folders that it no longer reads."""
     table = Table(spark, args.table)
-    table.compact()
-    print("\n".join(table.unused_folders()))
+    compact(table)
+    print("\n".join(unused_folders(table)))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -156,7 +174,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 _OPTIONS = {
     "--policy": {"choices": [policy.value for policy in Policy], "default": Policy.REPORT},
     "--run-id": {"help": "name under which the rule results are published"},
-    "--by-date": {"action": "store_true", "help": "store one folder per date from the start, ready for corrections"},
+    "--multiline": {"action": "store_true", "help": "allow line breaks inside quotes; files are then not split"},
+    "--deduplicate": {"action": "store_true", "help": "keep one row per inspection id in the fact and the marts"},
+    "--file-format": {"default": "parquet", "help": "format of the published tables, any that Spark can write"},
     "--text-ids": {"action": "store_true", "help": "keep inspection ids as text instead of reading them as numbers"},
     "--database": {"default": "gold"},
     "--last-stage": {"choices": STAGES, "default": STAGES[-1]},
@@ -172,14 +192,20 @@ _OPTIONS = {
     "name": {"choices": list(QUERIES), "metavar": "name", "help": "one of: " + ", ".join(QUERIES)},
 }
 _COMMANDS = {
-    "silver": (_silver, "bronze silver --policy --run-id --by-date --text-ids"),
-    "gold": (_gold, "silver gold"),
-    "workflow": (_workflow, "lake run_id --database --policy --last-stage --by-date --text-ids"),
+    "silver": (_silver, "bronze silver --policy --run-id --text-ids --multiline"),
+    "gold": (_gold, "silver gold --deduplicate"),
+    "workflow": (
+        _workflow,
+        "lake run_id --database --policy --last-stage --text-ids --multiline --deduplicate --file-format",
+    ),
+    "publish": (_publish, "lake --file-format"),
+    "append": (_append, "exports silver --run-id --output --rows"),
     "ingest": (_ingest, "exports target"),
-    "profile": (_profile, "bronze target --output --rows"),
+    "profile": (_profile, "bronze target --multiline --output --rows"),
     "correct": (_correct, "lake corrections"),
     "backfill": (_backfill, "silver --layouts"),
     "refresh": (_refresh, "gold --from-silver"),
+    "restate": (_restate, "gold revisions"),
     "revise": (_revise, "lake revisions"),
     "train": (_train, "kind data_dir model --before"),
     "score": (_score, "kind data_dir model --since --output --rows"),

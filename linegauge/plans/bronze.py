@@ -1,36 +1,76 @@
-"""Jobs on the raw layer: ingesting damaged exports and profiling the raw tables."""
+"""Jobs on the raw layer: loading damaged exports and profiling the raw tables."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linegauge.plans.lake import Layer
+from linegauge.operators.lookup import lookup, measured
+from linegauge.operators.rows import stack
+from linegauge.plans.lake import EXPORT_COLUMNS, Layer, Silver, with_date_key
+from linegauge.plans.silver import publish_rule_results
 from linegauge.quality import profiling
-from linegauge.quality.csv_exports import OK, classify_lines
-from linegauge.schemas import LOG
+from linegauge.quality.csv_exports import BAD_NUMBER, MALFORMED, OK, classify_lines
+from linegauge.quality.rules import evaluate_rules
+from linegauge.schemas import INSPECTION_LOGS, LOG
 from linegauge.session import run_together
 from linegauge.sources.raw import RawTables
-from linegauge.sources.scratch import materialize, temporary_steps
+from linegauge.sources.scratch import materialize, temporary_steps, unique_name
 from linegauge.sources.tables import Table
+from linegauge.warehouse.cleansing import clean_log
+
+
+def _sort_out(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sound lines as typed rows, and the others with their status and text. Every line is parsed once."""
+    is_ok = F.col("status") == OK
+    checked = materialize(classify_lines(lines).withColumn("line_text", F.when(~is_ok, F.col("line_text"))))
+    damaged = checked.where(~is_ok).select("line_id", "file_id", "status", "line_text")
+    return checked.where(is_ok).select(*EXPORT_COLUMNS, *INSPECTION_LOGS.names), damaged
 
 
 def ingest_lines(lines: DataFrame, bronze: Layer) -> tuple[Table, Table]:
     """Store the sound lines of log exports as typed rows, and the others with their text and status.
 
-    Returns the two tables, ``typed_inspection_logs`` and ``quality/rejected_lines``. Every line is parsed once,
-    and no content can fail the job.
+    Returns the two tables, ``typed_inspection_logs`` and ``quality/rejected_lines``. No content can fail the job.
     """
-    accepted, rejected = bronze.table(f"typed_{LOG}"), bronze.quarantine("lines")
-    is_ok = F.col("status") == OK
+    tables = bronze.table(f"typed_{LOG}"), bronze.quarantine("lines")
     with temporary_steps(bronze.spark):
-        checked = materialize(classify_lines(lines).withColumn("line_text", F.when(~is_ok, F.col("line_text"))))
+        run_together(bronze.spark, *[partial(table.overwrite, rows) for table, rows in zip(tables, _sort_out(lines))])
+    return tables
+
+
+def _from_new_files(rows: DataFrame, table: Table) -> DataFrame:
+    """The ``rows`` of the files from which ``table`` has nothing yet."""
+    if not table.exists or "file_id" not in table.current.schema.names:
+        return rows
+    return lookup(rows, measured(table.read().select("file_id").dropna().distinct()), "file_id", "left_anti")
+
+
+def load_exports(lines: DataFrame, silver: Silver, run_id: str | None = None) -> None:
+    """Add the sound lines of further log exports to the silver log, cleaned and with their ``file_id`` and ``line_id``.
+
+    Damaged lines go to ``quality/rejected_lines``, each file's counts to ``quality/line_counts``, and the added
+    rows' rule results to the metrics table; failed rules stop nothing. Every table takes a file whole and once, so
+    the job can be run again after a stop, and a file that comes a second time changes nothing.
+    """
+
+    def append_new(table: Table, rows: DataFrame) -> None:
+        table.append(_from_new_files(rows, table))
+
+    with temporary_steps(silver.spark):
+        sound, damaged = _sort_out(lines)
+        statuses = stack([sound.select("file_id", F.lit(OK).alias("status")), damaged, lines.select("file_id")])
+        tallies = [F.count_if(F.col("status") == status).alias(status) for status in (OK, MALFORMED, BAD_NUMBER)]
         run_together(
-            bronze.spark,
-            partial(accepted.overwrite, checked.where(is_ok).drop("status", "line_text")),
-            partial(rejected.overwrite, checked.where(~is_ok).select("line_id", "file_id", "status", "line_text")),
+            silver.spark,
+            partial(append_new, silver.quarantine("lines"), damaged),
+            partial(append_new, silver.line_counts(), statuses.groupBy("file_id").agg(*tallies)),
         )
-    return accepted, rejected
+        log = silver.log()
+        added = clean_log(_from_new_files(sound, log), silver.table("defects").read(), keep_unread=True)
+        if not added.isEmpty():
+            publish_rule_results(silver.metrics(), evaluate_rules(added), "exports", run_id or unique_name("run"))
+        log.append(with_date_key(added), new_columns=EXPORT_COLUMNS)
 
 
 def store_profile(raw: RawTables, output: Layer, sample_rows: int = 5) -> DataFrame:

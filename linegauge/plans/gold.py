@@ -1,6 +1,10 @@
-"""Building the gold layer, and keeping it current as the fact changes."""
+"""Building the gold layer, and keeping it current as silver, the fact or the vehicles change.
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+Every derived table notes the folders that it was computed from, date by date. A refresh compares that note with the
+folders of today and recomputes the dates that differ, so one that was missed or stopped is made up by the next.
+"""
+
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -8,15 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linegauge.functions.calendar import month_key
+from linegauge.operators.lookup import lookup
+from linegauge.operators.rows import stack
 from linegauge.plans.lake import FACT, Gold, Silver
-from linegauge.plans.merge import merge_corrections
-from linegauge.plans.silver import quarantine_corrections
-from linegauge.schemas import LOG, MASTERS
+from linegauge.plans.merge import distinct_values, merge_corrections
+from linegauge.plans.silver import correct_silver, quarantine_corrections
+from linegauge.schemas import MASTERS
 from linegauge.session import run_together
-from linegauge.sources.scratch import materialize, temporary_steps
-from linegauge.sources.tables import Notes, Table
+from linegauge.sources.scratch import materialize, temporary_steps, unique_name
+from linegauge.sources.tables import Notes, Table, partition_of
 from linegauge.warehouse import marts, star
 from linegauge.warehouse.corrections import latest_corrections
+from linegauge.warehouse.vehicles import newer_revisions
 
 
 @dataclass(frozen=True)
@@ -29,50 +36,44 @@ class Summary:
 
 
 DIMENSIONS = {"dim_vehicle": star.dim_vehicle, "dim_station": star.dim_station, "dim_defect": star.dim_defect}
-SUMMARIES = {
-    "dim_date": Summary(marts.work_tally, star.dim_date),
+MARTS = {
     "agg_daily_defects_by_model": Summary(marts.defect_tally, marts.daily_defects_by_model, ("dim_defect",)),
     "agg_station_bottlenecks": Summary(marts.work_tally, marts.station_bottlenecks, ("dim_station",)),
     "agg_quality_by_color": Summary(marts.defect_tally, marts.quality_by_color, ("dim_defect",)),
     "agg_shift_performance": Summary(marts.work_tally, marts.shift_performance),
 }
-# Notes by which the summaries and the fact remember the versions that they were derived from.
-_BUILT_FROM = "built_from"
-_LOG_VERSION = "silver_log_version"
+SUMMARIES = {"dim_date": Summary(marts.work_tally, star.dim_date), **MARTS}
 
+# The notes: the sources that bear on all rows, those that bear on one date each, and the kind of fact.
+_SOURCES, _DATED_SOURCES, _DEDUPLICATED = "sources", "dated_sources", "deduplicated"
 
-def store_dimensions(gold: Gold, vehicles: DataFrame, stations: DataFrame, defects: DataFrame) -> None:
-    """Overwrite the three dimensions that come from the masters."""
-    writes = [
-        partial(gold.table(name).overwrite, build(master))
-        for (name, build), master in zip(DIMENSIONS.items(), (vehicles, stations, defects), strict=True)
-    ]
-    run_together(gold.spark, *writes)
+
+def _dated_folders(table: Table) -> list[list]:
+    return [[partition_of(folder), folder] for folder in table.folders]
 
 
-def _outdated_dates(inputs: Mapping[str, Table], summaries: Iterable[Table]) -> set[str | None] | None:
-    """The dates on which ``summaries`` lag behind their ``inputs``, or None if that may be all of them."""
-    fact, dates = inputs[FACT], set()
-    for summary in summaries:
-        built_from = summary.notes.get(_BUILT_FROM)
-        if not built_from or any(built_from[name] != inputs[name].number for name in DIMENSIONS):
-            return None
-        changed = fact.changed_partitions(fact.version(built_from[FACT]))
-        if changed is None:
-            return None
-        dates |= changed
-    return dates
+def _outdated_dates(table: Table, notes: Notes) -> set[str | None] | None:
+    """The dates on which the sources of ``table`` differ from those in ``notes``; None if that may be all."""
+    if table.notes.get(_SOURCES) != notes[_SOURCES]:
+        return None
+    then, now = (set(map(tuple, each[_DATED_SOURCES])) for each in (table.notes, notes))
+    return {date for date, _ in then ^ now}
 
 
 def _refresh_from_tally(tally: Callable, inputs: Mapping[str, Table], summaries: Mapping[str, Table]) -> None:
-    """Update the ``summaries`` that share ``tally`` in one pass, and note the versions of their inputs."""
-    notes = {_BUILT_FROM: {name: table.number for name, table in inputs.items()}}
-    outdated = {name: table for name, table in summaries.items() if table.notes != notes}
-    if not outdated:
+    """Update the ``summaries`` that share ``tally`` in one pass."""
+    notes = {
+        _SOURCES: [inputs[name].notes.get(_SOURCES, inputs[name].folders) for name in DIMENSIONS],
+        _DATED_SOURCES: _dated_folders(inputs[FACT]) + inputs["dim_vehicle"].notes.get(_DATED_SOURCES, []),
+    }
+    lags = {name: _outdated_dates(table, notes) for name, table in summaries.items() if table.notes != notes}
+    if not lags:
         return
-    dates = _outdated_dates(inputs, outdated.values())
+    dates = None if None in lags.values() else set().union(*lags.values())
+    if dates is not None and dates >= inputs[FACT].partitions():
+        dates = None
     cells = tally(inputs[FACT].read(dates), inputs["dim_vehicle"].read())
-    if len(outdated) > 1:
+    if len(lags) > 1:
         cells = materialize(marts.add_up(cells))
 
     def write(summary: Summary, table: Table) -> None:
@@ -82,20 +83,20 @@ def _refresh_from_tally(tally: Callable, inputs: Mapping[str, Table], summaries:
         else:
             table.replace_partitions(dates, rows, notes)
 
-    run_together(cells.sparkSession, *[partial(write, SUMMARIES[name], table) for name, table in outdated.items()])
+    run_together(cells.sparkSession, *[partial(write, SUMMARIES[name], summaries[name]) for name in lags])
 
 
-def refresh_summaries(gold: Gold, names: Sequence[str] = tuple(SUMMARIES), by_date: bool = True) -> None:
+def refresh_summaries(gold: Gold, names: Sequence[str] = tuple(SUMMARIES)) -> None:
     """Bring the date dimension and the marts in line with the stored fact, in at most two passes over it.
 
-    Only the dates on which the fact differs from the version they were built from are recomputed, whichever
-    job changed it, so a refresh that was missed or stopped is made up by the next. After a change to a
-    dimension all dates are. ``by_date`` stores the summaries in one folder per date, ready for the next time.
+    Only the dates on which the fact has changed or a vehicle was revised are recomputed, whichever job did that.
+    After a new load of a dimension all dates are.
     """
     inputs = {name: gold.table(name) for name in (FACT, *DIMENSIONS)}
     sharing: dict[Callable, dict[str, Table]] = {}
     for name in names:
-        sharing.setdefault(SUMMARIES[name].tally, {})[name] = gold.table(name, "date_key" if by_date else None)
+        if name in MARTS or not inputs[FACT].notes.get(_DEDUPLICATED):
+            sharing.setdefault(SUMMARIES[name].tally, {})[name] = gold.table(name, "date_key")
     passes = [partial(_refresh_from_tally, tally, inputs, summaries) for tally, summaries in sharing.items()]
     with temporary_steps(gold.spark):
         run_together(gold.spark, *passes)
@@ -105,43 +106,63 @@ def _fact_of(cleaned: DataFrame) -> DataFrame:
     return star.fact_inspections(cleaned, keep=[name for name in cleaned.columns if name == "correction_id"])
 
 
-def _overwrite_fact(log: Table, gold: Gold) -> None:
-    """The fact takes over the log's date folders, if it has any, so that its rows needn't be shuffled."""
-    fact, rows = gold.table(FACT, log.partition_by), _fact_of(log.read())
-    staged = fact.stage(in_place=rows) if log.partition_by else fact.stage(rows)
-    fact.publish(staged, {_LOG_VERSION: log.number})
+def _derive_fact(log: Table, gold: Gold, deduplicate: bool, rebuild: bool) -> None:
+    """The fact takes over the log's date folders, so that its rows needn't be shuffled unless to drop repeats."""
+    fact, notes = gold.fact(), {_SOURCES: [], _DATED_SOURCES: _dated_folders(log), _DEDUPLICATED: deduplicate}
+    dates = None if rebuild else _outdated_dates(fact, notes)
+    if dates == set():
+        return
+    if deduplicate:
+        every_row = _fact_of(log.read())
+        gold.table("dim_date", "date_key").overwrite(star.dim_date(every_row))
+        fact.overwrite(star.one_row_per_inspection(every_row), notes)
+    elif dates is None:
+        fact.publish(fact.stage(in_place=_fact_of(log.read())), notes)
+    else:
+        fact.replace_partitions(dates, None, notes, _fact_of(log.read(dates)), new_columns=["correction_id"])
+
+
+def _derive_gold(silver: Silver, gold: Gold, deduplicate: bool, rebuild: bool) -> None:
+    writes = [partial(_derive_fact, silver.log(), gold, deduplicate, rebuild)]
+    for (name, build), master in zip(DIMENSIONS.items(), map(silver.table, MASTERS), strict=True):
+        dimension = gold.table(name)
+        if rebuild or dimension.notes.get(_SOURCES) != master.folders:
+            writes.append(partial(dimension.overwrite, build(master.read()), {_SOURCES: master.folders}))
+    run_together(gold.spark, *writes)
+    refresh_summaries(gold)
 
 
-def refresh_fact(silver: Silver, gold: Gold) -> None:
-    """Derive the fact anew for the dates on which the silver log has changed since the fact was derived.
+def silver_to_gold(spark: SparkSession, silver_folder: str, gold_folder: str, deduplicate: bool = False) -> None:
+    """The modelling job: overwrite four dimensions, the fact and four marts from the stored silver tables.
 
-    This carries streamed reports, corrections and backfills from silver to gold without a full rebuild.
+    Silver is read once, and the summaries read only their columns of the written fact. With ``deduplicate`` the
+    fact, and so the marts, keep one row per inspection id; the date dimension still covers the whole log.
     """
-    log, fact = silver.table(LOG), gold.fact()
-    derived_from = fact.notes.get(_LOG_VERSION, 0)
-    if derived_from == log.number:
-        return
-    dates = log.changed_partitions(log.version(derived_from))
-    if dates is None:
-        _overwrite_fact(log, gold)
-    else:
-        rows = _fact_of(log.read(dates))
-        fact.add_columns(rows.schema)
-        fact.replace_partitions(dates, rows, {_LOG_VERSION: log.number})
+    _derive_gold(Silver(spark, silver_folder), Gold(spark, gold_folder), deduplicate, rebuild=True)
 
 
-def silver_to_gold(spark: SparkSession, silver_folder: str, gold_folder: str) -> None:
-    """The modelling job: overwrite four dimensions, the fact and four marts from the stored silver tables.
+def refresh_gold(spark: SparkSession, silver_folder: str, gold_folder: str) -> None:
+    """Carry the dates that have changed in silver since the last run into the fact, the date dimension and the marts.
 
-    Silver is read once. The summaries read only their columns of the written fact.
+    This follows streamed reports, further exports, corrections and backfills. A de-duplicated fact is derived anew
+    as a whole, since an inspection's rows may lie on any dates.
     """
-    silver, gold = Silver(spark, silver_folder), Gold(spark, gold_folder)
-    run_together(
-        spark,
-        partial(_overwrite_fact, silver.table(LOG), gold),
-        lambda: store_dimensions(gold, *[silver.table(name).read() for name in MASTERS]),
-    )
-    refresh_summaries(gold, by_date=False)
+    gold = Gold(spark, gold_folder)
+    _derive_gold(Silver(spark, silver_folder), gold, gold.fact().notes.get(_DEDUPLICATED, False), rebuild=False)
+
+
+def _by_month(rows: DataFrame, time: str) -> Iterator[tuple[int, int, DataFrame]]:
+    """Each month of ``time`` as yyyyMM, oldest first, with the number of its rows and those rows."""
+    month = month_key(F.col(time))
+    for value, size in sorted(rows.groupBy(month).count().collect()):
+        yield value, size, rows.where(month == value)
+
+
+def correct_lake(silver: Silver, gold: Gold, corrections: DataFrame) -> None:
+    """Merge corrections into silver as one delivery per month of receipt, refreshing gold after each."""
+    for _, _, delivery in _by_month(corrections, "received_at"):
+        correct_silver(silver, delivery, silver.table("defects").read())
+        refresh_gold(gold.spark, silver.folder, gold.folder)
 
 
 def correct_fact(gold: Gold, corrections: DataFrame, defects: DataFrame, notes: Notes | None = None) -> None:
@@ -155,17 +176,43 @@ def correct_fact(gold: Gold, corrections: DataFrame, defects: DataFrame, notes:
 
 
 def apply_deliveries(gold: Gold, corrections: DataFrame, summaries: Sequence[str] = tuple(SUMMARIES)) -> list[int]:
-    """Apply corrections as one delivery per month of receipt, refreshing ``summaries`` after each.
+    """Merge corrections straight into the fact, a month of receipt at a time, refreshing ``summaries`` after each.
 
     The fact records each delivery and its size along with its rows. A restart skips those, but takes up a
     month again that has grown since. Returns the months, as yyyyMM, that this call applied.
     """
-    month = month_key(F.col("received_at"))
     applied = []
-    for delivery, size in sorted(corrections.groupBy(month).count().collect()):
-        note = f"delivery_{delivery}"
+    for month, size, delivery in _by_month(corrections, "received_at"):
+        note = f"delivery_{month}"
         if gold.fact().notes.get(note) != size:
-            correct_fact(gold, corrections.where(month == delivery), gold.table("dim_defect").read(), {note: size})
-            applied.append(delivery)
+            correct_fact(gold, delivery, gold.table("dim_defect").read(), {note: size})
+            applied.append(month)
         refresh_summaries(gold, summaries)
     return applied
+
+
+def _revise_dimension(gold: Gold, revisions: DataFrame) -> None:
+    """Merge ``revisions`` into ``dim_vehicle``, and in the same step note the dates on which their vins were seen."""
+    vehicles = gold.table("dim_vehicle")
+    revised = materialize(newer_revisions(vehicles.read(), revisions))
+    if revised.isEmpty():
+        return
+    vins, stamp = revised.select("vin"), unique_name("revision")
+    inspected = lookup(gold.fact().read().select("vin", "date_key"), vins, "vin", "left_semi")
+    stamps = dict(vehicles.notes.get(_DATED_SOURCES, []))
+    stamps |= dict.fromkeys(distinct_values(inspected, F.col("date_key").cast("string")), stamp)
+    notes = {_SOURCES: vehicles.notes.get(_SOURCES, vehicles.folders), _DATED_SOURCES: list(stamps.items())}
+    vehicles.overwrite(stack([lookup(vehicles.read(), vins, "vin", "left_anti"), revised]), notes)
+
+
+def restate_vehicles(gold: Gold, revisions: DataFrame) -> None:
+    """Merge vehicle revisions into ``dim_vehicle`` month by month, and restate the marts after each.
+
+    A vin's latest revision replaces all its rows, also for earlier inspections. The marts are recomputed only for the
+    dates on which a revised vehicle was inspected, and the fact is never rewritten. Revisions may repeat or come in
+    any order. A later load of the vehicle master undoes them.
+    """
+    for _, _, delivery in _by_month(revisions, "changed_at"):
+        with temporary_steps(gold.spark):
+            _revise_dimension(gold, delivery)
+        refresh_summaries(gold, tuple(MARTS))

@@ -1,7 +1,7 @@
 """Where the tables of the silver and gold layers are stored.
 
-A full load writes the log and the fact straight from its scan, without a shuffle. Jobs that change only some
-rows keep them in one folder per date instead, and from then on full loads do so too.
+The log, the fact and the daily summaries have one folder per date from their first load on, so that every later
+change rewrites only its own dates.
 """
 
 import posixpath
@@ -13,15 +13,21 @@ from pyspark.sql import functions as F
 
 from linegauge.functions.calendar import date_key
 from linegauge.schemas import LOG
+from linegauge.sources.raw import UNREAD_CELLS
 from linegauge.sources.tables import Table
 from linegauge.warehouse.cleansing import UNREAD_TIME
 
 FACT = "fact_inspections"
+# A streamed report's values before cleansing, and the place of a row in a further export.
+AS_SENT = "as_sent"
+EXPORT_COLUMNS = ("file_id", "line_id")
+# What jobs record beside a row of the log or the fact, as far as they have run. It is no part of the table's schema.
+BOOKKEEPING_COLUMNS = (UNREAD_TIME, UNREAD_CELLS, "correction_id", AS_SENT, *EXPORT_COLUMNS)
 
 
 @dataclass(frozen=True)
 class Layer:
-    """A folder with one subfolder per table. Every call opens the table's latest version."""
+    """A folder with one subfolder per table. Every call opens the table as it is now."""
 
     spark: SparkSession
     folder: str
@@ -44,23 +50,27 @@ class Silver(Layer):
     """The cleaned log, the three masters, and what the quality checks found."""
 
     def log(self) -> Table:
-        """The cleaned log, to be written in one folder per date."""
+        """The cleaned log."""
         return self.table(LOG, "date_key")
 
     def read_log(self) -> DataFrame:
-        """The cleaned log's rows, without the columns that only serve their layout and a backfill."""
-        return self.log().read().drop("date_key", UNREAD_TIME)
+        """The cleaned log's rows, without the columns that only serve their layout and later repairs."""
+        return self.log().read().drop("date_key", UNREAD_TIME, UNREAD_CELLS)
 
     def metrics(self) -> Table:
         """The rule results of all runs."""
         return self.table("quality/rule_results", "run_id")
 
+    def line_counts(self) -> Table:
+        """For each further export, how many of its lines were sound and how many damaged."""
+        return self.table("quality/line_counts")
+
 
 class Gold(Layer):
     """The star schema and the marts."""
 
     def fact(self) -> Table:
-        """The inspection fact, to be written in one folder per date."""
+        """The inspection fact."""
         return self.table(FACT, "date_key")
 
 

@@ -1,6 +1,9 @@
 """Changing some rows of a stored table while rewriting only the partitions that hold them."""
 
 from collections.abc import Collection, Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,16 +13,31 @@ from linegauge.operators.rows import stack
 from linegauge.sources.scratch import materialize
 from linegauge.sources.tables import Notes, Table
 
+_ID_CELLS = 4096
+_MOST_ID_RANGES = 16
+
 
 def distinct_values(rows: DataFrame, value: Column | str) -> list:
     """The values of a calendar column such as a partition key, whose number doesn't grow with the rows."""
     return [row[0] for row in rows.select(value).distinct().collect()]
 
 
+def id_ranges(rows: DataFrame) -> list[tuple[int, int]]:
+    """A few ranges that hold all inspection ids of ``rows`` and leave out the widest gaps between them."""
+    ids, key = rows.select("inspection_id").dropna(), F.col("inspection_id")
+    lowest, highest = ids.agg(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return []
+    cell = F.shiftright(key, ((highest - lowest) // _ID_CELLS).bit_length())
+    cells = sorted(row[1:] for row in ids.groupBy(cell).agg(F.min(key), F.max(key)).collect())
+    by_gap = sorted(range(1, len(cells)), key=lambda after: cells[after - 1][1] - cells[after][0])
+    cuts = [0, *sorted(by_gap[: _MOST_ID_RANGES - 1]), len(cells)]
+    return [(cells[first][0], cells[end - 1][1]) for first, end in pairwise(cuts)]
+
+
 def _within_ids_of(rows: DataFrame) -> Column:
-    """A filter for the range of inspection ids in ``rows``. Ids rise with time, so it skips most files."""
-    lowest, highest = rows.agg(F.min("inspection_id"), F.max("inspection_id")).first()
-    return F.col("inspection_id").between(lowest, highest)
+    """A filter for the ids of ``rows``. Ids rise with time, so it skips most files even if a few ids are old."""
+    return reduce(or_, [F.col("inspection_id").between(*bounds) for bounds in id_ranges(rows)], F.lit(False))
 
 
 def _replace_rows(
@@ -28,11 +46,10 @@ def _replace_rows(
     """Rewrite ``partitions``, whose content is ``stored``, with ``rows`` in place of those with their ``keys``."""
     replaced = rows.select(*keys)
     kept = lookup(stored, replaced, keys, "left_anti", nulls_match=True)
-    if fits_broadcast(replaced):
-        table.replace_partitions(partitions, rows, notes, kept)
-    else:
+    if not fits_broadcast(replaced):
         # The join has shuffled the kept rows out of their partitions.
-        table.replace_partitions(partitions, stack([kept, rows]), notes)
+        rows, kept = stack([kept, rows]), None
+    table.replace_partitions(partitions, rows, notes, kept, new_columns=["correction_id"])
 
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -57,8 +74,7 @@ def merge_corrections(table: Table, latest: DataFrame, notes: Notes | None = Non
     inspection, and should be materialized. Stored rows remember their correction, so deliveries may repeat or
     come in any order. Only the dates that rows leave or enter are rewritten, and all of them in one step.
     """
-    table.add_columns(latest.schema)
-    stored, key = table.read(), "inspection_id"
+    stored, key = stack([table.read(), latest.select("correction_id").limit(0)]), "inspection_id"
     matches = (
         lookup(stored.where(_within_ids_of(latest)), latest.select(key), key, "left_semi")
         .groupBy(key)

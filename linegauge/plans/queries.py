@@ -5,31 +5,33 @@ folder, and returns what the job stored there.
 """
 
 import posixpath
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linegauge.analytics.estimates import distinct_vehicles
 from linegauge.functions.measures import total, totals
 from linegauge.operators.rows import stack
-from linegauge.plans import backfill, bronze, dimensions, workflow
+from linegauge.plans import backfill, bronze, dimensions, publish, workflow
 from linegauge.plans import gold as gold_jobs
 from linegauge.plans import silver as silver_jobs
-from linegauge.plans.lake import Gold, Layer, Silver, with_date_key
+from linegauge.plans.lake import FACT, Gold, Layer, Silver
 from linegauge.quality.audits import reconcile_layers
 from linegauge.quality.csv_exports import OK
-from linegauge.quality.profiling import column_inventory
+from linegauge.quality.profiling import column_counts, column_inventory
 from linegauge.quality.rules import evaluate_rules
-from linegauge.schemas import INSPECTION_LOGS, LOG
+from linegauge.schemas import DURATION, INSPECTION_LOGS, LOG
 from linegauge.session import run_together
 from linegauge.sources.catalog import read_tables, register_tables
-from linegauge.sources.scratch import new_folder, unique_name
+from linegauge.sources.scratch import materialize, new_folder, unique_name
 from linegauge.warehouse.marts import SHIFT_KEYS
 from linegauge.warehouse.plant import Plant
 
-# The columns in which gold tables count defects.
+# The columns in which gold tables count defects and give durations.
 _DEFECT_COUNTS = ("is_defective_flag", "total_defects", "defect_count", "total_defective_cars")
+_DURATIONS = (DURATION, "avg_inspection_time", "avg_processing_time_sec")
 
 
 def _new_layers(spark: SparkSession) -> tuple[Silver, Gold]:
@@ -37,12 +39,36 @@ def _new_layers(spark: SparkSession) -> tuple[Silver, Gold]:
     return Silver.of_lake(spark, lake), Gold.of_lake(spark, lake)
 
 
-def _build_layers(spark: SparkSession, data_dir: str) -> tuple[Silver, Gold]:
+def _load_silver(spark: SparkSession, data_dir: str) -> tuple[Silver, Gold]:
     silver, gold = _new_layers(spark)
-    workflow.run_gated(Plant.open(spark, data_dir), silver, gold.folder, silver_jobs.Policy.REPORT)
+    silver_jobs.load_silver(Plant.open(spark, data_dir), silver)
     return silver, gold
 
 
+def _build_layers(spark: SparkSession, data_dir: str, deduplicate: bool = False) -> tuple[Silver, Gold]:
+    silver, gold = _load_silver(spark, data_dir)
+    gold_jobs.silver_to_gold(spark, silver.folder, gold.folder, deduplicate)
+    return silver, gold
+
+
+def _daily_totals(gold: Gold, names: Sequence[str]) -> DataFrame:
+    """The rows, defects and seconds per date in each of these stored tables."""
+
+    def totals_of(name: str) -> DataFrame:
+        rows = gold.table(name).read()
+
+        def sum_of(candidates: Sequence[str]) -> Column:
+            return next((F.sum(column) for column in candidates if column in rows.columns), F.lit(None))
+
+        return rows.groupBy(F.lit(name).alias("table_name"), "date_key").agg(
+            F.count("*").alias("row_count"),
+            sum_of(_DEFECT_COUNTS).cast("long").alias("defect_total"),
+            sum_of(_DURATIONS).cast("double").alias("seconds_total"),
+        )
+
+    return stack(map(totals_of, names))
+
+
 def bronze_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the CSV exports, typed by header name or set aside as damaged."""
     lines = Plant.open(spark, data_dir).csv_lines
@@ -80,12 +106,18 @@ def quality_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored silver log after the corrections have been merged into it."""
-    plant, silver = Plant.open(spark, data_dir), Silver(spark, new_folder(spark, "silver"))
-    silver.log().overwrite(with_date_key(plant.cleaned_log))
+    plant, (silver, _) = Plant.open(spark, data_dir), _load_silver(spark, data_dir)
     silver_jobs.correct_silver(silver, plant.corrections, plant.defects)
     return silver.read_log()
 
 
+def csv_exports_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored silver log after the sound lines of the further exports have been added to it."""
+    silver, _ = _load_silver(spark, data_dir)
+    bronze.load_exports(Plant.open(spark, data_dir).csv_lines, silver)
+    return silver.read_log()
+
+
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns, rows and defects of each of the nine tables that the modelling job writes."""
 
@@ -150,18 +182,62 @@ def quality_gated_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station bottleneck mart after monthly deliveries of corrections, each refreshing only its dates."""
-    plant, gold = Plant.open(spark, data_dir), Gold(spark, new_folder(spark, "gold"))
-    mart = "agg_station_bottlenecks"
-    run_together(
-        spark,
-        partial(gold.fact().overwrite, plant.fact),
-        partial(gold_jobs.store_dimensions, gold, plant.vehicles, plant.stations, plant.defects),
-    )
-    gold_jobs.refresh_summaries(gold, [mart])
-    gold_jobs.apply_deliveries(gold, plant.corrections, [mart])
+    (_, gold), mart = _build_layers(spark, data_dir), "agg_station_bottlenecks"
+    gold_jobs.apply_deliveries(gold, Plant.open(spark, data_dir).corrections, [mart])
     return gold.table(mart).read()
 
 
+def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals of gold's dated tables, after monthly corrections to silver were carried over date by date."""
+    silver, gold = _build_layers(spark, data_dir)
+    gold_jobs.correct_lake(silver, gold, Plant.open(spark, data_dir).corrections)
+    return _daily_totals(gold, [FACT, *gold_jobs.SUMMARIES])
+
+
+def gold_deduplicated_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals of the fact and the marts, built with one row per inspection."""
+    _, gold = _build_layers(spark, data_dir, deduplicate=True)
+    return _daily_totals(gold, [FACT, *gold_jobs.MARTS])
+
+
+def gold_vehicle_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The marts' daily defects per model and per colour, before and after the vehicle master is revised."""
+    _, gold = _build_layers(spark, data_dir)
+    figures = {
+        "model": ("agg_daily_defects_by_model", "total_defects"),
+        "color": ("agg_quality_by_color", "defect_count"),
+    }
+
+    def stored_now(label: str) -> list[DataFrame]:
+        return [
+            gold.table(mart)
+            .read()
+            .select(F.lit(attribute), "date_key", attribute, figure)
+            .toDF("attribute", "date_key", "value", label)
+            for attribute, (mart, figure) in figures.items()
+        ]
+
+    before = stored_now("defects_before")
+    gold_jobs.restate_vehicles(gold, Plant.open(spark, data_dir).revisions)
+    both = stack([*before, *stored_now("defects_after")])
+    return both.groupBy("attribute", "date_key", "value").agg(*totals("defects_before", "defects_after"))
+
+
+def open_format_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a plain Parquet reader finds in the published folders, after a first load and after a corrected one."""
+    plant, (silver, gold) = Plant.open(spark, data_dir), _load_silver(spark, data_dir)
+
+    def build_and_publish(number: int) -> DataFrame:
+        gold_jobs.silver_to_gold(spark, silver.folder, gold.folder)
+        folders = publish.publish_lake(spark, posixpath.dirname(silver.folder))
+        counts = column_counts({name: spark.read.parquet(folder) for name, folder in folders.items()})
+        return materialize(counts.select(F.lit(number).alias("load_number"), "*"))
+
+    first = build_and_publish(1)
+    silver_jobs.correct_silver(silver, plant.corrections, plant.defects)
+    return first.unionByName(build_and_publish(2))
+
+
 def fact_timestamp_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact's rows per day and shift, before and after more timestamp layouts are accepted."""
     plant, fact = Plant.open(spark, data_dir), Gold(spark, new_folder(spark, "gold")).fact()

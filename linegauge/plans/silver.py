@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linegauge.operators.rows import stack
-from linegauge.plans.lake import Layer, Silver, with_date_key
+from linegauge.plans.lake import BOOKKEEPING_COLUMNS, Layer, Silver, with_date_key
 from linegauge.plans.merge import merge_corrections
-from linegauge.quality.rules import LOG_RULES, Rule, evaluate_rules, split_by_rules
+from linegauge.quality.rules import LOG_RULES, Rule, evaluate_rules, split_by_rules, was_readable
 from linegauge.schemas import LOG, MASTERS, RAW_SCHEMAS, SCHEMAS_WITH_TEXT_IDS
 from linegauge.session import run_together
-from linegauge.sources.raw import RawTables
+from linegauge.sources.raw import WHOLE_RECORD, RawTables, typed_columns
 from linegauge.sources.scratch import materialize, temporary_steps, unique_name
-from linegauge.sources.tables import Table
+from linegauge.sources.tables import SchemaChangeError, Table, column_types
 from linegauge.warehouse.cleansing import clean_log
 from linegauge.warehouse.corrections import latest_corrections, unusable_corrections
 
@@ -57,7 +57,7 @@ def publish_rule_results(metrics: Table, results: DataFrame, context: str, run_i
     in_context = F.col("context") == context
     labelled = results.withColumns({"context": F.lit(context), "run_id": F.lit(run_id)})
     others = metrics.read([run_id]).where(~in_context) if metrics.exists else None
-    metrics.replace_partitions([run_id], labelled, kept=others)
+    metrics.replace_partitions([run_id], labelled, in_place=others)
     return metrics.read([run_id]).where(in_context).select(results.columns)
 
 
@@ -72,9 +72,7 @@ class _Write(NamedTuple):
     rows: DataFrame
 
 
-def _planned_writes(
-    raw: RawTables, silver: Silver, policy: Policy, rules: Sequence[Rule], by_date: bool
-) -> dict[str, _Write]:
+def _planned_writes(raw: RawTables, silver: Silver, policy: Policy, rules: Sequence[Rule]) -> dict[str, _Write]:
     """The tables of a load with their new rows, the log last. Fails if a schema would change."""
     writes = {name: _Write(silver.table(name), raw.table(name)) for name in MASTERS}
     if policy is Policy.QUARANTINE:
@@ -82,13 +80,11 @@ def _planned_writes(
         writes[_REJECTED] = _Write(silver.quarantine(LOG), rejected)
     else:
         loaded = clean_log(raw.log, raw.defects, keep_unread=True)
-    loaded = with_date_key(loaded)
-    log = silver.log() if by_date else silver.table(LOG)
-    if log.exists and "correction_id" in log.current.schema.names:
-        loaded = loaded.withColumn("correction_id", F.lit(None).cast("long"))
-    writes[LOG] = _Write(log, loaded)
-    for write in writes.values():
-        write.table.require_schema(write.rows.schema)
+    writes[LOG] = _Write(silver.log(), with_date_key(loaded))
+    for table, rows in writes.values():
+        new = column_types(rows.schema, BOOKKEEPING_COLUMNS)
+        if table.exists and (old := column_types(table.current.schema, BOOKKEEPING_COLUMNS)) != new:
+            raise SchemaChangeError(f"{table.folder.path} holds {old}, not {new}")
     return writes
 
 
@@ -98,18 +94,15 @@ def load_silver(
     policy: Policy | str = Policy.REPORT,
     rules: Sequence[Rule] = LOG_RULES,
     run_id: str | None = None,
-    by_date: bool = False,
 ) -> LoadResult:
     """Overwrite the four silver tables from the raw ones, as far as ``policy`` allows.
 
     The rule results are published under every policy, before any table becomes visible. A strict load checks
     the input before it writes, so a refusal costs no storage. The others stage their tables out of readers'
     sight first, and the rules read a few columns of those files instead of parsing the input again.
-
-    ``by_date`` stores the log in one folder per date from the start, which costs a shuffle.
     """
     policy = Policy(policy)
-    writes = _planned_writes(raw, silver, policy, rules, by_date)
+    writes = _planned_writes(raw, silver, policy, rules)
     check = partial(_check, silver, rules, run_id or unique_name("run"))
     if policy is Policy.STRICT and (failed := check(clean_log(raw.log, raw.defects))):
         return LoadResult(False, failed)
@@ -118,7 +111,7 @@ def load_silver(
     staged = dict(zip(writes, run_together(silver.spark, *stagings), strict=True))
 
     def read_staged(name: str) -> DataFrame:
-        return writes[name].table.read(version=staged[name])
+        return writes[name].table.read(staged=staged[name])
 
     if policy is Policy.REPORT:
         failed = check(read_staged(LOG))
@@ -135,15 +128,19 @@ def bronze_to_silver(
     silver_folder: str,
     policy: Policy | str = Policy.REPORT,
     run_id: str | None = None,
-    by_date: bool = False,
     text_ids: bool = False,
+    multiline: bool = False,
 ) -> LoadResult:
     """The cleansing job: :func:`load_silver` from the four CSV exports in ``bronze_folder``.
 
-    ``text_ids`` keeps inspection ids as text. Without it, an id that isn't a number is read as null.
+    Every line of the log becomes a row. Further rules count the damaged records and the cells that don't fit their
+    type, and their text is stored beside the row. ``text_ids`` keeps inspection ids as text. ``multiline`` is for
+    exports with line breaks inside quotes.
     """
-    raw = RawTables.from_csv(spark, bronze_folder, SCHEMAS_WITH_TEXT_IDS if text_ids else RAW_SCHEMAS)
-    return load_silver(raw, Silver(spark, silver_folder), policy, run_id=run_id, by_date=by_date)
+    schemas = SCHEMAS_WITH_TEXT_IDS if text_ids else RAW_SCHEMAS
+    raw = RawTables.from_csv(spark, bronze_folder, schemas, multiline, keep_unread=True)
+    rules = [*LOG_RULES, *map(was_readable, [WHOLE_RECORD, *typed_columns(schemas[LOG])])]
+    return load_silver(raw, Silver(spark, silver_folder), policy, rules, run_id)
 
 
 def quarantine_corrections(layer: Layer, corrections: DataFrame) -> None:

@@ -1,4 +1,4 @@
-"""The whole chain from CSV exports to registered gold tables."""
+"""The whole chain from CSV exports to registered and published gold tables."""
 
 import posixpath
 from datetime import UTC, datetime
@@ -7,12 +7,13 @@ from pyspark.sql import SparkSession
 
 from linegauge.plans.gold import silver_to_gold
 from linegauge.plans.lake import Silver
+from linegauge.plans.publish import publish_lake
 from linegauge.plans.silver import LoadResult, Policy, bronze_to_silver, load_silver
 from linegauge.sources.catalog import register_tables
 from linegauge.sources.files import Folder
 from linegauge.sources.raw import RawTables
 
-STAGES = ("silver", "gold", "catalog")
+STAGES = ("silver", "gold", "catalog", "publish")
 
 
 def run_gated(raw: RawTables, silver: Silver, gold_folder: str, policy: Policy | str) -> LoadResult:
@@ -29,24 +30,27 @@ def run_workflow(
     run_id: str,
     database: str = "gold",
     policy: Policy | str = Policy.REPORT,
-    last_stage: str = STAGES[-1],
+    last_stage: str = "catalog",
+    deduplicate: bool = False,
+    file_format: str = "parquet",
     **load_options: bool,
 ) -> list[str]:
     """Take ``<lake>/bronze`` through ``<lake>/silver`` to ``<lake>/gold`` and register the gold tables.
 
     Each finished stage is recorded under ``<lake>/runs/<run_id>``, and calling again with the same
     ``run_id`` runs only the others. Returns the stages that this call ran. ``load_options`` are those of
-    :func:`bronze_to_silver`.
+    :func:`bronze_to_silver`. With ``last_stage="publish"`` both layers are also published in ``file_format``.
     """
     bronze, silver, gold = (posixpath.join(lake, layer) for layer in ("bronze", "silver", "gold"))
     actions = {
         "silver": lambda: bronze_to_silver(spark, bronze, silver, policy, run_id, **load_options).require_accepted(),
-        "gold": lambda: silver_to_gold(spark, silver, gold),
+        "gold": lambda: silver_to_gold(spark, silver, gold, deduplicate),
         "catalog": lambda: register_tables(spark, gold, database),
+        "publish": lambda: publish_lake(spark, lake, file_format),
     }
     record = Folder(spark, posixpath.join(lake, "runs", run_id))
     pending = [stage for stage in STAGES[: STAGES.index(last_stage) + 1] if not record.has(f"{stage}.done")]
     for stage in pending:
         actions[stage]()
-        record.create_text(f"{stage}.done", datetime.now(UTC).isoformat())
+        record.write_text(f"{stage}.done", datetime.now(UTC).isoformat())
     return pending

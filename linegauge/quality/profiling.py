@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linegauge.functions.measures import total
+from linegauge.functions.measures import total, totals
 from linegauge.functions.timestamps import STANDARD_LAYOUTS, digit_shape, layout_shape, parse_time
 from linegauge.operators.lookup import lookup
 from linegauge.operators.rows import stack
@@ -223,3 +223,22 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) ->
         .select("column_name", F.inline("top").alias("value", "approx_rows"), "total_rows")
         .where(F.col("value").isNotNull() & (F.col("approx_rows") >= F.col("total_rows") * (0.9 * share)))
     )
+
+
+def column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column, even of an empty table: its rows, its nulls and the exact number of its other values."""
+
+    def cells(name: str, rows: DataFrame) -> DataFrame:
+        values = F.array(*map(_as_text, rows.columns))
+        by_name = F.map_from_arrays(F.lit(rows.columns), values)
+        stored = rows.select(F.explode(by_name).alias("column_name", "value"), F.lit(1).alias("rows"))
+        names = rows.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
+        return stack([stored, names]).withColumn("table_name", F.lit(name))
+
+    column = ["table_name", "column_name"]
+    values = stack(cells(name, rows) for name, rows in tables.items()).groupBy(*column, "value").agg(*totals("rows"))
+    return values.groupBy(*column).agg(
+        total("rows").alias("row_count"),
+        total("rows", where=F.col("value").isNull()).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+    )

@@ -28,7 +28,7 @@ def _foreign_format(folder: Folder) -> str | None:
 
 
 def discover_tables(spark: SparkSession, parent: str) -> dict[str, Table]:
-    """The tables in the subfolders of ``parent``: published ones, and those in plain Parquet or Delta Lake."""
+    """The tables in the subfolders of ``parent``: the jobs' own, and those in plain Parquet or Delta Lake."""
     candidates = {name: Table(spark, posixpath.join(parent, name)) for name in Folder(spark, parent).subfolders()}
     return {name: table for name, table in candidates.items() if table.exists or _foreign_format(table.folder)}
 
@@ -41,22 +41,22 @@ def read_tables(spark: SparkSession, parent: str) -> dict[str, DataFrame]:
     }
 
 
-def _declare_published(table: Table, identifier: str) -> list[str]:
-    """Declare an external table whose partitions are exactly the folders of the current version."""
-    version = table.current
-    keys = [quote_name(key) for key in (WRITE_COLUMN, version.partition_by) if key]
+def _declare_own(table: Table, identifier: str) -> list[str]:
+    """Declare an external table whose partitions are exactly the table's current folders."""
+    contents = table.current
+    keys = [quote_name(key) for key in (WRITE_COLUMN, contents.partition_by) if key]
     table.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {identifier} ({version.schema.toDDL()}, {WRITE_COLUMN} STRING) "
-        f"USING parquet PARTITIONED BY ({', '.join(keys)}) LOCATION {_literal(table.folder.qualified())}"
+        f"CREATE TABLE IF NOT EXISTS {identifier} ({contents.schema.toDDL()}, {WRITE_COLUMN} STRING) "
+        f"USING parquet PARTITIONED BY ({', '.join(keys)}) LOCATION {_literal(table.data.qualified())}"
     )
     specs = [
         ", ".join(f"{key} = {_literal(partition_of(part))}" for key, part in zip(keys, folder.split("/")))
-        for folder in version.folders
+        for folder in contents.folders
     ]
     if specs:
         partitions = " ".join(f"PARTITION ({spec})" for spec in specs)
         table.spark.sql(f"ALTER TABLE {identifier} ADD IF NOT EXISTS {partitions}")
-    return version.schema.names
+    return contents.schema.names
 
 
 def _declare_foreign(table: Table, identifier: str) -> list[str]:
@@ -75,7 +75,7 @@ def _register(table: Table, name: str, database: str, files_database: str, decla
     state = repr((table.folder.qualified(), table.current))
     external = f"{name.lower()}_{hashlib.sha256(state.encode()).hexdigest()[:_FINGERPRINT_LENGTH]}"
     identifier = f"{files_database}.{quote_name(external)}"
-    columns = (_declare_published if table.exists else _declare_foreign)(table, identifier)
+    columns = (_declare_own if table.exists else _declare_foreign)(table, identifier)
     selection = ", ".join(map(quote_name, columns))
     table.spark.sql(f"CREATE OR REPLACE VIEW {database}.{quote_name(name)} AS SELECT {selection} FROM {identifier}")
     for earlier in declared:

@@ -1,19 +1,16 @@
-"""Parquet tables that readers always find whole, old or new.
+"""Parquet tables that the jobs always find whole, old or new.
 
-Spark's own overwrite deletes a folder before it writes, so a stopped job would leave half a table. Here
-every write goes to a fresh folder and becomes visible when a small version file names it::
+Spark's own overwrite deletes a folder before it writes, so a stopped job would leave half a table. Here Spark
+writes to a fresh folder, and one small file, replaced in one step, names the folders that are current::
 
-    fact_inspections/write_id=w_5f0c.../date_key=20240105/part-*.parquet
-    fact_inspections/_versions/0000000007.json
+    fact_inspections/_data/write_id=w_5f0c.../date_key=20240105/part-*.parquet
+    fact_inspections/_current.json
 
-Nothing is ever deleted, so running readers are safe. :meth:`Table.unused_folders` tells a retention job
-what may go. The version files must all stay.
+Other tools read the plain folders that :mod:`linegauge.plans.publish` keeps.
 """
 
 import json
 import posixpath
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, replace
 from typing import Any
@@ -29,7 +26,7 @@ from linegauge.sources.scratch import unique_name
 from linegauge.sources.sizes import input_bytes
 
 WRITE_COLUMN = "write_id"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_CURRENT = "_current.json"
 # Up to this much input, a write's time goes into opening files rather than into moving rows.
 SMALL_WRITE_BYTES = 16 << 20
 
@@ -47,17 +44,17 @@ class ConcurrentWriteError(RuntimeError):
 def partition_of(folder: str) -> str | None:
     """The partition value in a data folder's name, as text."""
     value = unquote(folder.rpartition("=")[2])
-    return None if value == _NULL_PARTITION else value
+    return None if value == "__HIVE_DEFAULT_PARTITION__" else value
 
 
-def column_types(schema: StructType) -> list[tuple[str, str]]:
+def column_types(schema: StructType, ignored: Collection[str] = ()) -> list[tuple[str, str]]:
     """Names and types in order, which is all that a stored schema has to agree in."""
-    return [(field.name, field.dataType.simpleString()) for field in schema]
+    return [(field.name, field.dataType.simpleString()) for field in schema if field.name not in ignored]
 
 
 @dataclass(frozen=True)
-class Version:
-    """One state of a table: its data folders, and notes that jobs keep about their progress."""
+class Contents:
+    """A table's data folders, and the notes that jobs keep about their progress."""
 
     columns: dict
     partition_by: str | None
@@ -71,7 +68,7 @@ class Version:
 
     def folders_of(self, partitions: Collection) -> list[str]:
         """The folders that hold the given partition values."""
-        if not self.partition_by:
+        if partitions and not self.partition_by:
             raise ValueError("the table has no partitions")
         wanted = {None if value is None else str(value) for value in partitions}
         return [folder for folder in self.folders if partition_of(folder) in wanted]
@@ -80,17 +77,19 @@ class Version:
 class Table:
     """A stored table as it was when opened, plus the writes made through this object.
 
-    Writes use one folder per value of ``partition_by``, by default the stored table's partition column. A
-    table that was stored in one piece is rewritten into these folders when part of it is first changed.
+    It has one folder per value of ``partition_by``, by default of the column that it was stored by.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.number = self._latest_number()
-        self.current = self.version(self.number)
+        self.data = Folder(spark, posixpath.join(self.folder.path, "_data"))
+        self.current = self._stored_contents()
         self.partition_by = partition_by or (self.current.partition_by if self.current else None)
 
+    def _stored_contents(self) -> Contents | None:
+        return Contents(**json.loads(self.folder.read_text(_CURRENT))) if self.folder.has(_CURRENT) else None
+
     def reopen(self) -> "Table":
         """The same table with whatever other jobs have written since."""
         return Table(self.spark, self.folder.path, self.partition_by)
@@ -105,44 +104,14 @@ class Table:
         """What jobs recorded together with their writes since the last overwrite."""
         return self.current.notes if self.current else {}
 
-    def _existing(self) -> Version:
-        if self.current is None:
-            raise FileNotFoundError(f"no table has been written to {self.folder.path}")
-        return self.current
-
-    @staticmethod
-    def _version_file(number: int) -> str:
-        return f"_versions/{number:010d}.json"
-
-    def _latest_number(self) -> int:
-        """Versions count from 1 without gaps, so a few probes find the last of however many a stream wrote."""
-
-        def is_missing(number: int) -> bool:
-            return not self.folder.has(self._version_file(number))
-
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
-
-    def version(self, number: int) -> Version | None:
-        """An earlier or the current state, if its version file is there."""
-        name = self._version_file(number)
-        return Version(**json.loads(self.folder.read_text(name))) if self.folder.has(name) else None
-
-    def read(self, partitions: Collection | None = None, version: Version | None = None) -> DataFrame:
-        """The rows of the whole table or of some partitions; the other partitions aren't even listed."""
-        version = version or self._existing()
-        if partitions is not None and version.partition_by != self.partition_by:
-            return self.read(version=version).where(self.lies_in(partitions))
-        schema = version.schema
-        folders = version.folders if partitions is None else version.folders_of(partitions)
-        if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(nulls)
-        paths = [posixpath.join(self.folder.path, folder) for folder in folders]
-        stored = self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
-        return stored.to(schema)
+    @property
+    def folders(self) -> list[str]:
+        """The current data folders. No folder is ever written twice, so equal names mean equal rows."""
+        return self.current.folders if self.current else []
+
+    def partitions(self) -> set[str | None]:
+        """The values, as text, of the partitions that hold rows."""
+        return set(map(partition_of, self.folders))
 
     def lies_in(self, partitions: Collection) -> Column:
         """A filter for the rows of some partitions."""
@@ -150,6 +119,17 @@ class Table:
         is_listed = value.isin([str(partition) for partition in partitions if partition is not None])
         return is_listed | value.isNull() if None in partitions else is_listed
 
+    def read(self, partitions: Collection | None = None, staged: Contents | None = None) -> DataFrame:
+        """The current or the ``staged`` rows, of all or some partitions; the others aren't even listed."""
+        contents = staged or self.current
+        if contents is None:
+            raise FileNotFoundError(f"no table has been written to {self.folder.path}")
+        schema, folders = contents.schema, contents.folders if partitions is None else contents.folders_of(partitions)
+        if not folders:
+            return self.spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+        paths = [posixpath.join(self.data.path, folder) for folder in folders]
+        return self.spark.read.schema(schema).option("basePath", self.data.path).parquet(*paths).to(schema)
+
     def _arranged(self, rows: DataFrame | None, in_place: DataFrame | None) -> DataFrame:
         """Bring each small partition together in one task, and spread a large one over many."""
         everything = stack([in_place, rows])
@@ -157,103 +137,55 @@ class Table:
             return everything.repartition(self.spark.sparkContext.defaultParallelism, self.partition_by)
         return in_place if rows is None else stack([in_place, rows.hint("rebalance", self.partition_by)])
 
-    def stage(self, rows: DataFrame | None = None, in_place: DataFrame | None = None) -> Version:
+    def stage(self, rows: DataFrame | None = None, in_place: DataFrame | None = None) -> Contents:
         """Write ``rows`` and ``in_place`` without showing them to readers. Pass the result to :meth:`publish`.
 
         ``in_place`` is for rows read from a table with the same partitions, which need no shuffle.
         """
         name = f"{WRITE_COLUMN}={unique_name('w')}"
-        path = posixpath.join(self.folder.path, name)
-        if self.partition_by:
-            written = self._arranged(rows, in_place)
-            written.write.partitionBy(self.partition_by).parquet(path)
-            folders = [f"{name}/{partition}" for partition in self.folder.subfolders(name)]
-        else:
-            written = stack([in_place, rows])
-            written.write.parquet(path)
-            folders = [name]
-        return Version(written.schema.toNullable().jsonValue(), self.partition_by, folders, {})
-
-    def publish(self, version: Version, notes: Notes | None = None) -> None:
-        """Make ``version`` the table's content, together with ``notes``, in one step."""
-        version = replace(version, notes={**version.notes, **(notes or {})})
-        try:
-            self.folder.create_text(self._version_file(self.number + 1), json.dumps(asdict(version)))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.folder.path} was changed by another job") from error
-        self.number += 1
-        self.current = version
-
-    def require_schema(self, schema: StructType) -> None:
-        """Raise :class:`SchemaChangeError` if the table exists with other columns or types."""
-        if self.current and column_types(self.current.schema) != column_types(schema):
-            stored = self.current.schema.simpleString()
-            raise SchemaChangeError(f"{self.folder.path} holds {stored}, not {schema.simpleString()}")
+        written = self._arranged(rows, in_place) if self.partition_by else stack([in_place, rows])
+        written.write.parquet(posixpath.join(self.data.path, name), partitionBy=self.partition_by)
+        folders = [f"{name}/{partition}" for partition in self.data.subfolders(name)] if self.partition_by else [name]
+        return Contents(written.schema.toNullable().jsonValue(), self.partition_by, folders, {})
+
+    def publish(self, contents: Contents, notes: Notes | None = None) -> None:
+        """Make ``contents`` current, together with ``notes``, in one step. A table takes one writer at a time."""
+        if self._stored_contents() != self.current:
+            raise ConcurrentWriteError(f"{self.folder.path} was changed by another job")
+        text = json.dumps(asdict(replace(contents, notes={**contents.notes, **(notes or {})})))
+        self.folder.write_text(_CURRENT, text)
+        self.current = Contents(**json.loads(text))
 
     def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Replace the table's rows, schema and notes."""
         self.publish(self.stage(rows), notes)
 
     def replace_partitions(
-        self, partitions: Collection, rows: DataFrame, notes: Notes | None = None, kept: DataFrame | None = None
+        self,
+        partitions: Collection,
+        rows: DataFrame | None,
+        notes: Notes | None = None,
+        in_place: DataFrame | None = None,
+        new_columns: Collection[str] = (),
     ) -> None:
-        """In one step, drop ``partitions``, but for their rows in ``kept``, and add ``rows``.
+        """In one step, drop ``partitions`` and add ``rows`` and ``in_place``. No other files are touched.
 
-        No other partition's files are touched. Stored columns that ``rows`` lack are null.
+        The rows must have stored columns only, but for ``new_columns``, which are null in the other rows.
         """
         if self.current is None:
-            self.overwrite(rows, notes)
+            self.publish(self.stage(rows, in_place), notes)
             return
-        if unknown := set(column_types(rows.schema)) - set(column_types(self.current.schema)):
+        stored, incoming = self.current.schema, stack([in_place, rows]).schema.toNullable()
+        added = [field for field in incoming if field.name in new_columns and field.name not in stored.names]
+        schema = StructType(stored.fields + added)
+        if unknown := set(column_types(incoming)) - set(column_types(schema)):
             raise SchemaChangeError(f"{self.folder.path} has no columns {sorted(unknown)}")
-        if self.current.partition_by != self.partition_by:
-            self.overwrite(self.read(), self.notes)
-            rows, kept = stack([kept, rows]), None
-        dropped = set(self.current.folders_of(partitions)) if partitions else set()
-        others = [folder for folder in self.current.folders if folder not in dropped]
-        self.publish(replace(self.current, folders=others + self.stage(rows, in_place=kept).folders), notes)
-
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Add ``rows``."""
-        self.replace_partitions([], rows, notes)
-
-    def add_columns(self, schema: StructType) -> None:
-        """Add the columns of ``schema`` that the table lacks. They are null in its rows, which aren't rewritten."""
-        stored = self._existing().schema
-        if missing := [field for field in schema.toNullable() if field.name not in stored.names]:
-            self.publish(replace(self.current, columns=StructType(stored.fields + missing).jsonValue()))
-
-    def compact(self) -> None:
-        """Rewrite each partition that appends have spread over several folders into one."""
-        old = self._existing()
-        if not old.partition_by:
-            if len(old.folders) > 1:
-                self.overwrite(self.read(), old.notes)
-        elif spread := [value for value, n in Counter(map(partition_of, old.folders)).items() if n > 1]:
-            self.replace_partitions(spread, self.read(spread))
+        if self.partition_by != self.current.partition_by:
+            raise SchemaChangeError(f"{self.folder.path} is not stored by {self.partition_by}")
+        dropped = set(self.current.folders_of(partitions))
+        folders = [folder for folder in self.folders if folder not in dropped] + self.stage(rows, in_place).folders
+        self.publish(replace(self.current, columns=schema.jsonValue(), folders=folders), notes)
 
-    def partitions(self) -> set[str | None]:
-        """The values, as text, of the partitions that hold rows."""
-        return {partition_of(folder) for folder in self.current.folders} if self.current else set()
-
-    def changed_partitions(self, earlier: Version | None) -> set[str | None] | None:
-        """The partitions written or dropped since an earlier version.
-
-        None means that any row may differ, because that version is missing or either is stored in one piece.
-        """
-        if earlier is None or not earlier.partition_by or earlier.partition_by != self.current.partition_by:
-            return None
-        return {partition_of(folder) for folder in set(earlier.folders) ^ set(self.current.folders)}
-
-    def unused_folders(self) -> list[str]:
-        """Data folders that the current version doesn't read: replaced, refused or still being written."""
-        used = set(self.current.folders if self.current else [])
-        used_writes = {folder.partition("/")[0] for folder in used}
-        unused = []
-        for write in self.folder.subfolders():
-            if write in used_writes:
-                partitions = [f"{write}/{partition}" for partition in self.folder.subfolders(write)]
-                unused += [folder for folder in partitions if folder not in used]
-            elif write.startswith(f"{WRITE_COLUMN}="):
-                unused.append(write)
-        return [posixpath.join(self.folder.path, folder) for folder in unused]
+    def append(self, rows: DataFrame, notes: Notes | None = None, new_columns: Collection[str] = ()) -> None:
+        """Add ``rows``."""
+        self.replace_partitions([], rows, notes, new_columns=new_columns)

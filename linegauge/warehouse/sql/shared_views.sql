@@ -14,12 +14,7 @@ parsed AS (
            r.defect_id AS raw_code, "timestamp" AS raw_time, inspection_duration_seconds AS raw_seconds,
            coalesce(d.defect_id, 'UNKNOWN') AS defect_id,
            abs(inspection_duration_seconds::BIGINT) AS seconds,
-           CASE
-               WHEN regexp_full_match("timestamp", '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
-                   THEN try_strptime("timestamp", '%Y-%m-%dT%H:%M:%S')
-               WHEN regexp_full_match("timestamp", '\d\d/\d\d/\d{4} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
-                   THEN try_strptime("timestamp", '%d/%m/%Y %H:%M:%S')
-           END AS ts
+           ${warehouse/parsed_time} AS ts
     FROM reports r
     LEFT JOIN defects d ON d.defect_id = upper(coalesce(r.defect_id, 'NONE'))
 ),

@@ -32,6 +32,13 @@ def revise_vehicles(current: DataFrame, revisions: DataFrame) -> DataFrame:
     return latest_per_key(candidates, ["vin"], ["changed_at", "revision_id"])
 
 
+def newer_revisions(dimension: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Each vin's latest revision, unless ``dimension`` holds that one or a later one already."""
+    offered = revisions.where(F.col("vin").isNotNull()).select(*_CURRENT_COLUMNS, F.lit(False).alias("is_held"))
+    known = stack([offered, dimension.withColumn("is_held", F.lit(True))]).where(F.col("revision_id").isNotNull())
+    return latest_per_key(known, ["vin"], ["changed_at", "revision_id", "is_held"]).where("NOT is_held").drop("is_held")
+
+
 def _effective_revisions(revisions: DataFrame) -> DataFrame:
     """Of a vehicle's revisions at one time, only the last one sent takes effect."""
     return latest_per_key(revisions.where(F.col("vin").isNotNull()), ["vin", "changed_at"], ["revision_id"])

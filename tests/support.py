@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from linegauge.cross_checks import cross_check_sql
 from linegauge.schemas import RAW_SCHEMAS
-from linegauge.sources.tables import Table
+from linegauge.sources.tables import Contents, Table, partition_of
 
 _SPARK_TYPE_OF = {
     "VARCHAR": "string",
@@ -84,11 +84,11 @@ class Stop(Exception):
 def stopping_at_doomed_tables(publish: Callable) -> Callable:
     """``Table.publish``, wrapped for :func:`stopped_before_publishing`."""
 
-    def publish_or_stop(table: Table, version, notes=None) -> None:
-        has_new_rows = not table.exists or version.folders != table.current.folders
+    def publish_or_stop(table: Table, contents: Contents, notes=None) -> None:
+        has_new_rows = not table.exists or contents.folders != table.folders
         if table.folder.path.endswith(tuple(_doomed_tables)) and has_new_rows:
             raise Stop("stopped for the test")
-        publish(table, version, notes)
+        publish(table, contents, notes)
 
     return publish_or_stop
 
@@ -104,6 +104,11 @@ def stopped_before_publishing(path_ending: str) -> Iterator[None]:
         _doomed_tables.remove(f"/{path_ending}")
 
 
+def changed_partitions(table: Table, earlier: Contents) -> set[str | None]:
+    """The partitions that have gained or lost files since the table had the ``earlier`` contents."""
+    return set(map(partition_of, set(earlier.folders) ^ set(table.folders)))
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """A result as plain tuples."""
     return [tuple(row) for row in result.collect()]

@@ -32,6 +32,14 @@ def test_a_lake_from_exports_to_answers(spark, odd_plant, odd_dir, tmp_path, cap
     history = gold.table("dim_vehicle_history").read()
     assert history.where("is_current").count() == gold.table("dim_vehicle_current").read().count()
 
+    main(["restate", gold.folder, f"{odd_dir}/vehicle_revisions.parquet"])
+    assert gold.table("dim_vehicle").read().where("revision_id = 999").count() == 1
+
+    (tmp_path / "late.csv").write_text("vin,inspection_id\nLATE,1\n")
+    main(["append", f"{lake}/late.csv", f"{lake}/silver"])
+    main(["refresh", gold.folder, "--from-silver", f"{lake}/silver"])
+    assert gold.fact().read().where("vin = 'LATE'").count() == 1
+
     main(["stream", "critical-holds", lake, f"{odd_dir}/inspection_logs.parquet"])
     assert gold.table(HOLDS).read().count() > 0
     main(["register", gold.folder, "--database", database])
@@ -52,10 +60,12 @@ def test_exports_with_text_ids_keep_them_through_to_the_marts(spark, tmp_path):
     (tmp_path / "bronze").mkdir()
     for name, text in exports.items():
         (tmp_path / "bronze" / f"{name}.csv").write_text(text)
-    main(["workflow", str(tmp_path), "monday", "--text-ids", "--by-date", "--last-stage", "gold"])
+    main(["workflow", str(tmp_path), "monday", "--text-ids", "--last-stage", "gold"])
     gold = Gold.of_lake(spark, str(tmp_path))
     assert gold.fact().partitions() == {"20240101"}
     assert_same_rows(gold.table("agg_shift_performance").read(), [(20240101, 1, 2, 1, 15.5)])
+    main(["publish", str(tmp_path), "--file-format", "orc"])
+    assert_same_rows(spark.read.orc(f"{tmp_path}/published/gold/fact_inspections"), gold.fact().read())
 
 
 def test_ingest_counts_sound_and_damaged_lines(spark, tmp_path, capsys):

@@ -7,27 +7,39 @@ from pyspark.sql import functions as F
 
 from linegauge.cross_checks import cross_check_sql
 from linegauge.plans import backfill, dimensions
-from linegauge.plans.bronze import ingest_lines, store_profile
+from linegauge.plans.bronze import ingest_lines, load_exports, store_profile
 from linegauge.plans.gold import (
+    MARTS,
     SUMMARIES,
     apply_deliveries,
     correct_fact,
-    refresh_fact,
+    correct_lake,
+    refresh_gold,
     refresh_summaries,
+    restate_vehicles,
     silver_to_gold,
 )
+from linegauge.plans.housekeeping import unused_folders
 from linegauge.plans.lake import FACT, Gold, Layer, Silver
-from linegauge.plans.silver import LoadRefusedError, Policy, correct_silver, load_silver
+from linegauge.plans.silver import LoadRefusedError, Policy, bronze_to_silver, correct_silver, load_silver
 from linegauge.plans.workflow import run_gated, run_workflow
 from linegauge.quality.rules import is_complete
 from linegauge.registry import QUERIES
-from linegauge.schemas import EXPORTS, INSPECTION_CORRECTIONS, LOG, MASTERS
+from linegauge.schemas import EXPORTS, INSPECTION_CORRECTIONS, INSPECTION_LOGS, LOG, MASTERS, VEHICLE_REVISIONS
 from linegauge.sources.catalog import read_tables
-from linegauge.sources.raw import RawTables
+from linegauge.sources.raw import RawTables, write_csv
 from linegauge.sources.scratch import unique_name
 from linegauge.sources.tables import SchemaChangeError
-from linegauge.warehouse.star import fact_inspections
-from tests.support import assert_matches_sql, assert_same_rows, duck, frame, stopped_before_publishing, vin
+from linegauge.warehouse.star import dim_date, fact_inspections
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    changed_partitions,
+    duck,
+    frame,
+    stopped_before_publishing,
+    vin,
+)
 
 
 @pytest.fixture
@@ -68,9 +80,10 @@ def test_a_load_keeps_the_masters_and_every_run_s_rule_results(odd_plant, silver
 
 def test_a_schema_change_is_refused_before_any_table_changes(odd_plant, silver):
     load_silver(odd_plant, silver)
+    loaded = [silver.table(name).current for name in EXPORTS]
     with pytest.raises(SchemaChangeError):
         load_silver(changed(odd_plant, stations=odd_plant.stations.withColumn("floor", F.lit(1))), silver)
-    assert [silver.table(name).number for name in EXPORTS] == [1] * 4
+    assert [silver.table(name).current for name in EXPORTS] == loaded
 
 
 def test_quarantine_and_silver_share_out_the_log(odd_plant, silver):
@@ -83,11 +96,12 @@ def test_quarantine_and_silver_share_out_the_log(odd_plant, silver):
 def test_a_refused_load_publishes_its_results_and_leaves_earlier_tables(odd_plant, silver, gold):
     sound = changed(odd_plant, inspection_logs=odd_plant.log.where(F.col("inspection_id").between(10_000, 10_099)))
     assert run_gated(sound, silver, gold.folder, "strict").accepted
+    loaded, built = [silver.table(name).current for name in EXPORTS], gold.fact().current
     refused = run_gated(odd_plant, silver, gold.folder, "strict")
     assert not refused.accepted and len(refused.failed_rules) == 4
-    assert [silver.table(name).number for name in EXPORTS] == [1] * 4
-    assert silver.log().unused_folders() == []
-    assert gold.fact().number == 1 and gold.fact().read().count() == 100
+    assert [silver.table(name).current for name in EXPORTS] == loaded
+    assert unused_folders(silver.log()) == []
+    assert gold.fact().current == built and gold.fact().read().count() == 100
     assert_same_rows(silver.metrics().read().groupBy("passed").count(), [(True, 4), (False, 4)])
 
 
@@ -104,9 +118,10 @@ def test_a_workflow_stopped_inside_gold_resumes_without_reloading_silver(spark,
 
     with stopped_before_publishing("agg_quality_by_color"):
         run_workflow(spark, lake, "night", database)
+    loaded = silver.log().current
     assert run_workflow(spark, lake, "night", database) == ["gold", "catalog"]
     assert run_workflow(spark, lake, "night", database) == []
-    assert silver.log().number == 1 and silver.metrics().read().count() == 4
+    assert silver.log().current == loaded and silver.metrics().read().count() == 7
     assert_summaries_current(gold)
     tables = read_tables(spark, gold.folder)
     assert len(tables) == 9
@@ -139,7 +154,7 @@ def test_corrections_merge_alike_in_any_order_after_a_stop_and_twice(odd_plant,
         correct_silver(silver, delivery, odd_plant.defects)
     merged = silver.log().current
     correct_silver(silver, corrections, odd_plant.defects)
-    assert silver.log().changed_partitions(merged) == set()
+    assert changed_partitions(silver.log(), merged) == set()
     assert_matches_sql(QUERIES["silver_upsert_corrections"], silver.read_log(), odd_dir)
     unusable = corrections.where(F.col("inspection_id").isNull()).distinct()
     assert unusable.count() > 0
@@ -160,7 +175,7 @@ def test_a_refresh_replaces_only_the_dates_that_a_row_leaves_and_enters(spark, o
     correct_fact(gold, correction(spark, 2, 10_001, None), odd_plant.defects)
     refresh_summaries(gold)
     for name in names:
-        assert gold.table(name).changed_partitions(before[name]) == {"20240505", None}
+        assert changed_partitions(gold.table(name), before[name]) == {"20240505", None}
         assert "20240505" not in gold.table(name).partitions()
     assert_summaries_current(gold)
 
@@ -190,7 +205,7 @@ def test_backfill_adds_to_dated_partitions_and_is_safe_to_stop_and_repeat(odd_pl
     assert gold.fact().current == stored
 
     assert backfill.backfill_timestamps(fact, extra_layouts=[]) > 0
-    assert fact.changed_partitions(stored) == {None, "20240228", "20240229"}
+    assert changed_partitions(fact, stored) == {None, "20240228", "20240229"}
     assert backfill.backfill_timestamps(fact) > 0
     assert backfill.backfill_timestamps(fact) == 0
     assert set(stored.folders) - set(fact.current.folders) == set(stored.folders_of([None]))
@@ -199,22 +214,104 @@ def test_backfill_adds_to_dated_partitions_and_is_safe_to_stop_and_repeat(odd_pl
 
 
 def test_corrections_and_backfills_of_silver_reach_gold_date_by_date(spark, odd_plant, silver, gold):
-    load_silver(odd_plant, silver, by_date=True)
+    load_silver(odd_plant, silver)
     silver_to_gold(spark, silver.folder, gold.folder)
     built = gold.fact().current
 
     correct_silver(silver, correction(spark, 1, 30_000, "2024/06/07 15:00"), odd_plant.defects)
     backfill.backfill_timestamps(silver.log(), ["yyyy/MM/dd HH:mm"])
     with stopped_before_publishing(FACT):
-        refresh_fact(silver, gold)
-    refresh_fact(silver, gold)
-    assert gold.fact().changed_partitions(built) == {None, "20240228", "20240229", "20240607"}
+        refresh_gold(spark, silver.folder, gold.folder)
+    refresh_gold(spark, silver.folder, gold.folder)
+    assert changed_partitions(gold.fact(), built) == {None, "20240228", "20240229", "20240607"}
     assert_same_rows(gold.fact().read([20240607]), [(30_000, vin(1), "S1", "D1", 20240607, 2, 77, 1, 1)])
     assert_same_rows(gold.fact().read(), fact_inspections(silver.read_log(), keep=["correction_id"]))
 
-    refreshed = gold.fact().number
-    refresh_fact(silver, gold)
-    assert gold.fact().number == refreshed
+    refreshed = gold.fact().current
+    refresh_gold(spark, silver.folder, gold.folder)
+    assert gold.fact().current == refreshed
+
+
+def test_the_first_correction_after_a_workflow_changes_only_its_own_dates(spark, odd_plant, tmp_path, silver, gold):
+    odd_plant.export_csv(f"{tmp_path}/bronze")
+    run_workflow(spark, str(tmp_path), "night", last_stage="gold")
+    tables = [silver.log(), *map(gold.table, (FACT, *SUMMARIES))]
+    with stopped_before_publishing("agg_shift_performance"):
+        correct_lake(silver, gold, correction(spark, 1, 10_001, "2024-05-05T10:00:00"))
+    refresh_gold(spark, silver.folder, gold.folder)
+    for table in tables:
+        assert changed_partitions(table.reopen(), table.current) == {"20240229", "20240505"}
+    assert_summaries_current(gold)
+
+
+def test_a_damaged_export_loses_no_row_and_its_faults_are_counted(spark, odd_plant, tmp_path, silver):
+    # A made-up export with an unclosed quote, an id that is no number and two such durations.
+    lines = [f"{n},{vin(n)},S1,,2024-01-01T07:00:00,{'long' if n > 998 else 30}" for n in range(1, 1001)]
+    lines[9], lines[19] = f'10,"{vin(10)},S1,,2024-01-01T07:00:00,30', f"twenty{lines[19][2:]}"
+    (tmp_path / f"{LOG}.csv").write_text("\n".join([",".join(INSPECTION_LOGS.names), *lines]))
+    for name in MASTERS:
+        write_csv(odd_plant.table(name), f"{tmp_path}/{name}.csv")
+
+    assert "record_readable" in bronze_to_silver(spark, str(tmp_path), silver.folder).failed_rules
+    assert silver.read_log().count() == 1000
+    dated_vins = silver.read_log().dropna(subset="timestamp").select("vin")
+    assert_same_rows(dated_vins, [(vin(n),) for n in range(1, 1001) if n != 10])
+    faults = silver.metrics().read().where("rule LIKE '%readable'").selectExpr("rule", "rows_total - rows_ok")
+    counts = {"record": 1, "inspection_id": 1, "inspection_duration_seconds": 2}
+    assert_same_rows(faults, [(f"{part}_readable", count) for part, count in counts.items()])
+    assert silver.log().read().where("inspection_id IS NULL").first().unread_cells == {"inspection_id": "twenty"}
+
+    bronze_to_silver(spark, str(tmp_path), silver.folder, Policy.QUARANTINE)
+    assert (silver.read_log().count(), silver.quarantine(LOG).read().count()) == (996, 4)
+
+
+def test_further_exports_are_added_once_whatever_stops_or_repeats(odd_plant, odd_dir, silver):
+    lines = odd_plant.csv_lines
+    load_silver(odd_plant, silver)
+    load_exports(lines.where("file_id = 0"), silver, "first")
+    with stopped_before_publishing(LOG):
+        load_exports(lines, silver, "second")
+    for run_id in ("second", "third"):
+        load_exports(lines, silver, run_id)
+    assert_matches_sql(QUERIES["csv_exports_to_silver"], silver.read_log(), odd_dir)
+    counts = [(20, 0, 0), (5, 8, 7), (2, 0, 0), (0, 0, 1), (0, 0, 0), (0, 1, 0), (0, 1, 0), (2, 0, 0)]
+    assert_same_rows(silver.line_counts().read(), [(file_id, *row) for file_id, row in enumerate(counts)])
+    assert silver.quarantine("lines").read().count() == 18
+    checked = silver.metrics().read().where("context = 'exports'").groupBy("run_id", "rows_total").count()
+    assert_same_rows(checked, [("first", 20, 4), ("second", 9, 4)])
+
+
+def test_resent_rows_change_no_table_of_a_deduplicated_build(spark, odd_plant, silver, gold):
+    load_silver(odd_plant, silver)
+    silver_to_gold(spark, silver.folder, gold.folder, deduplicate=True)
+    before = read_tables(spark, gold.folder)
+    assert_same_rows(before["dim_date"], dim_date(odd_plant.fact))
+
+    resent = odd_plant.log.union(odd_plant.log.where("inspection_id % 3 = 0"))
+    load_silver(changed(odd_plant, inspection_logs=resent), silver)
+    refresh_gold(spark, silver.folder, gold.folder)
+    for name, rows in read_tables(spark, gold.folder).items():
+        assert_same_rows(rows, before[name])
+
+
+def test_a_revised_vehicle_restates_only_its_dates_and_not_the_fact(spark, odd_plant, silver, gold):
+    def revision(number: int, day: int, color: str):
+        return frame(spark, [(number, datetime(2024, 4, day), vin(101), "Brio", None, color)], VEHICLE_REVISIONS)
+
+    run_gated(odd_plant, silver, gold.folder, "report")
+    fact, marts = gold.fact(), list(map(gold.table, MARTS))
+    with stopped_before_publishing("agg_quality_by_color"):
+        restate_vehicles(gold, revision(1, 9, "Teal"))
+    restate_vehicles(gold, revision(1, 9, "Teal"))
+    assert [changed_partitions(mart.reopen(), mart.current) for mart in marts] == [{"20240229"}] * 4
+
+    marts = [mart.reopen() for mart in marts]
+    restate_vehicles(gold, revision(2, 8, "Outdated"))
+    assert [mart.reopen().current for mart in marts] == [mart.current for mart in marts]
+    restate_vehicles(gold, odd_plant.revisions)
+    assert gold.table("dim_vehicle").read().where(F.col("vin") == vin(101)).first().color == "Teal"
+    assert gold.fact().current == fact.current
+    assert_summaries_current(gold)
 
 
 def test_reports_read_csv_exports_and_silver_like_raw_tables(spark, small_dir, tmp_path, silver):

@@ -1,3 +1,4 @@
+import gzip
 import itertools
 from pathlib import Path
 from unittest.mock import patch
@@ -5,12 +6,13 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from linegauge.plans.housekeeping import compact, unused_folders
 from linegauge.quality.csv_exports import classify_lines
 from linegauge.schemas import INSPECTION_LOGS, STATIONS
 from linegauge.sources import raw, scratch
 from linegauge.sources.catalog import read_tables, register_tables, run_sql
 from linegauge.sources.tables import ConcurrentWriteError, SchemaChangeError, Table
-from tests.support import assert_same_rows, frame, plan_of, stopped_before_publishing
+from tests.support import assert_same_rows, changed_partitions, frame, plan_of, stopped_before_publishing
 
 DAYS = "name string, day int, amount long"
 ROWS = [("a", 1, 10), ("b", 2, 20), ("c", None, 30)]
@@ -34,9 +36,9 @@ def test_replacing_partitions_touches_no_other_files(spark, table):
     table.replace_partitions([2, None], frame(spark, [("d", 3, 40)], DAYS), {"merge": 2})
     assert_same_rows(table.reopen().read(), [("a", 1, 10), ("d", 3, 40)])
     assert table.read([1]).inputFiles() == untouched
-    assert table.changed_partitions(before) == {"2", "3", None}
+    assert changed_partitions(table, before) == {"2", "3", None}
     assert table.reopen().notes == {"load": 1, "merge": 2}
-    assert sorted(Path(folder).name for folder in table.unused_folders()) == ["day=2", "day=__HIVE_DEFAULT_PARTITION__"]
+    assert sorted(Path(folder).name for folder in unused_folders(table)) == ["day=2", "day=__HIVE_DEFAULT_PARTITION__"]
 
 
 def test_a_failed_or_stopped_write_leaves_the_old_table(spark, table):
@@ -66,26 +68,34 @@ def test_an_append_needs_the_stored_schema_until_a_column_is_added(spark, table)
     wider = frame(spark, [("d", 1, 1, 5)], f"{DAYS}, extra long")
     with pytest.raises(SchemaChangeError):
         table.append(wider)
-    table.add_columns(wider.schema)
-    table.append(wider)
+    table.append(wider, new_columns=["extra"])
     table.append(frame(spark, [("e", 1, 2)], DAYS))
     assert_same_rows(table.read([1]), [("a", 1, 10, None), ("d", 1, 1, 5), ("e", 1, 2, None)])
 
 
-def test_a_table_in_one_piece_gets_partitions_when_part_of_it_changes(spark, tmp_path, cluster_plans):
-    Table(spark, str(tmp_path / "plain")).overwrite(frame(spark, ROWS, DAYS), {"load": 1})
-    table = Table(spark, str(tmp_path / "plain"), "day")
-    in_one_piece = table.current
-    assert_same_rows(table.read([2, None]), ROWS[1:])
-    table.replace_partitions([2, None], frame(spark, [("d", 3, 40)], DAYS), kept=table.read([None]))
+def test_partitions_of_a_large_table_are_replaced_with_their_kept_rows(spark, table, cluster_plans):
+    table.replace_partitions([2, None], frame(spark, [("d", 3, 40)], DAYS), in_place=table.read([None]))
     assert_same_rows(table.reopen().read(), [ROWS[0], ROWS[2], ("d", 3, 40)])
     assert table.partitions() == {"1", "3", None} and table.notes == {"load": 1}
-    assert table.changed_partitions(in_one_piece) is None
+    with pytest.raises(SchemaChangeError, match="not stored by name"):
+        Table(spark, table.folder.path, "name").append(table.read())
+
+
+def test_a_plain_read_of_a_working_table_fails_rather_than_mixing_loads(spark, table):
+    with pytest.raises(Exception, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(table.folder.path)
+
+
+def test_a_table_on_a_mounted_file_system_is_replaced(spark, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./tables", tmp_path.as_uri())
+    for rows in (ROWS, ROWS[:1]):
+        Table(spark, "viewfs://lake/tables/sales").overwrite(frame(spark, rows, DAYS))
+        assert_same_rows(Table(spark, "viewfs://lake/tables/sales").read(), rows)
 
 
 def test_compaction_leaves_one_folder_per_partition(spark, table):
     table.append(frame(spark, ROWS[1:], DAYS))
-    table.compact()
+    compact(table)
     assert len(table.current.folders) == 3 and table.notes == {"load": 1}
     assert_same_rows(table.read(), ROWS + ROWS[1:])
 
@@ -119,7 +129,7 @@ def test_a_missing_table_cannot_be_read(spark, tmp_path):
 
 
 def test_registration_follows_new_tables_rows_and_schemas(spark, table, tmp_path):
-    database = scratch.unique_name("test")
+    database, first_rows = scratch.unique_name("test"), table.read()
     (tmp_path / "not_a_table").mkdir()
     for _ in range(2):
         assert register_tables(spark, str(tmp_path), database) == ["sales"]
@@ -137,7 +147,7 @@ def test_registration_follows_new_tables_rows_and_schemas(spark, table, tmp_path
     register_tables(spark, str(tmp_path), database)
     assert spark.table(f"{database}.sales").dtypes == [("flag", "boolean"), ("day", "int")]
     assert len(spark.catalog.listTables(f"{database}_files", "sales*")) == 1
-    assert_same_rows(table.read(version=table.version(1)), ROWS)
+    assert_same_rows(first_rows, ROWS)
 
 
 def test_sql_runs_against_the_tables_of_a_folder(spark, table, tmp_path):
@@ -167,14 +177,34 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path):
         raw.read_csv(spark, str(export), STATIONS)
 
 
-@pytest.mark.parametrize(("zone", "is_split"), [('"A, B"', True), ('"A\nB"', False)])
-def test_a_large_csv_file_is_split_unless_values_span_lines(spark, tmp_path, monkeypatch, zone, is_split):
-    monkeypatch.setattr(raw, "WHOLE_FILE_BYTES", 1000)
+@pytest.mark.parametrize(("zone", "multiline"), [('"A, B"', False), ('"A\nB"', True)])
+def test_a_large_csv_file_is_split_unless_values_span_lines(spark, tmp_path, zone, multiline):
     export = tmp_path / "stations.csv"
     export.write_text("station_id,zone_name,inspection_type\n" + f"{'S' * 1000},{zone},manual\n" * 10_000)
-    stations = raw.read_csv(spark, str(export), STATIONS)
+    stations = raw.read_csv(spark, str(export), STATIONS, multiline)
     assert_same_rows(stations.groupBy("zone_name").count(), [(zone.strip('"'), 10_000)])
-    assert (stations.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+    assert (stations.select(F.spark_partition_id()).distinct().count() > 1) != multiline
+
+
+@pytest.mark.parametrize("width", [1, 10_000])
+@pytest.mark.parametrize("damage", ['S10,"Body,manual', 'S10,Bo"dy,"manual'])
+def test_an_unclosed_quote_costs_only_its_own_line_at_any_size(spark, tmp_path, width, damage):
+    # A made-up export whose tenth record is deliberately damaged.
+    sound = [(f"S{n}", "Z" * width, "manual") for n in range(1, 1001) if n != 10]
+    lines = ["station_id,zone_name,inspection_type", *map(",".join, sound[:9]), damage, *map(",".join, sound[9:])]
+    (tmp_path / "stations.csv").write_text("\n".join(lines))
+    stations = raw.read_csv(spark, str(tmp_path / "stations.csv"), STATIONS)
+    assert_same_rows(stations.where("station_id <> 'S10'"), sound)
+    assert stations.count() == 1000
+    assert (stations.select(F.spark_partition_id()).distinct().count() > 1) == (width > 1)
+
+
+def test_files_with_different_column_orders_are_read_together(spark, tmp_path):
+    (tmp_path / "a [1].csv").write_text("station_id,zone_name,inspection_type\nS1,Body,manual\n")
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"inspection_type,floor,station_id,zone_name\nrobot,2,S2,Gate\n"))
+    (tmp_path / "empty.csv").touch()
+    expected = [("S1", "Body", "manual", None), ("S2", "Gate", "robot", "2")]
+    assert_same_rows(raw.read_csv(spark, str(tmp_path), STATIONS), expected)
 
 
 def test_lines_of_a_split_file_keep_their_order_and_header(spark, tmp_path):
