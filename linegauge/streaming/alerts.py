@@ -8,67 +8,80 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linegauge.functions.calendar import HOUR, clock_seconds, date_key
 from linegauge.functions.measures import is_critical, is_defective, is_known_defect
-from linegauge.operators.lookup import lookup
+from linegauge.operators.lookup import lookup, measured
 from linegauge.operators.ordered import with_sliding_sums
 from linegauge.operators.rows import stack
 from linegauge.plans.lake import Layer
+from linegauge.plans.merge import distinct_values
 from linegauge.session import run_together
 from linegauge.sources.scratch import materialize
-from linegauge.streaming.feed import Feed, dates_spanned, large_state
+from linegauge.sources.tables import Table
+from linegauge.streaming.feed import Feed, dates_spanned
 from linegauge.warehouse.cleansing import clean_log, visits_in
 from linegauge.warehouse.masters import with_severity
 
 HOLDS = "critical_holds"
 OPEN_FINDINGS = "open_critical_findings"
+CLEAN_PASSES = "clean_passes"
 BURST_ALERTS = "defect_burst_alerts"
 FINDINGS = "known_defect_findings"
 
+# Holds and open findings are stored in so many folders, by a hash of the vin.
+VIN_BUCKET = "vin_bucket"
+_VIN_BUCKETS = 16
 _PLACE = ["vin", "station_id"]
 
 
-def _passes_and_findings(log: DataFrame, defects: DataFrame) -> DataFrame:
-    """A running aggregate with a row per critical ``finding`` and one per vin and station for its ``last_pass``.
+def _uncleared(findings: DataFrame, passes: DataFrame) -> DataFrame:
+    """The ``findings`` without a later pass of their vehicle at their station."""
+    relevant = lookup(passes, findings.select(*_PLACE).distinct(), _PLACE, "left_semi")
+    last_passes = measured(relevant.groupBy(*_PLACE).agg(F.max("passed_at").alias("last_pass")))
+    is_cleared = F.col("last_pass") > F.col("found_at")
+    return lookup(findings, last_passes, _PLACE).where(~is_cleared.eqNullSafe(True)).drop("last_pass")
 
-    A finding also touches the row of the last pass. That row then comes out in the same batch, so a late
-    finding meets a pass that arrived long before it.
-    """
-    finding = F.struct("timestamp", "defect_id")
-    touched = F.when(is_critical(), F.array(F.lit(None), finding)).otherwise(F.array(F.lit(None)))
-    return (
-        visits_in(with_severity(log, defects).where(is_critical() | ~is_defective()))
-        .withColumn("finding", F.explode(touched))
-        .groupBy(*_PLACE, F.col("finding.timestamp").alias("found_at"), F.col("finding.defect_id").alias("code"))
-        .agg(F.max(F.when(~is_defective(), F.col("timestamp"))).alias("last_pass"))
-    )
+
+def _passes_since(passes: Table, findings: DataFrame) -> DataFrame:
+    """The stored passes from the day of the earliest finding on. No earlier one can clear any."""
+    first = findings.agg(date_key(F.min("found_at"))).first()[0]
+    return passes.read([day for day in passes.partitions() if first is not None and int(day) >= first])
 
 
 def _holds(open_findings: DataFrame) -> DataFrame:
-    latest_first = F.struct((-clock_seconds(F.col("found_at"))).alias("age"), "code")
-    return open_findings.groupBy(*_PLACE).agg(
+    latest_first = F.struct((-clock_seconds(F.col("found_at"))).alias("age"), "defect_id")
+    return open_findings.groupBy(*_PLACE, VIN_BUCKET).agg(
         F.count("*").alias("open_findings"),
         F.min("found_at").alias("held_since"),
-        F.min(latest_first)["code"].alias("defect_id"),
+        F.min(latest_first)["defect_id"].alias("defect_id"),
     )
 
 
 def stream_critical_holds(feed: Feed, output: Layer, defects: DataFrame) -> StreamingQuery:
     """Keep the list of vehicles with a critical defect that no later clean visit to its station has cleared.
 
-    A batch costs its own rows plus the findings that are still open, not the history of the log.
+    Spark keeps no state. Clean passes are stored by date, where a finding looks for one from its own day on, however
+    late it comes. A batch rewrites only the buckets in which it has a finding or passes a held vehicle. The holds are
+    written last, so a batch that comes again after a stop picks the same buckets and changes nothing twice.
     """
+    time, bucket = F.col("timestamp"), F.pmod(F.hash("vin"), F.lit(_VIN_BUCKETS)).alias(VIN_BUCKET)
 
-    def write(touched: DataFrame) -> None:
-        table, is_finding = output.table(OPEN_FINDINGS), F.col("found_at").isNotNull()
-        findings = touched.where(is_finding).drop("last_pass")
-        if table.exists:
-            findings = stack([findings, table.read()])
-        cleared = F.col("last_pass") > F.col("found_at")
-        checked = lookup(findings, touched.where(~is_finding).select(*_PLACE, "last_pass"), _PLACE)
-        table.overwrite(checked.where(~cleared.eqNullSafe(True)).drop("last_pass").distinct())
-        output.table(HOLDS).overwrite(_holds(table.read()))
-
-    running = _passes_and_findings(clean_log(feed.read(), defects), defects)
-    return feed.start_updates(running, write, large_state(feed.spark))
+    def write(batch: DataFrame, _number: int) -> None:
+        passes = output.table(CLEAN_PASSES, "date_key")
+        findings, holds = output.table(OPEN_FINDINGS, VIN_BUCKET), output.table(HOLDS, VIN_BUCKET)
+        events = batch.groupBy(*_PLACE, bucket, "defect_id", F.when(is_defective(), time).alias("found_at"))
+        events = materialize(events.agg(F.max(time).alias("passed_at")), feed.spark)
+        passed = events.where(~is_defective()).select(*_PLACE, "passed_at")
+        found = events.where(is_defective()).drop("passed_at")
+        passes.append(passed.withColumn("date_key", date_key(F.col("passed_at"))))
+
+        revisited = lookup(holds.read(), passed.select(*_PLACE), _PLACE, "left_semi") if holds.exists else None
+        touched = distinct_values(stack([found, revisited]), VIN_BUCKET)
+        earlier = _uncleared(findings.read(touched), passed) if findings.exists else None
+        still_open = stack([_uncleared(found, _passes_since(passes, found)), earlier]).distinct()
+        findings.replace_partitions(touched, still_open)
+        holds.replace_partitions(touched, _holds(findings.read(touched)))
+
+    verdicts = with_severity(clean_log(feed.read(), defects), defects).where(is_critical() | ~is_defective())
+    return feed.start(visits_in(verdicts).select(*_PLACE, time, "defect_id"), write)
 
 
 def burst_alerts(findings: DataFrame, span: int, threshold: int) -> DataFrame:

@@ -1,15 +1,13 @@
 """Reading a folder of arriving files as a stream, and writing its batches exactly once.
 
 Reports can arrive days late and must still count, so no stream here has a watermark. State that grows with
-the log is kept on disk: in RocksDB, or in the dated partitions of the output table itself.
+the log is kept in stored tables, partitioned so that a batch reads only the parts that it bears on.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
-from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,41 +26,17 @@ from linegauge.sources.tables import Notes, Table
 # Each shuffle partition keeps and commits a state store of its own, and Spark never merges them. So state that
 # doesn't grow with the log gets few, however wide the session's shuffles are.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
-_STORE = "spark.sql.streaming.stateStore"
-_settings_lock = Lock()
 
 BatchWriter = Callable[[DataFrame, int], None]
 TableWriter = Callable[[Table, DataFrame, Notes], None]
 
 
-def large_state(spark: SparkSession) -> dict[str, str]:
-    """Settings for state that grows with the log: one RocksDB store per core, unless the session says otherwise."""
-    suggested = {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        # Counting the keys for the progress report would cost a read before every write.
-        f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-    }
-    with _settings_lock:
-        return {name: spark.conf.get(name, value) for name, value in suggested.items()}
-
-
-@contextmanager
-def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` for the length of the block. A stream that starts inside it keeps them."""
-    with _settings_lock:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+def _session_like(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark``, in which a stream can change them without affecting other jobs."""
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    return own
 
 
 @dataclass(frozen=True)
@@ -80,8 +54,8 @@ class Feed:
     files_per_batch: int = 1000
 
     def read(self, schema: StructType = INSPECTION_LOGS) -> DataFrame:
-        """The rows that arrive in the inbox or in its subfolders."""
-        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
+        """The rows that arrive in the inbox or in its subfolders. Each stream gets a session of its own."""
+        reader = _session_like(self.spark).readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.inbox, recursiveFileLookup=True)
 
     def start(
@@ -89,7 +63,7 @@ class Feed:
     ) -> StreamingQuery:
         """Call ``write`` with each batch and its number. After a failure, the last batch comes again.
 
-        ``settings`` apply to this stream alone.
+        ``rows`` derive from :meth:`read`, so ``settings`` apply to this stream alone.
         """
 
         def write_batch(batch: DataFrame, number: int) -> None:
@@ -98,8 +72,9 @@ class Feed:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
-        with _applied(self.spark, settings or {}):
-            return writer.trigger(**trigger).foreachBatch(write_batch).start()
+        for name, value in (settings or {}).items():
+            rows.sparkSession.conf.set(name, value)
+        return writer.trigger(**trigger).foreachBatch(write_batch).start()
 
     def start_updates(
         self, aggregate: DataFrame, write: Callable[[DataFrame], None], settings: Mapping[str, str] | None = None

@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linegauge.operators.lookup import lookup
 from linegauge.operators.rows import stack
 from linegauge.plans.gold import correct_fact
-from linegauge.plans.lake import Gold, Silver, with_date_key
+from linegauge.plans.lake import AS_SENT, Gold, Silver, with_date_key
 from linegauge.schemas import DURATION, INSPECTION_CORRECTIONS
+from linegauge.sources.scratch import materialize
 from linegauge.sources.tables import Notes, Table
 from linegauge.streaming.feed import Feed
-from linegauge.warehouse.cleansing import clean_log, clean_measurements
-from linegauge.warehouse.star import fact_inspections
-
-# The values that cleansing changes, kept as sent so that a resent report can be told from a similar one.
-_AS_SENT = {f"sent_{name}": name for name in ("defect_id", "timestamp", DURATION)}
+from linegauge.warehouse.cleansing import clean_log
+from linegauge.warehouse.star import FACT_COLUMNS, fact_inspections
 
 
 def stream_silver_log(feed: Feed, silver: Silver, defects: DataFrame) -> StreamingQuery:
@@ -27,14 +26,14 @@ def stream_silver_log(feed: Feed, silver: Silver, defects: DataFrame) -> Streami
 
 
 def _possible_originals(fact: Table, reports: DataFrame) -> DataFrame:
-    """The stored reports, as sent, that ``reports`` could be copies of: those of their dates and range of ids."""
-    days = with_date_key(clean_measurements(reports)).groupBy("date_key")
+    """The stored rows that ``reports`` could be copies of: those of their dates and range of ids."""
+    days = reports.groupBy("date_key")
     inspection_id = F.col("inspection_id")
     extents = days.agg(F.min(inspection_id).alias("lowest"), F.max(inspection_id).alias("highest")).collect()
     ids = [value for day in extents for value in (day.lowest, day.highest) if value is not None]
     in_range = inspection_id.between(min(ids, default=None), max(ids, default=None))
     stored = fact.read([day.date_key for day in extents]).where(in_range | inspection_id.isNull())
-    return stored.drop(*_AS_SENT.values()).withColumnsRenamed(_AS_SENT).select(reports.columns)
+    return stack([reports.limit(0), stored]).select(reports.columns)
 
 
 def _unseen(reports: DataFrame, seen: DataFrame) -> DataFrame:
@@ -46,18 +45,21 @@ def _unseen(reports: DataFrame, seen: DataFrame) -> DataFrame:
 def stream_distinct_fact(feed: Feed, gold: Gold, defects: DataFrame) -> StreamingQuery:
     """Append arriving reports to the fact, dropping exact copies however far apart they arrive.
 
-    The rows that the stream has written are its memory. A copy has the date and id of its original, so each
-    batch is compared only with the stored rows of its own dates and id range.
+    The fact is the stream's memory. A copy has the date and id of its original, so each batch is compared only with
+    the stored rows of its own dates and id range. Streamed rows keep the values that cleansing changes as they were
+    sent, which tells a copy from a similar report. Rows of a batch load lack those, so a report counts as a copy of
+    one of them if it gives the same fact row.
     """
 
     def add(table: Table, reports: DataFrame, notes: Notes) -> None:
-        sent = {kept: F.col(name) for kept, name in _AS_SENT.items()}
+        reports = reports.distinct().withColumn(AS_SENT, F.struct("defect_id", "timestamp", DURATION))
+        new = fact_inspections(clean_log(reports, defects), keep=[AS_SENT])
         if table.exists:
-            table.add_columns(reports.withColumns(sent).select(*sent).schema)
-            new = _unseen(reports, _possible_originals(table, reports))
-        else:
-            new = reports.distinct()
-        table.append(fact_inspections(clean_log(new.withColumns(sent), defects), keep=list(sent)), notes)
+            new = materialize(new, feed.spark)
+            stored, was_streamed = _possible_originals(table, new), F.col(AS_SENT).isNotNull()
+            loaded = materialize(stored.where(~was_streamed).drop(AS_SENT).distinct())
+            new = _unseen(lookup(new, loaded, FACT_COLUMNS, "left_anti", nulls_match=True), stored.where(was_streamed))
+        table.append(new, notes, new_columns=[AS_SENT])
 
     return feed.start_once(feed.read(), gold.fact(), add)
 

@@ -9,7 +9,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from linegauge.plans.lake import FACT, Gold, Layer, Silver
+from linegauge.plans.lake import AS_SENT, FACT, Gold, Layer, Silver
+from linegauge.plans.workflow import run_gated
 from linegauge.registry import QUERIES
 from linegauge.schemas import LOG, RAW_SCHEMAS
 from linegauge.streaming import alerts, figures, loads, sessions
@@ -23,6 +24,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     at,
+    changed_partitions,
     stopped_before_publishing,
     vin,
 )
@@ -38,10 +40,9 @@ class Stream:
     source: str = LOG
 
 
-SENT = ("sent_defect_id", "sent_timestamp", "sent_inspection_duration_seconds")
 STREAMS = {
     "stream_bronze_to_silver": Stream(loads.stream_silver_log, ("defects",), LOG, ("date_key", UNREAD_TIME), Silver),
-    "stream_fact_dedup": Stream(loads.stream_distinct_fact, ("defects",), FACT, SENT),
+    "stream_fact_dedup": Stream(loads.stream_distinct_fact, ("defects",), FACT, (AS_SENT,)),
     "stream_apply_corrections": Stream(loads.stream_corrections, ("defects",), FACT, source="inspection_corrections"),
     "stream_shift_performance": Stream(
         figures.stream_shift_performance, ("vehicles", "defects"), figures.SHIFT_PERFORMANCE, tuple(MEASURES)
@@ -53,7 +54,9 @@ STREAMS = {
     "stream_vehicle_sessions": Stream(
         sessions.stream_vehicle_sessions, ("defects",), sessions.SESSIONS, (sessions.DATES,)
     ),
-    "stream_open_critical_holds": Stream(alerts.stream_critical_holds, ("defects",), alerts.HOLDS),
+    "stream_open_critical_holds": Stream(
+        alerts.stream_critical_holds, ("defects",), alerts.HOLDS, (alerts.VIN_BUCKET,)
+    ),
     "stream_defect_burst_alerts": Stream(alerts.stream_burst_alerts, ("defects",), alerts.BURST_ALERTS, ("date_key",)),
 }
 
@@ -130,7 +133,7 @@ def test_a_late_report_joins_two_sessions_across_midnight_and_spares_other_dates
         harness.run([report(evening + 7200)]),
         [(vin(1), at(evening), at(evening + 14_400), 3, 1), (vin(1), at(far), at(far), 1, 0)],
     )
-    assert "20240111-20240111" in harness.table().partitions() - harness.table().changed_partitions(before)
+    assert "20240111-20240111" in harness.table().partitions() - changed_partitions(harness.table(), before)
 
 
 def test_a_hold_is_lifted_by_a_later_pass_whichever_arrives_first(odd_plant, tmp_path):
@@ -141,6 +144,23 @@ def test_a_hold_is_lifted_by_a_later_pass_whichever_arrives_first(odd_plant, tmp
     assert_same_rows(harness.run([report(100, "D1")]), [])
 
 
+def test_a_batch_rewrites_only_the_holds_near_its_own(odd_plant, tmp_path):
+    harness = Harness("stream_open_critical_holds", odd_plant, tmp_path)
+    assert harness.run([report(100, "D1", car) for car in range(100)]).count() == 100
+    before = harness.table().current
+    assert harness.run([report(200, car=500)]).count() == 100
+    assert changed_partitions(harness.table(), before) == set()
+    assert harness.run([report(200, car=7)]).count() == 99
+    assert len(changed_partitions(harness.table(), before)) == 1 < len(harness.table().partitions())
+
+
+def test_resending_reports_of_a_batch_load_adds_no_fact_rows(odd_plant, tmp_path):
+    harness, loaded = Harness("stream_fact_dedup", odd_plant, tmp_path), odd_tables()[LOG]
+    run_gated(odd_plant, Silver.of_lake(harness.feed.spark, str(tmp_path)), harness.layer.folder, "report")
+    assert harness.run(loaded[:100] + [(None,) * 6]).count() == len(loaded)
+    assert harness.run([report(1, "d1"), report(1, "D1")], [report(1, "d1"), loaded[0]]).count() == len(loaded) + 2
+
+
 def test_a_late_finding_raises_an_alert_in_the_past(odd_plant, tmp_path):
     harness = Harness("stream_defect_burst_alerts", odd_plant, tmp_path)
     assert_same_rows(harness.run([report(86_400, "D3"), report(87_200, "D3"), report(87_200, "d3")]), [])
