@@ -1,9 +1,9 @@
 """Joining a large table to a master whose size isn't known in advance."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linegauge.operators.skew import hot_keys, salt_counts
@@ -74,9 +74,16 @@ def lookup(
     if fits_broadcast(master):
         return _join(rows, F.broadcast(master), keys, how, nulls_match)
 
-    salts = F.lit(_STREAM_SALTS) if rows.isStreaming else salt_counts(rows, keys)
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
-    copied = master.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    counts = None if rows.isStreaming else F.broadcast(salt_counts(rows, keys))
+
+    def with_salt(side: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        if counts is None:
+            return side.withColumn(_SALT, salt(F.lit(_STREAM_SALTS)))
+        counted = side.join(counts, F.xxhash64(*keys) == F.col("_key_hash"), "left")
+        return counted.withColumn(_SALT, salt(F.coalesce("_salts", F.lit(1)))).drop(*counts.columns)
+
+    salted = with_salt(rows, lambda salts: F.spark_partition_id() % salts)
+    copied = with_salt(master, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
     return _join(salted, copied, [*keys, _SALT], how, nulls_match).drop(_SALT)
 
 

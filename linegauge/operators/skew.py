@@ -3,9 +3,11 @@
 These choices only decide where rows are processed. No result depends on them.
 """
 
-from collections import defaultdict
+import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,51 +17,52 @@ from linegauge.session import shuffle_partitions
 SAMPLED_SHARE = 0.01
 # A key with fewer sampled rows has only a few thousand in all.
 MIN_SAMPLED_ROWS = 25
-_PIECES_PER_PARTITION = 4
+_HOT_KEYS_PER_PARTITION = 4
 _SALTS_PER_PARTITION = 8
 
+_ROWS_PER_PIECE = 250_000
+_FEWEST_PIECES, _MOST_PIECES = 16, 16_384
+_SAMPLED_PER_PIECE = 50
 
-def _heaviest(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The sampled row counts of the most frequent keys, by hash. The list's length is bounded."""
-    heaviest = (
+
+def _heaviest(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
+    """The ``_key_hash`` and sampled ``count`` of the most frequent keys, at most four per shuffle partition."""
+    return (
         rows.select(*keys)
         .sample(SAMPLED_SHARE, seed=0)
-        .groupBy(F.xxhash64(*keys))
+        .groupBy(F.xxhash64(*keys).alias("_key_hash"))
         .count()
         .where(F.col("count") >= MIN_SAMPLED_ROWS)
         .orderBy(F.desc("count"))
-        .limit(_PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+        .limit(_HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+        .toArrow()
     )
-    return dict(heaviest.collect())
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate that holds for the most frequent values of ``keys``, null included; None if all are rare.
+    """A filter for the most frequent values of ``keys``, null included; None if all are rare.
 
-    It can be applied to any table with the same key columns. A key that it leaves out holds at most about
-    a quarter of an average shuffle partition.
+    It can be applied to any table with the same key columns, and joins it to a small broadcast list. A key that it
+    leaves out holds at most about a quarter of an average shuffle partition.
     """
-    hashes = list(_heaviest(rows, keys))
-    return F.xxhash64(*keys).isin(hashes) if hashes else None
+    heaviest = _heaviest(rows, keys).select(["_key_hash"])
+    return F.xxhash64(*keys).isin(F.broadcast(rows.sparkSession.createDataFrame(heaviest))) if len(heaviest) else None
 
 
-def salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Into how many parts to cut a key's rows: 1, or for a hot key a number that follows its weight.
+def salt_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each hot key's ``_key_hash``, into how many ``_salts`` to cut its rows, which follows its weight.
 
     All hot keys together get a small multiple of the shuffle's width, which bounds the copies of a join's
     other side and still evens out the tasks.
     """
-    heaviest = _heaviest(rows, keys)
-    rows_per_salt = sum(heaviest.values()) / (_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-    tiers = defaultdict(list)
-    for key_hash, sampled in heaviest.items():
-        tiers[1 << int(sampled / rows_per_salt).bit_length()].append(key_hash)
-    counts = [F.when(F.xxhash64(*keys).isin(hashes), salts) for salts, hashes in tiers.items()]
-    return F.coalesce(*counts, F.lit(1))
+    heaviest, width = _heaviest(rows, keys), shuffle_partitions(rows.sparkSession)
+    sampled = heaviest["count"].to_numpy()
+    salts = np.ceil(sampled * (_SALTS_PER_PARTITION * width / max(sampled.sum(), 1))).astype(np.int32)
+    return rows.sparkSession.createDataFrame(pa.table({"_key_hash": heaviest["_key_hash"], "_salts": salts}))
 
 
 def cut_points(rows: DataFrame, column: str, pieces: int) -> list[float]:
-    """Rising values that cut a numeric column into up to ``pieces`` ranges of similar row counts."""
+    """Rising values that cut a numeric column into up to ``pieces``, a small number, of similar row counts."""
     if pieces < 2:
         return []
     shares = [piece / pieces for piece in range(1, pieces)]
@@ -67,8 +70,15 @@ def cut_points(rows: DataFrame, column: str, pieces: int) -> list[float]:
 
 
 def with_range_piece(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """Add ``name``, which rises with ``column`` and takes each value on a small share of the rows."""
-    cuts = cut_points(rows, column, _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    """Add ``name``, which rises with ``column`` and takes each value on a small share of the rows.
+
+    The number of pieces follows the number of rows, and their bounds come from a sample of bounded size.
+    """
+    values = rows.select(F.col(column).cast("double")).dropna()
+    count = max(values.count(), 1)
+    pieces = min(max(math.ceil(count / _ROWS_PER_PIECE), _FEWEST_PIECES), _MOST_PIECES)
+    sample = values.sample(min(pieces * _SAMPLED_PER_PIECE / count, 1.0), seed=0).toArrow()[0].to_numpy()
+    cuts = np.unique(np.sort(sample)[::_SAMPLED_PER_PIECE]).tolist()
     splits = [float("-inf"), *(cuts or [0.0]), float("inf")]
-    pieces = Bucketizer(splits=splits, inputCol=column, outputCol=name, handleInvalid="keep").transform(rows)
-    return pieces.withColumn(name, F.col(name).cast("int"))
+    cut = Bucketizer(splits=splits, inputCol=column, outputCol=name, handleInvalid="keep").transform(rows)
+    return cut.withColumn(name, F.col(name).cast("int"))

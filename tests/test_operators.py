@@ -2,6 +2,8 @@
 
 import math
 import random
+import re
+import time
 
 import pytest
 from pyspark.sql import Window
@@ -12,6 +14,7 @@ from linegauge.operators.lookup import fan_out, fits_broadcast, lookup, measured
 from linegauge.operators.ordered import with_neighbour, with_running, with_sliding_sums
 from linegauge.operators.quantiles import exact_quantiles
 from linegauge.operators.skew import hot_keys, with_range_piece
+from linegauge.plans.merge import id_ranges
 from tests.support import assert_same_rows, at, frame, plan_of, rows_of
 
 
@@ -64,7 +67,7 @@ def test_salted_lookup_equals_a_plain_join(spark, series, cluster_plans, how, nu
     master = frame(spark, [("hot", 1), ("hot", 2), (None, 3), ("alone", 4), ("unused", 5)], "key string, label int")
     on = series.key.eqNullSafe(master.key) if nulls_match else series.key == master.key
     result = lookup(series, master, "key", how, nulls_match)
-    assert "Broadcast" not in plan_of(result)
+    assert len(re.findall(r"hashpartitioning\(.*_salt", plan_of(result))) == 2 and "SortMergeJoin" in plan_of(result)
     assert_same_rows(result, series.join(master, on, how).drop(master.key))
 
 
@@ -117,6 +120,25 @@ def test_range_pieces_stay_even_under_extreme_values(spark):
     assert max(map(pieces.count, set(pieces))) < len(values) / 8
 
 
+def test_planning_stays_quick_at_the_shuffle_width_of_a_large_cluster(spark, cluster_plans):
+    rows, width = spark.range(400_000).select((F.col("id") % 100_000).alias("key")), "spark.sql.shuffle.partitions"
+    usual, started = spark.conf.get(width), time.process_time()
+    spark.conf.set(width, "20000")
+    try:
+        plans = lookup(rows, rows.distinct(), "key"), rows.where(hot_keys(rows, ["key"]))
+        assert all(len(plan_of(plan)) < 20_000 for plan in (*plans, with_range_piece(rows, "key", "piece")))
+    finally:
+        spark.conf.set(width, usual)
+    assert time.process_time() - started < 5
+
+
+def test_a_few_old_ids_do_not_widen_the_range_of_the_recent_ones(spark):
+    ids = [3, 400_000, *range(1_000_000, 1_001_000, 10)]
+    ranges = id_ranges(frame(spark, [(value,) for value in [*ids, None]], "inspection_id long"))
+    assert all(any(low <= value <= high for low, high in ranges) for value in ids)
+    assert sum(high - low for low, high in ranges) < 1000
+
+
 def test_exact_quantiles_of_widely_spread_values(spark):
     rng = random.Random(5)
     groups = {key: sorted(rng.randrange(-(10**6), 10**6) for _ in range(size)) for key, size in [("a", 200), (None, 1)]}
