@@ -1,4 +1,12 @@
-"""How whole vehicles get through the plant, and how well their repairs hold. All take the cleaned log."""
+"""How whole vehicles get through the plant, and how well their repairs hold. All take the cleaned log.
+
+Not every logged vin is a car that went all the way, so the reports keep these kinds of ``journey`` apart:
+
+- ``gauge_body``: circles the plant to check the stations;
+- ``unlisted``: missing from the vehicle master, which mostly means a damaged scan of another vin;
+- ``unfinished``: never seen in the zone in which most cars' journeys end;
+- ``finished``: all others. The plant's figures are in these rows.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,69 +14,108 @@ from pyspark.sql import functions as F
 from linegauge.analytics.flow import along_each_vehicle
 from linegauge.functions.calendar import production_date, seconds_between
 from linegauge.functions.measures import is_defective, severity_label
+from linegauge.operators.lookup import lookup
 from linegauge.operators.ordered import with_neighbour
 from linegauge.operators.quantiles import exact_quantiles
+from linegauge.quality.devices import gauge_bodies
 from linegauge.sources.scratch import materialize
-from linegauge.warehouse.cleansing import VISIT, dated
-from linegauge.warehouse.masters import one_row_per_vehicle, with_severity
+from linegauge.warehouse.cleansing import VISIT
+from linegauge.warehouse.masters import with_severity, with_station
 
 
-def _journeys(log: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Per vin with dated rows: its model, its first and last time, and whether any of them found a defect."""
-    return (
-        dated(log, "vin")
-        .groupBy("vin")
-        .agg(
-            F.min("timestamp").alias("first_time"),
-            F.max("timestamp").alias("last_time"),
-            F.bool_or(is_defective()).alias("had_defect"),
-        )
-        .join(one_row_per_vehicle(vehicles).select("vin", "model"), "vin", "left")
+def _with_gauge_flag(rows: DataFrame, log: DataFrame) -> DataFrame:
+    flagged = lookup(rows, gauge_bodies(log).withColumn("is_gauge_body", F.lit(True)), "vin")
+    return flagged.fillna(False, ["is_gauge_body"])
+
+
+def _journeys(log: DataFrame, vehicles: DataFrame, stations: DataFrame, exit_zone: str | None) -> DataFrame:
+    """Per vin: its model, kind of ``journey``, first and last time, and whether any row, dated or not, had a defect."""
+    time, models = F.col("timestamp"), vehicles.groupBy("vin").agg(F.min("model").alias("model"))
+    stays = materialize(
+        with_station(log.where(F.col("vin").isNotNull()), stations, "zone_name")
+        .groupBy("vin", "zone_name")
+        .agg(F.min(time).alias("first_time"), F.max(time).alias("last_time"), F.bool_or(is_defective()).alias("bad"))
+    )
+    if exit_zone is None:
+        last_zone = F.max_by("zone_name", F.struct("last_time", "zone_name")).alias("zone_name")
+        ends = stays.dropna().join(models, "vin", "left_semi").groupBy("vin").agg(last_zone)
+        exit_zone, _ = ends.groupBy("zone_name").count().orderBy(F.desc("count"), "zone_name").first() or (None, 0)
+    cars = stays.groupBy("vin").agg(
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.bool_or("bad").alias("had_defect"),
+        F.bool_or(F.col("zone_name") == exit_zone).alias("has_exited"),
+    )
+    journey = (
+        F.when(F.col("is_gauge_body"), "gauge_body")
+        .when(F.col("is_listed").isNull(), "unlisted")
+        .when(F.col("has_exited"), "finished")
+        .otherwise("unfinished")
     )
+    described = cars.join(models.withColumn("is_listed", F.lit(True)), "vin", "left")
+    return _with_gauge_flag(described, log).withColumn("journey", journey)
 
 
-def direct_run_rate(log: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Per model and production date of a car's last inspection, the share of cars that never had a defect."""
+def direct_run_rate(
+    log: DataFrame, vehicles: DataFrame, stations: DataFrame, exit_zone: str | None = None
+) -> DataFrame:
+    """Per production date of the last inspection, model and journey, the share of cars that never had a defect.
+
+    Vehicles without any readable time have a null date.
+    """
     return (
-        _journeys(log, vehicles)
-        .groupBy(production_date(F.col("last_time")).alias("production_date"), "model")
+        _journeys(log, vehicles, stations, exit_zone)
+        .groupBy(production_date(F.col("last_time")).alias("production_date"), "model", "journey")
         .agg(F.count("*").alias("cars"), F.count_if(~F.col("had_defect")).alias("direct_run_cars"))
         .withColumn("direct_run_rate", F.col("direct_run_cars") / F.col("cars"))
     )
 
 
-def lead_times(log: DataFrame, vehicles: DataFrame, percents: tuple[int, ...] = (50, 90)) -> DataFrame:
-    """Per model, for cars with and without a defect: exact percentiles of the time from first to last inspection.
+def lead_times(
+    log: DataFrame,
+    vehicles: DataFrame,
+    stations: DataFrame,
+    exit_zone: str | None = None,
+    percents: tuple[int, ...] = (50, 90),
+) -> DataFrame:
+    """Per model and journey, with and without a defect: exact percentiles of the time from first to last inspection.
 
-    Percentiles, because a single reset clock or gauge body would ruin a mean.
+    Percentiles, because a single reset clock would ruin a mean. ``cars`` counts the vehicles with a readable time.
     """
-    lead = seconds_between(F.col("first_time"), F.col("last_time")).alias("seconds")
-    journeys = materialize(_journeys(log, vehicles).select("model", "had_defect", lead))
+    keys, lead = ["model", "journey", "had_defect"], seconds_between(F.col("first_time"), F.col("last_time"))
+    journeys = materialize(_journeys(log, vehicles, stations, exit_zone).select(*keys, lead.alias("seconds")))
     names = {f"p{percent}_seconds": percent for percent in percents}
-    return exact_quantiles(journeys, ["model", "had_defect"], "seconds", names).withColumnRenamed("row_count", "cars")
+    return exact_quantiles(journeys, keys, "seconds", names).withColumnRenamed("row_count", "cars")
 
 
-def _with_next_verdict(rows: DataFrame, piece: Column | None) -> DataFrame:
-    visits = rows.groupBy(*VISIT).agg(F.min(F.when(is_defective(), F.col("defect_id"))).alias("defect_id"))
-    return with_neighbour(visits, ["vin", "station_id"], piece, ["timestamp"], F.struct("defect_id"), "next")
+def _with_neighbouring_codes(rows: DataFrame, piece: Column | None) -> DataFrame:
+    """One row per visit with its set of ``codes``, and those of the ``next`` and the ``previous`` visit there."""
+    place, time, codes = ["vin", "station_id"], F.col("timestamp"), F.col("codes")
+    visits = rows.groupBy(*VISIT).agg(F.collect_set(F.when(is_defective(), F.col("defect_id"))).alias("codes"))
+    visits = with_neighbour(visits, place, piece, [time], codes, "next")
+    return with_neighbour(visits, place, None if piece is None else -piece, [time.desc()], codes, "previous")
 
 
 def repair_effectiveness(log: DataFrame, defects: DataFrame) -> DataFrame:
-    """Per code, what the vehicle's next visit to the same station found: nothing, or the same defect again.
+    """Per code, whether the first repair held: the vehicle's next visit to the same station didn't find it again.
 
-    ``first_fix_rate`` is the share of re-inspections that were clean. A visit logged with several codes counts
-    once, under the least.
+    Each distinct code of a visit is a finding, unless the visit before had it too; those are ``repeat_findings``,
+    whose repairs aren't first ones. ``first_fix_rate`` is the ``cleared`` share of the ``reinspected`` findings. The
+    false alarms on gauge bodies get rows of their own.
     """
-    is_reinspected, next_code = F.col("next").isNotNull(), F.col("next.defect_id")
-    findings = along_each_vehicle(log.select(*VISIT, "defect_id"), _with_next_verdict).dropna(subset=["defect_id"])
+    visits = along_each_vehicle(log.select(*VISIT, "defect_id"), _with_neighbouring_codes)
+    findings = visits.select("vin", "next", "previous", F.explode("codes").alias("defect_id"))
+    is_first = ~F.array_contains("previous", F.col("defect_id")).eqNullSafe(True)
+    recurs = F.array_contains("next", F.col("defect_id"))
     return (
-        with_severity(findings, defects)
-        .groupBy("defect_id", severity_label())
+        with_severity(_with_gauge_flag(findings, log), defects)
+        .groupBy("defect_id", severity_label(), "is_gauge_body")
         .agg(
-            F.count("*").alias("findings"),
-            F.count_if(is_reinspected).alias("reinspected"),
-            F.count_if(is_reinspected & next_code.isNull()).alias("cleared"),
-            F.count_if(next_code == F.col("defect_id")).alias("recurred"),
+            F.count_if(is_first).alias("findings"),
+            F.count_if(is_first & recurs.isNotNull()).alias("reinspected"),
+            F.count_if(is_first & ~recurs).alias("cleared"),
+            F.count_if(is_first & recurs).alias("recurred"),
+            F.count_if(~is_first).alias("repeat_findings"),
         )
         .withColumn("first_fix_rate", F.try_divide("cleared", "reinspected"))
     )

@@ -61,21 +61,21 @@ def _station_trends(visits: DataFrame) -> DataFrame:
 
 
 def _with_vehicle_history(outcomes: DataFrame, piece: Column | None) -> DataFrame:
-    """One row per visit, with coarse counts of the vehicle's visits so far and of its earlier defects."""
+    """One row per visit, with coarse counts of the vehicle's visits and defects in strictly earlier seconds."""
     visits = outcomes.groupBy(*VISIT).agg(F.max("defective").alias("defective"))
-    # A defect is counted by a row of its own, which sorts behind all the vehicle's visits of that second.
-    counts_defect = F.col("counts_defect")
+    # A visit is counted by a row of its own, which sorts behind all the vehicle's visits of that second.
+    counts = F.col("counts")
     timeline = with_running(
-        visits.withColumn("counts_defect", F.explode(F.sequence(F.lit(0), "defective"))),
+        visits.withColumn("counts", F.explode(F.lit([0, 1]))),
         keys=["vin"],
         piece=piece,
-        order=["timestamp", counts_defect, "station_id"],
-        measures={"defects": (F.sum, counts_defect), "visits": (F.sum, 1 - counts_defect)},
+        order=["timestamp", counts, "station_id"],
+        measures={"defects": (F.sum, counts * F.col("defective")), "visits": (F.sum, counts)},
     )
-    return timeline.where(counts_defect == 0).select(
+    return timeline.where(counts == 0).select(
         *visits.columns,
         F.least("defects", F.lit(_MOST_EARLIER_DEFECTS)).cast("string").alias("earlier_defects"),
-        F.floor(F.log2("visits")).cast("string").alias("visits_so_far"),
+        F.floor(F.log2(F.col("visits") + 1)).cast("string").alias("visits_so_far"),
     )
 
 

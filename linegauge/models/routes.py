@@ -1,71 +1,73 @@
-"""How many inspections a vehicle still faces, taking the observed flow as an absorbing Markov chain."""
+"""How many inspections a vehicle still faces, taking the observed flow as an absorbing Markov chain.
+
+Each station has one linear equation: its remaining visits are the sum of its terms. A term is a ``weight`` times the
+remaining visits at ``to_station``, or just the weight where that is null.
+"""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linegauge.analytics.flow import vehicle_moves
 from linegauge.functions.measures import total
-from linegauge.sources.scratch import checkpoint, materialize
+from linegauge.operators.lookup import lookup
+from linegauge.operators.rows import stack
+from linegauge.sources.scratch import materialize
+
+
+def _is_outside(core: list[str], column: str) -> Column:
+    return F.col(column).isNotNull() & ~F.col(column).isin(core)
+
 
-_TOLERANCE = 1e-10
+def _next_to_eliminate(terms: DataFrame, core: list[str], turn: int) -> DataFrame:
+    """Stations outside ``core`` that some equation still names, chosen by lot so that none names another."""
+    named = terms.where(_is_outside(core, "to_station")).select(F.col("to_station").alias("station_id")).distinct()
+    lots = [F.struct(F.xxhash64(end, F.lit(turn)), F.col(end).alias("name")) for end in ("station_id", "to_station")]
+    rivals = lookup(terms.where(_is_outside(core, "to_station")), named, "station_id", "left_semi")
+    losers = rivals.where("station_id <> to_station").select(F.greatest(*lots)["name"].alias("station_id")).distinct()
+    return materialize(named.join(losers, "station_id", "left_anti"))
 
 
-def _core_equations(moves: DataFrame, core: list[str]) -> np.ndarray:
-    """The matrix for the stations in ``core``: visits on the diagonal, less the moves among them."""
-    index = {station: position for position, station in enumerate(core)}
-    inside = F.when(F.col("to_station").isin(core), F.col("to_station"))
-    flows = moves.where(F.col("station_id").isin(core)).groupBy("station_id", inside).agg(total("count"))
-    matrix = np.zeros((len(core), len(core)))
-    for source, target, vehicles in flows.collect():
-        matrix[index[source], index[source]] += vehicles
-        if target is not None:
-            matrix[index[source], index[target]] -= vehicles
-    return matrix
+def _substitute(terms: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Solve each ``chosen`` station's equation for that station, and put the result wherever it is named."""
+    own, is_loop = lookup(terms, chosen, "station_id", "left_semi"), F.col("to_station").eqNullSafe(F.col("station_id"))
+    loops = own.where(is_loop).select("station_id", F.col("weight").alias("loop"))
+    solved = own.where(~is_loop).join(loops, "station_id", "left")
+    solved = solved.withColumn("weight", F.col("weight") / (1 - F.coalesce("loop", F.lit(0)))).drop("loop")
+    solved, others = materialize(solved), lookup(terms, chosen, "station_id", "left_anti")
+    expanded = lookup(others, solved.toDF("to_station", "onward", "factor"), "to_station")
+    target = F.nvl2("factor", "onward", "to_station").alias("to_station")
+    weight = F.sum(F.col("weight") * F.coalesce("factor", F.lit(1))).alias("weight")
+    return materialize(expanded.groupBy("station_id", target).agg(weight).unionByName(solved))
 
 
-def _with_residual(estimate: DataFrame, moves: DataFrame) -> DataFrame:
-    """Set ``residual``: by how much each station's equation fails under the present estimate."""
-    ahead = estimate.select(F.col("station_id").alias("to_station"), F.col("remaining_visits").alias("ahead"))
-    onward = (
-        moves.join(ahead, "to_station", "left")
-        .groupBy("station_id")
-        .agg(total(F.col("count") * (1 + F.col("ahead"))).alias("onward"))
-    )
-    residual = F.col("onward") - F.col("visits") * F.col("remaining_visits")
-    return estimate.join(onward, "station_id").withColumn("residual", residual).drop("onward")
+def _solve_core(terms: DataFrame, core: list[str]) -> Column:
+    """A map from the stations in ``core``, whose equations name no others, to their remaining visits."""
+    index = {station: position for position, station in enumerate([*core, None])}
+    weights = np.zeros((len(core), len(index)))
+    for source, target, weight in terms.where(F.col("station_id").isin(core)).collect():
+        weights[index[source], index[target]] += weight
+    solution = np.linalg.solve(np.eye(len(core)) - weights[:, :-1], weights[:, -1]).tolist()
+    return F.map_from_arrays(F.lit(core).cast("array<string>"), F.lit(solution).cast("array<double>"))
 
 
 def remaining_visits(log: DataFrame, core_size: int = 500) -> DataFrame:
     """Per station: its visits, its exits, and the expected number of further visits, rework included.
 
-    The log is reduced to counts of moves, which give one linear equation per station. Those of the
-    ``core_size`` busiest stations are solved directly, as a matrix of fixed size. For a real plant that is
-    all of them, and one step is exact. Further stations, such as garbled ids, stay distributed, and the
-    step is repeated as a block Jacobi iteration until no value moves.
+    The equations are solved exactly, by Gaussian elimination. Spark eliminates all stations but the ``core_size``
+    busiest, such as garbled ids, many at a time; the turns depend on how those are linked, not on how often a vehicle
+    circles among them. What is left is a matrix of fixed size, so ``core_size`` changes no result.
     """
-    station, remaining = F.col("station_id"), F.col("remaining_visits")
-    steps = vehicle_moves(log).groupBy(F.col("from_station").alias("station_id"), "to_station")
-    moves = checkpoint(steps.agg(total("moves").alias("count")))
-    estimate = moves.groupBy(station).agg(
-        total("count").alias("visits"),
-        total("count", where=F.col("to_station").isNull()).alias("exits"),
-        total("count", where=~F.col("to_station").eqNullSafe(station)).alias("departures"),
-        F.lit(0.0).alias("remaining_visits"),
-        total("count", where=F.col("to_station").isNotNull()).cast("double").alias("residual"),
-    )
-    busiest = [row.station_id for row in estimate.orderBy(F.desc("visits"), station).take(core_size + 1)]
-    core = busiest[:core_size]
-    equations = _core_equations(moves, core)
-    while True:
-        residuals = dict(estimate.where(station.isin(core)).select(station, "residual").collect())
-        solved = np.linalg.solve(equations, [residuals[name] for name in core]).tolist()
-        core_steps = F.map_from_arrays(F.lit(core).cast("array<string>"), F.lit(solved).cast("array<double>"))
-        step = F.coalesce(F.try_element_at(core_steps, station), F.col("residual") / F.col("departures"))
-        estimate = estimate.withColumns({"step": step, "remaining_visits": remaining + step})
-        if core == busiest or estimate.where(F.col("step") > _TOLERANCE * (1 + remaining)).isEmpty():
-            only_exits = F.col("visits") == F.col("exits")
-            return estimate.select(
-                station, "visits", "exits", F.when(only_exits, 0.0).otherwise(remaining).alias("remaining_visits")
-            )
-        estimate = materialize(_with_residual(estimate, moves))
+    station, target = F.col("station_id"), F.col("to_station")
+    steps = vehicle_moves(log).groupBy(F.col("from_station").alias("station_id"), target)
+    moves = materialize(steps.agg(total("moves").alias("count")))
+    counts = moves.groupBy(station).agg(total("count").alias("visits"), total("count", target.isNull()).alias("exits"))
+    chances = lookup(moves.where(target.isNotNull()), counts, "station_id")
+    chances = chances.select(station, target, (F.col("count") / F.col("visits")).alias("weight"))
+    terms = stack([chances, counts.select(station, (1 - F.col("exits") / F.col("visits")).alias("weight"))])
+    terms, turn = materialize(terms), 0
+    core = [row.station_id for row in counts.orderBy(F.desc("visits"), station).take(core_size)]
+    while not terms.where(_is_outside(core, "to_station")).isEmpty():
+        terms, turn = _substitute(terms, _next_to_eliminate(terms, core, turn)), turn + 1
+    value = F.col("weight") * F.nvl2(target, F.try_element_at(_solve_core(terms, core), target), F.lit(1))
+    return counts.join(terms.groupBy(station).agg(F.sum(value).alias("remaining_visits")), "station_id")

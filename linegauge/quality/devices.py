@@ -3,6 +3,8 @@
 All functions take the cleaned log.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from linegauge.functions.measures import is_defective, total
 from linegauge.operators.lookup import lookup, measured
 from linegauge.operators.ordered import with_running
 from linegauge.operators.skew import with_range_piece
-from linegauge.schemas import DURATION
+from linegauge.schemas import DURATION, SOUND_VIN
+from linegauge.sources.scratch import materialize
 from linegauge.warehouse.cleansing import dated, visits_in
 
 
@@ -34,13 +37,16 @@ def double_scans(log: DataFrame) -> DataFrame:
     )
 
 
-def station_silences(log: DataFrame, stations: DataFrame, max_by_chance: float = 0.5) -> DataFrame:
+def station_silences(
+    log: DataFrame, stations: DataFrame, max_by_chance: float = 0.5, alarm_by_chance: float = 0.001
+) -> DataFrame:
     """The whole hours in which a listed station sent nothing although its zone kept working.
 
     Rules on rows can't see rows that never came. A pause is measured in the zone's reports rather than in hours,
     so nights and holidays raise no alarm. ``by_chance`` is how many pauses that long the station would have if it
-    got its share of them at random: the further below 1, the likelier an outage. ``silent_until`` is exclusive,
-    and null if the station hasn't come back.
+    got its share of them at random: the further below 1, the likelier an outage. Unusual pauses are listed, and
+    ``is_alarm`` marks those that chance hardly explains. ``silent_until`` is exclusive, and null if the station
+    hasn't come back.
     """
     zone, station = Window.partitionBy("zone_name"), Window.partitionBy("zone_name", "station_id")
     reports, in_order = F.sum("count"), station.orderBy("hour")
@@ -68,23 +74,37 @@ def station_silences(log: DataFrame, stations: DataFrame, max_by_chance: float =
             (own * F.pow(others / F.col("zone_total"), "zone_reports")).alias("by_chance"),
         )
         .where(F.col("by_chance") < max_by_chance)
+        .withColumn("is_alarm", F.col("by_chance") < alarm_by_chance)
     )
 
 
-def gauge_checks(log: DataFrame, min_runs: int = 100) -> DataFrame:
+def gauge_bodies(log: DataFrame, min_days: int = 5) -> DataFrame:
+    """The vins of the sound vehicles that circle the plant to check its stations.
+
+    A car is gone after a few days, so these are the well-formed vins seen on half of the log's days or more, and on
+    ``min_days`` at least. Neither resent rows nor the size of the plant change that.
+    """
+    days = materialize(dated(log).select("vin", time_slot(F.col("timestamp"), DAY).alias("day")).distinct())
+    needed = max(min_days, days.agg(F.count_distinct("day")).first()[0] / 2)
+    regulars = days.groupBy("vin").count().where(F.col("count") >= needed).select("vin")
+    return measured(regulars.where(F.col("vin").rlike(rf"\A{SOUND_VIN}\z")))
+
+
+def gauge_checks(log: DataFrame, gauge_vins: Sequence[str] | None = None) -> DataFrame:
     """Per station, how it fares on gauge bodies: its false alarms, and how much its time for them varies.
 
-    A gauge body is a sound vehicle that circles the plant to check the stations, so a defect found on it is the
-    station's fault. Any vin with ``min_runs`` rows in the log is taken to be one.
+    A defect found on a gauge body is the station's fault. Without ``gauge_vins`` the :func:`gauge_bodies` are taken.
+    A resent report counts once.
     """
-    gauges = measured(log.groupBy("vin").count().where(F.col("count") >= min_runs).select("vin"))
+    runs = lookup(log, gauge_bodies(log), "vin", "left_semi") if gauge_vins is None else log[log.vin.isin(*gauge_vins)]
     return (
-        lookup(log, gauges, "vin", "left_semi")
+        runs.select("inspection_id", "vin", "station_id", "timestamp", DURATION, is_defective().alias("is_alarm"))
+        .distinct()
         .groupBy("station_id")
         .agg(
             F.count("*").alias("gauge_runs"),
-            F.count_if(is_defective()).alias("false_alarms"),
-            F.avg(is_defective().cast("int")).alias("false_alarm_rate"),
+            F.count_if("is_alarm").alias("false_alarms"),
+            F.avg(F.col("is_alarm").cast("int")).alias("false_alarm_rate"),
             F.avg(DURATION).alias("avg_seconds"),
             F.stddev_pop(DURATION).alias("stddev_seconds"),
         )

@@ -6,14 +6,13 @@ Both are inferences, so they are reported beside the logged values and no load a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linegauge.functions.calendar import MINUTE, from_clock_seconds, time_slot
+from linegauge.functions.calendar import DAY, MINUTE, from_clock_seconds, time_slot
 from linegauge.operators.lookup import lookup, measured
-from linegauge.operators.ordered import with_running
+from linegauge.operators.ordered import with_neighbour, with_running
 from linegauge.operators.skew import with_range_piece
-from linegauge.schemas import VIN_LENGTH
+from linegauge.schemas import SOUND_VIN, VIN_LENGTH
 from linegauge.sources.scratch import materialize
 
-_SOUND_VIN = f"[A-Z0-9]{{{VIN_LENGTH}}}"
 # Stands for a character that the scanner missed or garbled.
 _GAP = "_"
 
@@ -30,24 +29,24 @@ def _readings(unlisted: DataFrame) -> DataFrame:
         .when(text != F.col("vin"), "case_or_padding")
         .otherwise("none")
     )
-    embedded = F.regexp_extract_all(text, F.lit(_SOUND_VIN), 0)
+    embedded = F.regexp_extract_all(text, F.lit(f"(?=({SOUND_VIN}))"))
     completed = F.array(F.lpad(readable, VIN_LENGTH, _GAP), F.rpad(readable, VIN_LENGTH, _GAP))
     patterns = F.array_distinct(F.when(is_long, embedded).otherwise(completed))
     return unlisted.select("*", damage.alias("damage"), F.explode_outer(patterns).alias("pattern"))
 
 
-def _masks_in(readings: DataFrame, max_missing: int) -> list[Column]:
-    """For each place and width of a usable gap in ``readings``: a listed ``vin`` with that gap cut into it."""
-    pattern = F.col("pattern")
-    usable = readings.where(pattern.rlike(rf"\A[A-Z0-9]*{_GAP}{{1,{max_missing}}}[A-Z0-9]*\z"))
-    gaps = usable.select(F.instr(pattern, _GAP), F.regexp_count(pattern, F.lit(_GAP))).distinct()
-    return [F.overlay("vin", F.lit(_GAP * width), start, width) for start, width in gaps.collect()]
+def _masks_in(readings: DataFrame) -> Column:
+    """The distinct layouts of gaps in ``readings``, at most 2 ** 17, as replacements such as ``$1$2__$5``."""
+    places = range(1, VIN_LENGTH + 1)
+    mask = F.concat(*[F.when(F.substring("pattern", n, 1) == _GAP, _GAP).otherwise(f"${n}") for n in places])
+    return readings.where(F.col("pattern") != _GAP * VIN_LENGTH).agg(F.collect_set(mask)).scalar()
 
 
-def vin_repairs(log: DataFrame, vehicles: DataFrame, max_missing: int = 5) -> DataFrame:
+def vin_repairs(log: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Every logged vin that the master lacks, with the one listed vehicle that it can only have been.
 
-    A scan may differ in case, carry extra text, or lack one stretch of up to ``max_missing`` characters.
+    A scan may differ in case, carry extra text anywhere around the vin, be cut short at either end, and have any
+    number of garbled characters, as long as one is left.
     ``outcome`` is ``repaired``, ``ambiguous`` if several vehicles fit, or ``unmatched``.
 
     No vins are compared in pairs. The few kinds of gap that occur are cut into the listed vins as well, so
@@ -56,8 +55,11 @@ def vin_repairs(log: DataFrame, vehicles: DataFrame, max_missing: int = 5) -> Da
     listed = vehicles.select("vin").dropna().distinct()
     logged = log.where(F.col("vin").isNotNull()).groupBy("vin").agg(F.count("*").alias("row_count"))
     readings = materialize(_readings(logged.join(listed, "vin", "left_anti")))
-    masked = listed.where(F.col("vin").rlike(rf"\A{_SOUND_VIN}\z")).withColumn(
-        "pattern", F.explode(F.array("vin", *_masks_in(readings, max_missing)))
+    masked = (
+        listed.where(F.col("vin").rlike(rf"\A{SOUND_VIN}\z"))
+        .withColumn("masks", _masks_in(readings))
+        .select("vin", F.explode("masks").alias("mask"))
+        .select("vin", F.regexp_replace("vin", F.lit("(.)" * VIN_LENGTH), F.col("mask")).alias("pattern"))
     )
     fits = (
         lookup(masked, readings.select("pattern").distinct(), "pattern", "left_semi")
@@ -80,7 +82,7 @@ def estimated_times(log: DataFrame) -> DataFrame:
 
     Ids rise with arrival, so the least id of each minute marks where that minute begins among the ids. An
     undated report gets the minute of the last mark at or before it, null if there is none. Late reports
-    seldom set a mark, and a wrong clock misleads only until the next one.
+    seldom set a mark, and one that lies over a day from both its neighbours is taken for a wrong clock and ignored.
     """
     inspection_id, minute = F.col("inspection_id"), F.col("minute")
     marks_and_undated = materialize(
@@ -89,10 +91,15 @@ def estimated_times(log: DataFrame) -> DataFrame:
         .groupBy(minute, F.when(minute.isNull(), inspection_id).alias("undated_id"))
         .agg(F.min(inspection_id).alias("inspection_id"), F.count("*").alias("row_count"))
     )
+    rows, piece = with_range_piece(marks_and_undated, "inspection_id", "id_range"), F.col("id_range")
+    marks = with_neighbour(rows.where(minute.isNotNull()), [], piece, [inspection_id, minute], minute, "after")
+    marks = with_neighbour(marks, [], -piece, [inspection_id.desc(), minute.desc()], minute, "before")
+    far_before, far_after = (F.abs(minute - F.col(side)) > DAY // MINUTE for side in ("before", "after"))
+    plausible = marks.where(~(far_before & far_after).eqNullSafe(True)).select(rows.columns)
     placed = with_running(
-        with_range_piece(marks_and_undated, "inspection_id", "id_range"),
+        plausible.unionByName(rows.where(minute.isNull())),
         keys=[],
-        piece=F.col("id_range"),
+        piece=piece,
         order=[inspection_id, minute.asc_nulls_last()],
         measures={"last_mark": (F.max, F.when(minute.isNotNull(), F.struct(inspection_id, minute)))},
     )

@@ -10,7 +10,7 @@ pauses AS (
 )
 SELECT p.station_id, p.zone_name, silent_from, silent_until, sum(n)::BIGINT AS zone_reports,
        (sum(n) * own)::DOUBLE / (whole_zone - own) AS expected_reports,
-       own * pow((whole_zone - own) / whole_zone, sum(n)) AS by_chance
+       own * pow((whole_zone - own) / whole_zone, sum(n)) AS by_chance, by_chance < 0.001 AS is_alarm
 FROM pauses p
 JOIN hours h ON h.zone_name = p.zone_name AND hour >= silent_from AND hour < coalesce(silent_until, 'infinity')
 GROUP BY p.station_id, p.zone_name, silent_from, silent_until, own, whole_zone

@@ -5,13 +5,16 @@ unlisted AS (
     WHERE vin NOT IN (FROM listed)
 ),
 readings AS (
-    SELECT vin, unnest(CASE WHEN length(text) > 17 THEN regexp_extract_all(text, '[A-Z0-9]{17}')
-                            ELSE [lpad(readable, 17, '_'), rpad(readable, 17, '_')] END) AS pattern
+    SELECT vin, unnest(CASE
+        WHEN length(text) > 17
+            THEN [part FOR part IN [readable[n:n + 16] FOR n IN range(1, length(text) - 15)] IF NOT contains(part, '_')]
+        ELSE [lpad(readable, 17, '_'), rpad(readable, 17, '_')]
+    END) AS pattern
     FROM unlisted
 ),
 fits AS (
     SELECT r.vin, count(DISTINCT l.vin) AS cars, min(l.vin) AS car
-    FROM (FROM readings WHERE regexp_full_match(pattern, '[A-Z0-9]*_{0,5}[A-Z0-9]*')) r
+    FROM (FROM readings WHERE regexp_matches(pattern, '[A-Z0-9]')) r
     JOIN (FROM listed WHERE regexp_full_match(vin, '[A-Z0-9]{17}')) l ON l.vin LIKE r.pattern
     GROUP BY r.vin
 )

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from fractions import Fraction
 from itertools import combinations, pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -124,11 +125,13 @@ def test_remaining_visits(spark, data_dir, log):
     assert_same_rows(QUERIES["station_remaining_visits"](spark, data_dir), expected_remaining_visits(log))
 
 
-def test_stations_beyond_the_core_converge_to_the_same_solution(spark):
-    ways = ["ABC"] * 200 + ["ABBABC"] * 50 + ["AxBC", "AyyzC", "q"]
+def test_stations_beyond_the_core_are_solved_exactly_in_few_turns_however_long_a_loop(spark):
+    ways = ["ABC"] * 200 + ["ABBABC"] * 50 + ["AxBC", "AyyzC", "q", "uv" * 150]
     reports = [(0, vin(car), stop, "NONE", 1, at(n)) for car, way in enumerate(ways) for n, stop in enumerate(way)]
     rows = frame(spark, reports, CLEANED_LOG)
-    assert_same_rows(routes.remaining_visits(rows, core_size=3), expected_remaining_visits(rows.collect()))
+    with patch.object(routes, "_substitute", wraps=routes._substitute) as turns:
+        assert_same_rows(routes.remaining_visits(rows, core_size=3), expected_remaining_visits(rows.collect()))
+    assert turns.call_count <= 2
 
 
 def expected_mix(log: list, vehicles, sweeps: int) -> list[tuple]:

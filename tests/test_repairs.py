@@ -1,5 +1,7 @@
 """Inferred repairs and silent stations, on planted cases and against times that are held out."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from linegauge.functions.calendar import HOUR, MINUTE, seconds_between
@@ -19,9 +21,11 @@ def test_a_damaged_vin_is_repaired_only_if_one_vehicle_fits(spark):
         second[5:]: ("cut_short", "repaired", second),
         third[:12]: ("cut_short", "repaired", third),
         first[:16]: ("cut_short", "ambiguous", None),
-        third[6:]: ("cut_short", "unmatched", None),
+        third[6:]: ("cut_short", "repaired", third),
+        "": ("cut_short", "unmatched", None),
+        f"I{second}": ("extra_text", "repaired", second),
         "ABCØØFGH000000011": ("garbled", "repaired", first),
-        "ØBCDEFGH00000Ø011": ("garbled", "unmatched", None),
+        "ØBCDEFGH00000Ø011": ("garbled", "repaired", first),
         "ABCDEFGH000000013": ("none", "unmatched", None),
     }
     log = frame(spark, [(scan,) for scan in [*expected, *expected, first, None]], "vin string")
@@ -39,6 +43,21 @@ def test_held_out_times_are_estimated_closely(spark, medium_dir):
     assert rows > 500 and share > 0.9
 
 
+def test_a_reset_clock_dates_no_other_report(spark):
+    reports = [(1, at(0)), (2, at(-700_000_000)), (3, None), (4, at(5 * MINUTE)), (5, None)]
+    log = frame(spark, reports, "inspection_id long, timestamp timestamp_ntz")
+    assert_same_rows(estimated_times(log), [(3, 1, at(0)), (5, 1, at(5 * MINUTE))])
+
+
+def test_only_an_outage_raises_an_alarm(spark, odd_plant):
+    rng, schema = random.Random(1), "station_id string, timestamp timestamp_ntz"
+    reports = [(rng.choice(["S1", "S1", "S1", "S2"]), at(n * 20 * MINUTE)) for n in range(6000)]
+    assert station_silences(frame(spark, reports, schema), odd_plant.stations).where("is_alarm").count() == 0
+    with_outage = [row for n, row in enumerate(reports) if row[0] == "S1" or not 3000 <= n < 3144]
+    alarms = station_silences(frame(spark, with_outage, schema), odd_plant.stations).where("is_alarm")
+    assert_same_rows(alarms.select("station_id"), [("S2",)])
+
+
 def test_silence_counts_only_while_the_zone_works(spark, odd_plant):
     working = [*range(20), *range(100, 120)]
     silent = {*range(3, 10), *range(12, 16), *range(110, 120)}
@@ -48,7 +67,7 @@ def test_silence_counts_only_while_the_zone_works(spark, odd_plant):
     assert_same_rows(
         station_silences(log, odd_plant.stations),
         [
-            ("S2", "Body", at(3 * HOUR), at(10 * HOUR), 7, 6.65, 38 * (40 / 78) ** 7),
-            ("S2", "Body", at(110 * HOUR), None, 10, 9.5, 38 * (40 / 78) ** 10),
+            ("S2", "Body", at(3 * HOUR), at(10 * HOUR), 7, 6.65, 38 * (40 / 78) ** 7, False),
+            ("S2", "Body", at(110 * HOUR), None, 10, 9.5, 38 * (40 / 78) ** 10, False),
         ],
     )
