@@ -84,7 +84,7 @@ def stream_open_critical_holds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles that must not ship because a critical defect is still open."""
     plant, gold = _open(spark, data_dir)
     _replay_log(plant, lambda feed: alerts.stream_critical_holds(feed, gold, plant.defects))
-    return gold.table(alerts.HOLDS).read()
+    return gold.table(alerts.HOLDS).read().drop(alerts.VIN_BUCKET)
 
 
 def stream_defect_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
