@@ -5,7 +5,7 @@ inside all of them, travel together as one excerpt, so their common units are se
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +24,13 @@ from linegauge.llm.arrays import (
     ranges,
     run_starts,
 )
-from linegauge.llm.frames import whole_text, with_computed
+from linegauge.llm.frames import settle, whole_text, with_computed
 from linegauge.llm.parcels import Buckets, make_records, pack, unpack
 from linegauge.sources.scratch import unique_name
 
 SPANS = "array<struct<start: int, end: int>>"
 _CHUNK_BYTES = 16 << 20
+_REMEMBERED_WINDOWS = 100_000
 
 # An excerpt in its batch: ``first`` counts units from the start of the batch, and ``lead`` those before the anchor.
 EXCERPT = np.dtype([("anchor", "u8"), ("text", "i4"), ("first", "i8"), ("units", "i4"), ("lead", "i4")])
@@ -56,32 +57,55 @@ def after_first(classes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     return ranks > first[classes]
 
 
+@dataclass(frozen=True)
+class Units:
+    """A batch of texts as one run of units: where each text begins, how to read a range, and a unit's usual bytes."""
+
+    doc_ids: np.ndarray
+    bounds: np.ndarray
+    read: Callable[[np.ndarray, np.ndarray], pa.Array]
+    usual_bytes: int = 1
+
+    def records(self, excerpts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """The excerpts as they are sent, and their bytes."""
+        contents = self.read(excerpts["first"], excerpts["first"] + excerpts["units"])
+        records = make_records(
+            _SENT,
+            len(excerpts),
+            anchor=mix(excerpts["anchor"]) >> 32,
+            doc_id=self.doc_ids[excerpts["text"]],
+            start=excerpts["first"] - self.bounds[excerpts["text"]],
+            units=excerpts["units"],
+            lead=excerpts["lead"],
+            bytes=np.diff(bytes_and_offsets(contents)[1]),
+        )
+        return records, contents
+
+
 @dataclass(frozen=True)
 class Sender:
-    """Packs the excerpts of one batch of texts into parcels, so that no bucket is flooded.
+    """Packs the excerpts of one task into parcels, so that no bucket is flooded.
 
-    Of equal excerpts only the first is sent, since the others are repeats in any case. An excerpt with a hot
-    anchor is sent window by window, each to the bucket of its whole content.
+    Of a batch's equal excerpts only the first is sent, since the others are repeats in any case. An excerpt with a
+    hot anchor is sent window by window, each to the bucket of its whole content, and not at all if the task remembers
+    sending an earlier copy.
     """
 
     buckets: Buckets
     window: int
     # Whether an earlier place in the same document makes a window a repeat.
     within_documents: bool
-    doc_ids: np.ndarray
-    # Where each text's units begin, how to read a range of units, and the bytes of an average unit.
-    bounds: np.ndarray
-    read: Callable[[np.ndarray, np.ndarray], pa.Array]
-    unit_bytes: int = 1
+    _earliest: dict[bytes, tuple[int, int]] = field(default_factory=dict)
 
-    def parcels(self, excerpts: np.ndarray, by_content: bool = False) -> Iterator[pa.RecordBatch]:
+    def parcels(self, units: Units, excerpts: np.ndarray, by_content: bool = False) -> Iterator[pa.RecordBatch]:
         """The parcels for records of the layout ``EXCERPT``."""
-        for rows in chunks(excerpts["units"], _CHUNK_BYTES // self.unit_bytes):
+        for rows in chunks(excerpts["units"], _CHUNK_BYTES // units.usual_bytes):
             part = excerpts[rows]
-            contents = self.read(part["first"], part["first"] + part["units"])
-            sent = self._records(part, contents)
+            sent, contents = units.records(part)
             ranks = corpus_ranks(sent["doc_id"], sent["start"]) if self.within_documents else sent["doc_id"].copy()
             repeated = after_first(classes_of(contents), ranks)
+            if by_content:
+                repeated[~repeated] = self._follow_sent_copies(sent[~repeated], contents.filter(~repeated))
             yield self._known_repeats(sent[repeated])
 
             hot = np.zeros(len(part), bool) if by_content else self.buckets.is_hot(part["anchor"])
@@ -89,19 +113,17 @@ class Sender:
             contents = contents.filter(plain)
             keys = fingerprints(contents) if by_content else part["anchor"][plain]
             yield pack(self.buckets.of(keys), sent[plain], contents)
-            yield from self.parcels(self._single_windows(part[hot & ~repeated]), by_content=True)
-
-    def _records(self, excerpts: np.ndarray, contents: pa.Array) -> np.ndarray:
-        return make_records(
-            _SENT,
-            len(excerpts),
-            anchor=mix(excerpts["anchor"]) >> 32,
-            doc_id=self.doc_ids[excerpts["text"]],
-            start=excerpts["first"] - self.bounds[excerpts["text"]],
-            units=excerpts["units"],
-            lead=excerpts["lead"],
-            bytes=np.diff(bytes_and_offsets(contents)[1]),
-        )
+            yield from self.parcels(units, self._single_windows(part[hot & ~repeated]), by_content=True)
+
+    def _follow_sent_copies(self, sent: np.ndarray, contents: pa.Array) -> list[bool]:
+        """Which windows come after a copy that this task has sent. The longest unseen ones are forgotten."""
+        places, follow = zip(sent["doc_id"].tolist(), (sent["start"] * self.within_documents).tolist()), []
+        for content, place in zip(contents.to_numpy(zero_copy_only=False), places):
+            earliest = self._earliest[content] = min(self._earliest.pop(content, place), place)
+            follow.append(earliest < place)
+        for content in list(self._earliest)[:-_REMEMBERED_WINDOWS]:
+            del self._earliest[content]
+        return follow
 
     def _known_repeats(self, sent: np.ndarray) -> pa.RecordBatch:
         doc_ids, starts, ends = merge_spans(sent["doc_id"], sent["start"], sent["start"] + sent["units"])
@@ -120,7 +142,7 @@ class Sender:
 def repeated_spans(
     parcels: DataFrame, find: Callable[[np.ndarray, np.ndarray, np.ndarray], Iterator[Spans]]
 ) -> DataFrame:
-    """Per ``doc_id`` with any, the ``spans`` of repeated units, which may overlap.
+    """The ``doc_id``, ``start`` and ``end`` of spans of repeated units, which may overlap.
 
     ``find`` gets a bucket's excerpts, their bytes and the offsets of those, and yields documents, starts and ends.
     """
@@ -133,15 +155,14 @@ def repeated_spans(
         doc_ids, starts, ends = merge_spans(*map(np.concatenate, zip(*found)))
         return pa.table({"doc_id": doc_ids, "start": starts.astype(np.int32), "end": ends.astype(np.int32)})
 
-    spans = parcels.groupBy("bucket").applyInArrow(spans_of, "doc_id long, start int, end int")
-    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return settle(parcels.groupBy("bucket").applyInArrow(spans_of, "doc_id long, start int, end int"))
 
 
 def with_spans_cut(docs: DataFrame, spans: DataFrame, cut: Callable, schema: str) -> DataFrame:
     """Add the columns that ``cut`` computes from the texts and their :func:`repeated_spans`."""
     name = unique_name("spans")
-    joined = docs.join(spans.toDF("doc_id", name), "doc_id", "left")
-    return with_computed(joined, cut, schema, [whole_text(), F.col(name)]).drop(name)
+    gathered = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias(name))
+    return with_computed(docs.join(gathered, "doc_id", "left"), cut, schema, [whole_text(), F.col(name)]).drop(name)
 
 
 def maximal_spans(spans: pa.Array, lengths: np.ndarray) -> Spans:

@@ -1,26 +1,30 @@
 """Shuffling very many tiny records as few Spark rows.
 
 A row per suffix or window would cost more in overhead than in content. So a task packs the records that it has
-for one bucket into one compressed row, a parcel, and Spark groups the parcels by bucket.
+for one bucket into one compressed row, a parcel, and Spark groups the parcels by bucket. With very many buckets a
+parcel holds only a few records. These are left as they are, for Spark to compress the shuffle as a whole.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linegauge.llm.arrays import bytes_and_offsets, find_sorted, mix, run_starts
+from linegauge.llm.arrays import byte_strings, bytes_and_offsets, find_sorted, mix, run_starts
 from linegauge.llm.frames import small_batches
 from linegauge.session import shuffle_partitions
 
-PARCEL_SCHEMA = "bucket long, records binary, payload binary"
+PARCEL_SCHEMA = "bucket int, is_compressed boolean, records binary, payload binary"
 # The number of buckets grows with the corpus, so that each stands for this much text.
 BUCKET_TEXT_BYTES = 8 << 20
+_FEWEST_COMPRESSED_RECORDS = 16
 
 SAMPLED_SHARE = 0.01
 MIN_SAMPLED_KEYS = 16
@@ -81,18 +85,20 @@ def pack(buckets: np.ndarray, records: np.ndarray, payloads: pa.Array | None = N
     """One parcel per bucket, of fixed-size ``records`` and, if given, a byte string for each."""
     order = np.argsort(buckets, kind="stable")
     firsts = np.flatnonzero(run_starts(buckets[order]))
-    parts = list(zip(firsts, [*firsts[1:], len(order)]))
-    compress = zstandard.ZstdCompressor().compress
-    # All first bytes, then all second bytes and so on: the high bytes of ids and positions shrink to nothing.
+    edges, compress = np.append(firsts, len(order)), zstandard.ZstdCompressor().compress
     table = records.view(np.uint8).reshape(len(records), records.itemsize).take(order, axis=0)
-    packed = [compress(table[first:end].T.tobytes()) for first, end in parts]
-    texts = [None] * len(parts)
+    packed, texts = byte_strings(table.ravel(), edges * records.itemsize), pa.nulls(len(firsts), pa.binary())
     if payloads is not None:
         data, offsets = bytes_and_offsets(payloads.take(order))
-        texts = [compress(data[offsets[first] : offsets[end]]) for first, end in parts]
+        texts = byte_strings(data, offsets[edges])
+    if is_compressed := len(order) >= _FEWEST_COMPRESSED_RECORDS * len(firsts):
+        # All first bytes, then all second bytes and so on: the high bytes of ids and positions shrink to nothing.
+        packed = [compress(table[first:end].T.tobytes()) for first, end in pairwise(edges)]
+        texts = texts if payloads is None else [compress(text.as_buffer()) for text in texts]
     return pa.record_batch(
         {
-            "bucket": buckets[order[firsts]].astype(np.int64),
+            "bucket": buckets[order[firsts]].astype(np.int32),
+            "is_compressed": np.full(len(firsts), is_compressed),
             "records": pa.array(packed, pa.binary()),
             "payload": pa.array(texts, pa.binary()),
         }
@@ -100,12 +106,16 @@ def pack(buckets: np.ndarray, records: np.ndarray, payloads: pa.Array | None = N
 
 
 def unpack(parcels: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records of a bucket's parcels, and the bytes of their payloads followed by eight zeros."""
+    """The records of a bucket's parcels, and in the same order the bytes of their payloads, followed by eight zeros."""
     decompress = zstandard.ZstdDecompressor().decompress
     records, data = bytearray(), bytearray()
-    for packed in parcels["records"]:
-        records += np.frombuffer(decompress(packed.as_py()), np.uint8).reshape(layout.itemsize, -1).T.tobytes()
-    for packed in parcels["payload"].drop_null():
-        data += decompress(packed.as_py())
+    for batch in parcels.to_batches():
+        plain, compressed = batch.filter(pc.invert(batch["is_compressed"])), batch.filter(batch["is_compressed"])
+        records += bytes_and_offsets(plain["records"])[0].data
+        data += bytes_and_offsets(plain["payload"])[0].data
+        for packed in compressed["records"]:
+            records += np.frombuffer(decompress(packed.as_buffer()), np.uint8).reshape(layout.itemsize, -1).T.tobytes()
+        for packed in compressed["payload"].drop_null():
+            data += decompress(packed.as_buffer())
     data += bytes(8)
     return np.frombuffer(records, layout), np.frombuffer(data, np.uint8)

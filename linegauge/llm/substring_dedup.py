@@ -18,12 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linegauge.llm.arrays import byte_strings, classes_of, find_sorted, owners_of, ranges, run_starts
+from linegauge.llm.arrays import byte_strings, classes_of, find_sorted, owners_of, ranges
 from linegauge.llm.excerpts import (
     EXCERPT,
     SPANS,
     Sender,
     Spans,
+    Units,
     after_first,
     corpus_ranks,
     maximal_spans,
@@ -37,8 +38,6 @@ from linegauge.llm.parcels import PARCEL_SCHEMA, Buckets, make_records, pack, pl
 from linegauge.llm.words import rolling_hashes, split_words
 
 _PROBE = np.dtype([("hash", "u4"), ("doc_id", "i8"), ("start", "i4"), ("is_hit", "?")])
-# A run found more often than this in one batch counts as a hit unasked, and only one copy goes to the index.
-_CROWDED = 8
 # Roughly the bytes of text per hit, by which a block's hits are judged to be too many for one bucket.
 _BYTES_PER_HIT = 64
 
@@ -51,17 +50,12 @@ def _runs(texts: pa.Array, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def _send_probes(batches: Iterator[pa.RecordBatch], buckets: Buckets, block: int) -> Iterator[pa.RecordBatch]:
+    """A hot run counts as a hit unasked, which can only cost work, and passes through its document's bucket."""
     for batch in small_batches(batches):
         hashes, owners, starts = _runs(batch["text"], block)
-        doc_ids, ordered = batch["doc_id"].to_numpy()[owners], np.sort(hashes)
-        is_crowded = find_sorted(np.unique(ordered[_CROWDED:][ordered[_CROWDED:] == ordered[:-_CROWDED]]), hashes) >= 0
-        crowd = np.flatnonzero(is_crowded)
-        # The copy that stands for a crowd is a reference block if any is. The others only pass through.
-        crowd = crowd[np.lexsort((starts[crowd] % block, hashes[crowd]))]
-        passing = crowd[~run_starts(hashes[crowd])]
-        probes = make_records(_PROBE, len(hashes), hash=hashes >> 32, doc_id=doc_ids, start=starts, is_hit=is_crowded)
-        hashes[passing] = doc_ids[passing]
-        yield pack(buckets.of(hashes), probes)
+        doc_ids, is_hot = batch["doc_id"].to_numpy()[owners], buckets.is_hot(hashes)
+        probes = make_records(_PROBE, len(hashes), hash=hashes >> 32, doc_id=doc_ids, start=starts, is_hit=is_hot)
+        yield pack(buckets.of(np.where(is_hot, doc_ids.view(np.uint64), hashes)), probes)
 
 
 def _hits(texts: DataFrame, buckets: Buckets, block: int) -> DataFrame:
@@ -84,6 +78,7 @@ def _send_hits(
     batches: Iterator[pa.RecordBatch], buckets: Buckets, window: int, block: int
 ) -> Iterator[pa.RecordBatch]:
     """Send each hit with all the words that share a window with it."""
+    sender = Sender(buckets, window, within_documents=True)
     for batch in small_batches(batches):
         words = split_words(batch["text"])
         owners, starts = batch["hits"].value_parent_indices().to_numpy(), batch["hits"].flatten().to_numpy()
@@ -100,8 +95,7 @@ def _send_hits(
             lead=lead,
         )
         word_bytes = len(words.data) // len(words.offsets) + 1
-        sender = Sender(buckets, window, True, batch["doc_id"].to_numpy(), words.bounds, words.phrases, word_bytes)
-        yield from sender.parcels(excerpts)
+        yield from sender.parcels(Units(batch["doc_id"].to_numpy(), words.bounds, words.phrases, word_bytes), excerpts)
 
 
 def _extended(classes: np.ndarray, further_words: np.ndarray) -> list[np.ndarray]:
@@ -154,5 +148,5 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     buckets = plan_buckets(texts, lambda batch: _runs(batch, block)[0], _BYTES_PER_HIT)
     hit_texts = texts.join(settle(_hits(texts, buckets, block)), "doc_id")
     parcels = hit_texts.mapInArrow(partial(_send_hits, buckets=buckets, window=window, block=block), PARCEL_SCHEMA)
-    spans = settle(repeated_spans(parcels, partial(_extend_hits, window=window, block=block)))
+    spans = repeated_spans(parcels, partial(_extend_hits, window=window, block=block))
     return with_spans_cut(docs, spans, _cut, f"n_words long, n_removed long, removed_spans {SPANS}, kept_text string")

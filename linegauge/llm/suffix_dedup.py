@@ -32,6 +32,7 @@ from linegauge.llm.excerpts import (
     SPANS,
     Sender,
     Spans,
+    Units,
     after_first,
     maximal_spans,
     repeated_spans,
@@ -39,7 +40,7 @@ from linegauge.llm.excerpts import (
     with_spans_cut,
     without_ranges,
 )
-from linegauge.llm.frames import identified_texts, settle, small_batches
+from linegauge.llm.frames import identified_texts, small_batches
 from linegauge.llm.parcels import PARCEL_SCHEMA, make_records, plan_buckets
 
 ANCHOR_BYTES = 16
@@ -142,10 +143,11 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     buckets = plan_buckets(texts, lambda batch: _excerpts(batch, length)["anchor"], (length - ANCHOR_BYTES + 2) / 2)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sender = Sender(buckets, length, within_documents=False)
         for batch in small_batches(batches, _BATCH_BYTES):
             data, bounds = bytes_and_offsets(batch["text"])
-            sender = Sender(buckets, length, False, batch["doc_id"].to_numpy(), bounds, partial(substrings, data))
-            yield from sender.parcels(_excerpts(batch["text"], length))
+            units = Units(batch["doc_id"].to_numpy(), bounds, partial(substrings, data))
+            yield from sender.parcels(units, _excerpts(batch["text"], length))
 
-    spans = settle(repeated_spans(texts.mapInArrow(send, PARCEL_SCHEMA), partial(_sort_bucket, length=length)))
+    spans = repeated_spans(texts.mapInArrow(send, PARCEL_SCHEMA), partial(_sort_bucket, length=length))
     return with_spans_cut(docs, spans, _cut, f"n_bytes long, n_removed long, removed_spans {SPANS}, kept_bytes binary")

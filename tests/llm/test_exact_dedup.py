@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from linegauge.llm import parcels, queries, suffix_dedup
 from linegauge.llm.arrays import bytes_and_offsets, substrings
-from linegauge.llm.excerpts import Sender
+from linegauge.llm.excerpts import Sender, Units
 from linegauge.llm.substring_dedup import remove_repeated_passages
 from linegauge.llm.suffix_dedup import remove_repeated_bytes, tied_suffixes
 from tests.llm import brute_force
@@ -85,12 +85,36 @@ def test_a_phrase_in_every_document_floods_no_bucket():
     rng = random.Random(3)
     texts = pa.array([f"{prose(rng, 3)} all rights are reserved by the owner {prose(rng, 3)}" for _ in range(3000)])
     (data, bounds), excerpts = bytes_and_offsets(texts), suffix_dedup._excerpts(texts, 50)
+    units = Units(np.arange(3000), bounds, partial(substrings, data))
     anchors, counts = np.unique(excerpts["anchor"], return_counts=True)
 
     def largest_share(hot_keys: np.ndarray) -> float:
-        sender = Sender(parcels.Buckets(100, hot_keys), 50, False, np.arange(3000), bounds, partial(substrings, data))
-        sent = pa.Table.from_batches(list(sender.parcels(excerpts))).drop_null()
+        sender = Sender(parcels.Buckets(100, hot_keys), 50, within_documents=False)
+        sent = pa.Table.from_batches(list(sender.parcels(units, excerpts))).drop_null()
         sizes = np.bincount(sent["bucket"], [len(payload) for payload in sent["payload"].to_pylist()])
         return sizes.max() / sizes.sum()
 
     assert largest_share(anchors[:0]) > 0.1 and largest_share(anchors[counts > 30]) < 0.02
+
+
+def test_a_task_sends_a_hot_window_again_only_from_an_earlier_document():
+    texts = pa.array([prose(random.Random(4), 30)])
+    (data, bounds), excerpts = bytes_and_offsets(texts), suffix_dedup._excerpts(texts, 50)
+    sender = Sender(parcels.Buckets(4, np.unique(excerpts["anchor"])), 50, within_documents=False)
+
+    def is_sent(doc_id: int) -> bool:
+        batches = sender.parcels(Units(np.array([doc_id]), bounds, partial(substrings, data)), excerpts)
+        return any(len(batch.drop_null()) for batch in batches)
+
+    assert list(map(is_sent, [5, 6, 5, 2, 3])) == [True, False, True, True, False]
+
+
+@pytest.mark.parametrize("bucket_count", [2, 500])
+def test_large_and_small_parcels_return_their_records(bucket_count):
+    numbers, layout = np.arange(1000), np.dtype([("number", "i8")])
+    payloads = pa.array([b"%04d" % number for number in numbers])
+    packed = parcels.pack(numbers % bucket_count, parcels.make_records(layout, 1000, number=numbers), payloads)
+    assert set(packed["is_compressed"].to_pylist()) == {bucket_count == 2}
+    records, data = parcels.unpack(pa.table(packed), layout)
+    assert sorted(records["number"]) == list(numbers)
+    assert data.tobytes() == b"".join(b"%04d" % number for number in records["number"]) + bytes(8)
