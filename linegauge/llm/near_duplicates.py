@@ -22,7 +22,7 @@ from linegauge.llm.frames import columns_except, identified_texts, settle, whole
 from linegauge.llm.minhash import MinHash
 from linegauge.operators.components import connected_components
 from linegauge.operators.lookup import lookup
-from linegauge.sources.scratch import materialize, unique_name
+from linegauge.sources.scratch import materialize, temporary_steps, unique_name
 
 # A tile holds about this many shingles, with each document counting for some more than it has.
 TILE_SHINGLES = 200_000
@@ -126,6 +126,23 @@ def _text_hash() -> Column:
     return F.xxhash64(whole_text())
 
 
+def _verdicts(docs: DataFrame, minhash: MinHash, tile_shingles: int) -> DataFrame:
+    """Per ``doc_id`` and ``text_hash``, its ``n_shingles`` and, if it has a link, its ``component``."""
+    rows = docs.select(F.col("doc_id").cast("long"), "text", _text_hash().alias("text_hash"))
+    schema = "n_shingles long, digest binary, signature binary, bands array<long>"
+    sketches = materialize(with_computed(rows, minhash.sketch, schema).drop("text"))
+
+    comparable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+    by_set = comparable.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    repeated = materialize(by_set.where("first < last").drop("last"))
+    marked = materialize(lookup(comparable, repeated, "digest").drop("digest"))
+    is_copy = F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False))
+    texts = identified_texts(docs).withColumn("text_hash", _text_hash())
+    groups = _groups(texts, marked.where(~is_copy).drop("first"), minhash, tile_shingles)
+    groups = _components(groups.union(marked.where(is_copy).select("doc_id", "first")))
+    return sketches.select("doc_id", "text_hash", "n_shingles").distinct().join(groups, "doc_id", "left")
+
+
 def _with_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     own_hash, name = unique_name("text_hash"), unique_name("verdict")
     verdict, doc_id = F.col(name), F.col("doc_id")
@@ -149,18 +166,6 @@ def group_near_duplicates(
     kept. Rows that share a ``doc_id`` are one document and get one verdict. ``tile_shingles`` bounds a task's
     memory and changes no result.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), "text", _text_hash().alias("text_hash"))
-    schema = "n_shingles long, digest binary, signature binary, bands array<long>"
-    sketches = materialize(with_computed(rows, minhash.sketch, schema).drop("text"))
-
-    comparable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    by_set = comparable.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    repeated = materialize(by_set.where("first < last").drop("last"))
-    marked = materialize(lookup(comparable, repeated, "digest").drop("digest"))
-    is_copy = F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False))
-    texts = identified_texts(docs).withColumn("text_hash", _text_hash())
-    groups = _groups(texts, marked.where(~is_copy).drop("first"), minhash, tile_shingles)
-    groups = _components(groups.union(marked.where(is_copy).select("doc_id", "first")))
-
-    sizes = sketches.select("doc_id", "text_hash", "n_shingles").distinct()
-    return _with_verdicts(docs, sizes.join(groups, "doc_id", "left"))
+    with temporary_steps(docs.sparkSession):
+        verdicts = settle(_verdicts(docs, minhash, tile_shingles))
+    return _with_verdicts(docs, verdicts)
