@@ -2,9 +2,10 @@ import random
 import re
 
 import corpus_pipeline
+from linegauge.llm.__main__ import main
 from linegauge.llm.bpe import decode_tokens
 from linegauge.llm.queries import default_vocabulary
-from tests.llm.corpora import by_id, document_rows, mutated, prose, write_corpus
+from tests.llm.corpora import by_id, document_rows, mutated, prose, stored_rows, write_corpus
 
 
 def test_each_stage_s_decisions_reach_the_tokens(spark, tmp_path):
@@ -27,3 +28,8 @@ def test_each_stage_s_decisions_reach_the_tokens(spark, tmp_path):
     decoded = by_id(decode_tokens(tokens, default_vocabulary()).select("doc_id", "decoded"))
     assert decoded.keys() == {1, 5, 7} and decoded[1] == (original,) and decoded[7] == (texts[7],)
     assert decoded[5] != (private,) and re.fullmatch(rf"{re.escape(other)} mail \w\w\.\w+@\w+\.org", decoded[5][0])
+
+
+def test_one_operator_from_the_command_line(spark, small_dir, tmp_path):
+    main(["benchmark_decontamination", small_dir, str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == len(stored_rows(small_dir, "documents", "doc_id"))
