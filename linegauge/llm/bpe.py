@@ -4,11 +4,11 @@ Token ids are packed as little-endian unsigned 32-bit integers, the layout that
 ``numpy.frombuffer(token_ids, "<u4")`` reads them.
 """
 
-import heapq
 import json
 import re
 import struct
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -26,44 +26,64 @@ _WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000
 _BEYOND_BASIC_PLANE = re.compile(r"[\U00010000-\U0010ffff]")
 # Bounds the vocabulary that every task is sent.
 MAX_TOKENS = 1 << 20
-_CACHED_PIECES = 400_000
+_CACHED_PIECES = 1_000_000
 _LONGEST_CACHED_PIECE = 48
 
 
-def merge_symbols(symbols: list[int], merges: Mapping[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Apply ``merges``, which give a pair's rank and result: lowest rank first, and the leftmost among equals.
-
-    The symbols form a doubly linked list, and the pairs wait in a priority queue. An entry whose pair has since
-    changed is skipped when it comes up, so a piece of n bytes takes n log n steps.
-    """
-    symbols = [*symbols, None]
-    before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
-    queue = [(merges[pair][0], left) for left, pair in enumerate(zip(symbols, symbols[1:])) if pair in merges]
-    heapq.heapify(queue)
-    while queue:
-        rank, left = heapq.heappop(queue)
-        right = after[left]
-        merge = merges.get((symbols[left], symbols[right]))
-        if merge is None or merge[0] != rank:
-            continue
-        symbols[left], symbols[right] = merge[1], None
-        after[left] = after[right]
-        before[after[left]] = left
-        for first, second in ((before[left], left), (left, after[left])):
-            if merge := merges.get((symbols[first], symbols[second])):
-                heapq.heappush(queue, (merge[0], first))
-    return [symbol for symbol in symbols if symbol is not None]
+class Merges:
+    """The merges of a vocabulary, given in the order of their ranks as the ids of both parts and of the result."""
+
+    def __init__(self, merges: Iterable[tuple[int, int, int]], tokens: int):
+        # A queue entry is one number: the rank in the high bits, and the place of the pair's left symbol below them.
+        self._ranks: list[dict[int, int]] = [{} for _ in range(tokens)]
+        self._results = [None]
+        for rank, (left, right, result) in enumerate(merges, start=1):
+            self._ranks[left][right] = rank << 32
+            self._results.append(result)
+
+    def apply(self, symbols: Iterable[int]) -> list[int]:
+        """Merge for as long as possible: the lowest rank first, and the leftmost among equals.
+
+        The symbols form a doubly linked list, and their pairs wait in a priority queue. An entry whose pair has since
+        changed is skipped when it comes up, so a piece of n bytes takes n log n steps.
+        """
+        ranks, results, symbols = self._ranks, self._results, [*symbols, None]
+        places = range(len(symbols) - 1)
+        before, after = [-1, *places], [*range(1, len(symbols))]
+        fresh = [ranks[symbols[left]].get(symbols[left + 1], 0) | left for left in places]
+        queue = [entry for entry in fresh if entry > 0xFFFFFFFF]
+        heapify(queue)
+        while queue:
+            entry = heappop(queue)
+            left = entry & 0xFFFFFFFF
+            if fresh[left] != entry:
+                continue
+            gone = after[left]
+            merged = symbols[left] = results[entry >> 32]
+            symbols[gone] = fresh[gone] = None
+            right = after[left] = after[gone]
+            before[right] = left
+            if rank := ranks[merged].get(symbols[right]):
+                fresh[left] = entry = rank | left
+                heappush(queue, entry)
+            if left:
+                previous = before[left]
+                rank = ranks[symbols[previous]].get(merged, 0)
+                fresh[previous] = entry = rank | previous
+                if rank:
+                    heappush(queue, entry)
+        return [symbol for symbol in symbols if symbol is not None]
 
 
 class _EncodedPieces(dict):
     """The packed ids of pieces of text, computed on demand. A bounded number of them is remembered."""
 
-    def __init__(self, byte_ids: Sequence[int], merges: Mapping[tuple[int, int], tuple[int, int]]):
+    def __init__(self, byte_ids: Sequence[int], merges: Merges):
         super().__init__()
         self._byte_ids, self._merges = byte_ids, merges
 
     def __missing__(self, piece: str) -> bytes:
-        ids = merge_symbols([self._byte_ids[byte] for byte in piece.encode()], self._merges)
+        ids = self._merges.apply(map(self._byte_ids.__getitem__, piece.encode()))
         packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) >= _CACHED_PIECES:
             self.clear()
@@ -109,7 +129,7 @@ class Vocabulary:
         spelled |= {number: token.encode() for token, number in special.items()}
         if max(spelled) >= MAX_TOKENS:
             raise ValueError(f"token ids must be below {MAX_TOKENS}")
-        ranked = {(tokens[a], tokens[b]): (rank, tokens[a + b]) for rank, (a, b) in enumerate(merges)}
+        ranked = Merges(((tokens[a], tokens[b], tokens[a + b]) for a, b in merges), max(spelled) + 1)
         self._pieces = _EncodedPieces([tokens[bytes([byte])] for byte in range(256)], ranked)
         # The last entry stands for every id that the vocabulary lacks.
         self._spellings = pa.array([spelled.get(number, b"") for number in range(max(spelled) + 2)], pa.large_binary())

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from linegauge.llm import queries
-from linegauge.llm.bpe import Vocabulary, decode_tokens, encode_texts, merge_symbols
+from linegauge.llm.bpe import Merges, Vocabulary, decode_tokens, encode_texts
 from tests.llm.brute_force import sha256
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, stored_rows
 
@@ -28,11 +28,11 @@ def library() -> Tokenizer:
 
 
 def test_the_lowest_rank_merges_first_and_then_the_leftmost():
-    merges = {(1, 1): (1, 11), (1, 2): (0, 12), (11, 12): (2, 99)}
-    assert merge_symbols([1, 1, 1], merges) == [11, 1]
-    assert merge_symbols([1, 1, 2], merges) == [1, 12]
-    assert merge_symbols([1, 1, 1, 2, 1], merges) == [99, 1]
-    assert merge_symbols([], merges) == []
+    merges = Merges([(1, 2, 12), (1, 1, 11), (11, 12, 99)], tokens=100)
+    assert merges.apply([1, 1, 1]) == [11, 1]
+    assert merges.apply([1, 1, 2]) == [1, 12]
+    assert merges.apply([1, 1, 1, 2, 1]) == [99, 1]
+    assert merges.apply([]) == []
 
 
 def test_documents_get_the_tokens_of_the_tokenizers_library(spark, corpus_dir, library):
