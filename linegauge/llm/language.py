@@ -30,6 +30,7 @@ _SNIPPETS_PER_STEP = 64
 _LONGEST_SNIPPET = 48
 _CALIBRATION_SNIPPETS = 2_000
 _HELD_OUT_EVERY = 8
+_UNFAMILIAR_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -124,20 +125,19 @@ class LanguageModel:
         names = pa.array([*self.languages, UNDETERMINED])
         return [names.take(np.where(is_known, probabilities.argmax(axis=1), len(self.languages))), scores, rejected]
 
-    def calibrated(self, held_out: _Subwords, labels: np.ndarray, error_rate: float) -> "LanguageModel":
-        """The model with limits at which ``error_rate`` of accepted answers are wrong, and as many seem unfamiliar."""
+    def calibrated(self, held_out: _Subwords, labels: np.ndarray, error_cost: float) -> "LanguageModel":
+        """The model with its temperature and limits. The probability limit is the cheapest one on these texts."""
         model = replace(self, temperature=fit_temperature(self._logits(held_out), labels))
         probabilities = softmax(model._logits(held_out))
-        scores = probabilities.max(axis=1)
+        scores, is_wrong = probabilities.max(axis=1), probabilities.argmax(axis=1) != labels
         order = np.argsort(-scores, kind="stable")
-        errors = np.cumsum(probabilities.argmax(axis=1)[order] != labels[order])
-        acceptable = scores[order][errors <= error_rate * np.arange(1, len(order) + 1)]
-        # A margin keeps rounding, or a single new word, from rejecting a text where all held-out words were known.
-        familiarity = 0.9 * np.quantile(held_out.means(self.seen), error_rate)
-        return replace(model, min_probability=acceptable.min(initial=1.0), min_familiarity=familiarity)
+        last_accepted = np.cumsum(error_cost * is_wrong[order] - 1).argmin()
+        # A margin keeps a single new word from rejecting a text where all held-out words were known.
+        familiarity = 0.9 * np.quantile(held_out.means(self.seen), _UNFAMILIAR_SHARE)
+        return replace(model, min_probability=scores[order[last_accepted]], min_familiarity=familiarity)
 
     @classmethod
-    def fit(cls, texts: pa.Array, languages: np.ndarray, steps: int, error_rate: float) -> "LanguageModel":
+    def fit(cls, texts: pa.Array, languages: np.ndarray, steps: int, error_cost: float) -> "LanguageModel":
         """Train on seven of every eight texts of each language, and calibrate on the eighth."""
         subwords = _Subwords.of(texts)
         names, labels = np.unique(languages, return_inverse=True)
@@ -152,7 +152,7 @@ class LanguageModel:
             return model
         chance = np.random.default_rng(1)
         drawn = chance.choice(held_out, _CALIBRATION_SNIPPETS)
-        return model.calibrated(subwords.snippets(drawn, chance), labels[drawn], error_rate)
+        return model.calibrated(subwords.snippets(drawn, chance), labels[drawn], error_cost)
 
 
 def train_language_model(
@@ -160,15 +160,16 @@ def train_language_model(
     max_rows: int = 20_000,
     max_bytes: int = 8 << 20,
     steps_per_language: int = 100,
-    error_rate: float = 0.01,
+    error_cost: float = 4.0,
 ) -> LanguageModel:
     """Learn the values of ``lang`` from at most ``max_rows`` texts and ``max_bytes``, drawn evenly from each.
 
     Rows without ``doc_id``, ``lang`` or words teach nothing. A model that was taught nothing answers ``und``.
+    ``error_cost`` is the number of rejections that weigh as much as one wrong answer.
     """
     sample = sample_texts(docs, docs.select("doc_id", F.col("lang").cast("string")), max_rows, max_bytes)
     steps = steps_per_language * len(pc.unique(sample["label"]))
-    return LanguageModel.fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), steps, error_rate)
+    return LanguageModel.fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), steps, error_cost)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

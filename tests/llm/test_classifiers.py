@@ -82,6 +82,12 @@ def test_language_of_held_out_documents(spark, medium_dir):
     assert len(held_out) > 150 and accuracy > 0.98 and abs(confidence - accuracy) < 0.03 and rejected_share < 0.03
 
 
+def test_wrong_labels_do_not_make_the_model_reject_everything(spark, medium_dir):
+    docs = queries.read_table(spark, medium_dir, "documents")
+    model = train_language_model(docs.selectExpr("doc_id", "text", "if(doc_id % 13 = 0, 'es', lang) AS lang"))
+    assert identify_language(docs, model).where("rejected OR lang_pred <> lang").count() < 0.03 * docs.count()
+
+
 def test_unknown_scripts_are_rejected_and_texts_without_letters_are_undetermined(spark, small_dir):
     model = train_language_model(queries.read_table(spark, small_dir, "documents"))
     texts = [None, "", "12 + 34 … ½ ́", "Это предложение на русском языке", "これは日本語の文です"]
