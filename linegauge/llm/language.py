@@ -86,10 +86,10 @@ def _shares(snippets: _Subwords) -> tuple[np.ndarray, np.ndarray]:
     return used, np.bincount(cells, weights, len(lengths) * len(used)).astype(np.float32).reshape(len(lengths), -1)
 
 
-def _descend(subwords: _Subwords, texts: np.ndarray, labels: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
-    """The embeddings and the softmax layer after ``steps`` mini-batches of snippets from these texts."""
+def _descend(subwords: _Subwords, texts: np.ndarray, labels: np.ndarray, steps: int) -> tuple[np.ndarray, ...]:
+    """The embeddings, the softmax layer and the buckets seen, after ``steps`` mini-batches of snippets."""
     chance, targets = np.random.default_rng(0), np.eye(labels.max() + 1, dtype=np.float32)
-    embeddings = np.zeros((SUBWORD_BUCKETS, DIMENSIONS), np.float32)
+    embeddings, seen = np.zeros((SUBWORD_BUCKETS, DIMENSIONS), np.float32), np.zeros(SUBWORD_BUCKETS, bool)
     layer = chance.normal(size=(DIMENSIONS, len(targets))).astype(np.float32)
     for step in range(steps):
         batch = chance.choice(texts, _SNIPPETS_PER_STEP)
@@ -98,22 +98,24 @@ def _descend(subwords: _Subwords, texts: np.ndarray, labels: np.ndarray, steps:
         errors = (softmax(vectors @ layer) - targets[labels[batch]]) * (1 - step / steps)
         embeddings[used] -= _EMBEDDING_RATE * (shares.T @ (errors @ layer.T))
         layer -= _LAYER_RATE * (vectors.T @ errors)
-    return embeddings, layer
+        seen[used] = True
+    return embeddings, layer, seen
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained identifier. Averaging is linear, so ``logits`` holds the embeddings times the softmax layer."""
+    """A trained identifier. ``embeddings`` has a row per dimension and takes 8 MB at most."""
 
     languages: tuple[str, ...]
-    logits: np.ndarray
+    embeddings: np.ndarray
+    layer: np.ndarray
     seen: np.ndarray
     temperature: float = 1.0
     min_probability: float = 0.0
     min_familiarity: float = 0.0
 
     def _logits(self, subwords: _Subwords) -> np.ndarray:
-        return np.column_stack([subwords.means(table) for table in self.logits]) / self.temperature
+        return np.column_stack([subwords.means(table) for table in self.embeddings]) @ self.layer / self.temperature
 
     def predict(self, texts: pa.Array) -> list:
         """Per text the likeliest language, its probability, and whether that answer is rejected."""
@@ -143,11 +145,14 @@ class LanguageModel:
         names, labels = np.unique(languages, return_inverse=True)
         usable = np.flatnonzero(np.diff(subwords.bounds))
         if not len(usable):
-            return cls((UNDETERMINED,), np.zeros((1, SUBWORD_BUCKETS), np.float32), np.zeros(SUBWORD_BUCKETS, bool))
+            return cls((UNDETERMINED,), np.zeros((1, SUBWORD_BUCKETS)), np.eye(1), np.zeros(SUBWORD_BUCKETS, bool))
         turns = [usable[labels[usable] == label][_HELD_OUT_EVERY - 1 :: _HELD_OUT_EVERY] for label in range(len(names))]
         held_out = np.concatenate(turns)
-        embeddings, layer = _descend(subwords, np.setdiff1d(usable, held_out), labels, steps)
-        model = cls(tuple(names), np.ascontiguousarray((embeddings @ layer).T), embeddings.any(axis=1))
+        embeddings, layer, seen = _descend(subwords, np.setdiff1d(usable, held_out), labels, steps)
+        if len(names) < DIMENSIONS:
+            # Averaging is linear, so the layer can be applied first, which leaves fewer dimensions to average.
+            embeddings, layer = embeddings @ layer, np.eye(len(names))
+        model = cls(tuple(names), np.ascontiguousarray(embeddings.T), layer, seen)
         if not len(held_out):
             return model
         chance = np.random.default_rng(1)

@@ -31,7 +31,8 @@ def test_a_sample_keeps_its_bounds_favours_rare_labels_and_ignores_partitions(sp
 
 def test_toxicity_of_held_out_documents(spark, medium_dir):
     scored = by_id(queries.toxicity_scores(spark, medium_dir))
-    assert all(row == (is_held_out(key), row[1], int(row[1] >= 0.5)) and 0 <= row[1] <= 1 for key, row in scored.items())
+    for doc_id, (held_out, score, predicted) in scored.items():
+        assert held_out == is_held_out(doc_id) and 0 <= score <= 1 and predicted == (score >= 0.5)
     labels = [(key, toxic) for key, toxic in stored_rows(medium_dir, "labels", "doc_id", "toxic") if is_held_out(key)]
     toxic, harmless = (np.array([scored[key][1] for key, label in labels if label == wanted]) for wanted in (1, 0))
     assert (toxic[:, None] > harmless).mean() > 0.85
@@ -82,6 +83,17 @@ def test_language_of_held_out_documents(spark, medium_dir):
     assert len(held_out) > 150 and accuracy > 0.98 and abs(confidence - accuracy) < 0.03 and rejected_share < 0.03
 
 
+@pytest.mark.parametrize("count", [1, 20])
+def test_one_language_or_more_than_there_are_dimensions(spark, count):
+    # Made-up languages, each with its own consonants.
+    rng = random.Random(16)
+    tongues = [str.maketrans("bdfgklmnprst", "".join(rng.sample("bcdfghjklmnpqrstvwxz", 4) * 3)) for _ in range(count)]
+    rows = [(n, prose(rng, 60).translate(tongues[n % count]), f"l{n % count}") for n in range(30 * count)]
+    docs, is_new = frame(spark, rows, "doc_id long, text string, lang string"), f"doc_id >= {20 * count}"
+    identified = identify_language(docs.where(is_new), train_language_model(docs.where(f"NOT {is_new}")))
+    assert identified.where("lang_pred <> lang").count() == 0
+
+
 def test_wrong_labels_do_not_make_the_model_reject_everything(spark, medium_dir):
     docs = queries.read_table(spark, medium_dir, "documents")
     model = train_language_model(docs.selectExpr("doc_id", "text", "if(doc_id % 13 = 0, 'es', lang) AS lang"))
@@ -121,7 +133,8 @@ def test_reworded_wrapped_and_unknown_licence_notices(spark, licence_model):
 
 def test_a_notice_is_located_by_characters_and_needs_its_template(spark, licence_model):
     text = "Über alles.\nReleased under the MIT License.\nÉnde."
-    (notice,) = scan_licences(documents(spark, ["é.", text]).coalesce(1), licence_model).where("doc_id = 1").first().notices
+    scanned = scan_licences(documents(spark, ["é.", text]).coalesce(1).sortWithinPartitions("doc_id"), licence_model)
+    (notice,) = scanned.collect()[1].notices
     assert text[notice.start : notice.end] == "Released under the MIT License.\n"
     assert notice.probability > 0.9 and notice.similarity == pytest.approx(1)
     assert licence_model.similarity("Released under the GNU General Public License, version 3.", "LGPL") < 0.7
