@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linegauge.llm.arrays import in_longer_run, lists_of, merge_spans, owners_of, ranges, run_starts
+from linegauge.llm.arrays import in_longer_run, lists_of, merge_spans, offsets_of, owners_of, ranges, run_starts
 from linegauge.llm.excerpts import SPANS, Spans, maximal_spans, span_lists
 from linegauge.llm.frames import columns_except, identified_texts, small_batches, whole_text, with_computed
 from linegauge.llm.words import ASCII_NON_ALPHANUMERIC, Words, split_words
@@ -83,6 +83,7 @@ class _Shard:
         self._tokens = np.insert(numbers, words.bounds[1:], len(self._vocabulary) + np.arange(len(texts)))
         self._bounds = words.bounds + np.arange(len(texts) + 1)
         self._order = suffix_array(self._tokens)
+        self._first_entries = offsets_of(np.bincount(self._tokens))
 
     def _bisect(self, lows: np.ndarray, highs: np.ndarray, depth: int, tokens: np.ndarray) -> np.ndarray:
         """In each range, the first suffix whose word at ``depth`` is not below the token."""
@@ -98,15 +99,15 @@ class _Shard:
         """Search all suffixes of all items at once, for as long as any of them matches."""
         known = pc.index_in(items.vocabulary, value_set=self._vocabulary).fill_null(_NO_WORD).to_numpy()
         wanted, ends = known[items.words], np.repeat(items.bounds[1:], np.diff(items.bounds))
-        suffixes, depth = np.arange(len(wanted)), 0
-        lows, highs = np.zeros_like(suffixes), np.full_like(suffixes, len(self._order))
+        suffixes, depth = np.flatnonzero(wanted != _NO_WORD), 1
+        lows, highs = self._first_entries[wanted[suffixes]], self._first_entries[wanted[suffixes] + 1]
         while len(suffixes):
+            yield _Step(depth, suffixes, lows, highs)
             tokens = np.where(suffixes + depth < ends[suffixes], wanted.take(suffixes + depth, mode="clip"), _NO_WORD)
             lows = self._bisect(lows, highs, depth, tokens)
             highs = self._bisect(lows, highs, depth, tokens + 1)
             found = lows < highs
             suffixes, lows, highs, depth = suffixes[found], lows[found], highs[found], depth + 1
-            yield _Step(depth, suffixes, lows, highs)
 
     def _split(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         documents = np.searchsorted(self._bounds, places, "right") - 1
