@@ -7,7 +7,7 @@ different, one entity is the same everywhere, and no detected value survives as
 
 import hashlib
 from functools import partial, reduce
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -67,7 +67,8 @@ def _rewrite(texts: pa.Array, edits: pa.Array) -> list:
         spelled = [spell_like(text[start:end], kind, surrogate) for start, end, kind, surrogate in mentions]
         shifts = [0, *accumulate(len(new) - (old.end - old.start) for old, new in zip(mentions, spelled))]
         rewritten.append(replace_mentions(text, mentions, spelled))
-        replacements.append([(old.start + shifts[n], old.end + shifts[n + 1], old.kind) for n, old in enumerate(mentions)])
+        moves = zip(mentions, pairwise(shifts))
+        replacements.append([(old.start + before, old.end + after, old.kind) for old, (before, after) in moves])
     return [rewritten, replacements]
 
 

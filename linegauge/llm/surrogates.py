@@ -46,8 +46,9 @@ def _similar(character: str) -> str:
         is_vowel = unicodedata.normalize("NFD", character.lower())[0] in script.vowels
         letters = script.vowels if is_vowel else script.consonants
         return letters.upper() if character.isupper() else letters
-    block, likeness = ord(character) & ~127, (_script_name(character), unicodedata.category(character))
-    return "".join(c for c in map(chr, range(block, block + 128)) if (_script_name(c), unicodedata.category(c)) == likeness)
+    block = (chr(ord(character) & ~127 | low) for low in range(128))
+    of_script = (other for other in block if _script_name(other) == _script_name(character))
+    return "".join(other for other in of_script if unicodedata.category(other) == unicodedata.category(character))
 
 
 def _scrambled(value: str, dice: _Dice) -> str:
@@ -91,7 +92,8 @@ def _iban(value: str, dice: _Dice) -> str:
 
 def _ipv4(value: str, is_crowded: bool, dice: _Dice) -> str:
     by_digits = {1: range(1, 10), 2: range(10, 100), 3: range(100, 256)}
-    return ".".join(str(dice.choice(range(1, 256) if is_crowded else by_digits[len(part)])) for part in value.split("."))
+    octets = [dice.choice(range(1, 256) if is_crowded else by_digits[len(part)]) for part in value.split(".")]
+    return ".".join(map(str, octets))
 
 
 def _secret(value: str, dice: _Dice) -> str:

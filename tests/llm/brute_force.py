@@ -104,5 +104,6 @@ def quality_counts(texts: Texts) -> dict[int, tuple]:
         repeated = {start + n for start, window in enumerate(windows) if counts[window] > 1 for n in range(8)}
         symbols = sum(character in "#*$%&|<>" for character in text or "")
         failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
-        results[doc_id] = (len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed)
+        repeated_lines = len(lines) - len(set(lines))
+        results[doc_id] = (len(words), len("".join(words)), symbols, repeated_lines, len(repeated), failed)
     return results

@@ -98,7 +98,8 @@ def document_rows(texts: Texts, lang: str | None = "en") -> list[tuple]:
 
 
 def stored_rows(folder: str, name: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(Path(folder, f"{name}.parquet"), columns=[*columns]).to_pylist()]
+    table = pq.read_table(Path(folder, f"{name}.parquet"), columns=[*columns])
+    return [tuple(row.values()) for row in table.to_pylist()]
 
 
 def by_id(result: DataFrame, width: int | None = None) -> dict[int, tuple]:

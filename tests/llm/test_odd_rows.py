@@ -52,6 +52,8 @@ def check_operator(spark, name: str) -> None:
     operator, docs = OPERATORS[name], odd_documents(spark)
     nothing = operator(docs.limit(0))
     assert nothing.collect() == []
+    blank = docs.where("text IS NULL").withColumn("untyped", F.lit(None))
+    assert len(operator(blank).collect()) == 3
     added = [column for column in nothing.columns if column not in docs.columns]
 
     result = operator(docs.select("*", *[F.lit("stale").alias(column.upper()) for column in added]))
@@ -71,7 +73,11 @@ def test_operators(spark, side_by_side, name):
 
 @pytest.mark.parametrize(
     ("operator", "is_untouched"),
-    [(remove_repeated_bytes, "n_removed = 0"), (remove_repeated_passages, "n_removed = 0"), (group_near_duplicates, "kept")],
+    [
+        (remove_repeated_bytes, "n_removed = 0"),
+        (remove_repeated_passages, "n_removed = 0"),
+        (group_near_duplicates, "kept"),
+    ],
 )
 def test_a_row_without_id_or_with_its_own_id_again_is_no_copy(spark, operator, is_untouched):
     docs = frame(spark, [(None, TEXT), (1, TEXT), (1, TEXT), (2, TEXT), (None, TEXT)], "doc_id long, text string")
