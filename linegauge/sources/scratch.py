@@ -1,6 +1,8 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they survive lost executors."""
 
+import atexit
 import posixpath
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -17,13 +19,14 @@ _steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints. Only a local session may go without one."""
+    """The folder that the session names for checkpoints. A local session without one gets a temporary folder."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="linegauge-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

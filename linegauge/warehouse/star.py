@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linegauge.functions.calendar import date_key, date_parts, shift_number
 from linegauge.functions.measures import is_defective
-from linegauge.operators.lookup import fan_out, lookup
+from linegauge.operators.lookup import fan_out, fits_broadcast, lookup, measured
 from linegauge.operators.rows import least_per_key
 from linegauge.schemas import DURATION, VEHICLE_ATTRIBUTES
 
@@ -59,10 +59,16 @@ def dim_date(fact: DataFrame) -> DataFrame:
 def one_row_per_inspection(fact: DataFrame) -> DataFrame:
     """The fact without resent rows. Of conflicting rows the least is kept, so reruns agree.
 
-    Rows without an id can't be told to be repeats. They all stay and bypass the shuffle.
+    Rows without an id can't be told to be repeats. They all stay and bypass the shuffle, and so do the rows of all
+    ids that occur once, as long as the list of the other ids may be broadcast.
     """
-    has_id = F.col("inspection_id").isNotNull()
-    return least_per_key(fact.where(has_id), ["inspection_id"]).unionByName(fact.where(~has_id))
+    key, has_id = "inspection_id", F.col("inspection_id").isNotNull()
+    repeated = measured(fact.where(has_id).groupBy(key).count().where(F.col("count") > 1).select(key))
+    if fits_broadcast(repeated):
+        doubtful, single = (lookup(fact, repeated, key, how) for how in ("left_semi", "left_anti"))
+    else:
+        doubtful, single = fact.where(has_id), fact.where(~has_id)
+    return least_per_key(doubtful, [key]).unionByName(single)
 
 
 def star_join(fact: DataFrame, vehicles: DataFrame, stations: DataFrame, defects: DataFrame) -> DataFrame:
