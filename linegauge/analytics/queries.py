@@ -110,13 +110,13 @@ def repair_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def direct_run_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and model, the share of cars that got through the whole plant without a defect."""
+    """Per day, model and kind of journey, the share of cars that never had a defect."""
     plant = Plant.open(spark, data_dir)
     return throughput.direct_run_rate(plant.cleaned_log, plant.vehicles, plant.stations)
 
 
 def vehicle_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each model's cars take from first to last inspection, with and without a defect."""
+    """How long cars take from first to last inspection, by model, kind of journey and whether they had a defect."""
     plant = Plant.open(spark, data_dir)
     return throughput.lead_times(plant.cleaned_log, plant.vehicles, plant.stations)
 
