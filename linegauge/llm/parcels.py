@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from linegauge.llm.arrays import byte_strings, bytes_and_offsets, find_sorted, mix, run_starts
@@ -52,7 +52,8 @@ class Buckets:
 def plan_buckets(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], bytes_per_key: float) -> Buckets:
     """Size the buckets by the bytes of all ``texts``, and find the hot keys in a sample of them."""
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = max(shuffle_partitions(texts.sparkSession), math.ceil(total_bytes / BUCKET_TEXT_BYTES))
+    width = shuffle_partitions(texts.sparkSession)
+    count = width * max(math.ceil(total_bytes / (BUCKET_TEXT_BYTES * width)), 1)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -73,6 +74,11 @@ def plan_buckets(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], by
     return Buckets(count, np.sort(hot["key"].to_numpy().view(np.uint64)))
 
 
+def by_bucket(parcels: DataFrame) -> GroupedData:
+    """Group parcels by bucket. The buckets are dealt out in turn, since hashing gives some tasks far more of them."""
+    return parcels.repartitionById(shuffle_partitions(parcels.sparkSession), F.col("bucket")).groupBy("bucket")
+
+
 def make_records(layout: np.dtype, count: int, **fields: np.ndarray | int) -> np.ndarray:
     """``count`` records with these fields filled in and all others zero."""
     records = np.zeros(count, layout)

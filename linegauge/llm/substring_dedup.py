@@ -34,7 +34,7 @@ from linegauge.llm.excerpts import (
     without_ranges,
 )
 from linegauge.llm.frames import identified_texts, settle, small_batches
-from linegauge.llm.parcels import PARCEL_SCHEMA, Buckets, make_records, pack, plan_buckets, unpack
+from linegauge.llm.parcels import PARCEL_SCHEMA, Buckets, by_bucket, make_records, pack, plan_buckets, unpack
 from linegauge.llm.words import rolling_hashes, split_words
 
 _PROBE = np.dtype([("hash", "u4"), ("doc_id", "i8"), ("start", "i4"), ("is_hit", "?")])
@@ -70,7 +70,7 @@ def _hits(texts: DataFrame, buckets: Buckets, block: int) -> DataFrame:
         return pa.table({"doc_id": hits["doc_id"].copy(), "start": hits["start"].copy()})
 
     parcels = texts.mapInArrow(partial(_send_probes, buckets=buckets, block=block), PARCEL_SCHEMA)
-    hits = parcels.groupBy("bucket").applyInArrow(probe, "doc_id long, start int")
+    hits = by_bucket(parcels).applyInArrow(probe, "doc_id long, start int")
     return hits.groupBy("doc_id").agg(F.collect_list("start").alias("hits"))
 
 
