@@ -10,7 +10,7 @@ later digits are the bytes themselves, so no result rests on a hash.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -127,7 +127,7 @@ def _cut(texts: pa.Array, spans: pa.Array) -> list:
     return [np.diff(offsets), n_removed, span_lists(removed, len(texts)), byte_strings(kept, kept_offsets)]
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 50, sweeps: int = 2) -> DataFrame:
     """Remove each UTF-8 byte covered by ``length`` bytes that also occur in a document with a smaller ``doc_id``.
 
     Adds ``n_bytes``, ``n_removed``, the maximal ``removed_spans`` (byte offsets, end excluded) and ``kept_bytes``,
@@ -136,18 +136,23 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
 
     A row without ``doc_id`` loses nothing and costs no other row anything. Rows that share a ``doc_id`` don't
     count against each other, and each loses the spans found in any of them.
+
+    The anchors are sorted in ``sweeps`` parts, one after the other, which changes no result. Each sweep reads the
+    corpus again, and only its share of the shuffle, about twice the text in all, is on disk at a time.
     """
-    if length < ANCHOR_BYTES:
-        raise ValueError(f"length must be at least {ANCHOR_BYTES}")
+    if length < ANCHOR_BYTES or sweeps < 1:
+        raise ValueError(f"length must be at least {ANCHOR_BYTES}, and sweeps at least 1")
     texts = identified_texts(docs)
     buckets = plan_buckets(texts, lambda batch: _excerpts(batch, length)["anchor"], (length - ANCHOR_BYTES + 2) / 2)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch], sweep: int) -> Iterator[pa.RecordBatch]:
         sender = Sender(buckets, length, within_documents=False)
         for batch in small_batches(batches, _BATCH_BYTES):
             data, bounds = bytes_and_offsets(batch["text"])
             units = Units(batch["doc_id"].to_numpy(), bounds, partial(substrings, data))
-            yield from sender.parcels(units, _excerpts(batch["text"], length))
+            excerpts = _excerpts(batch["text"], length)
+            yield from sender.parcels(units, excerpts[excerpts["anchor"] % sweeps == sweep])
 
-    spans = repeated_spans(texts.mapInArrow(send, PARCEL_SCHEMA), partial(_sort_bucket, length=length))
+    parts = [texts.mapInArrow(partial(send, sweep=sweep), PARCEL_SCHEMA) for sweep in range(sweeps)]
+    spans = reduce(DataFrame.union, [repeated_spans(part, partial(_sort_bucket, length=length)) for part in parts])
     return with_spans_cut(docs, spans, _cut, f"n_bytes long, n_removed long, removed_spans {SPANS}, kept_bytes binary")
