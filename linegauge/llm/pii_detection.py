@@ -110,7 +110,7 @@ class _Names:
         word = r"(?:O['’]|Ma?c)?\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?\b"
         self.cue = rf"(?:{titles}|{given}) \p{{Lu}}"
         self._pattern = regex.compile(
-            rf"\b(?:(?P<title>{titles}) )+(?P<word>{word})(?: (?:\p{{Lu}}\. )?(?P<word>{word}))?"
+            rf"\b(?:(?P<title>{titles}) ){{1,3}}(?P<word>{word})(?: (?:\p{{Lu}}\. )?(?P<word>{word}))?"
             rf"|\b(?:(?P<word>{given}) ){{1,2}}(?:\p{{Lu}}\. )?(?P<word>{word})"
         )
 
