@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     # Spares the log its sort in a shuffled join, if every partition of the master turns out this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A few months of date folders are listed sooner directly than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Streams and refreshes run the same plans again and again. These let them reuse the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

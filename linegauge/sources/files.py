@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -22,7 +23,7 @@ class Folder:
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name is inside."""
-        return self._fs.exists(self._child(name))
+        return self._fs.isDirectory(self._child("")) and self._fs.exists(self._child(name))
 
     def has_match(self, pattern: str) -> bool:
         """Whether anything inside matches a glob pattern."""
@@ -60,16 +61,16 @@ class Folder:
         """Create or replace a small file in one step, by renaming a finished draft."""
         target = self._fs.makeQualified(self._child(name))
         draft = self._path_class(target.getParent(), f".{uuid.uuid4().hex}.draft")
-        # The local file system's checksum would be a second file to rename.
-        is_local = target.toUri().getScheme() == "file"
-        fs = self._fs.getRawFileSystem() if is_local else self._fs
+        hadoop = self._jvm.org.apache.hadoop.fs
+        # A checksum beside the file would be a second file to rename.
+        is_summed = is_instance_of(self._gateway, self._fs, hadoop.ChecksumFileSystem)
+        fs = self._fs.getRawFileSystem() if is_summed else self._fs
         stream = fs.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not (is_local and fs.rename(draft, target)):
-            hadoop = self._jvm.org.apache.hadoop.fs
+        if not (target.toUri().getScheme() == "file" and fs.rename(draft, target)):
             overwrite = self._gateway.new_array(hadoop.Options.Rename, 1)
             overwrite[0] = hadoop.Options.Rename.OVERWRITE
             hadoop.FileContext.getFileContext(target.toUri(), fs.getConf()).rename(draft, target, overwrite)
