@@ -30,7 +30,8 @@ FUNCTION_WORDS = """
     el los las y del se por con para no es su al lo
 """.split()
 
-_SPACE = r" \t\n\x0B\f\r"
+# A word of letters, not all capitals, with ordinary quotes and punctuation. Java's \s is just the ASCII white space.
+_PLAIN_WORD = r"""["'(«„“¿¡]?(?!\p{Lu}{2})\p{L}[\p{L}\p{M}'’-]*+["')»“”]?[.,;:!?]?["')»“”]?(?!\S)"""
 
 
 @dataclass(frozen=True)
@@ -69,6 +70,19 @@ def _count(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern))
 
 
+def _window_hashes(words: Column, width: int = REPEAT_WINDOW) -> Column:
+    """A hash of every run of ``width`` words, a power of two, from the hashes of its halves."""
+    if width == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    half = width // 2
+
+    def joined(hashes: Column) -> Column:
+        firsts, seconds = (F.slice(hashes, start, F.size(hashes) - half) for start in (1, half + 1))
+        return F.zip_with(firsts, seconds, lambda first, second: F.shiftrightunsigned(first, half).bitwiseXOR(second))
+
+    return _let(_window_hashes(words, half), joined)
+
+
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that occurs twice or more. Windows are compared as text if any hashes tie."""
     starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
@@ -89,8 +103,7 @@ def _repeated_words(words: Column) -> Column:
     def entry(start: Column) -> Column:
         return F.struct(F.concat_ws(" ", window(start)).alias("words"), start.alias("start"))
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
-    may_repeat = (F.size(words) > REPEAT_WINDOW) & (F.size(F.array_distinct(hashes)) < F.size(starts))
+    may_repeat = (F.size(words) > REPEAT_WINDOW) & (F.size(F.array_distinct(_window_hashes(words))) < F.size(starts))
     exact = _let(_let(F.sort_array(F.transform(starts, entry)), repeated_starts), covered)
     return F.when(may_repeat, exact).otherwise(0)
 
@@ -100,9 +113,9 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _figures(text: Column, words: Column, lines: Column) -> dict[str, Column]:
-    word_start, word_end = f"(?<![^{_SPACE}])", f"(?![^{_SPACE}])"
-    plain_word = rf"""{word_start}["'(«„“¿¡]?\p{{L}}[\p{{L}}\p{{M}}'’-]*+["')»“”]?[.,;:!?]?["')»“”]?{word_end}"""
+def _figures(words: Column, lines: Column, odd_words: Column) -> dict[str, Column]:
+    """``odd_words`` are those that aren't plain. Only they can hold symbols, and good texts have few to search."""
+    odd_text = F.concat_ws(" ", odd_words)
 
     def is_echo(word: Column, place: Column) -> Column:
         return word.eqNullSafe(F.get(words, place - 1))
@@ -110,17 +123,17 @@ def _figures(text: Column, words: Column, lines: Column) -> dict[str, Column]:
     return {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": _count(text, "[#*$%&|<>]"),
+        "n_symbols": _count(odd_text, "[#*$%&|<>]"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(words),
         "n_lines": F.size(lines),
         "n_distinct_words": F.size(F.array_distinct(words)),
         "n_echoes": F.size(F.filter(words, is_echo)),
-        "n_letterless_words": _count(text, rf"{word_start}[^\p{{L}}{_SPACE}]++{word_end}"),
-        "n_plain_words": _count(text, plain_word),
-        "n_capital_words": _count(text, r"\p{Lu}{2,}+"),
+        "n_letterless_words": F.size(F.filter(odd_words, lambda word: ~word.rlike(r"\p{L}"))),
+        "n_plain_words": F.size(words) - F.size(odd_words),
+        "n_capital_words": _count(odd_text, r"\p{Lu}{2,}+"),
         "n_function_words": F.size(F.filter(words, lambda word, n: word.isin(FUNCTION_WORDS) & ~is_echo(word, n))),
-        "n_punctuation_runs": _count(text, "[!?#*$%&]{2,}+"),
+        "n_punctuation_runs": _count(odd_text, "[!?#*$%&]{2,}+"),
     }
 
 
@@ -137,13 +150,15 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     """
 
     def figures(parts: Column) -> Column:
-        counts = _figures(parts["text"], parts["words"], parts["lines"])
+        counts = _figures(parts["words"], parts["lines"], parts["odd_words"])
         return F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
 
     def parts(text: Column) -> Column:
-        words = F.regexp_extract_all(text, F.lit(f"[^{_SPACE}]+"), 0)
-        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
-        return F.struct(text.alias("text"), words.alias("words"), lines.alias("lines"))
+        words = F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
+        # The first lookahead only spares the commonest words the slower second one.
+        odd = F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(rf"\s(?![a-z]++\s)(?!{_PLAIN_WORD})(\S+)"))
+        return F.struct(words.alias("words"), lines.alias("lines"), odd.alias("odd_words"))
 
     measured = F.inline(F.transform(F.transform(F.array(whole_text()), parts), figures))
     return docs.select(*columns_except(docs, docs.select(measured).columns), measured)
