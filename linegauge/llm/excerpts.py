@@ -24,7 +24,7 @@ from linegauge.llm.arrays import (
     ranges,
     run_starts,
 )
-from linegauge.llm.frames import settle, whole_text, with_computed
+from linegauge.llm.frames import whole_text, with_computed
 from linegauge.llm.parcels import Buckets, by_bucket, make_records, pack, unpack
 from linegauge.sources.scratch import unique_name
 
@@ -155,7 +155,7 @@ def repeated_spans(
         doc_ids, starts, ends = merge_spans(*map(np.concatenate, zip(*found)))
         return pa.table({"doc_id": doc_ids, "start": starts.astype(np.int32), "end": ends.astype(np.int32)})
 
-    return settle(by_bucket(parcels).applyInArrow(spans_of, "doc_id long, start int, end int"))
+    return by_bucket(parcels).applyInArrow(spans_of, "doc_id long, start int, end int")
 
 
 def with_spans_cut(docs: DataFrame, spans: DataFrame, cut: Callable, schema: str) -> DataFrame:

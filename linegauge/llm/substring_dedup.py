@@ -33,7 +33,7 @@ from linegauge.llm.excerpts import (
     with_spans_cut,
     without_ranges,
 )
-from linegauge.llm.frames import identified_texts, settle, small_batches
+from linegauge.llm.frames import identified_texts, settle, small_batches, whole_text
 from linegauge.llm.parcels import PARCEL_SCHEMA, Buckets, by_bucket, make_records, pack, plan_buckets, unpack
 from linegauge.llm.words import rolling_hashes, split_words
 
@@ -79,7 +79,7 @@ def _send_hits(
 ) -> Iterator[pa.RecordBatch]:
     """Send each hit with all the words that share a window with it."""
     sender = Sender(buckets, window, within_documents=True)
-    for batch in small_batches(batches):
+    for batch in small_batches(batch.drop_null() for batch in batches):
         words = split_words(batch["text"])
         owners, starts = batch["hits"].value_parent_indices().to_numpy(), batch["hits"].flatten().to_numpy()
         usable = words.counts[owners] >= np.maximum(starts + block, window)
@@ -146,7 +146,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
         raise ValueError("a window needs at least one word")
     block, texts = (window + 1) // 2, identified_texts(docs)
     buckets = plan_buckets(texts, lambda batch: _runs(batch, block)[0], _BYTES_PER_HIT)
-    hit_texts = texts.join(settle(_hits(texts, buckets, block)), "doc_id")
+    # An outer join like the last one, so that one shuffle of the texts can serve both.
+    hit_texts = docs.select("doc_id", "text").join(settle(_hits(texts, buckets, block)), "doc_id", "left")
+    hit_texts = hit_texts.select(F.col("doc_id").cast("long"), whole_text().alias("text"), "hits")
     parcels = hit_texts.mapInArrow(partial(_send_hits, buckets=buckets, window=window, block=block), PARCEL_SCHEMA)
     spans = repeated_spans(parcels, partial(_extend_hits, window=window, block=block))
     return with_spans_cut(docs, spans, _cut, f"n_words long, n_removed long, removed_spans {SPANS}, kept_text string")

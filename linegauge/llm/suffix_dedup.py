@@ -40,7 +40,7 @@ from linegauge.llm.excerpts import (
     with_spans_cut,
     without_ranges,
 )
-from linegauge.llm.frames import identified_texts, small_batches
+from linegauge.llm.frames import identified_texts, settle, small_batches
 from linegauge.llm.parcels import PARCEL_SCHEMA, make_records, plan_buckets
 
 ANCHOR_BYTES = 16
@@ -153,6 +153,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, sweeps: int = 2) ->
             excerpts = _excerpts(batch["text"], length)
             yield from sender.parcels(units, excerpts[excerpts["anchor"] % sweeps == sweep])
 
-    parts = [texts.mapInArrow(partial(send, sweep=sweep), PARCEL_SCHEMA) for sweep in range(sweeps)]
-    spans = reduce(DataFrame.union, [repeated_spans(part, partial(_sort_bucket, length=length)) for part in parts])
+    def spans_of(sweep: int) -> DataFrame:
+        parcels = texts.mapInArrow(partial(send, sweep=sweep), PARCEL_SCHEMA)
+        return settle(repeated_spans(parcels, partial(_sort_bucket, length=length)))
+
+    spans = reduce(DataFrame.union, map(spans_of, range(sweeps)))
     return with_spans_cut(docs, spans, _cut, f"n_bytes long, n_removed long, removed_spans {SPANS}, kept_bytes binary")

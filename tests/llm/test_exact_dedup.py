@@ -18,6 +18,7 @@ from linegauge.llm.suffix_dedup import remove_repeated_bytes, tied_suffixes
 from tests.llm import brute_force
 from tests.llm.brute_force import sha256
 from tests.llm.corpora import by_id, documents, prose, stored_rows, tangled_corpus
+from tests.support import plan_of
 
 
 @pytest.fixture
@@ -118,3 +119,9 @@ def test_large_and_small_parcels_return_their_records(bucket_count):
     records, data = parcels.unpack(pa.table(packed), layout)
     assert sorted(records["number"]) == list(numbers)
     assert data.tobytes() == b"".join(b"%04d" % number for number in records["number"]) + bytes(8)
+
+
+def test_passages_are_found_and_cut_with_one_shuffle_of_the_texts(spark, tangled_dir, cluster_plans):
+    result = queries.substring_dedup(spark, tangled_dir)
+    result.collect()
+    assert "ReusedExchange" in plan_of(result)
