@@ -176,8 +176,9 @@ class LabelModel:
     accuracies: Mapping[str, float]
 
     def _log_odds(self, votes: Sequence) -> float | Column:
-        weighted = (vote * _logit(accuracy) for vote, accuracy in zip(votes, self.accuracies.values(), strict=True))
-        return sum(weighted, _logit(self.good_share))
+        """A rule that does no better than chance is ignored rather than read backwards."""
+        weights = [max(_logit(accuracy), 0.0) for accuracy in self.accuracies.values()]
+        return sum((vote * weight for vote, weight in zip(votes, weights, strict=True)), _logit(self.good_share))
 
     def probability(self, votes: Column) -> Column:
         """The posterior probability that a document is good, from the struct of its votes."""
