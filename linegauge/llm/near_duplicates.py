@@ -76,14 +76,18 @@ def _links_within_tiles(members: DataFrame, large: DataFrame, minhash: MinHash)
 
 
 def _able_to_link(members: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members that have enough shingles in common with other components for a link to be possible."""
+    """The members with enough shingles in other components to be linked to the smallest set that could fit them."""
+    is_split = (F.min("component") < F.max("component")).alias("is_split")
+    clusters = members.groupBy("cluster").agg(is_split, F.min("n_shingles").alias("smallest")).where("is_split")
+    members = lookup(members, materialize(clusters), "cluster", "inner")
     sets = with_computed(members.select("doc_id", "component", "text"), minhash.shingle_hashes, "shingles array<long>")
     entries = materialize(sets.select("doc_id", "component", "shingles"))
     entries = entries.select("doc_id", "component", F.explode("shingles").alias("shingle"))
     common = entries.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_common"))
     counts = lookup(entries, materialize(common.where("is_common")), "shingle", "left_semi").groupBy("doc_id").count()
-    least, scale = minhash.ratio.as_integer_ratio()
-    return members.join(counts, "doc_id").where(scale * F.col("count") >= least * F.col("n_shingles")).drop("count")
+    (least, scale), shared, size = minhash.ratio.as_integer_ratio(), F.col("count"), F.col("n_shingles")
+    least_union = size + F.greatest("smallest", shared) - shared
+    return members.join(counts, "doc_id").where(scale * shared >= least * least_union).drop("count")
 
 
 def _links_across_tiles(members: DataFrame, minhash: MinHash, tile_shingles: int) -> DataFrame:
@@ -107,8 +111,9 @@ def _links_across_tiles(members: DataFrame, minhash: MinHash, tile_shingles: int
 
 def _groups(texts: DataFrame, sketches: DataFrame, minhash: MinHash, tile_shingles: int) -> DataFrame:
     """``doc_id`` and ``component`` of each sketched document that has a link."""
-    candidates = materialize(sketches.join(_candidates(sketches), "doc_id").dropDuplicates(["doc_id", "text_hash"]))
-    members = materialize(texts.join(candidates, ["doc_id", "text_hash"]))
+    identity = ["doc_id", "text_hash"]
+    candidates = materialize(sketches.join(_candidates(sketches), "doc_id").dropDuplicates(identity))
+    members = materialize(texts.join(candidates, identity).dropDuplicates(identity))
     centre = F.max_by("doc_id", F.struct("company", "doc_id")).alias("centre")
     large = members.groupBy("cluster").agg(_tile_count(tile_shingles).alias("tiles"), centre).where("tiles > 1")
     large = materialize(large)
@@ -116,7 +121,7 @@ def _groups(texts: DataFrame, sketches: DataFrame, minhash: MinHash, tile_shingl
     if large.isEmpty():
         return groups
     crowded = lookup(members, large.select("cluster"), "cluster", "left_semi").join(groups, "doc_id", "left")
-    crowded = crowded.withColumn("component", F.coalesce("component", "doc_id"))
+    crowded = materialize(crowded.withColumn("component", F.coalesce("component", "doc_id")))
     further = _links_across_tiles(crowded, minhash, tile_shingles)
     return groups if further.isEmpty() else _components(groups.union(further))
 
