@@ -14,6 +14,13 @@ class Script:
     surname_stems: str
     # Endings that show the gender or origin of a surname. A surrogate keeps the first that fits.
     surname_endings: str = ""
+    # Either the endings of given names show their gender, or there are names that suit any.
+    female_endings: str = ""
+    unisex: str = ""
+
+    def names_like(self, given_name: str) -> str:
+        """The names that may replace a given name whose gender neither the lists nor its text tell."""
+        return self.unisex or (self.female if given_name.endswith(tuple(self.female_endings.split())) else self.male)
 
 
 SCRIPTS = {
@@ -39,6 +46,7 @@ SCRIPTS = {
             richter roberts robinson romero rousseau ruiz sanchez schmidt schneider schulz smith taylor thompson torres
             wagner walker weber wilson wright
         """,
+        unisex="alex ariel avery casey charlie dominique jamie jordan kim morgan noa quinn riley robin sam sasha toni",
     ),
     "CYRILLIC": Script(
         vowels="аеиоу",
@@ -47,6 +55,7 @@ SCRIPTS = {
         male="александр алексей андрей борис виктор владимир дмитрий иван игорь максим михаил николай павел сергей",
         surname_stems="белк волк голуб зуб иван карп козл комар крыл мороз новик орл петр поп сидор смирн сокол",
         surname_endings="ская ский ова ева ина енко ов ев ин ич ук",
+        female_endings="а я",
     ),
     "GREEK": Script(
         vowels="αεηιο",
@@ -55,6 +64,7 @@ SCRIPTS = {
         male="αλέξανδρος βασίλης γιάννης γιώργος δημήτρης κώστας μιχάλης νίκος παναγιώτης χρήστος",
         surname_stems="αλεξ αντων βασιλ γεωργ δημητρ καραλ μακρ νικολ παπαδ πετρ σταυρ",
         surname_endings="όπουλος οπούλου ίδης ίδου άκης άκη ίου ου ος ης ας",
+        female_endings="α ά η ή ω ώ",
     ),
 }
 
@@ -62,3 +72,10 @@ SCRIPTS = {
 FEMALE_TITLES = "Mrs. Ms. Miss Frau Madame Mme. Señora Sra. Госпожа Κυρία".split()
 MALE_TITLES = "Mr. Herr Herrn Monsieur Señor Sr. Господин Κύριος".split()
 NEUTRAL_TITLES = "Dr. Prof. Mx.".split()
+
+# Phrases that introduce a person, in lower case, by the kind of given name that follows.
+INTRODUCTIONS = {
+    "female_name": ("her name is", "её зовут"),
+    "male_name": ("his name is", "его зовут"),
+    "given_name": ("my name is", "mein name ist", "ich heiße", "je m'appelle", "me llamo", "меня зовут", "ονομάζομαι"),
+}

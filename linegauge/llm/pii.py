@@ -82,9 +82,10 @@ def _key_from_corpus(texts: DataFrame) -> bytes:
 def replace_pii(docs: DataFrame, key: bytes | None = None) -> DataFrame:
     """Replace each detected entity in ``text`` by its surrogate, and add the ``replacements``' offsets and kinds.
 
-    Detected are e-mail addresses, phone, card, account and social security numbers, IP addresses, assigned secrets,
-    access tokens and personal names. All other characters stay as they are, and a null text stays null. ``doc_id``
-    plays no part. Only texts with a mention are stored or shuffled; the rest are found again by a second scan.
+    Detected are personal names; e-mail, street, IP and MAC addresses; phone, card, account and social security
+    numbers; and assigned secrets, access tokens, private keys and passwords in URLs. All other characters stay as
+    they are, and a null text stays null. ``doc_id`` plays no part. Only texts with a mention are stored or shuffled;
+    the rest are found again by a second scan.
 
     Without ``key`` the setting ``spark.linegauge.pii.secret`` is used. Without that too, the key is a digest of the
     texts that hold mentions: repeatable and unknown to readers of the result, but different for every corpus.

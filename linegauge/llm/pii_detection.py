@@ -14,7 +14,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from linegauge.llm.person_names import FEMALE_TITLES, MALE_TITLES, NEUTRAL_TITLES, SCRIPTS
+from linegauge.llm.person_names import FEMALE_TITLES, INTRODUCTIONS, MALE_TITLES, NEUTRAL_TITLES, SCRIPTS
+
+# The words for kinds of street in English, German, French and Spanish, and the particles that join them to a name.
+_ENGLISH_STREETS = "Street|Avenue|Road|Boulevard|Lane|Terrace"
+STREET_ENDINGS = "straße|strasse|gasse|allee"
+_FRENCH_STREETS = "rue|avenue|boulevard|impasse|quai"
+_SPANISH_STREETS = "Calle|Avenida|Paseo"
+_PARTICLES = "del|des|de|du|las|los|la"
+STREET_WORDS = f"{_ENGLISH_STREETS}|{_FRENCH_STREETS}|{_SPANISH_STREETS}|{_PARTICLES}".lower()
 
 
 class Mention(NamedTuple):
@@ -66,10 +74,19 @@ def _ipv6(spelling: str) -> str | None:
     return spelling.lower()
 
 
+def _mac(spelling: str) -> str | None:
+    """Six plain numbers with hyphens are more likely a date and time."""
+    return None if spelling.replace("-", "").isdigit() else _compact(spelling)
+
+
+def _password(spelling: str) -> str | None:
+    return spelling if any(map(str.isalnum, spelling)) else None
+
+
 def _secret(spelling: str) -> str | None:
     """A plain word after ``password:`` is more likely prose than a password."""
     is_word = spelling.isalpha() and len(spelling) < 16 and (spelling.islower() or spelling.istitle())
-    return spelling if not is_word and any(map(str.isalnum, spelling)) else None
+    return None if is_word else _password(spelling)
 
 
 def _address(spelling: str) -> str:
@@ -94,7 +111,7 @@ class _Pattern:
 
 
 class _Names:
-    """Finds people: a form of address or a known given name before capitalised words, and those words elsewhere."""
+    """Finds people: capitalised words after a form of address, an introduction or a known given name."""
 
     def __init__(self):
         self._given = {
@@ -107,10 +124,14 @@ class _Names:
         self._titles = {title.rstrip("."): kind for kind, titles in by_kind.items() for title in titles}
         titles = "|".join(title.replace(".", r"\.?") for group in by_kind.values() for title in group)
         given = "|".join(map(str.title, self._given))
+        phrases = {kind: "|".join(group).replace("'", "['’]") for kind, group in INTRODUCTIONS.items()}
+        introduction = "|".join(f"(?P<{kind}>(?i:{options}))" for kind, options in phrases.items())
         word = r"(?:O['’]|Ma?c)?\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?\b"
-        self.cue = rf"(?:{titles}|{given}) \p{{Lu}}"
+        words = rf"(?P<word>{word})(?: (?:\p{{Lu}}\. )?(?P<word>{word}))?"
+        self.cue = rf"(?:{titles}|{given}|{introduction}) \p{{Lu}}"
         self._pattern = regex.compile(
-            rf"\b(?:(?P<title>{titles}) ){{1,3}}(?P<word>{word})(?: (?:\p{{Lu}}\. )?(?P<word>{word}))?"
+            rf"\b(?:(?P<title>{titles}) ){{1,3}}{words}"
+            rf"|\b(?:{introduction}) (?!(?:{titles}|{given}) \p{{Lu}}){words}"
             rf"|\b(?:(?P<word>{given}) ){{1,2}}(?:\p{{Lu}}\. )?(?P<word>{word})"
         )
 
@@ -119,8 +140,10 @@ class _Names:
         kinds = {}
         for found in self._pattern.finditer(text):
             *given, surname = found.captures("word")
-            shown = [self._titles[title.rstrip(".")] for title in found.captures("title")]
-            for word in given:
+            introduced = [kind for kind in INTRODUCTIONS if found[kind]]
+            shown = introduced or [self._titles[title.rstrip(".")] for title in found.captures("title")]
+            # A single word is a given name after an introduction, but a surname after a form of address.
+            for word in [surname] if introduced and not given else given:
                 kinds.setdefault(word.lower(), self._given.get(word.lower()) or shown[0])
             kinds.setdefault(surname.lower(), self._given.get(surname.lower(), "surname"))
         for found in regex.finditer(r"\b(?:O['’])?\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)?\b", text) if kinds else ():
@@ -134,24 +157,38 @@ def _alone(digits: str) -> str:
 
 
 _SECRET_NAMES = "password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key"
-_ASSIGNED_VALUE = r"""["']?[ \t]*[=:][ \t]*(?:["']([^\s"']{6,})["']|([^\s"',;]{5,}[0-9A-Za-z=]))"""
+_ASSIGNED_VALUE = r"""["']?[ \t]*[=:][ \t]*(?:["']([^\s"'\0]{6,})["']|([^\s"',;\0]{5,}[0-9A-Za-z=]))"""
 _TOKEN_PREFIXES = "AKIA|gh[pousr]_|xox[abprs]-|[sr]k_live_|AIza"
 _COUNTRY_CODE = r"\+(?:[17]|\d{3}(?=[ .-])|\d\d)[ .-]?"
+_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,12}PRIVATE KEY-----\s*+([0-9A-Za-z+/=]++(?:\s++[0-9A-Za-z+/=]++)*+)\s*+-----END"
+_PLACE = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,30}"
+_PLACES = rf"(?:(?:{_PARTICLES}) ){{0,2}}{_PLACE}(?:[ -]{_PLACE}){{0,2}}"
+_HOUSE = "[0-9]{1,5}[A-Za-z]?"
+_STREET = (
+    rf"{_HOUSE} (?:{_PLACE} ){{1,3}}(?:{_ENGLISH_STREETS})|{_PLACE}(?:{STREET_ENDINGS}) {_HOUSE}"
+    rf"|{_HOUSE},? (?:{_FRENCH_STREETS}) {_PLACES}|(?:{_SPANISH_STREETS}) {_PLACES},? {_HOUSE}"
+)
 
 # A detector doesn't see what those before it have found. Its cue is a quick test that a text is worth a search.
 _DETECTORS = (
+    _Pattern("secret", "PRIVATE KEY", _PRIVATE_KEY, _secret),
+    _Pattern("secret", r"://\S+@", r"://[^\s/:@]{0,64}:([^\s/?#@\0]{1,128})@", _password),
+    _Pattern("secret", "eyJ", r"(?a)(?<![\w-])eyJ([\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,})", _secret),
+    _Pattern("secret", "Bearer ", r"(?a)\bBearer ([\w.~+/-]{19,}[\w=]=?)", _secret),
     _Pattern("secret", _TOKEN_PREFIXES, rf"\b(?:{_TOKEN_PREFIXES})([0-9A-Za-z_-]{{16,}})", _secret),
     _Pattern("secret", f"(?i){_SECRET_NAMES}", f"(?i)(?:{_SECRET_NAMES}){_ASSIGNED_VALUE}", _secret),
     _Pattern("email", "@", r"\w[\w.%+-]{0,63}+@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}", _address),
     _Pattern("iban", r"[A-Z]{2}\d\d", r"(?a)\b[A-Z]{2}\d\d(?: ?[\dA-Z]{4}){3,7}(?: ?[\dA-Z]{1,3})?\b", _iban),
     _Pattern("ipv4", r"\d\.\d+\.\d", r"(?a)(?<!\w)(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)", _ipv4),
     _Pattern("ipv6", r"\w{4}:\w*:", r"(?ai)(?<![\w:])[\da-f]{4}(?::[\da-f]{0,4}){2,7}\b", _ipv6),
+    _Pattern("mac", r"(?:\w\w[:-]){5}", r"(?ai)(?<![\w-])(?:[\da-f]{2}[:-]){5}[\da-f]{2}(?![:-]?\w)", _mac),
     _Pattern("ssn", r"\d-\d\d-\d", _alone(r"\d{3}-\d\d-\d{4}"), _compact),
     _Pattern("card", r"\d{13}", _alone(r"\d{13,19}"), _card),
     _Pattern("card", r"\d{4}[ -]\d{4}", _alone(r"\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"), _card),
     _Pattern("phone", r"\d{3}[ .-]\d{4}", r"(?a)(?:\(\d{3}\) ?|\b\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)", _phone),
     _Pattern("phone", r"\+\d", rf"(?a){_COUNTRY_CODE}((?:\(\d{{1,4}}\) ?)?\d(?:[ .-]?\d){{5,11}})(?!\d)", _phone),
     _Pattern("phone", r"0\d+[ ./-]\d\d", _alone(r"0\d(?:[ .]\d\d){4}|0\d{2,4}[ /-]\d{3,4} ?\d{3,4}"), _phone),
+    _Pattern("street", _STREET, rf"\b(?:{_STREET})\b", _address),
     _Names(),
 )
 

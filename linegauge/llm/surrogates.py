@@ -4,11 +4,11 @@ import hmac
 import re
 import string
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import count
 
 from linegauge.llm.person_names import SCRIPTS, Script
-from linegauge.llm.pii_detection import iban_remainder, passes_luhn
+from linegauge.llm.pii_detection import STREET_ENDINGS, STREET_WORDS, iban_remainder, passes_luhn
 
 # After so many collisions a value's format is taken to be crowded, and its surrogates get longer.
 ATTEMPTS_PER_LENGTH = 8
@@ -31,6 +31,10 @@ class _Dice:
         """One of the options."""
         return options[next(self._numbers) % len(options)]
 
+    def shuffled(self, items: Iterable) -> list:
+        """The items in some order."""
+        return sorted(items, key=lambda _: next(self._numbers))
+
 
 def _script_name(character: str) -> str:
     return unicodedata.name(character, "").partition(" ")[0]
@@ -65,7 +69,7 @@ def _name(kind: str, value: str, attempt: int, dice: _Dice) -> str:
     if script is None:
         return _scrambled(value + value[-1] * (attempt // ATTEMPTS_PER_LENGTH), dice)
     listed = {"female_name": script.female, "male_name": script.male, "surname": script.surname_stems}
-    name = dice.choice(listed.get(kind, f"{script.female} {script.male}").split())
+    name = dice.choice(listed.get(kind, script.names_like(value)).split())
     if attempt >= ATTEMPTS_PER_LENGTH // 2:
         name = _syllables(script, 2 + attempt // ATTEMPTS_PER_LENGTH, dice) + name[-3:]
     endings = script.surname_endings.split() if kind == "surname" else []
@@ -97,11 +101,27 @@ def _ipv4(value: str, is_crowded: bool, dice: _Dice) -> str:
 
 
 def _secret(value: str, dice: _Dice) -> str:
-    """Hexadecimal values stay hexadecimal."""
+    """Hexadecimal values stay hexadecimal.
+
+    The places of the digits, capitals and vowels would help to guess the secret, so they aren't kept.
+    """
     for alphabet in ("0123456789", "0123456789abcdef", "0123456789ABCDEF"):
         if re.fullmatch(f"[{alphabet}:-]+", value):
             return "".join(dice.choice(alphabet) if character in alphabet else character for character in value)
-    return _scrambled(value, dice)
+    moved = iter(dice.shuffled(filter(str.isalnum, value)))
+    return _scrambled("".join(next(moved) if character.isalnum() else character for character in value), dice)
+
+
+def _street(value: str, padding: str, dice: _Dice) -> str:
+    """Keeps the kind of street and the particles, and invents the house number and the name."""
+
+    def replaced(found: re.Match) -> str:
+        if found["house"]:
+            return dice.choice("123456789") + _scrambled(padding + found["house"][1:], dice)
+        return found["kept"] or _syllables(SCRIPTS["LATIN"], len(found[0]), dice)[: len(found[0])]
+
+    kept = rf"\b(?:{STREET_WORDS})\b|(?:{STREET_ENDINGS})\b"
+    return re.sub(rf"(?P<kept>{kept})|(?P<house>\d\w*)|\w+?(?=(?:{STREET_ENDINGS})?\b)", replaced, value)
 
 
 def make_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
@@ -118,6 +138,10 @@ def make_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
             return _ipv4(value, bool(padding), dice)
         case "ipv6":
             return _secret(":".join(["ffff"] * 8) if padding else value, dice)
+        case "mac":
+            return _secret("f" * len(value), dice)
+        case "street":
+            return _street(value, padding, dice)
         case "secret":
             return _secret(value + padding, dice)
         case "phone" | "ssn":
@@ -126,15 +150,19 @@ def make_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
             return _name(kind, value, attempt, dice)
 
 
+def _cased_like(original: str, surrogate: str) -> str:
+    return "".join(new.upper() if original[n : n + 1].isupper() else new for n, new in enumerate(surrogate))
+
+
 def spell_like(original: str, kind: str, surrogate: str) -> str:
     """Write a surrogate with the separators and capitals of the mention that it replaces."""
     if kind == "secret":
         return surrogate
-    if kind in ("card", "iban", "phone", "ssn"):
-        characters = iter(surrogate.upper())
+    if kind in ("card", "iban", "mac", "phone", "ssn"):
+        characters = iter(surrogate if original.islower() else surrogate.upper())
         return "".join([*(next(characters) if old.isalnum() else old for old in original), *characters])
     if original.isupper():
         return surrogate.upper()
     if kind.endswith("name"):
         return surrogate.capitalize()
-    return "".join(new.upper() if original[n : n + 1].isupper() else new for n, new in enumerate(surrogate))
+    return " ".join(map(_cased_like, original.split(" "), surrogate.split(" ")))
