@@ -11,9 +11,12 @@ from pyspark.sql.types import StructType
 
 from linegauge.llm.arrays import chunks
 from linegauge.sources.scratch import checkpoint, unique_name
+from linegauge.sources.sizes import input_bytes
 
 # A task's working arrays take some twenty times the bytes of the texts in hand.
 BATCH_BYTES = 2 << 20
+# The usual size of a Parquet row group, which one task reads whole, and the least input that is worth a task.
+_ROW_GROUP_BYTES, _LEAST_TASK_BYTES = 128 << 20, 1 << 20
 
 
 def whole_text() -> Column:
@@ -26,6 +29,17 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).where(F.col("doc_id").isNotNull())
 
 
+def spread(docs: DataFrame) -> DataFrame:
+    """The same rows, dealt out to all cores if their files would leave half of the cores idle.
+
+    A corpus in many files, or in files large enough to hold many row groups, stays as Spark reads it.
+    """
+    size = input_bytes(docs)
+    tasks = min(docs.sparkSession.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
+    is_lumped = 2 * size <= tasks * _ROW_GROUP_BYTES and 0 < 2 * len(docs.inputFiles()) <= tasks
+    return docs.repartition(tasks) if is_lumped else docs
+
+
 def columns_except(docs: DataFrame, names: Iterable[str] = ()) -> list[Column]:
     """The columns of ``docs``, whatever characters their names hold, but for ``names`` in any case."""
     taken = {name.lower() for name in names}

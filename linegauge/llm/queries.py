@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linegauge.llm.bpe import Vocabulary, encode_texts
 from linegauge.llm.decontamination import find_contamination
+from linegauge.llm.frames import spread
 from linegauge.llm.language import identify_language, train_language_model
 from linegauge.llm.licences import scan_licences, train_licence_model
 from linegauge.llm.minhash import MinHash
@@ -35,7 +36,7 @@ def default_vocabulary(folder: str | None = None) -> Vocabulary:
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "documents").select("doc_id", "text")
+    return spread(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
 def _held_out() -> Column:
