@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linegauge.llm.bpe import encode_texts
 from linegauge.llm.decontamination import find_contamination
-from linegauge.llm.frames import in_place
+from linegauge.llm.frames import in_place, spread
 from linegauge.llm.near_duplicates import group_near_duplicates
 from linegauge.llm.pii import replace_pii
 from linegauge.llm.quality import judge_quality
@@ -66,7 +66,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, each written as Parquet to the checkpoint folder and reread."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize(stage(spark, spread(docs), sf_dir))
     return docs
 
 
