@@ -34,7 +34,7 @@ def severity_pivot(log: DataFrame, vehicles: DataFrame, defects: DataFrame) -> D
         with_severity(log, defects)
         .groupBy("vin")
         .agg(*[F.count_if(outcome).alias(name) for name, outcome in outcomes.items()])
-        .join(one_row_per_vehicle(vehicles), "vin", "left")
+        .join(one_row_per_vehicle(vehicles, ["model", "trim"]), "vin", "left")
         .groupBy("model", "trim")
         .agg(*totals(*outcomes), F.count("vin").alias("cars"))
         .withColumn("defects_per_100", F.try_divide(100 * defect_count, "cars"))
@@ -66,7 +66,7 @@ def kpi_cube(log: DataFrame, vehicles: DataFrame, stations: DataFrame) -> DataFr
         .groupBy("vin", *visit_filters)
         .agg(*outcome_counts(), F.sum(DURATION).alias("seconds"), F.count(DURATION).alias("timed_rows"))
         .repartition("vin")
-        .join(one_row_per_vehicle(vehicles).select("vin", "model"), "vin", "left")
+        .join(one_row_per_vehicle(vehicles, ["model"]), "vin", "left")
         .withColumn("rollup_mask", F.lit(0))
     )
     per_vehicle = _with_subtotals(vehicle_cells, visit_filters).groupBy("vin", *cell).agg(*sums)

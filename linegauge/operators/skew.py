@@ -5,6 +5,8 @@ These choices only decide where rows are processed. No result depends on them.
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -19,21 +21,23 @@ SAMPLED_SHARE = 0.01
 MIN_SAMPLED_ROWS = 25
 _HOT_KEYS_PER_PARTITION = 4
 _SALTS_PER_PARTITION = 8
+# Bounds on the hot values that are written into a filter.
+_MOST_LITERALS, _LONGEST_LITERAL = 16, 64
 
 _ROWS_PER_PIECE = 250_000
 _FEWEST_PIECES, _MOST_PIECES = 16, 16_384
 _SAMPLED_PER_PIECE = 50
 
 
-def _heaviest(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
-    """The ``_key_hash`` and sampled ``count`` of the most frequent keys, at most four per shuffle partition."""
+def _heaviest(rows: DataFrame, keys: Sequence[str], *details: Column) -> pa.Table:
+    """The ``_key_hash``, ``_sampled`` rows and ``details`` of the most frequent keys, at most four per partition."""
     return (
         rows.select(*keys)
         .sample(SAMPLED_SHARE, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .count()
-        .where(F.col("count") >= MIN_SAMPLED_ROWS)
-        .orderBy(F.desc("count"))
+        .groupBy(F.xxhash64(*keys).alias("_key_hash"), *details)
+        .agg(F.count("*").alias("_sampled"))
+        .where(F.col("_sampled") >= MIN_SAMPLED_ROWS)
+        .orderBy(F.desc("_sampled"))
         .limit(_HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
         .toArrow()
     )
@@ -42,11 +46,19 @@ def _heaviest(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A filter for the most frequent values of ``keys``, null included; None if all are rare.
 
-    It can be applied to any table with the same key columns, and joins it to a small broadcast list. A key that it
-    leaves out holds at most about a quarter of an average shuffle partition.
+    It can be applied to any table with the same key columns. A few short texts, such as the vins of the gauge bodies,
+    are named in the filter, so that it reaches the scan. Otherwise it joins the table to a small broadcast list. A key
+    that it leaves out holds at most about a quarter of an average shuffle partition.
     """
-    heaviest = _heaviest(rows, keys).select(["_key_hash"])
-    return F.xxhash64(*keys).isin(F.broadcast(rows.sparkSession.createDataFrame(heaviest))) if len(heaviest) else None
+    is_text = [kind for _, kind in rows.select(*keys).dtypes] == ["string"]
+    key = F.col(keys[0]).cast("string")
+    can_be_named = F.lit(is_text) & (F.coalesce(F.length(key), F.lit(0)) <= _LONGEST_LITERAL)
+    heaviest = _heaviest(rows, keys, can_be_named.alias("is_named"), F.when(can_be_named, key).alias("value"))
+    if not len(heaviest):
+        return None
+    if len(heaviest) <= _MOST_LITERALS and all(heaviest["is_named"].to_pylist()):
+        return reduce(or_, map(key.eqNullSafe, heaviest["value"].to_pylist()))
+    return F.xxhash64(*keys).isin(F.broadcast(rows.sparkSession.createDataFrame(heaviest.select(["_key_hash"]))))
 
 
 def salt_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -56,7 +68,7 @@ def salt_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     other side and still evens out the tasks.
     """
     heaviest, width = _heaviest(rows, keys), shuffle_partitions(rows.sparkSession)
-    sampled = heaviest["count"].to_numpy()
+    sampled = heaviest["_sampled"].to_numpy()
     salts = np.ceil(sampled * (_SALTS_PER_PARTITION * width / max(sampled.sum(), 1))).astype(np.int32)
     return rows.sparkSession.createDataFrame(pa.table({"_key_hash": heaviest["_key_hash"], "_salts": salts}))
 

@@ -1,5 +1,7 @@
 """Adding master attributes to log rows without losing or multiplying any."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,14 +10,19 @@ from linegauge.operators.rows import least_per_key
 from linegauge.schemas import VEHICLE_ATTRIBUTES
 
 
-def one_row_per_vehicle(vehicles: DataFrame) -> DataFrame:
-    """The vehicle master with one row per vin: of conflicting rows, the least by model, trim and colour."""
-    return least_per_key(vehicles.where(F.col("vin").isNotNull()).select("vin", *VEHICLE_ATTRIBUTES), ["vin"])
+def one_row_per_vehicle(vehicles: DataFrame, attributes: Sequence[str] = VEHICLE_ATTRIBUTES) -> DataFrame:
+    """Each listed vin with ``attributes`` of one row: of conflicting rows, the least by model, trim and colour.
+
+    Columns that rank after all of the ``attributes`` can't change them, so they are neither read nor sorted.
+    """
+    deciding = VEHICLE_ATTRIBUTES[: max(map(VEHICLE_ATTRIBUTES.index, attributes)) + 1]
+    listed = vehicles.where(F.col("vin").isNotNull()).select("vin", *deciding)
+    return least_per_key(listed, ["vin"]).select("vin", *attributes)
 
 
 def with_vehicle(rows: DataFrame, vehicles: DataFrame, *attributes: str) -> DataFrame:
     """Add attributes of the row's vehicle, null if its vin isn't listed."""
-    return lookup(rows, one_row_per_vehicle(vehicles).select("vin", *attributes), "vin")
+    return lookup(rows, one_row_per_vehicle(vehicles, attributes), "vin")
 
 
 def with_station(rows: DataFrame, stations: DataFrame, *attributes: str) -> DataFrame:

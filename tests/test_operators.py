@@ -15,6 +15,7 @@ from linegauge.operators.ordered import with_neighbour, with_running, with_slidi
 from linegauge.operators.quantiles import exact_quantiles
 from linegauge.operators.skew import hot_keys, with_range_piece
 from linegauge.plans.merge import id_ranges
+from linegauge.warehouse.masters import one_row_per_vehicle
 from tests.support import assert_same_rows, at, frame, plan_of, rows_of
 
 
@@ -113,6 +114,26 @@ def test_hot_keys_finds_heavy_values_and_null(spark):
     assert_same_rows(rows.where(hot_keys(rows, ["key"])).distinct(), [(-1,), (None,)])
 
 
+@pytest.mark.parametrize(("hot", "is_pushed"), [("gauge", True), ("long" * 500, False)], ids=["short", "long"])
+def test_a_filter_for_few_short_hot_values_reaches_the_scan(spark, tmp_path, hot, is_pushed):
+    third, path = F.col("id") % 3, str(tmp_path / "rows")
+    key = F.when(third == 0, hot).when(third == 1, F.col("id").cast("string"))
+    spark.range(30_000).select(key.alias("key")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    is_hot = hot_keys(rows, ["key"])
+    assert_same_rows(rows.where(is_hot).distinct(), [(hot,), (None,)])
+    assert rows.where(~is_hot).count() == 10_000
+    assert bool(re.search(r"PushedFilters: .*EqualNullSafe\(key", plan_of(rows.where(is_hot)))) == is_pushed
+
+
+@pytest.mark.parametrize("attributes", [["model"], ["trim"], ["color", "model"]])
+def test_a_vehicle_s_attributes_come_from_the_same_row_whichever_are_asked_for(spark, attributes):
+    rng = random.Random(4)
+    rows = [(rng.choice([None, *"abcdefghijklmnop"]), *rng.choices([None, "x", "y"], k=3)) for _ in range(50)]
+    vehicles = frame(spark, rows, "vin string, model string, trim string, color string")
+    assert_same_rows(one_row_per_vehicle(vehicles, attributes), one_row_per_vehicle(vehicles)[["vin", *attributes]])
+
+
 def test_range_pieces_stay_even_under_extreme_values(spark):
     values = [(value,) for value in [*range(4000), 2**63 - 1, -(2**63)]]
     pieces = [piece for _, piece in sorted(rows_of(with_range_piece(frame(spark, values, "id long"), "id", "piece")))]
