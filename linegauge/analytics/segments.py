@@ -1,18 +1,21 @@
 """Defects by vehicle, station and shift attributes. All functions take the cleaned log and masters."""
 
-from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linegauge.functions.calendar import month_key, shift_number
-from linegauge.functions.measures import exact, is_defective, outcome_counts, totals
+from linegauge.functions.measures import exact, is_defective, outcome_counts, total, totals
+from linegauge.operators.skew import combine_hot_keys
+from linegauge.operators.tasks import task_count
 from linegauge.schemas import CRITICAL, DURATION, MINOR
 from linegauge.warehouse.masters import one_row_per_vehicle, with_severity, with_station, with_vehicle
 
 # The cube's filters, and what each adds to ``rollup_mask`` when it is left open.
 CUBE_BITS = {"month_key": 8, "shift_number": 4, "zone_name": 2, "model": 1}
+# Every subset of month, shift and zone is the beginning of one of these orders.
+_CUBE_ORDERS = (("month_key", "shift_number", "zone_name"), ("shift_number", "zone_name"), ("zone_name", "month_key"))
 HOTSPOT_FACTORS = ("station_id", "model", "color", "shift_number")
 
 
@@ -41,41 +44,58 @@ def severity_pivot(log: DataFrame, vehicles: DataFrame, defects: DataFrame) -> D
     )
 
 
-def _with_subtotals(cells: DataFrame, filters: Sequence[str]) -> DataFrame:
-    """Each cell once per subset of ``filters``, with those left open set to null."""
-    bits = [CUBE_BITS[name] for name in filters]
-    masks = [sum(subset) for size in range(len(bits) + 1) for subset in combinations(bits, size)]
-    mask = F.col("rollup_mask")
-    spread = cells.withColumn("rollup_mask", F.explode(F.array(*[mask + extra for extra in masks])))
-    return spread.withColumns({name: F.when(mask.bitwiseAND(CUBE_BITS[name]) == 0, F.col(name)) for name in filters})
+def _with_first_rows(rows: DataFrame) -> DataFrame:
+    """Add ``first_<mask>`` for each mask that keeps the model: true for one row of a vin in each such subtotal."""
+    for order in _CUBE_ORDERS:
+        in_order = Window.partitionBy("vin").orderBy(*order)
+        mask, is_first = sum(CUBE_BITS.values()) - CUBE_BITS["model"], F.row_number().over(in_order) == 1
+        flags = {f"first_{mask}": is_first}
+        for name in order:
+            mask, is_first = mask - CUBE_BITS[name], is_first | ~F.col(name).eqNullSafe(F.lag(name).over(in_order))
+            flags[f"first_{mask}"] = is_first
+        rows = rows.withColumns({name: flag for name, flag in flags.items() if name not in rows.columns})
+    return rows
 
 
 def kpi_cube(log: DataFrame, vehicles: DataFrame, stations: DataFrame) -> DataFrame:
     """Inspections, defects, exact distinct cars and mean time for all 16 combinations of dashboard filters.
 
-    A cube with a distinct count would shuffle every vin 16 times. Here each vin's few cells meet in one
-    partition and are rolled up there. A vin has one model, so cars then simply add up over models.
+    A cube with a distinct count would shuffle every vin 16 times. Here a vin's rows meet in one partition, where one
+    of them is marked to stand for the car in each subtotal. Marks add up like the other figures, over models too since
+    a vin has only one, so nothing is copied into the subtotals until the vins are gone.
     """
-    time = F.col("timestamp")
-    visit_filters = ["month_key", "shift_number", "zone_name"]
-    cell = ["rollup_mask", *CUBE_BITS]
+    time, mask, tasks = F.col("timestamp"), F.col("rollup_mask"), task_count(log)
+    masks = list(range(sum(CUBE_BITS.values()) + 1))
     sums = totals("inspections", "defective", "seconds", "timed_rows")
-    vehicle_cells = (
-        with_station(log, stations, "zone_name")
-        .withColumns({"month_key": month_key(time), "shift_number": shift_number(time)})
-        .groupBy("vin", *visit_filters)
-        .agg(*outcome_counts(), F.sum(DURATION).alias("seconds"), F.count(DURATION).alias("timed_rows"))
-        .repartition("vin")
-        .join(one_row_per_vehicle(vehicles, ["model"]), "vin", "left")
-        .withColumn("rollup_mask", F.lit(0))
+    rows = with_station(log, stations, "zone_name").select(
+        "vin",
+        month_key(time).alias("month_key"),
+        shift_number(time).alias("shift_number"),
+        "zone_name",
+        F.lit(1).alias("inspections"),
+        is_defective().cast("int").alias("defective"),
+        F.col(DURATION).alias("seconds"),
+        F.col(DURATION).isNotNull().cast("int").alias("timed_rows"),
     )
-    per_vehicle = _with_subtotals(vehicle_cells, visit_filters).groupBy("vin", *cell).agg(*sums)
-    per_model = per_vehicle.groupBy(*cell).agg(*sums, F.count("vin").alias("cars"))
+    listed = vehicles.select("vin", "model").distinct().repartition(tasks, "vin")
+    by_vehicle = (
+        combine_hot_keys(rows, ["vin"], lambda hot: hot.groupBy("vin", *_CUBE_ORDERS[0]).agg(*sums))
+        .repartition(tasks, "vin")
+        .join(one_row_per_vehicle(listed, ["model"]), "vin", "left")
+    )
+    cars = [F.count_if(F.col("vin").isNotNull() & F.col(f"first_{each & ~CUBE_BITS['model']}")) for each in masks]
     return (
-        _with_subtotals(per_model, ["model"])
-        .groupBy(*cell)
-        .agg(*sums, *totals("cars"))
-        .select(*cell, "inspections", "defective", "cars", F.try_divide("seconds", "timed_rows").alias("avg_seconds"))
+        _with_first_rows(by_vehicle)
+        .groupBy(*CUBE_BITS)
+        .agg(*sums, F.array(*cars).alias("cars"))
+        .withColumn("rollup_mask", F.explode(F.lit(masks)))
+        .withColumns({name: F.when(mask.bitwiseAND(bit) == 0, F.col(name)) for name, bit in CUBE_BITS.items()})
+        .groupBy(mask, *CUBE_BITS)
+        .agg(
+            *totals("inspections", "defective"),
+            total(F.col("cars")[mask]).alias("cars"),
+            F.try_divide(total("seconds"), total("timed_rows")).alias("avg_seconds"),
+        )
     )
 
 

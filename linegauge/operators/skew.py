@@ -4,7 +4,7 @@ These choices only decide where rows are processed. No result depends on them.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -61,6 +61,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.xxhash64(*keys).isin(F.broadcast(rows.sparkSession.createDataFrame(heaviest.select(["_key_hash"]))))
 
 
+def combine_hot_keys(rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``rows`` with those of hot keys reduced by ``combine``, an aggregate that keeps their columns.
+
+    Spark starts an aggregate before the shuffle. For rare keys that only fills a hash table with all that a task
+    reads. Hot keys do need it, or a ``repartition`` by ``keys`` would send all their rows to one task.
+    """
+    is_hot = hot_keys(rows, keys)
+    return rows if is_hot is None else rows.where(~is_hot).unionByName(combine(rows.where(is_hot)))
+
+
 def salt_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each hot key's ``_key_hash``, into how many ``_salts`` to cut its rows, which follows its weight.
 
