@@ -9,6 +9,7 @@ from linegauge.operators.lookup import lookup
 from linegauge.operators.ordered import PiecewiseCalculation, hot_keys_in_pieces, with_neighbour, with_running
 from linegauge.operators.rows import stack
 from linegauge.operators.skew import hot_keys
+from linegauge.operators.tasks import task_count
 from linegauge.schemas import DURATION
 from linegauge.warehouse.cleansing import VISIT, visits_in
 from linegauge.warehouse.masters import with_severity
@@ -17,12 +18,13 @@ from linegauge.warehouse.masters import with_severity
 def along_each_vehicle(rows: DataFrame, calculate: PiecewiseCalculation) -> DataFrame:
     """Apply ``calculate(visits, piece)``, which takes windows by vin and ignores copies, to the visits in ``rows``.
 
-    Ordinary vehicles are shuffled once, by vin, and that serves all later steps. A body that circles the
-    plant for good loses its copies before any shuffle, and is then handled in pieces of one day.
+    Ordinary vehicles are shuffled once, by vin, into as many tasks as the size of ``rows`` calls for, and that serves
+    all later steps. A body that circles the plant for good loses its copies before any shuffle, and is then handled in
+    pieces of one day.
     """
 
     def place_and_calculate(visits: DataFrame, piece: Column | None) -> DataFrame:
-        return calculate(visits.repartition("vin") if piece is None else visits.distinct(), piece)
+        return calculate(visits.repartition(task_count(rows), "vin") if piece is None else visits.distinct(), piece)
 
     day = time_slot(F.col("timestamp"), DAY)
     return hot_keys_in_pieces(visits_in(rows), hot_keys(rows, ["vin"]), day, place_and_calculate)

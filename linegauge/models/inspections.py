@@ -17,6 +17,7 @@ from linegauge.functions.measures import is_defective, is_known_defect, totals
 from linegauge.models.training import train_classifier, train_regressor, with_prediction
 from linegauge.operators.lookup import lookup
 from linegauge.operators.ordered import with_running
+from linegauge.operators.tasks import task_count
 from linegauge.schemas import CRITICAL, DURATION, MINOR, UNKNOWN
 from linegauge.sources.scratch import materialize
 from linegauge.warehouse.cleansing import VISIT, visits_in
@@ -38,9 +39,8 @@ def starts_from(day: date) -> Column:
 
 def _with_setting(log: DataFrame, vehicles: DataFrame, stations: DataFrame) -> DataFrame:
     """Add what is known of each row before the inspection starts."""
-    described = with_station(
-        with_vehicle(log, vehicles, "model", "trim", "color"), stations, "zone_name", "inspection_type"
-    )
+    identified = with_vehicle(log, vehicles, "model", "trim", "color", tasks=task_count(log))
+    described = with_station(identified, stations, "zone_name", "inspection_type")
     return described.withColumns(
         {
             "shift": shift_number(F.col("timestamp")).cast("string"),

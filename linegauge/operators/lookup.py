@@ -56,6 +56,7 @@ def lookup(
     keys: str | Sequence[str],
     how: str = "left",
     nulls_match: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``master`` on equally named ``keys``, however skewed ``rows`` are.
 
@@ -63,7 +64,8 @@ def lookup(
     keys are salted over many tasks and only their master rows are copied. The salt is the number of
     the input partition, which separates even identical rows and is the same when a task is run again.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Unless nulls match, a shuffled join runs in
+    at least ``tasks`` tasks, which also limits the rows per task of the steps that follow it.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't be a {how} join")
@@ -83,6 +85,8 @@ def lookup(
         return counted.withColumn(_SALT, salt(F.coalesce("_salts", F.lit(1)))).drop(*counts.columns)
 
     salted = with_salt(rows, lambda salts: F.spark_partition_id() % salts)
+    if tasks and not nulls_match:
+        salted = salted.repartition(tasks, *keys, _SALT)
     copied = with_salt(master, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
     return _join(salted, copied, [*keys, _SALT], how, nulls_match).drop(_SALT)
 

@@ -20,9 +20,9 @@ def one_row_per_vehicle(vehicles: DataFrame, attributes: Sequence[str] = VEHICLE
     return least_per_key(listed, ["vin"]).select("vin", *attributes)
 
 
-def with_vehicle(rows: DataFrame, vehicles: DataFrame, *attributes: str) -> DataFrame:
-    """Add attributes of the row's vehicle, null if its vin isn't listed."""
-    return lookup(rows, one_row_per_vehicle(vehicles, attributes), "vin")
+def with_vehicle(rows: DataFrame, vehicles: DataFrame, *attributes: str, tasks: int | None = None) -> DataFrame:
+    """Add attributes of the row's vehicle, null if its vin isn't listed. ``tasks`` is that of :func:`lookup`."""
+    return lookup(rows, one_row_per_vehicle(vehicles, attributes), "vin", tasks=tasks)
 
 
 def with_station(rows: DataFrame, stations: DataFrame, *attributes: str) -> DataFrame:

@@ -1,17 +1,19 @@
 """A larger log gets more tasks rather than larger ones, and no result depends on their number."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linegauge.models import inspections
 from linegauge.operators import tasks
 from linegauge.operators.skew import combine_hot_keys
 from linegauge.registry import QUERIES
 from linegauge.session import shuffle_partitions
 from linegauge.sources.sizes import input_bytes
-from tests.support import assert_matches_sql, assert_same_rows, plan_of
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, rows_of
 
 
 @pytest.fixture
@@ -48,3 +50,15 @@ def test_the_cube_copies_no_vehicle_into_its_subtotals(spark, odd_dir, small_tas
     assert not re.search(r"\) (Generate|Expand).*\nInput .*\bvin#", plan_of(cube))
     assert min(fixed_widths(cube, "vin")) >= small_tasks
     assert_matches_sql(query, cube, odd_dir)
+
+
+def test_risk_examples_get_their_history_and_their_vehicle_in_small_tasks(odd_plant, request):
+    tables = odd_plant.cleaned_log, odd_plant.vehicles, odd_plant.stations
+    expected = rows_of(inspections.risk_examples(*tables))
+    needed = request.getfixturevalue("small_tasks")
+    request.getfixturevalue("cluster_plans")
+    with patch.object(inspections, "materialize", wraps=inspections.materialize) as stored:
+        examples = inspections.risk_examples(*tables)
+    assert min(fixed_widths(stored.call_args_list[0].args[0], "vin")) >= needed
+    assert min(fixed_widths(examples, "vin")) >= examples.sparkSession.sparkContext.defaultParallelism
+    assert_same_rows(examples, expected)
