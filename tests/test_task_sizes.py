@@ -62,3 +62,10 @@ def test_risk_examples_get_their_history_and_their_vehicle_in_small_tasks(odd_pl
     assert min(fixed_widths(stored.call_args_list[0].args[0], "vin")) >= needed
     assert min(fixed_widths(examples, "vin")) >= examples.sparkSession.sparkContext.defaultParallelism
     assert_same_rows(examples, expected)
+
+
+def test_transitions_are_found_in_small_tasks(spark, odd_dir, small_tasks):
+    query = QUERIES["station_transitions"]
+    transitions = query(spark, odd_dir)
+    assert min(fixed_widths(transitions, "vin")) >= small_tasks
+    assert_matches_sql(query, transitions, odd_dir)
