@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linegauge.models import inspections
+from linegauge.models import inspections, routes
 from linegauge.operators import tasks
 from linegauge.operators.skew import combine_hot_keys
 from linegauge.registry import QUERIES
 from linegauge.session import shuffle_partitions
 from linegauge.sources.sizes import input_bytes
-from tests.support import assert_matches_sql, assert_same_rows, plan_of, rows_of
+from tests.support import CLEANED_LOG, assert_matches_sql, assert_same_rows, at, frame, plan_of, rows_of, vin
 
 
 @pytest.fixture
@@ -69,3 +69,13 @@ def test_transitions_are_found_in_small_tasks(spark, odd_dir, small_tasks):
     transitions = query(spark, odd_dir)
     assert min(fixed_widths(transitions, "vin")) >= small_tasks
     assert_matches_sql(query, transitions, odd_dir)
+
+
+def test_the_moves_behind_remaining_visits_are_found_in_small_tasks(spark, monkeypatch):
+    ways = ["AB", "ABAB"]
+    reports = [(0, vin(car), stop, "NONE", 1, at(n)) for car, way in enumerate(ways) for n, stop in enumerate(way)]
+    log, needed = frame(spark, reports * 20, CLEANED_LOG), spark.sparkContext.defaultParallelism + 5
+    monkeypatch.setattr(tasks, "INPUT_BYTES_PER_TASK", input_bytes(log) // needed)
+    with patch.object(routes, "materialize", wraps=routes.materialize) as stored:
+        assert_same_rows(routes.remaining_visits(log), [("A", 3, 0, 2.0), ("B", 3, 2, 1.0)])
+    assert min(fixed_widths(stored.call_args_list[0].args[0], "vin")) >= needed
