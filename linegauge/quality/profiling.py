@@ -10,13 +10,24 @@ from linegauge.functions.measures import total, totals
 from linegauge.functions.timestamps import STANDARD_LAYOUTS, digit_shape, layout_shape, parse_time
 from linegauge.operators.lookup import lookup
 from linegauge.operators.rows import stack
+from linegauge.operators.skew import combine_hot_keys
+from linegauge.operators.tasks import task_count
 from linegauge.schemas import DURATION, MASTERS, NO_DEFECT
 from linegauge.session import shuffle_partitions
 from linegauge.sources.raw import RawTables, quote_name
+from linegauge.sources.scratch import materialize
+from linegauge.sources.sizes import input_bytes
 
 # A frequent-items sketch that tracks m values is off by at most 2.7 / m of all rows.
 _TRACKED_PER_HEAVY_VALUE = 30
 
+# Up to this size, a shuffle for each column of a table costs more than counting all its cells as text.
+SMALL_TABLE_BYTES = 16 << 20
+# Values of these types are equal exactly if their texts are.
+_TYPES_WITH_ONE_TEXT = ("boolean", "tinyint", "smallint", "int", "bigint", "date", "timestamp_ntz")
+# Counting before the shuffle pays where a value has at least so many rows on average.
+_ROWS_WORTH_COMBINING = 4
+
 
 def _as_text(column: str) -> Column:
     return F.col(quote_name(column)).cast("string")
@@ -116,18 +127,45 @@ def slash_timestamps(raw_log: DataFrame, examples: int = 10) -> DataFrame:
     return raw_log.select("timestamp").where(F.col("timestamp").contains("/")).limit(examples)
 
 
+def _cell_counts(rows: DataFrame) -> DataFrame:
+    """The value counts of all columns, from one scan and one shuffle."""
+    cells = F.array(*map(_as_text, rows.columns))
+    counts = rows.select(F.posexplode(cells).alias("index", "value")).groupBy("index", "value").count()
+    name = F.lit(rows.columns)[F.col("index")]
+    return counts.select(name.alias("column_name"), "value", F.col("count").alias("rows"))
+
+
+def _counts_by_column(rows: DataFrame) -> DataFrame:
+    """The value counts of a large table. Each column is read alone, and only its distinct values become text.
+
+    A column whose values hardly repeat is dealt out to small tasks before it is counted. A table in text files is
+    stored by columns first, so that it is parsed only once.
+    """
+    if not all(file.endswith(".parquet") for file in rows.inputFiles()):
+        rows = materialize(rows)
+    values = {
+        name: F.col(quote_name(name)) if kind in _TYPES_WITH_ONE_TEXT else _as_text(name) for name, kind in rows.dtypes
+    }
+    row_count, *estimates = rows.agg(F.count("*"), *map(F.approx_count_distinct, values.values())).first()
+
+    def add_up(cells: DataFrame) -> DataFrame:
+        return cells.groupBy("value").agg(*totals("rows"))
+
+    def of_column(name: str, distinct_values: int) -> DataFrame:
+        cells = rows.select(values[name].alias("value"), F.lit(1).alias("rows"))
+        if distinct_values * _ROWS_WORTH_COMBINING > row_count:
+            cells = combine_hot_keys(cells, ["value"], add_up).repartition(task_count(rows), "value")
+        return add_up(cells).select(F.lit(name).alias("column_name"), _as_text("value").alias("value"), "rows")
+
+    return stack(map(of_column, values, estimates))
+
+
 def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``rows`` that hold each ``value``, as text, of every column; each table is scanned once."""
+    """The exact number of ``rows`` that hold each ``value``, as text, of every column."""
 
     def of_table(name: str, rows: DataFrame) -> DataFrame:
-        cells = F.array(*map(_as_text, rows.columns))
-        counts = rows.select(F.posexplode(cells).alias("index", "value")).groupBy("index", "value").count()
-        return counts.select(
-            F.lit(name).alias("table_name"),
-            F.lit(rows.columns)[F.col("index")].alias("column_name"),
-            "value",
-            F.col("count").alias("rows"),
-        )
+        counts = _cell_counts(rows) if input_bytes(rows) <= SMALL_TABLE_BYTES else _counts_by_column(rows)
+        return counts.select(F.lit(name).alias("table_name"), "*")
 
     return stack(of_table(name, rows) for name, rows in tables.items())
 
@@ -227,17 +265,9 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) ->
 
 def column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column, even of an empty table: its rows, its nulls and the exact number of its other values."""
-
-    def cells(name: str, rows: DataFrame) -> DataFrame:
-        values = F.array(*map(_as_text, rows.columns))
-        by_name = F.map_from_arrays(F.lit(rows.columns), values)
-        stored = rows.select(F.explode(by_name).alias("column_name", "value"), F.lit(1).alias("rows"))
-        names = rows.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
-        return stack([stored, names]).withColumn("table_name", F.lit(name))
-
     column = ["table_name", "column_name"]
-    values = stack(cells(name, rows) for name, rows in tables.items()).groupBy(*column, "value").agg(*totals("rows"))
-    return values.groupBy(*column).agg(
+    all_columns = describe_columns(next(iter(tables.values())).sparkSession, tables).select(*column)
+    return stack([value_counts(tables), all_columns]).groupBy(*column).agg(
         total("rows").alias("row_count"),
         total("rows", where=F.col("value").isNull()).alias("null_count"),
         F.count("value").alias("distinct_count"),

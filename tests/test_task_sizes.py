@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from linegauge.models import inspections, routes
 from linegauge.operators import tasks
 from linegauge.operators.skew import combine_hot_keys
+from linegauge.quality import profiling
 from linegauge.registry import QUERIES
 from linegauge.session import shuffle_partitions
 from linegauge.sources.sizes import input_bytes
@@ -79,3 +80,16 @@ def test_the_moves_behind_remaining_visits_are_found_in_small_tasks(spark, monke
     with patch.object(routes, "materialize", wraps=routes.materialize) as stored:
         assert_same_rows(routes.remaining_visits(log), [("A", 3, 0, 2.0), ("B", 3, 2, 1.0)])
     assert min(fixed_widths(stored.call_args_list[0].args[0], "vin")) >= needed
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_a_large_table_is_counted_without_a_row_for_every_cell(spark, tmp_path, monkeypatch, file_format):
+    schema, path = "id long, `shop.note` string, time timestamp_ntz, share double", str(tmp_path / "rows")
+    rows = [(number, [None, "", "a", "A"][number % 4], at(number // 2), None) for number in range(40)]
+    frame(spark, [*rows, (None, "a", None, 0.5)], schema).write.save(path, file_format)
+    table = spark.read.load(path, file_format, schema)
+    monkeypatch.setattr(profiling, "SMALL_TABLE_BYTES", -1)
+    counts = profiling.column_counts({"full": table, "empty": table.where("id < 0")})
+    assert "explode" not in plan_of(counts)
+    expected = [("id", 41, 1, 40), ("shop.note", 41, 10, 3), ("time", 41, 1, 20), ("share", 41, 40, 1)]
+    assert_same_rows(counts, [("full", *row) for row in expected] + [("empty", row[0], 0, 0, 0) for row in expected])
