@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linegauge.functions.calendar import DAY, clock_seconds, date_key, shift_number
+from linegauge.functions.calendar import DAY, HOUR, clock_seconds, date_key, shift_number
 from linegauge.functions.measures import exact_ratio, total, totals
 from linegauge.operators.lookup import lookup, measured
 from linegauge.operators.quantiles import exact_quantiles
+from linegauge.operators.skew import combine_hot_keys
+from linegauge.operators.tasks import task_count
 from linegauge.schemas import DURATION
 from linegauge.warehouse.cleansing import dated
 from linegauge.warehouse.masters import with_station
 
+# So many tasks share an hour of one station, in which a stuck clock may put all its reports.
+_PIECES_PER_HOUR = 8
+
 
 def zone_shift_bottlenecks(log: DataFrame, stations: DataFrame) -> DataFrame:
     """Mean and extreme inspection times per zone and shift over the whole log."""
@@ -73,25 +78,32 @@ def slowest_stations(log: DataFrame, stations: DataFrame, top: int = 3) -> DataF
 def busy_time(log: DataFrame) -> DataFrame:
     """Per station and day: the time covered by inspections, the longest pause and the peak load.
 
-    Starts and ends are netted per second and swept in order. Nothing starts after midnight, so later ends
-    are swept as one, and a window never holds more rows than a day has seconds.
+    Starts and ends are netted per second within small pieces of a station's day, which also brings copies together,
+    and then swept in order. Nothing starts after midnight, so later ends are swept as one, and a piece never adds
+    more rows to a window than a day has seconds.
     """
+    tasks, reports = task_count(log), log.select("station_id", "vin", "timestamp", DURATION)
     start = F.pmod(clock_seconds(F.col("timestamp")), DAY)
     end = start + F.col(DURATION)
     edges = F.array(
         F.struct(start.alias("second"), F.lit(1).alias("change")),
         F.struct(F.least(end, F.lit(DAY)).alias("second"), F.lit(-1).alias("change")),
     )
+    piece = F.floor(start / HOUR) * _PIECES_PER_HOUR + F.pmod(F.xxhash64("vin", DURATION), _PIECES_PER_HOUR)
     per_second = (
-        dated(log.where(F.col(DURATION) > 0), "station_id")
-        .select("station_id", "vin", "timestamp", DURATION)
+        dated(combine_hot_keys(reports, reports.columns, lambda hot: hot.distinct()), "station_id")
+        .where(F.col(DURATION) > 0)
+        .withColumns({"day": F.col("timestamp").cast("date"), "piece": piece})
+        .repartition(tasks, "station_id", "day", "piece")
         .distinct()
-        .select("station_id", F.col("timestamp").cast("date").alias("day"), end.alias("end"), F.inline(edges))
-        .groupBy("station_id", "day", "second")
+        .select("station_id", "day", "piece", end.alias("end"), F.inline(edges))
+        .groupBy("station_id", "day", "piece", "second")
         .agg(F.count_if(F.col("change") > 0).alias("starts"), *totals("change"), F.max("end").alias("end"))
+        .repartition(tasks, "station_id", "day")
     )
     sweep = Window.partitionBy("station_id", "day").orderBy("second")
-    load = F.sum("change").over(sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # Rows of the same second get the same load, and only the last of them has a later second next.
+    load = F.sum("change").over(sweep.rangeBetween(Window.unboundedPreceding, Window.currentRow))
     idle = F.when(F.col("load") == 0, F.col("next_second") - F.col("second"))
     return (
         per_second.withColumns({"load": load, "next_second": F.lead("second").over(sweep)})

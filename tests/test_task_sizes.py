@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linegauge.analytics.pace import busy_time
 from linegauge.models import inspections, routes
 from linegauge.operators import tasks
 from linegauge.operators.skew import combine_hot_keys
@@ -93,3 +94,16 @@ def test_a_large_table_is_counted_without_a_row_for_every_cell(spark, tmp_path,
     assert "explode" not in plan_of(counts)
     expected = [("id", 41, 1, 40), ("shop.note", 41, 10, 3), ("time", 41, 1, 20), ("share", 41, 40, 1)]
     assert_same_rows(counts, [("full", *row) for row in expected] + [("empty", row[0], 0, 0, 0) for row in expected])
+
+
+def test_busy_time_is_swept_in_small_tasks(spark, odd_dir, small_tasks):
+    query = QUERIES["station_busy_time"]
+    busy = query(spark, odd_dir)
+    assert min(fixed_widths(busy, "station_id")) >= small_tasks and "ENSURE_REQUIREMENTS" not in plan_of(busy)
+    assert_matches_sql(query, busy, odd_dir)
+
+
+def test_inspections_that_end_as_others_start_do_not_add_to_the_peak(spark):
+    reports = [(0, vin(car), "A", "NONE", 60, at(3540 + 60 * (car // 20))) for car in range(40)]
+    log = frame(spark, [*reports, *reports, (0, None, "A", "NONE", 5, at(3700))], CLEANED_LOG)
+    assert_same_rows(busy_time(log), [("A", at(0).date(), 41, 125, 40, 20)])
