@@ -12,6 +12,7 @@ from linegauge.models import inspections, routes
 from linegauge.operators import tasks
 from linegauge.operators.skew import combine_hot_keys
 from linegauge.quality import profiling
+from linegauge.quality.recommendations import recommend
 from linegauge.registry import QUERIES
 from linegauge.session import shuffle_partitions
 from linegauge.sources.sizes import input_bytes
@@ -107,3 +108,13 @@ def test_inspections_that_end_as_others_start_do_not_add_to_the_peak(spark):
     reports = [(0, vin(car), "A", "NONE", 60, at(3540 + 60 * (car // 20))) for car in range(40)]
     log = frame(spark, [*reports, *reports, (0, None, "A", "NONE", 5, at(3700))], CLEANED_LOG)
     assert_same_rows(busy_time(log), [("A", at(0).date(), 41, 125, 40, 20)])
+
+
+def test_values_that_hardly_repeat_are_counted_in_small_tasks(odd_plant, small_tasks, monkeypatch):
+    tables = odd_plant.exports()
+    counts, proposals = rows_of(profiling.value_counts(tables)), rows_of(recommend(tables))
+    monkeypatch.setattr(profiling, "SMALL_TABLE_BYTES", -1)
+    by_column = profiling.value_counts(tables)
+    assert max(fixed_widths(by_column, "value")) >= small_tasks
+    assert_same_rows(by_column, counts)
+    assert_same_rows(recommend(tables), proposals)
