@@ -33,6 +33,8 @@ WHOLE_RECORD = "record"
 
 # Marks a folder from write_csv, whose files are sound, share one header and may have line breaks inside quotes.
 _OWN_EXPORT = "_QUOTED_LINE_BREAKS"
+# Such a file can't be split among tasks, so it is kept to about 20 MB of the log.
+ROWS_PER_EXPORT_FILE = 250_000
 _HEADERS_AT_ONCE = 32
 _ROW_IN_TASK_BITS = (1 << 33) - 1
 
@@ -106,8 +108,8 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files that :func:`read_csv` reads back unchanged, but for empty text."""
-    rows.write.options(**CSV_DIALECT, quoteAll=True).csv(path)
+    """Write a new folder of short CSV files that :func:`read_csv` reads back unchanged, but for empty text."""
+    rows.write.options(**CSV_DIALECT, quoteAll=True, maxRecordsPerFile=ROWS_PER_EXPORT_FILE).csv(path)
     Folder(rows.sparkSession, path).write_text(_OWN_EXPORT, "")
 
 

@@ -15,6 +15,7 @@ from linegauge.quality import profiling
 from linegauge.quality.recommendations import recommend
 from linegauge.registry import QUERIES
 from linegauge.session import shuffle_partitions
+from linegauge.sources.raw import write_csv
 from linegauge.sources.sizes import input_bytes
 from tests.support import CLEANED_LOG, assert_matches_sql, assert_same_rows, at, frame, plan_of, rows_of, vin
 
@@ -118,3 +119,9 @@ def test_values_that_hardly_repeat_are_counted_in_small_tasks(odd_plant, small_t
     assert max(fixed_widths(by_column, "value")) >= small_tasks
     assert_same_rows(by_column, counts)
     assert_same_rows(recommend(tables), proposals)
+
+
+def test_one_task_s_rows_are_landed_as_several_short_files(spark, tmp_path):
+    write_csv(spark.range(600_000, numPartitions=1), str(tmp_path / "rows"))
+    records = [len(file.read_text().splitlines()) - 1 for file in (tmp_path / "rows").glob("*.csv")]
+    assert sum(records) == 600_000 and max(records) <= 250_000
