@@ -11,13 +11,28 @@ from linegauge.analytics.pace import busy_time
 from linegauge.models import inspections, routes
 from linegauge.operators import tasks
 from linegauge.operators.skew import combine_hot_keys
+from linegauge.plans.lake import Silver
+from linegauge.plans.silver import bronze_to_silver
 from linegauge.quality import profiling
 from linegauge.quality.recommendations import recommend
 from linegauge.registry import QUERIES
 from linegauge.session import shuffle_partitions
+from linegauge.sources import raw
 from linegauge.sources.raw import write_csv
 from linegauge.sources.sizes import input_bytes
-from tests.support import CLEANED_LOG, assert_matches_sql, assert_same_rows, at, frame, plan_of, rows_of, vin
+from linegauge.warehouse.plant import Plant
+from tests.odd_tables import odd_tables, without_blanks
+from tests.support import (
+    CLEANED_LOG,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    frame,
+    plan_of,
+    rows_of,
+    vin,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -125,3 +140,14 @@ def test_one_task_s_rows_are_landed_as_several_short_files(spark, tmp_path):
     write_csv(spark.range(600_000, numPartitions=1), str(tmp_path / "rows"))
     records = [len(file.read_text().splitlines()) - 1 for file in (tmp_path / "rows").glob("*.csv")]
     assert sum(records) == 600_000 and max(records) <= 250_000
+
+
+def test_silver_is_whole_when_the_log_is_landed_in_many_files(spark, tmp_path, monkeypatch):
+    tables, query = without_blanks(odd_tables()), QUERIES["bronze_to_silver"]
+    data_dir, bronze = write_tables(tmp_path / "raw", tables, files=1), tmp_path / "bronze"
+    silver = Silver.of_lake(spark, str(tmp_path))
+    monkeypatch.setattr(raw, "ROWS_PER_EXPORT_FILE", len(tables["inspection_logs"]) // 5)
+    Plant.open(spark, data_dir).export_csv(str(bronze))
+    assert len(list((bronze / "inspection_logs.csv").glob("*.csv"))) >= 5
+    bronze_to_silver(spark, str(bronze), silver.folder)
+    assert_matches_sql(query, silver.read_log(), data_dir)
