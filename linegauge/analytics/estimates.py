@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linegauge.functions.measures import is_defective, totals
+from linegauge.operators.skew import combine_hot_keys
+from linegauge.operators.tasks import task_count
 from linegauge.schemas import DURATION
 from linegauge.warehouse.cleansing import dated
 from linegauge.warehouse.masters import with_station
@@ -60,10 +62,15 @@ def audit_sample(log: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """``size`` inspections of each station's clean and defective ones, with the weight that each stands for.
 
     The members with the least hashes are drawn, so the sample is the same in every run. Spark keeps only
-    each partition's best ``size`` before it brings a stratum together.
+    each partition's best ``size`` before it brings a stratum together, and a larger log gets more partitions.
     """
     stratum = F.struct("station_id", is_defective().cast("int").alias("is_defective_flag")).alias("stratum")
-    members = log.where(F.col("inspection_id").isNotNull()).select(stratum, "inspection_id").distinct()
+    reports = log.where(F.col("inspection_id").isNotNull()).select(stratum, "inspection_id")
+    members = (
+        combine_hot_keys(reports, reports.columns, lambda hot: hot.distinct())
+        .repartition(task_count(log), *reports.columns)
+        .distinct()
+    )
     by_lot = Window.partitionBy("stratum").orderBy(F.xxhash64(F.lit(seed), "stratum", "inspection_id"), "inspection_id")
     drawn = members.withColumn("lot", F.row_number().over(by_lot)).where(F.col("lot") <= size)
     sizes = members.groupBy("stratum").agg(F.count("*").alias("stratum_size"))

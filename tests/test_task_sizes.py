@@ -151,3 +151,13 @@ def test_silver_is_whole_when_the_log_is_landed_in_many_files(spark, tmp_path, m
     assert len(list((bronze / "inspection_logs.csv").glob("*.csv"))) >= 5
     bronze_to_silver(spark, str(bronze), silver.folder)
     assert_matches_sql(query, silver.read_log(), data_dir)
+
+
+def test_the_audit_sample_is_the_same_when_drawn_in_small_tasks(spark, odd_dir, request):
+    query = QUERIES["stratified_audit_sample"]
+    expected = rows_of(query(spark, odd_dir))
+    needed = request.getfixturevalue("small_tasks")
+    request.getfixturevalue("cluster_plans")
+    sample = query(spark, odd_dir)
+    assert min(fixed_widths(sample, "stratum")) >= needed
+    assert_same_rows(sample, expected)
