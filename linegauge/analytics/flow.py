@@ -8,7 +8,7 @@ from linegauge.functions.measures import is_critical, is_defective, total, total
 from linegauge.operators.lookup import lookup
 from linegauge.operators.ordered import PiecewiseCalculation, hot_keys_in_pieces, with_neighbour, with_running
 from linegauge.operators.rows import stack
-from linegauge.operators.skew import hot_keys
+from linegauge.operators.skew import combine_hot_keys, hot_keys
 from linegauge.operators.tasks import task_count
 from linegauge.schemas import DURATION
 from linegauge.warehouse.cleansing import VISIT, visits_in
@@ -19,12 +19,16 @@ def along_each_vehicle(rows: DataFrame, calculate: PiecewiseCalculation) -> Data
     """Apply ``calculate(visits, piece)``, which takes windows by vin and ignores copies, to the visits in ``rows``.
 
     Ordinary vehicles are shuffled once, by vin, into as many tasks as the size of ``rows`` calls for, and that serves
-    all later steps. A body that circles the plant for good loses its copies before any shuffle, and is then handled in
-    pieces of one day.
+    all later steps. A body that circles the plant for good loses its copies in as many tasks, and is then handled in
+    pieces of one day, which ``calculate`` deals out. Only visits with very many copies lose them before the shuffle.
     """
+    tasks = task_count(rows)
 
     def place_and_calculate(visits: DataFrame, piece: Column | None) -> DataFrame:
-        return calculate(visits.repartition(task_count(rows), "vin") if piece is None else visits.distinct(), piece)
+        if piece is None:
+            return calculate(visits.repartition(tasks, "vin"), None)
+        thinned = combine_hot_keys(visits, VISIT, lambda hot: hot.distinct())
+        return calculate(thinned.repartition(tasks, *VISIT).distinct(), piece)
 
     day = time_slot(F.col("timestamp"), DAY)
     return hot_keys_in_pieces(visits_in(rows), hot_keys(rows, ["vin"]), day, place_and_calculate)
@@ -41,7 +45,7 @@ def vehicle_moves(log: DataFrame) -> DataFrame:
     figures = [F.count("*").alias("moves"), F.sum(gap).alias("total_gap"), F.max(gap).alias("longest_gap")]
 
     def count_moves(visits: DataFrame, piece: Column | None) -> DataFrame:
-        linked = with_neighbour(visits, ["vin"], piece, ["timestamp", "station_id"], stop, "next")
+        linked = with_neighbour(visits, ["vin"], piece, ["timestamp", "station_id"], stop, "next", task_count(log))
         return linked.where(~next_stop.eqNullSafe(stop)).groupBy(*step).agg(*figures)
 
     return along_each_vehicle(log.select(*VISIT), count_moves)
@@ -96,7 +100,7 @@ def rework_times(log: DataFrame) -> DataFrame:
 
     def cleared_defects(visits: DataFrame, piece: Column | None) -> DataFrame:
         falling = None if piece is None else -piece
-        cleared = with_running(visits, ["vin", "station_id"], falling, backwards, next_clean)
+        cleared = with_running(visits, ["vin", "station_id"], falling, backwards, next_clean, task_count(log))
         return cleared.where(is_defective()).distinct()
 
     return along_each_vehicle(log.select(*VISIT, "defect_id"), cleared_defects).select(

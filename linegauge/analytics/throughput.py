@@ -17,6 +17,7 @@ from linegauge.functions.measures import is_defective, severity_label
 from linegauge.operators.lookup import lookup
 from linegauge.operators.ordered import with_neighbour
 from linegauge.operators.quantiles import exact_quantiles
+from linegauge.operators.tasks import task_count
 from linegauge.quality.devices import gauge_bodies
 from linegauge.sources.scratch import materialize
 from linegauge.warehouse.cleansing import VISIT
@@ -90,10 +91,10 @@ def lead_times(
 
 def _with_neighbouring_codes(rows: DataFrame, piece: Column | None) -> DataFrame:
     """One row per visit with its set of ``codes``, and those of the ``next`` and the ``previous`` visit there."""
-    place, time, codes = ["vin", "station_id"], F.col("timestamp"), F.col("codes")
+    place, time, codes, tasks = ["vin", "station_id"], F.col("timestamp"), F.col("codes"), task_count(rows)
     visits = rows.groupBy(*VISIT).agg(F.collect_set(F.when(is_defective(), F.col("defect_id"))).alias("codes"))
-    visits = with_neighbour(visits, place, piece, [time], codes, "next")
-    return with_neighbour(visits, place, None if piece is None else -piece, [time.desc()], codes, "previous")
+    visits = with_neighbour(visits, place, piece, [time], codes, "next", tasks)
+    return with_neighbour(visits, place, None if piece is None else -piece, [time.desc()], codes, "previous", tasks)
 
 
 def repair_effectiveness(log: DataFrame, defects: DataFrame) -> DataFrame:

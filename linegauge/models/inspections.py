@@ -71,6 +71,7 @@ def _with_vehicle_history(outcomes: DataFrame, piece: Column | None) -> DataFram
         piece=piece,
         order=["timestamp", counts, "station_id"],
         measures={"defects": (F.sum, counts * F.col("defective")), "visits": (F.sum, counts)},
+        tasks=task_count(outcomes),
     )
     return timeline.where(counts == 0).select(
         *visits.columns,

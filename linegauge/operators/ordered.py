@@ -3,7 +3,8 @@
 A plain window sorts each key in a single task. Here a key's rows are cut into *pieces*: consecutive
 stretches of its order, such as days. Each piece gets its own window, and a second, small window over one
 or two rows per piece joins the results up. The piece expression must rise with the order. Without one, every
-key stays whole, which is right for keys that are known not to be hot.
+key stays whole, which is right for keys that are known not to be hot. Where ``tasks`` is given, the pieces are dealt
+out to that many tasks, which Spark doesn't merge.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -29,6 +30,10 @@ def hot_keys_in_pieces(
     return calculate(rows.where(~is_hot), None).unionByName(calculate(rows.where(is_hot), piece))
 
 
+def _dealt_out(pieces: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    return pieces.repartition(tasks, *keys, _PIECE) if tasks else pieces
+
+
 def with_neighbour(
     rows: DataFrame,
     keys: Sequence[str],
@@ -36,6 +41,7 @@ def with_neighbour(
     order: Sequence[Column | str],
     value: Column,
     name: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the ``value`` of the key's next row in ``order``, null for its last row.
 
@@ -45,7 +51,7 @@ def with_neighbour(
     if piece is None:
         return rows.withColumn(name, F.lead(value).over(whole))
     within = Window.partitionBy(*keys, _PIECE).orderBy(*order)
-    local = rows.withColumn(_PIECE, piece).withColumns(
+    local = _dealt_out(rows.withColumn(_PIECE, piece), keys, tasks).withColumns(
         {
             name: F.lead(value).over(within),
             "_opens": F.row_number().over(within) == 1,
@@ -62,6 +68,7 @@ def with_running(
     piece: Column | None,
     order: Sequence[Column | str],
     measures: Mapping[str, tuple[Callable[[Column | str], Column], Column]],
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add running aggregates over each key's rows up to and including the current one.
 
@@ -84,7 +91,7 @@ def with_running(
     )
     so_far = up_to_here.partitionBy(*keys, _PIECE).orderBy(F.asc_nulls_last("_seed"), *order)
     return (
-        inputs.unionByName(seeds, allowMissingColumns=True)
+        _dealt_out(inputs.unionByName(seeds, allowMissingColumns=True), keys, tasks)
         .withColumns({name: aggregate.over(so_far) for name, aggregate in combined.items()})
         .where(F.col("_seed").isNull())
         .drop("_seed", _PIECE)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linegauge.analytics import flow
 from linegauge.analytics.pace import busy_time
 from linegauge.models import inspections, routes
 from linegauge.operators import tasks
@@ -90,6 +91,19 @@ def test_transitions_are_found_in_small_tasks(spark, odd_dir, small_tasks):
     assert_matches_sql(query, transitions, odd_dir)
 
 
+def test_a_circling_body_loses_its_copies_and_is_sorted_in_small_tasks(spark, monkeypatch):
+    laps = [(0, vin(0), "AB"[n % 2], "NONE", 1, at(30 * n)) for n in range(6000)]
+    log, needed = frame(spark, laps * 2, CLEANED_LOG), spark.sparkContext.defaultParallelism + 5
+    monkeypatch.setattr(tasks, "INPUT_BYTES_PER_TASK", input_bytes(log) // needed)
+    transitions = flow.station_transitions(log)
+    shuffles = re.findall(r"hashpartitioning\(vin#.*(timestamp|_piece)#\w+, (\d+)\), (\w+)", plan_of(transitions))
+    assert {key for key, _, _ in shuffles} == {"timestamp", "_piece"}
+    assert all(int(width) >= needed and origin == "REPARTITION_BY_NUM" for _, width, origin in shuffles)
+    expected = [("A", "B", 3000, 1, 30.0, 30), ("B", "A", 2999, 1, 30.0, 30)]
+    assert_same_rows(transitions, expected)
+    assert_same_rows(flow.station_transitions(frame(spark, laps + laps[:1] * 6000, CLEANED_LOG)), expected)
+
+
 def test_the_moves_behind_remaining_visits_are_found_in_small_tasks(spark, monkeypatch):
     ways = ["AB", "ABAB"]
     reports = [(0, vin(car), stop, "NONE", 1, at(n)) for car, way in enumerate(ways) for n, stop in enumerate(way)]
