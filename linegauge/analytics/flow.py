@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linegauge.functions.calendar import DAY, seconds_between, time_slot
+from linegauge.functions.calendar import HOUR, seconds_between, time_slot
 from linegauge.functions.measures import is_critical, is_defective, total, totals
 from linegauge.operators.lookup import lookup
 from linegauge.operators.ordered import PiecewiseCalculation, hot_keys_in_pieces, with_neighbour, with_running
@@ -20,7 +20,7 @@ def along_each_vehicle(rows: DataFrame, calculate: PiecewiseCalculation) -> Data
 
     Ordinary vehicles are shuffled once, by vin, into as many tasks as the size of ``rows`` calls for, and that serves
     all later steps. A body that circles the plant for good loses its copies in as many tasks, and is then handled in
-    pieces of one day, which ``calculate`` deals out. Only visits with very many copies lose them before the shuffle.
+    pieces of one hour, which ``calculate`` deals out. Only visits with very many copies lose them before the shuffle.
     """
     tasks = task_count(rows)
 
@@ -30,8 +30,8 @@ def along_each_vehicle(rows: DataFrame, calculate: PiecewiseCalculation) -> Data
         thinned = combine_hot_keys(visits, VISIT, lambda hot: hot.distinct())
         return calculate(thinned.repartition(tasks, *VISIT).distinct(), piece)
 
-    day = time_slot(F.col("timestamp"), DAY)
-    return hot_keys_in_pieces(visits_in(rows), hot_keys(rows, ["vin"]), day, place_and_calculate)
+    hour = time_slot(F.col("timestamp"), HOUR)
+    return hot_keys_in_pieces(visits_in(rows), hot_keys(rows, ["vin"]), hour, place_and_calculate)
 
 
 def vehicle_moves(log: DataFrame) -> DataFrame:

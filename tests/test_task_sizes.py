@@ -114,6 +114,15 @@ def test_the_moves_behind_remaining_visits_are_found_in_small_tasks(spark, monke
     assert min(fixed_widths(stored.call_args_list[0].args[0], "vin")) >= needed
 
 
+def test_a_busy_day_of_a_circling_body_is_not_sorted_whole(spark):
+    laps = [(0, vin(0), "AB"[n % 2], "NONE", 1, at(10 * n)) for n in range(8640)]
+    with patch.object(flow, "with_neighbour", wraps=flow.with_neighbour) as linked:
+        remaining = routes.remaining_visits(frame(spark, laps, CLEANED_LOG))
+    visits, _, piece, *_ = linked.call_args.args
+    assert max(count for _, count in visits.groupBy(piece).count().collect()) <= len(laps) // 24
+    assert_same_rows(remaining, [("A", 4320, 0, 8639.0), ("B", 4320, 1, 8638.0)])
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "json"])
 def test_a_large_table_is_counted_without_a_row_for_every_cell(spark, tmp_path, monkeypatch, file_format):
     schema, path = "id long, `shop.note` string, time timestamp_ntz, share double", str(tmp_path / "rows")
