@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from linegauge.functions.csv_text import is_decimal_text
 from linegauge.functions.measures import total, totals
 from linegauge.functions.timestamps import RECOVERY_LAYOUTS, STANDARD_LAYOUTS, parse_time
-from linegauge.operators.rows import stack
+from linegauge.operators.rows import computed_once, stack
+from linegauge.operators.tasks import task_count
 from linegauge.quality.profiling import value_counts
 from linegauge.quality.rules import Rule, has_length, is_complete, is_nonnegative
 from linegauge.sources.scratch import materialize
@@ -25,6 +26,7 @@ CLEANSING = "cleansing"
 _PLACEHOLDERS = ("NONE", "NULL", "N/A", "NA", "-")
 _LAYOUTS = (*STANDARD_LAYOUTS, *RECOVERY_LAYOUTS)
 _COLUMN = ["table_name", "column_name"]
+_WHOLE_NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 
 def _proposal(kind: str, action: str, rows: Column, reason: str, parameter: Column | str | None) -> Column:
@@ -60,7 +62,8 @@ def _kinds_of_value(tables: Mapping[str, DataFrame], keys: Collection[str]) -> D
     """Per column and kind of value: its ``rows``, the ``filled`` ones and the number of distinct ``values``.
 
     Numbers and times, of which there is one for nearly every row, are told apart only by their traits. Words,
-    and all values of the columns named in ``keys``, keep their ``spelling``.
+    and all values of the columns named in ``keys``, keep their ``spelling``. Each of those is a kind of its own, so
+    they pass by the grouping, where they would only fill its hash tables.
     """
     value = F.col("value")
     traits = {
@@ -72,12 +75,17 @@ def _kinds_of_value(tables: Mapping[str, DataFrame], keys: Collection[str]) -> D
     }
     is_word = ~F.col("is_number") & F.col("layout").isNull()
     spelling = F.when(is_word | F.col("column_name").isin(list(keys)), value)
-    return (
-        value_counts(tables)
-        .withColumns(traits)
-        .groupBy(*_COLUMN, *traits, spelling.alias("spelling"))
+    values = computed_once(value_counts(tables).withColumns(traits).withColumn("spelling", spelling), "spelling")
+    kind, is_spelled = [*_COLUMN, *traits, "spelling"], F.col("spelling").isNotNull()
+    by_traits = (
+        values.where(~is_spelled)
+        .groupBy(*kind)
         .agg(*totals("rows"), total("rows", where=value.isNotNull()).alias("filled"), F.count(value).alias("values"))
     )
+    # Naming the columns that can hold words spares a second pass over the ids.
+    with_words = [name for rows in tables.values() for name, dtype in rows.dtypes if dtype not in _WHOLE_NUMBER_TYPES]
+    spelled = values.where(is_spelled & F.col("column_name").isin([*keys, *with_words]))
+    return stack([by_traits, spelled.select(*kind, "rows", F.col("rows").alias("filled"), F.lit(1).alias("values"))])
 
 
 def _from_values(kinds: DataFrame, tolerance: float) -> DataFrame:
@@ -150,8 +158,12 @@ def recommend(tables: Mapping[str, DataFrame], tolerance: float = 0.05) -> DataF
         if table != master and master_rows.columns[0] in rows.columns
     ]
     kinds = materialize(_kinds_of_value(tables, {key for _, _, key in links}))
-    words = kinds.groupBy(*_COLUMN, F.upper("spelling").alias("word")).agg(
-        *totals("rows", "filled"), F.max("rows").alias("usual_spelling")
+    # There is a word for every vin. One shuffle serves both their grouping and their join to the masters.
+    words = (
+        kinds.withColumn("word", F.upper("spelling"))
+        .repartition(max(map(task_count, tables.values())), "word")
+        .groupBy(*_COLUMN, "word")
+        .agg(*totals("rows", "filled"), F.max("rows").alias("usual_spelling"))
     )
     within_columns = [_from_values(kinds, tolerance), _from_lengths(kinds, tolerance), _from_spellings(words)]
     return stack([*within_columns, *[_from_master(words, *link, tolerance) for link in links]])

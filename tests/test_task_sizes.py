@@ -14,7 +14,7 @@ from linegauge.operators import tasks
 from linegauge.operators.skew import combine_hot_keys
 from linegauge.plans.lake import Silver
 from linegauge.plans.silver import bronze_to_silver
-from linegauge.quality import profiling
+from linegauge.quality import profiling, recommendations
 from linegauge.quality.recommendations import recommend
 from linegauge.registry import QUERIES
 from linegauge.session import shuffle_partitions
@@ -159,6 +159,30 @@ def test_values_that_hardly_repeat_are_counted_in_small_tasks(odd_plant, small_t
     assert_same_rows(recommend(tables), proposals)
 
 
+def test_words_are_grouped_once_and_in_small_tasks(spark, monkeypatch):
+    vins = [vin(car) for car in range(60)]
+    reports = list(enumerate([*vins, *vins, vin(0).lower(), vin(99), None]))
+    cars = frame(spark, [(listed,) for listed in vins], "vin string")
+    log, needed = frame(spark, reports, "id long, vin string"), spark.sparkContext.defaultParallelism + 5
+    monkeypatch.setattr(tasks, "INPUT_BYTES_PER_TASK", input_bytes(log) // needed)
+    with patch.object(recommendations, "materialize", wraps=recommendations.materialize) as stored:
+        proposals = recommend({"log": log, "cars": cars})
+    shuffles = re.findall(r"hashpartitioning\(.*(?:word|_groupingexpression)#\d+, (\d+)\), (\w+)", plan_of(proposals))
+    assert shuffles and all(int(width) >= needed and origin == "REPARTITION_BY_NUM" for width, origin in shuffles)
+    assert "Condition : isnull(spelling#" in plan_of(stored.call_args.args[0])
+    about_words = proposals.where(F.col("action").isin("unify_case", "is_listed", "label_unlisted"))
+    assert_same_rows(
+        about_words.select("table_name", "column_name", "action", "rows_affected", "rows_total"),
+        [("log", "vin", action, 1, 123) for action in ("unify_case", "is_listed", "label_unlisted")],
+    )
+
+
+def test_whole_numbers_are_still_looked_up_in_their_master(spark):
+    parts = frame(spark, [(f"part {number}", number) for number in range(41)], "name string, bin long")
+    proposals = recommend({"parts": parts, "bins": spark.range(40).toDF("bin")}).where("action = 'is_listed'")
+    assert_same_rows(proposals.select("column_name", "parameter", "rows_affected"), [("bin", "bins", 1)])
+
+
 def test_one_task_s_rows_are_landed_as_several_short_files(spark, tmp_path):
     write_csv(spark.range(600_000, numPartitions=1), str(tmp_path / "rows"))
     records = [len(file.read_text().splitlines()) - 1 for file in (tmp_path / "rows").glob("*.csv")]
